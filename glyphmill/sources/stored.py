@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from glyphmill.errors import NotFoundError
 from glyphmill.session import local_frame
 from glyphmill.sources.files import Location, OwnFolder
 
@@ -203,3 +204,11 @@ class StoredTable:
 def store(rows: DataFrame, path: str) -> StoredTable:
     """Replace the table at ``path`` by ``rows``, in their own schema."""
     return StoredTable(rows.sparkSession, path, rows.schema.toNullable()).replace(rows)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``store`` last put at ``path``."""
+    folders = StoredTable(spark, path, StructType()).folders()
+    if not folders:
+        raise NotFoundError(f"there is no table at {path}")
+    return spark.read.parquet(*folders)

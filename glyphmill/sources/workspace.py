@@ -13,7 +13,7 @@ from glyphmill.sources.datasets import Dataset
 from glyphmill.sources.history import History
 from glyphmill.sources.models import ModelStore, resolve_model
 from glyphmill.sources.registry import Registry
-from glyphmill.sources.stored import StoredTable, store
+from glyphmill.sources.stored import read_stored, store
 
 
 class Workspace:
@@ -55,6 +55,10 @@ class Workspace:
         wanted = self.settings.registry
         return resolve_model(self.registry.events(), self.models.models(), wanted.model_name, wanted.serve_stage)
 
-    def quarantine(self, name: str, rows: DataFrame) -> StoredTable:
+    def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set aside what a job could not use, in place of what its last run set aside."""
-        return store(rows, self.path("quarantine", name))
+        store(rows, self.path("quarantine", name))
+
+    def quarantined(self, name: str) -> DataFrame:
+        """What was last set aside under this name."""
+        return read_stored(self.spark, self.path("quarantine", name))

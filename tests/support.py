@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from glyphmill.network.designs import DROPOUT, RELU, avgpool, batchnorm, conv, maxpool
+from glyphmill.network.designs import DROPOUT, LINEAR, RELU, avgpool, batchnorm, conv, maxpool
+from glyphmill.network.model import Model
 from glyphmill.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -57,6 +58,13 @@ def idx_labels(labels, count=None):
     return struct.pack(">2I", 2049, len(labels) if count is None else count) + bytes(labels)
 
 
+def always(digit):
+    """A model that answers ``digit`` to any bright image."""
+    model = Model.zeros(LINEAR)
+    model.weights[784 * digit] = 1
+    return model
+
+
 def striped_pixels(label, seed):
     """A noisy byte image whose bright stripe gives its label away."""
     pixels = np.random.default_rng(seed).integers(0, 40, (28, 28))
