@@ -31,6 +31,11 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", fields_once(F.struct(value.alias(name))))
 
 
+def null_safe_key(*names: str) -> dict[str, Column]:
+    """Columns to join on, under which nulls match each other; the hash gives sorts a cheap prefix."""
+    return {"_hash": F.xxhash64(*names), "_key": F.struct(*names)}
+
+
 def is_true(condition: Column) -> Column:
     """The condition with null read as false."""
     return condition.eqNullSafe(True)

@@ -8,8 +8,10 @@ gradients of the layer's tensors and returns the input's. Layers may overwrite w
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,13 +26,25 @@ DROPOUT_RATE = 0.1
 
 _CACHE_LINE = 64
 
+# Option numbers of glibc's allocator, and how much freed memory a worker may hold on to.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+_KEPT_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class _Mode:
-    """``random`` switches on dropout and batch statistics; ``onward`` asks for input gradients."""
+    """Which gradients will be asked for. ``random`` switches on dropout and batch statistics."""
 
+    own_gradients: bool = False
+    input_gradient: bool = False
     random: np.random.Generator | None = None
-    onward: bool = False
+
+
+def _keep_freed_memory():
+    """Have glibc reuse the last batch's buffers; faulting in new pages costs a fifth of the time."""
+    with suppress(OSError, AttributeError):
+        for option in (_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD):
+            ctypes.CDLL("libc.so.6").mallopt(option, _KEPT_BYTES)
 
 
 def _empty(shape, dtype):
@@ -113,7 +127,7 @@ def _conv(x, layer, tensors, mode):
         gradients["weight"][:] = by_position.transpose(3, 2, 0, 1).ravel()
         if layer.biased:
             gradients["bias"][:] = _channel_sums(dy)
-        if not mode.onward:
+        if not mode.input_gradient:
             return None
         if dy.shape[:2] == (1, 1):
             dx = (_taps(kernel).swapaxes(1, 2) @ dy[0, 0]).reshape(rows, columns, inputs, n)
@@ -126,12 +140,23 @@ def _conv(x, layer, tensors, mode):
 
 
 def _relu(x, layer, tensors, mode):
-    active = x > 0 if mode.onward else None
+    active = x > 0 if mode.input_gradient else None
     np.maximum(x, np.zeros(x.shape[2:], x.dtype), out=x)
-    return x, lambda dy, _: np.multiply(dy, active, out=dy) if mode.onward else None
+    return x, lambda dy, _: np.multiply(dy, active, out=dy) if mode.input_gradient else None
+
+
+def _scale_and_shift(x, scale, shift, out):
+    for row, given in zip(out, x):
+        np.multiply(given, scale, out=row)
+        row += shift
+    return out
 
 
 def _batchnorm(x, layer, tensors, mode):
+    if not mode.own_gradients:
+        factor = tensors["weight"] / np.sqrt(tensors["running_var"] + NORM_EPSILON)
+        offset = tensors["bias"] - factor * tensors["running_mean"]
+        return _scale_and_shift(x, _per_channel(factor, x), _per_channel(offset, x), x), None
     count, training = x.size // x.shape[2], mode.random is not None
     mean = _channel_sums(x) / count if training else tensors["running_mean"]
     x -= _per_channel(mean, x)
@@ -141,11 +166,8 @@ def _batchnorm(x, layer, tensors, mode):
         tensors["running_mean"] += NORM_MOMENTUM * (mean - tensors["running_mean"])
         tensors["running_var"] += NORM_MOMENTUM * (unbiased - tensors["running_var"])
     spread = np.sqrt(variance + NORM_EPSILON)
-    scale, shift = _per_channel(tensors["weight"] / spread, x), _per_channel(tensors["bias"], x)
-    y = _empty(x.shape, x.dtype)
-    for row, centred in zip(y, x):
-        np.multiply(centred, scale, out=row)
-        row += shift
+    scale = _per_channel(tensors["weight"] / spread, x)
+    y = _scale_and_shift(x, scale, _per_channel(tensors["bias"], x), _empty(x.shape, x.dtype))
 
     def back(dy, gradients):
         gradients["bias"][:] = _channel_sums(dy)
@@ -197,7 +219,7 @@ def _maxpool(x, layer, tensors, mode):
     y, winners = _padded(cells[0]), []
     for cell in cells[1:]:
         np.maximum(y, cell, out=y)
-    if mode.onward:
+    if mode.input_gradient:
         undecided = np.ones(y.shape, bool)
         for cell in cells:
             winners.append((cell == y) & undecided)
@@ -222,6 +244,7 @@ _KINDS = {
 
 
 def _as_maps(model, images):
+    _keep_freed_memory()
     x = _empty((SIDE, SIDE, 1, len(images)), model.weights.dtype)
     x.reshape(-1, len(images))[:] = images.T
     return x
@@ -249,7 +272,7 @@ def loss_and_gradient(
     """
     x, tape = _as_maps(model, images), []
     for layer, tensors in zip(model.layers, model.tensors()):
-        x, back = _KINDS[layer.kind](x, layer, tensors, _Mode(random, onward=bool(tape)))
+        x, back = _KINDS[layer.kind](x, layer, tensors, _Mode(True, bool(tape), random))
         tape.append(back)
 
     scores = x.transpose(2, 0, 1, 3)

@@ -16,18 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.arrow import pack, to_matrix, unpack
-from glyphmill.network.kernels import activations, loss_and_gradient
-from glyphmill.network.model import N_CLASSES, N_PIXELS, TRAINABLE_TENSORS, Model
+from glyphmill.network.kernels import loss_and_gradient
+from glyphmill.network.model import N_PIXELS, TRAINABLE_TENSORS, Model
 from glyphmill.network.solvers import Learner
 from glyphmill.operators.images import TEST, TRAIN
-from glyphmill.operators.scoring import slices
+from glyphmill.operators.scoring import EXACT, class_scores, slices
 from glyphmill.operators.training import checked_label
 from glyphmill.operators.vectors import PART_SCHEMA, part_table, sum_parts
 from glyphmill.session import Shipped, cached
 from glyphmill.settings import TrainSettings
 
-PRECISION = "float64"
-
 # A model's sums over a pass start with these, and go on with its gradient.
 _N_TRAIN, _TRAIN_LOSS, _N_TEST, _TEST_LOSS, _TEST_HITS, _GRADIENT = range(6)
 
@@ -53,12 +51,9 @@ def _training_sums(model: Model, images: np.ndarray, labels: np.ndarray, sums: n
 
 
 def _test_sums(model: Model, images: np.ndarray, labels: np.ndarray, sums: np.ndarray) -> None:
-    for part in slices(model, len(labels)):
-        *_, last = activations(model, images[part])
-        scores, wanted = last.reshape(-1, N_CLASSES), labels[part]
-        losses = np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(wanted)), wanted]
-        hits = scores.argmax(axis=1) == wanted
-        sums[[_N_TEST, _TEST_LOSS, _TEST_HITS]] += len(wanted), losses.sum(), hits.sum()
+    scores = class_scores(model, images)
+    losses = np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]
+    sums[[_N_TEST, _TEST_LOSS, _TEST_HITS]] += len(labels), losses.sum(), (scores.argmax(axis=1) == labels).sum()
 
 
 def _pass_over(rows: DataFrame, n_tasks: int, models: Sequence[Model]) -> np.ndarray:
@@ -70,7 +65,7 @@ def _pass_over(rows: DataFrame, n_tasks: int, models: Sequence[Model]) -> np.nda
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             local, sums = shipped.get(), np.zeros(shape)
             for batch in batches:
-                images, labels = unpack(batch["image"], N_PIXELS, PRECISION), batch["label"].to_numpy()
+                images, labels = unpack(batch["image"], N_PIXELS, EXACT), batch["label"].to_numpy()
                 training = batch["training"].to_numpy(zero_copy_only=False)
                 for chosen, add in ((training, _training_sums), (~training, _test_sums)):
                     subset = images[chosen], labels[chosen]
@@ -90,12 +85,12 @@ def descend(
     The train split gives the gradients, and the test split is measured in the same passes.
     Without training rows there is no progress.
     """
-    learners = [Learner.start(start.astype(PRECISION), settings) for settings in candidates]
+    learners = [Learner.start(start.astype(EXACT), settings) for settings in candidates]
     histories: list[list[Progress]] = [[] for _ in candidates]
     packed = images.where(F.col("split").isin(TRAIN, TEST)).select(
         (F.col("split") == TRAIN).alias("training"),
         checked_label(),
-        pack("image", N_PIXELS, PRECISION).alias("image"),
+        pack("image", N_PIXELS, EXACT).alias("image"),
     )
     with cached(packed) as rows:
         n_tasks = rows.rdd.getNumPartitions()
@@ -121,7 +116,7 @@ def _progress(epoch: int, model: Model, sums: np.ndarray) -> Progress:
 
 def full_gradient(images: DataFrame, model: Model) -> DataFrame:
     """The gradient of the mean loss over all rows, and its norm, per trainable tensor."""
-    shipped = Shipped(images.sparkSession, model.astype(PRECISION))
+    shipped = Shipped(images.sparkSession, model.astype(EXACT))
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shipped.get()

@@ -128,6 +128,23 @@ def bin_map(value: str) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(entry)))
 
 
+def report_counts(
+    counts: DataFrame, baseline: DataFrame, by: Keys = (), threshold: float = DRIFT_THRESHOLD, *more: Column
+) -> DataFrame:
+    """``check_counts`` with the maps ``counts``, ``current`` and ``baseline`` from bin to value.
+
+    A report shows both distributions in one row, so the index is worked out right there.
+    """
+    shares = F.transform_values("counts", lambda _, n: n / F.col("n"))
+    reports = (
+        counts.groupBy(*by)
+        .agg(F.zeroifnull(F.sum("n")).alias("n"), bin_map("n").alias("counts"), *more)
+        .withColumns({"baseline": baseline.agg(bin_map("share")).scalar(), "current": shares})
+    )
+    terms = F.map_values(F.map_zip_with("baseline", "current", lambda _, e, a: psi_term(e, a)))
+    return flag_drift(reports.withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)), threshold)
+
+
 def drift_report(
     current: DataFrame,
     baseline: DataFrame,
@@ -135,15 +152,8 @@ def drift_report(
     by: Keys = (),
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """``measure_drift`` with both distributions attached, as the maps baseline and current."""
-    actual = with_shares(bin_counts(current, col, by), by)
-    report = flag_drift(psi(baseline, actual, by), threshold)
-    report = report.withColumn("baseline", baseline.agg(bin_map("share")).scalar())
-    shares = actual.groupBy(*by).agg(bin_map("share").alias("current"))
-    if not by:
-        return report.withColumn("current", shares.scalar())
-    keyed = shares.select(F.struct(*by).alias("_group"), "current")
-    return report.join(keyed, F.struct(*by) == F.col("_group")).drop("_group")
+    """``measure_drift`` with both distributions attached."""
+    return report_counts(bin_counts(current, col, by), baseline, by, threshold)
 
 
 def align_distributions(expected: DataFrame, actual: DataFrame, by: Keys = ()) -> DataFrame:

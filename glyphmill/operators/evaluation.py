@@ -13,7 +13,7 @@ from glyphmill.functions import scores
 from glyphmill.network.model import N_CLASSES, N_PIXELS, Model
 from glyphmill.operators.batches import ordered_batches, sample_rows
 from glyphmill.operators.images import has_digit_label
-from glyphmill.operators.scoring import evaluate, score, score_models, summarize
+from glyphmill.operators.scoring import FAST, evaluate, score, score_models, summarize
 from glyphmill.session import checkpoint, local_frame
 
 # The two-sided 95% point of the normal distribution.
@@ -28,7 +28,7 @@ def confusion_matrix(images: DataFrame, model: Model) -> DataFrame:
         (F.col("id") / N_CLASSES).cast("long").alias("label"),
         (F.col("id") % N_CLASSES).cast("int").alias("prediction"),
     )
-    seen = evaluate(images, model, ["label", "prediction"], {"n_rows": F.count("*")})
+    seen = evaluate(images, model, ["label", "prediction"], {"n_rows": F.count("*")}, FAST)
     counts = cells.join(seen, ["label", "prediction"], "left").fillna(0, "n_rows")
     label_total = F.sum("n_rows").over(Window.partitionBy("label"))
     return counts.withColumn("label_share", F.try_divide("n_rows", label_total))
@@ -90,7 +90,7 @@ def rank_models(images: DataFrame, model_groups: Iterable[Mapping[str, Model]])
     spark, sizes, parts = images.sparkSession, [], []
     for group in model_groups:
         sizes += [(model_id, model.weights.size) for model_id, model in group.items()]
-        parts.append(summarize(score_models(images, group), ["model_id"]).drop("n_correct"))
+        parts.append(summarize(score_models(images, group, FAST), ["model_id"]).drop("n_correct"))
     nothing = local_frame(spark, [], "model_id string, n_samples long, accuracy double, loss double")
     models = local_frame(spark, sizes, "model_id string, n_params long")
     table = models.join(reduce(DataFrame.unionByName, parts, nothing), "model_id", "left")
@@ -102,7 +102,7 @@ def estimate_accuracy(images: DataFrame, model: Model, size: int = 5000, seed: i
     """Accuracy on a random sample, with its 95% margin for drawing without replacement."""
     sample, population = sample_rows(images.select("label", "image"), size, seed)
     hits = F.sum(F.when(scores.is_correct(), F.col("n_draws")).otherwise(0))
-    estimate = score(sample, model).agg(
+    estimate = score(sample, model, FAST).agg(
         F.zeroifnull(F.sum("n_draws")).alias("n_sampled"),
         (hits / F.sum("n_draws")).alias("accuracy"),
     )

@@ -69,14 +69,16 @@ def latest_per_step(metrics: DataFrame) -> DataFrame:
 
 
 def latest_metrics(metrics: DataFrame) -> DataFrame:
-    """The final row of every run and key, and its number of distinct steps."""
-    finals = (
-        latest_per_step(metrics)
-        .groupBy("run_id", "metric_key")
-        .agg(
-            F.max(F.struct("step", "logged_at", "metric_value")).alias("final"),
-            F.count("*").alias("n_steps"),
-        )
+    """The final row of every run and key, and its number of distinct steps.
+
+    Steps are ticked off as bits, 64 to a word, so that up to 64 rows are shuffled as one.
+    """
+    step_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("step").bitwiseAND(63).cast("int"))
+    words = metrics.groupBy("run_id", "metric_key", F.shiftright("step", 6)).agg(
+        F.max(F.struct("step", "logged_at", "metric_value")).alias("final"), F.bit_or(step_bit).alias("seen")
+    )
+    finals = words.groupBy("run_id", "metric_key").agg(
+        F.max("final").alias("final"), F.sum(F.bit_count("seen")).alias("n_steps")
     )
     return finals.select("run_id", "metric_key", "final.*", "n_steps")
 

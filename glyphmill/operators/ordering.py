@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from glyphmill.functions.common import ColumnOrName, column
+from glyphmill.functions.common import ColumnOrName, column, null_safe_key, with_column_once
 from glyphmill.session import checkpoint, shuffle_width
 
 SPAN = "_span"
@@ -21,6 +23,7 @@ SPAN = "_span"
 _COUNTER_SPAN_BITS = 12
 _HASH_SPAN_BITS = 16
 _COPIES_PER_TASK = 1024
+_SHORT_TIMELINE = 100_000
 
 
 @dataclass(frozen=True)
@@ -133,8 +136,7 @@ def running(
     summaries = rows.groupBy(*by, SPAN).agg(
         *(part.summary(F.struct(*order)).alias(f"_{name}") for name, part in columns.items())
     )
-    # As a struct, null keys join like any other; the hash gives sorts a cheap prefix.
-    identity = {"_hash": F.xxhash64(*by, SPAN), "_key": F.struct(*by, SPAN)}
+    identity = null_safe_key(*by, SPAN)
     spans = Window.partitionBy(*by).orderBy(SPAN)
     carries = summaries.select(
         *(value.alias(name) for name, value in identity.items()),
@@ -166,6 +168,28 @@ def as_of(
     return left.join(in_force, [*by, at], "left")
 
 
+def on_timeline(left: DataFrame, timeline: DataFrame, at: str, since: str, limit: int = _SHORT_TIMELINE) -> DataFrame:
+    """``as_of`` against one timeline of narrow rows, with timestamps for times.
+
+    A timeline of at most ``limit`` rows is broadcast and searched where the left rows lie, so
+    that they are not shuffled. A longer one takes the general join.
+    """
+    if timeline.limit(limit + 1).count() > limit:
+        return as_of(left, timeline, [], at, since)
+    values = timeline.drop(since).columns
+    changes = timeline.dropna(subset=since).orderBy(since, *values).limit(limit).toArrow()
+    moments = changes[since].to_numpy()
+
+    @F.arrow_udf("long")
+    def latest_change(instants: pa.Array) -> pa.Array:
+        wanted = instants.to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(moments, wanted, side="right") - 1, mask=np.isnat(wanted))
+
+    numbered = changes.select(values).append_column("_change", pa.array(np.arange(len(moments))))
+    lookup = F.broadcast(left.sparkSession.createDataFrame(numbered))
+    return with_column_once(left, "_change", latest_change(at)).join(lookup, "_change", "left").drop("_change")
+
+
 def number_copies(counted: DataFrame, count: str = "n_copies") -> DataFrame:
     """Repeat each row ``count`` times, with ``copy_no`` from 0; many tasks share a large count."""
     first, n = F.col("_first"), F.col(count)

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.common import fields_once
+from glyphmill.functions.common import fields_once, is_true
 from glyphmill.functions.pixels import BYTE_RANGE_CUTOFF, auto_scale, in_byte_range
 from glyphmill.functions.requests import INVALID_REQUEST, parse_request
 from glyphmill.network.model import SIDE, Model
-from glyphmill.operators.scoring import score, score_routed
+from glyphmill.operators.scoring import FAST, score, score_routed
 from glyphmill.settings import PIXEL_MEAN, PIXEL_STD
 
 NO_MODEL = "No model"
@@ -57,26 +57,31 @@ def predict(
 ) -> DataFrame:
     """Replace ``body`` by a ``prediction`` or an ``error``. Works row by row, also on a stream."""
     others = [name for name in requests.columns if name != "body"]
-    return score(normalize_requests(requests, mean, std), model).select(*others, "prediction", "error")
+    return score(normalize_requests(requests, mean, std), model, FAST).select(*others, "prediction", "error")
 
 
 def predict_routed(requests: DataFrame, model_groups: Iterable[Mapping[str, Model]]) -> DataFrame:
     """``predict`` with the model that each request's own ``model_id`` names.
 
-    Each group of models is one broadcast and answers its own requests. Those left over have no
-    model, and their bodies are not read.
+    Each group of models is one broadcast and one pass. The last pass also takes the requests whose
+    model is in no group.
     """
     others = [name for name in requests.columns if name != "body"]
-    model_id, served, parts = F.col("model_id"), [], []
+
+    def among(model_ids: Iterable[str]) -> Column:
+        return is_true(F.col("model_id").isin(list(model_ids)))
+
+    def answer(rows: DataFrame, group: Mapping[str, Model]) -> DataFrame:
+        error = F.when(~among(group), NO_MODEL).when(F.col("error").isNotNull(), INVALID_REQUEST)
+        return score_routed(normalize_requests(rows), group, FAST).select(*others, "prediction", error.alias("error"))
+
+    parts, done, last = [], [], {}
     for group in model_groups:
-        served += group
-        scored = score_routed(normalize_requests(requests.where(model_id.isin(*group))), group)
-        error = F.when(F.col("error").isNotNull(), INVALID_REQUEST)
-        parts.append(scored.select(*others, "prediction", error.alias("error")))
-    unserved = requests.where(model_id.isNull() | ~model_id.isin(served)).select(
-        *others, F.lit(None).cast("int").alias("prediction"), F.lit(NO_MODEL).alias("error")
-    )
-    return reduce(DataFrame.unionByName, parts, unserved)
+        if last:
+            parts.append(answer(requests.where(among(last)), last))
+            done += last
+        last = group
+    return reduce(DataFrame.unionByName, parts, answer(requests.where(~among(done)), last))
 
 
 def audit_requests(requests: DataFrame) -> DataFrame:

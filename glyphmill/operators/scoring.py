@@ -25,6 +25,13 @@ from glyphmill.network.kernels import activations
 from glyphmill.network.model import N_CLASSES, N_PIXELS, Model, map_shapes
 from glyphmill.session import Shipped
 
+# Both precisions give the same predictions. The fast one takes half the time, and its
+# log-probabilities are good to about five digits.
+EXACT, FAST = "float64", "float32"
+
+# A lead of this much, relative to the size of the scores, is far beyond any float32 error.
+_CLEAR_LEAD = 1e-4
+
 # Images go through the layers in slices whose largest feature map has about this many values.
 _SLICE_VALUES = 1_200_000
 _SLICE_STEP, _SLICE_MAX = 16, 256
@@ -37,23 +44,34 @@ def slices(model: Model, n_images: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_images, size))
 
 
-def _outputs(
-    spark: SparkSession, models: Sequence[Model], precision: str, last_layer: int = -1
-) -> Column:
-    """What each model's ``last_layer`` makes of the ``image`` column, flat and end to end."""
-    shipped = Shipped(spark, [model.astype(precision) for model in models])
+def _forward(model: Model, images: np.ndarray, last_layer: int = -1) -> np.ndarray:
+    """One flat row per image of what ``last_layer`` makes of it."""
+    depth = last_layer % len(model.layers)
+    out = np.empty((len(images), *map_shapes(model.layers)[depth]))
+    for part in slices(model, len(images)):
+        out[part] = next(islice(activations(model, images[part]), depth + 1, None))
+    return out.reshape(len(images), math.prod(out.shape[1:]))
+
 
-    def one_model(model: Model, images: np.ndarray) -> np.ndarray:
-        depth = last_layer % len(model.layers)
-        out = np.empty((len(images), *map_shapes(model.layers)[depth]))
-        for part in slices(model, len(images)):
-            out[part] = next(islice(activations(model, images[part]), depth + 1, None))
-        return out.reshape(len(images), math.prod(out.shape[1:]))
+def class_scores(model: Model, images: np.ndarray, precision: str = EXACT) -> np.ndarray:
+    """The ten scores of each image. Where ``FAST`` could name the wrong class, ``EXACT`` decides."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        out = _forward(model.astype(precision), images)
+        if precision != EXACT:
+            ordered = np.sort(out, axis=1)
+            doubtful = ~(ordered[:, -1] - ordered[:, -2] > _CLEAR_LEAD * (1 + np.abs(out).max(axis=1)))
+            out[doubtful] = _forward(model.astype(EXACT), images[doubtful])
+    return out
+
+
+def _scores(spark: SparkSession, models: Sequence[Model], precision: str) -> Column:
+    """The scores of the ``image`` column under each model, end to end."""
+    shipped = Shipped(spark, models)
 
     @F.arrow_udf("array<double>")
     def forward(column: pa.Array) -> pa.Array:
         images = to_matrix(column, N_PIXELS)
-        return to_lists(np.hstack([one_model(model, images) for model in shipped.get()]), column)
+        return to_lists(np.hstack([class_scores(model, images, precision) for model in shipped.get()]), column)
 
     return forward("image")
 
@@ -63,29 +81,24 @@ def _decide(scored: DataFrame) -> DataFrame:
     return scored.withColumns(decided).drop("_scores")
 
 
-def score(images: DataFrame, model: Model, precision: str = "float64") -> DataFrame:
-    """Add ``prediction`` and the ten ``log_probs``; both are null for a null image.
+def score(images: DataFrame, model: Model, precision: str = EXACT) -> DataFrame:
+    """Add ``prediction`` and the ten ``log_probs``; both are null for a null image."""
+    return _decide(with_column_once(images, "_scores", _scores(images.sparkSession, [model], precision)))
 
-    ``float32`` is about twice as fast, but may turn a near tie the other way.
-    """
-    return _decide(with_column_once(images, "_scores", _outputs(images.sparkSession, [model], precision)))
 
-
-def score_models(
-    images: DataFrame, models: Mapping[str, Model], precision: str = "float64"
-) -> DataFrame:
+def score_models(images: DataFrame, models: Mapping[str, Model], precision: str = EXACT) -> DataFrame:
     """``score`` under several models in one pass: one row per image and ``model_id``."""
-    outputs = _outputs(images.sparkSession, list(models.values()), precision)
+    scored = with_column_once(images, "_all", _scores(images.sparkSession, list(models.values()), precision))
     per_model = F.transform(
         F.lit(list(models)),
         lambda name, i: F.struct(
             name.alias("model_id"), F.slice("_all", i * N_CLASSES + 1, N_CLASSES).alias("_scores")
         ),
     )
-    return _decide(with_column_once(images, "_all", outputs).select(*images.columns, F.inline(per_model)))
+    return _decide(scored.select(*images.columns, F.inline(per_model)))
 
 
-def score_routed(images: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def score_routed(images: DataFrame, models: Mapping[str, Model], precision: str = EXACT) -> DataFrame:
     """``score`` each row under the model that its own ``model_id`` names; null if there is none."""
     shipped = Shipped(images.sparkSession, dict(models))
 
@@ -95,10 +108,7 @@ def score_routed(images: DataFrame, models: Mapping[str, Model]) -> DataFrame:
         routes = model_ids.filter(column.is_valid()).to_numpy(zero_copy_only=False)
         out = np.empty((len(matrix), N_CLASSES))
         for model_id in set(routes):
-            rows = np.flatnonzero(routes == model_id)
-            for part in slices(by_id[model_id], len(rows)):
-                *_, last = activations(by_id[model_id], matrix[rows[part]])
-                out[rows[part]] = last.reshape(-1, N_CLASSES)
+            out[routes == model_id] = class_scores(by_id[model_id], matrix[routes == model_id], precision)
         return to_lists(out, column)
 
     image = F.when(F.col("model_id").isin(list(models)), F.col("image"))
@@ -151,7 +161,7 @@ def evaluate(
     model: Model,
     by: Sequence[str | Column] = (),
     metrics: Mapping[str, Column] | None = None,
-    precision: str = "float64",
+    precision: str = EXACT,
 ) -> DataFrame:
     """Score labelled images and aggregate the caller's metrics, by default ``default_metrics``."""
     return summarize(score(images, model, precision), by, metrics)
@@ -168,7 +178,13 @@ def feature_maps(images: DataFrame, model: Model, last_layer: int | None = None)
     if not 0 <= last_layer < len(kinds):
         raise SettingsError(f"the model has no layer {last_layer}")
     channels, height, width = map_shapes(model.layers)[last_layer]
-    flat = with_column_once(images, "_maps", _outputs(images.sparkSession, [model], "float64", last_layer))
+    shipped = Shipped(images.sparkSession, model.astype(EXACT))
+
+    @F.arrow_udf("array<double>")
+    def forward_partly(column: pa.Array) -> pa.Array:
+        return to_lists(_forward(shipped.get(), to_matrix(column, N_PIXELS), last_layer), column)
+
+    flat = with_column_once(images, "_maps", forward_partly("image"))
     maps = F.array(*(F.slice("_maps", c * height * width + 1, height * width) for c in range(channels)))
     others = [name for name in images.columns if name != "image"]
     return flat.select(*others, F.posexplode(maps).alias("channel_no", "activations")).withColumns(
@@ -193,7 +209,7 @@ def batchnorm_input_stats(images: DataFrame, model: Model) -> DataFrame:
     The maps are forty times the size of the images, so they never leave the task: it reports the
     moments of each slice, and Spark pools those.
     """
-    shipped = Shipped(images.sparkSession, model.astype("float64"))
+    shipped = Shipped(images.sparkSession, model.astype(EXACT))
 
     def slice_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shipped.get()

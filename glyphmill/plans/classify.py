@@ -8,7 +8,7 @@ from glyphmill.functions.pixels import standardize
 from glyphmill.network.model import Model
 from glyphmill.operators.images import drawings_to_images
 from glyphmill.operators.requests import once_per_request, predict
-from glyphmill.operators.scoring import score
+from glyphmill.operators.scoring import FAST, score
 from glyphmill.session import spread
 from glyphmill.settings import DatasetSettings
 from glyphmill.sources.stored import store
@@ -26,4 +26,4 @@ def classify_drawings(drawings: DataFrame, model: Model, settings: DatasetSettin
     """A digit or an error for each canvas drawing."""
     images = drawings_to_images(spread(drawings))
     inputs = images.withColumn("image", standardize("image", settings.mean, settings.std))
-    return score(inputs, model).select("drawing_id", "prediction", "error")
+    return score(inputs, model, FAST).select("drawing_id", "prediction", "error")

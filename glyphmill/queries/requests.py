@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from glyphmill.operators import requests
 from glyphmill.operators.drift import with_shares
 from glyphmill.operators.metrics import quantiles
-from glyphmill.operators.ordering import as_of
+from glyphmill.operators.ordering import on_timeline
 from glyphmill.operators.registry import serving_timeline
-from glyphmill.operators.scoring import score
+from glyphmill.operators.scoring import FAST, score
 from glyphmill.plans import classify
 from glyphmill.queries.inputs import logged_requests, served_model, served_version
 from glyphmill.session import checkpoint
@@ -51,8 +51,9 @@ def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the requests through both models, to see which answers a promotion would change."""
-    now = score(_valid_requests(spark, data_dir), served_model(spark, data_dir))
-    both = score(now.withColumnRenamed("prediction", "production_class"), served_model(spark, data_dir, STAGING))
+    production, staging = served_model(spark, data_dir), served_model(spark, data_dir, STAGING)
+    now = score(_valid_requests(spark, data_dir), production, FAST)
+    both = score(now.withColumnRenamed("prediction", "production_class"), staging, FAST)
     answers = both.select("request_id", "production_class", F.col("prediction").alias("staging_class"))
     pairs = requests.once_per_request(answers).groupBy("production_class", "staging_class")
     counts = checkpoint(pairs.agg(F.count("*").alias("n")))
@@ -61,7 +62,7 @@ def staging_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how sure the Production model is of its answers, per predicted digit."""
-    scored = score(_valid_requests(spark, data_dir), served_model(spark, data_dir))
+    scored = score(_valid_requests(spark, data_dir), served_model(spark, data_dir), FAST)
     answers = scored.select("request_id", "prediction", F.exp(F.array_max("log_probs")).alias("confidence"))
     return (
         requests.once_per_request(answers)
@@ -76,7 +77,7 @@ def classify_requests_as_of(
     """Replay each request with the version that was in Production when it arrived."""
     events, stored = read_tables(spark, data_dir, "registry_events", "stored_models")
     timeline = checkpoint(serving_timeline(events, model_name))
-    routed = as_of(logged_requests(spark, data_dir, "received_at"), timeline, [], "received_at", "changed_at")
+    routed = on_timeline(logged_requests(spark, data_dir, "received_at"), timeline, "received_at", "changed_at")
     ever_served = stored.join(timeline.select("model_id").distinct(), "model_id", "left_semi")
     answers = requests.predict_routed(routed, model_groups(ever_served))
     return requests.once_per_request(answers.select("request_id", "version_no", "prediction", "error"))

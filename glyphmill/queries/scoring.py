@@ -22,7 +22,8 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the Production model's accuracy and loss on each split."""
-    return scoring.evaluate(labelled_images(spark, data_dir), served_model(spark, data_dir), ["split"])
+    images, model = labelled_images(spark, data_dir), served_model(spark, data_dir)
+    return scoring.evaluate(images, model, ["split"], precision=scoring.FAST)
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

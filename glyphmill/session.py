@@ -23,28 +23,44 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these; they suit wide image rows and long-lived stream state.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on these options. Images are wide and compress some thirty times, so they want
+# smaller file splits and batches than Spark's defaults, and streams keep state for good.
+TUNING = {
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Options that can only be given when a session is made.
+STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a session, leaving every option that its owner has set as it is."""
+    context, options = spark.sparkContext, dict(TUNING)
+    if context.master.startswith("local"):
+        options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in options.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("glyphmill").config(
-        map={**SESSION_DEFAULTS, **(conf or {})}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A tuned session. Without ``master``, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("glyphmill").config(map={**STARTUP_OPTIONS, **(conf or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,12 +103,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a scan of few files enough partitions for heavy per-row work; by default one per core.
+    """Give a small scan enough partitions for heavy per-row work; by default one per core.
 
-    An input that already has that many is never shuffled.
+    A large input is never shuffled. Nor is one of many files. The pieces of a few small files do
+    not count, because Parquet can be split only between row groups and most pieces may be empty.
     """
-    wanted = partitions or scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    wanted, pieces = partitions or cores, scan.rdd.getNumPartitions()
+    if pieces >= wanted and (pieces >= 2 * cores or len(scan.inputFiles()) >= wanted):
+        return scan
+    return scan.repartition(max(wanted, pieces))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphmill.errors import NotFoundError
+from glyphmill.functions.common import null_safe_key
 from glyphmill.session import local_frame
 from glyphmill.sources.files import Location, OwnFolder
 
@@ -127,9 +128,9 @@ class StoredTable:
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> StoredTable:
         """Add the rows whose key, by default the whole row, the table does not have yet."""
         if self.exists():
-            identity = F.struct(*(key or self.schema.names))
-            known = self.read().select(identity.alias("known")).distinct()
-            rows = rows.join(known, identity == F.col("known"), "left_anti")
+            identity = null_safe_key(*(key or self.schema.names))
+            known = self.read().withColumns(identity).select(*identity).distinct()
+            rows = rows.to(self.schema).withColumns(identity).join(known.hint("merge"), list(identity), "left_anti")
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:

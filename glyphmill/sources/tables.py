@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glyphmill.session import tune
+
 ENTRIES = "array<struct<name: string, val: string>>"
 LAYERS = (
     "array<struct<kind: string, shape: array<int>, padding: int, weight: array<float>, "
@@ -58,8 +60,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan an input table under its declared schema, in a session tuned for such tables."""
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

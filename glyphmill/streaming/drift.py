@@ -6,57 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.times import MICROS_PER_HOUR, micros_between
-from glyphmill.operators.drift import alert_text, bin_counts, check_counts
-from glyphmill.sources.stored import Batch, newest_by
+from glyphmill.operators.drift import alert_text, bin_counts, report_counts
+from glyphmill.sources.stored import Batch
 from glyphmill.sources.workspace import Workspace
 from glyphmill.streaming.job import StreamJob
 
 # A row that arrives more than this long after its capture counts as late.
 LATE_HOURS = 72
 
+_REPORT_COLUMNS = "counts map<long, long>, n_labels long, n_late long, psi double, drifted boolean, alert string"
+
 
 class DriftMonitor(StreamJob):
     """Keeps one report per value of ``key``, over all its rows in whichever batches they came.
 
-    Label counts are added up in one table. The reports of the keys that a batch touched are then
-    worked out again, so an alert appears and disappears together with its drift.
+    A report carries its label counts, so more rows can be merged into it. The alert is part of the
+    same row, and therefore appears and disappears together with the drift.
     """
 
     def __init__(self, workspace: Workspace, key: str, key_type: str, baseline: DataFrame | None = None) -> None:
         super().__init__(workspace, f"drift_by_{key}")
         self._key = key
         self._baseline = workspace.dataset.baseline() if baseline is None else baseline
-        self._counts = self.table(
-            "counts", f"{key} {key_type}, bin long, n long, n_late long, batch_no long", self._add_up
-        )
-        self._reports = self.table(
-            "reports",
-            f"{key} {key_type}, n_labels long, n_late long, psi double, drifted boolean, alert string, batch_no long",
-            newest_by("batch_no", key),
-        )
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(self._key, "bin").agg(
-            F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.max("batch_no").alias("batch_no")
-        )
+        self._reports = self.table("reports", f"{key} {key_type}, {_REPORT_COLUMNS}", self._merge)
+
+    def _merge(self, reports: DataFrame) -> DataFrame:
+        """Add up the counts of each key, and judge the sums."""
+        by, threshold = [self._key], self.workspace.settings.drift.threshold
+        entries = reports.select(*by, "n_late", F.posexplode_outer("counts").alias("place", "bin", "n"))
+        late_once = F.when(F.col("place") == 0, F.col("n_late")).otherwise(0)
+        counts = entries.groupBy(*by, "bin").agg(F.sum("n").alias("n"), F.sum(late_once).alias("n_late"))
+        merged = report_counts(counts, self._baseline, by, threshold, F.sum("n_late").alias("n_late"))
+        return merged.withColumns({"n_labels": F.col("n"), "alert": alert_text()}).select(reports.columns)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        key, batch_no = self._key, F.lit(batch.number).alias("batch_no")
         late = micros_between("captured_at", "received_at") > LATE_HOURS * MICROS_PER_HOUR
-        n_late = F.count_if(late & F.col("label").isNotNull()).alias("n_late")
-        self._counts.upsert(bin_counts(rows, "label", [key], n_late, batch_no), batch)
-
-        stored = self._counts.read()
-        totals = stored.groupBy(key).agg(F.sum("n_late").alias("n_late"), F.max("batch_no").alias("batch_no"))
-        touched = totals.where(F.col("batch_no") == batch.number)
-        counts = stored.select(key, "bin", "n").join(touched, key)
-        threshold = self.workspace.settings.drift.threshold
-        reports = check_counts(counts, self._baseline, touched.columns, threshold=threshold)
-        self._reports.upsert(reports.withColumns({"n_labels": F.col("n"), "alert": alert_text()}), batch)
+        counts = bin_counts(rows, "label", [self._key], F.count_if(late).alias("n_late"))
+        single = F.when(F.col("bin").isNotNull(), F.create_map("bin", "n"))
+        self._reports.upsert(counts.withColumn("counts", single), batch)
 
     def reports(self) -> DataFrame:
         """Per key: labelled and late rows, the index and whether it counts as drift."""
-        return self._reports.read().drop("alert", "batch_no")
+        return self._reports.read().drop("counts", "alert")
 
     def alerts(self) -> DataFrame:
         """The text ``PSI=<value>`` for each key that is drifted now, and nothing for the others."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from glyphmill.operators import batches, ordering
 from glyphmill.operators.vectors import PART_SCHEMA, sum_parts
 from glyphmill.session import local_frame
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, at, rows_of
 
 MANY_SPANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -60,6 +60,16 @@ def test_as_of_takes_the_latest_row_at_or_before_the_moment(spark, session_conf)
     assert_rows(joined, [(*row, value) for row, value in zip(left, expected)])
 
 
+@pytest.mark.parametrize("limit", [2, 100])
+def test_a_timeline_gives_the_same_whether_or_not_it_is_broadcast(spark, limit):
+    changes = [(at(5), "tie 2"), (at(1), "first"), (at(5), "tie 1"), (at(7), None), (None, "undated")]
+    expected = [(at(0), None), (at(1), "first"), (at(6), "tie 2"), (at(8), None), (None, None)]
+    timeline = local_frame(spark, changes, "since timestamp, value string")
+    left = local_frame(spark, expected, "at timestamp, value string").drop("value")
+    assert_rows(ordering.on_timeline(left, timeline, "at", "since", limit), expected)
+    assert ordering.on_timeline(left, timeline.limit(0), "at", "since", limit).dropna(subset="value").isEmpty()
+
+
 def test_index_is_dense_and_independent_of_partitioning(spark):
     mostly_copies = spark.range(5000).select(F.greatest(F.col("id") - 4000, F.lit(0)).alias("id"))
     indexed = rows_of(batches.with_index(mostly_copies))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
-from glyphmill.session import local_frame, shared_folder, spread
+from glyphmill.session import TUNING, local_frame, shared_folder, spread, tune
 from glyphmill.sources import stored
 from glyphmill.sources.files import read_folder
 from glyphmill.sources.stored import Batch, StoredTable
@@ -77,8 +77,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session({}))
 
 
-def test_only_a_narrow_input_is_spread(spark):
-    assert [spread(spark.range(99, numPartitions=n), 4).rdd.getNumPartitions() for n in (1, 9)] == [4, 9]
+def test_only_a_small_input_is_spread(spark):
+    many = 2 * spark.sparkContext.defaultParallelism + 4
+    assert [spread(spark.range(99, numPartitions=n), 4).rdd.getNumPartitions() for n in (1, many)] == [4, many]
+
+
+def test_tuning_leaves_the_options_of_the_owner(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    tune(session)
+    assert {key: session.conf.get(key) for key in TUNING} == TUNING | {"spark.sql.files.openCostInBytes": "1m"}
 
 
 def test_a_folder_is_read_with_empty_files_and_odd_names(spark, tmp_path):
