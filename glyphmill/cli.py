@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glyphmill.errors import GlyphmillError
+from glyphmill.functions.common import nan_to_null
 from glyphmill.plans import classify, history, prepare, promote, retrain, train
 from glyphmill.plans.drift_check import check_drift
 from glyphmill.session import build_session
 from glyphmill.settings import Settings
-from glyphmill.sources.files import list_folder, read_folder
 from glyphmill.sources.tables import SCHEMAS
+from glyphmill.sources.trees import list_folder, read_folder
 from glyphmill.sources.workspace import Workspace
 from glyphmill.streaming.drift import DriftMonitor
 from glyphmill.streaming.replay import file_stream
@@ -69,6 +71,12 @@ def _train(workspace: Workspace, args: Arguments) -> dict:
     return _run_summary(train.train_on_dataset(workspace, args.run_id))
 
 
+def _compare_runs(workspace: Workspace, args: Arguments) -> dict:
+    """List the most accurate recorded runs with their duration, size and losses."""
+    table = history.compare_recorded_runs(workspace).orderBy(F.desc(nan_to_null("accuracy")), "run_id")
+    return {"runs": [row.asDict() for row in table.take(workspace.settings.registry.run_limit)]}
+
+
 def _promote(workspace: Workspace, args: Arguments) -> dict:
     """Register and stage the experiment's best run."""
     return {"version_no": promote.promote_best(workspace)}
@@ -143,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--split", help="a split of the dataset")
 
     command("train", _train).add_argument("--run-id", help="id for the run; a stopped run of that id carries on")
+    command("compare-runs", _compare_runs)
     command("promote", _promote)
 
     retraining = command("retrain", _retrain)

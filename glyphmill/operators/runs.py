@@ -140,7 +140,18 @@ def audit_selection_rules(
     return chosen.select(*by, "run_id", "rank_no", "score")
 
 
-def compare_runs(runs: DataFrame, experiments: DataFrame, metrics: DataFrame) -> DataFrame:
+def describe_runs(runs: DataFrame) -> DataFrame:
+    """Add ``description`` from a run's note and ``n_params`` from its printed layer summary."""
+    size_text = F.regexp_extract("layer_summary", r"(?md)^Total params: ([0-9,]+)\r?$", 1)
+    return runs.withColumns(
+        {
+            "description": last_entry("tags", NOTE_TAG)["val"],
+            "n_params": F.replace(size_text, F.lit(",")).try_cast("long"),
+        }
+    )
+
+
+def compare_runs(described: DataFrame, experiments: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per active run: description, duration, model size, final accuracy and losses."""
     results = {
         "accuracy": TEST_ACCURACY,
@@ -148,19 +159,13 @@ def compare_runs(runs: DataFrame, experiments: DataFrame, metrics: DataFrame) ->
         "last_batch_loss": logged.LAST_BATCH_LOSS,
         "test_loss": logged.TEST_LOSS,
     }
-    finals = {name: final_value(key) for name, key in results.items()}
+    finals = per_run(metrics, list(results.values()), **{name: final_value(key) for name, key in results.items()})
     micros = micros_between("start_time", "end_time")
-    size_text = F.regexp_extract("layer_summary", r"(?md)^Total params: ([0-9,]+)\r?$", 1)
-    described = runs.where(is_active()).select(
-        "run_id",
-        "experiment_id",
-        last_entry("tags", NOTE_TAG)["val"].alias("description"),
-        F.when(micros >= 0, micros / MICROS_PER_MINUTE).alias("duration_min"),
-        F.replace(size_text, F.lit(",")).try_cast("long").alias("n_params"),
-    )
     return (
-        described.join(experiments.select("experiment_id", "experiment_name"), "experiment_id", "left")
-        .join(per_run(metrics, list(results.values()), **finals), "run_id", "left")
+        described.where(is_active())
+        .withColumn("duration_min", F.when(micros >= 0, micros / MICROS_PER_MINUTE))
+        .join(experiments.select("experiment_id", "experiment_name"), "experiment_id", "left")
+        .join(finals, "run_id", "left")
         .select("run_id", "experiment_name", "description", "duration_min", "n_params", *results)
     )
 

@@ -145,21 +145,15 @@ def default_metrics() -> dict[str, Column]:
     }
 
 
-def summarize(
-    scored: DataFrame, by: Sequence[str | Column] = (), metrics: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Aggregate scored rows. A key may be a generator, which puts a row into several groups."""
-    derived = [key for key in by if isinstance(key, Column)]
-    keyed = scored.select("*", *derived)
-    keys = [key for key in by if isinstance(key, str)] + keyed.columns[len(scored.columns) :]
-    chosen = metrics or default_metrics()
-    return keyed.groupBy(*keys).agg(*(metric.alias(name) for name, metric in chosen.items()))
+def summarize(scored: DataFrame, by: Sequence[str] = (), metrics: Mapping[str, Column] | None = None) -> DataFrame:
+    """The named aggregates of scored rows, per group."""
+    return scored.groupBy(*by).agg(*(metric.alias(name) for name, metric in (metrics or default_metrics()).items()))
 
 
 def evaluate(
     images: DataFrame,
     model: Model,
-    by: Sequence[str | Column] = (),
+    by: Sequence[str] = (),
     metrics: Mapping[str, Column] | None = None,
     precision: str = EXACT,
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that bring runs into the history: from a tracking folder, or from a table of runs."""
+"""Jobs on the history: bringing in runs from a tracking folder or a table, and comparing them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.common import is_true
-from glyphmill.functions.entries import last_entry
-from glyphmill.operators.runs import NOTE_TAG, resolve_hyperparameters
+from glyphmill.operators.runs import compare_runs, describe_runs, resolve_hyperparameters
 from glyphmill.session import cached
 from glyphmill.sources import tracking
 from glyphmill.sources.stored import StoredTable
@@ -73,8 +72,17 @@ def log_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
         .groupBy("run_id", "tag.name")
         .agg(F.max_by("tag.val", "place").alias("val"))
     )
-    history.record_runs(runs.withColumn("description", last_entry("tags", NOTE_TAG)["val"]))
+    history.record_runs(describe_runs(runs))
     history.log_entries(
         params=params.select("run_id", F.col("param_name").alias("name"), value.alias("val")), tags=tags
     )
     return params
+
+
+def compare_recorded_runs(workspace: Workspace) -> DataFrame:
+    """The comparison table of the workspace's own runs, with sizes counted from saved tensors."""
+    history = workspace.history
+    trainable = workspace.models.tensors().where("trainable")
+    sizes = trainable.groupBy("run_id").agg(F.sum(F.size("tensor_values")).alias("n_params"))
+    described = history.runs.read().join(sizes, "run_id", "left")
+    return compare_runs(described, history.experiments.read(), history.metrics.read())

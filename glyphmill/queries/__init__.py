@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of input tables. Each takes ``(spark, data_dir)``.
 
 Those that keep something also take ``output``, the root of their workspace; by default that is a
-new folder in the cluster's shared folder. The inputs are never changed.
+new folder in the cluster's shared folder. Those that read files also take ``folder``, a real
+folder to read in place of the files table. The inputs are never changed.
 
 A module's ``_sql`` twin states the same results in DuckDB SQL, which the tests compare with.
 """

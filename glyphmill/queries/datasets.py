@@ -12,6 +12,7 @@ from glyphmill.session import spread
 from glyphmill.settings import Settings
 from glyphmill.sources import idx
 from glyphmill.sources.tables import read_table
+from glyphmill.sources.trees import list_folder
 from glyphmill.sources.workspace import Workspace
 
 
@@ -21,6 +22,10 @@ def _prepared(spark: SparkSession, data_dir: str, output: str | None, settings:
     return workspace
 
 
+def _idx_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return list_folder(spark, folder) if folder else folder_files(spark, data_dir, "raw")
+
+
 def prepare_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
@@ -32,17 +37,21 @@ def prepare_dataset(
 
 
 def prepare_dataset_from_idx(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = Settings(),
+    folder: str | None = None,
 ) -> DataFrame:
     """Store the images of all sound IDX pairs as a normalised dataset, and read it back."""
     workspace = Workspace(spark, output, settings)
-    prepare.prepare_dataset_from_idx(workspace, folder_files(spark, data_dir, "raw"))
+    prepare.prepare_dataset_from_idx(workspace, _idx_files(spark, data_dir, folder))
     return workspace.dataset.read().select(*idx.PAIR, "image_no", "label", "image", "height", "width")
 
 
-def idx_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def idx_pair_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Say for every IDX pair whether it can be loaded, and if not, why."""
-    return idx.audit_pairs(folder_files(spark, data_dir, "raw"))
+    return idx.audit_pairs(_idx_files(spark, data_dir, folder))
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -28,9 +28,9 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_rows")
 
 
-def _baseline_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = site_baseline_files(inputs.folder_files(spark, data_dir, _BASELINES_FOLDER))
-    return files.withColumn("file_path", F.concat(F.lit(f"{_BASELINES_FOLDER}/"), "file_path"))
+def _baseline_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    files = site_baseline_files(inputs.folder_files(spark, data_dir, _BASELINES_FOLDER, folder))
+    return inputs.with_full_path(files, folder or _BASELINES_FOLDER)
 
 
 def _counts_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.alert_episodes(checks, ["site_code"], "arrived_at", "delivery_id")
 
 
-def drift_against_site_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_against_site_baselines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check each delivery against the baseline file that its site had when it arrived."""
-    files = _baseline_files(spark, data_dir).withColumnRenamed("file_path", "baseline_path")
+    files = _baseline_files(spark, data_dir, folder).withColumnRenamed("file_path", "baseline_path")
     usable = checkpoint(files.where(F.size("entries") > 0))
     counts = checkpoint(_counts_per_delivery(spark, data_dir))
     report = drift.check_counts(
@@ -145,9 +145,11 @@ def write_site_baselines(spark: SparkSession, data_dir: str, output: str | None
     return stored.select("site_code", F.col("bin").alias("label"), F.col("n").alias("n_rows"), "share")
 
 
-def read_baselines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_baselines(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load the sites' baseline files as rows, and quarantine the invalid files."""
-    files = _baseline_files(spark, data_dir)
+    files = _baseline_files(spark, data_dir, folder)
     invalid = files.where(F.col("entries").isNull()).select("file_path", F.lit("invalid_baseline").alias("reason"))
     Workspace(spark, output).quarantine("baselines", invalid)
     entries = files.select("file_path", "site_code", F.inline("entries"))

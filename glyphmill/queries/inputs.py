@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glyphmill.network.model import Model
 from glyphmill.operators.deliveries import usable_deliveries
@@ -11,9 +12,9 @@ from glyphmill.operators.images import TRAIN, in_split, normalize_images, usable
 from glyphmill.session import spread
 from glyphmill.settings import PRODUCTION, RegistrySettings, Settings
 from glyphmill.sources.baselines import write_baseline
-from glyphmill.sources.files import subfolder
 from glyphmill.sources.models import resolve_model
 from glyphmill.sources.tables import read_table, read_tables
+from glyphmill.sources.trees import read_folder, subfolder
 from glyphmill.sources.workspace import Workspace
 
 
@@ -47,9 +48,14 @@ def store_train_baseline(workspace: Workspace, data_dir: str) -> str:
     return path
 
 
-def folder_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The file tree below one top folder of the files table."""
-    return subfolder(read_table(spark, data_dir, "workspace_files"), folder)
+def folder_files(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> DataFrame:
+    """The file tree below the top folder ``name`` of the files table, or else of a real folder."""
+    return read_folder(spark, folder) if folder else subfolder(read_table(spark, data_dir, "workspace_files"), name)
+
+
+def with_full_path(rows: DataFrame, top: str) -> DataFrame:
+    """Put the top folder back in front of ``file_path``."""
+    return rows.withColumn("file_path", F.concat(F.lit(f"{top}/"), "file_path"))
 
 
 def served_version(

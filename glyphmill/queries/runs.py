@@ -57,7 +57,8 @@ def rank_runs(spark: SparkSession, data_dir: str, settings: RegistrySettings = R
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the comparison table: description, duration, size, accuracy and losses per run."""
-    return runs.compare_runs(*read_tables(spark, data_dir, "runs", "experiments", "run_metrics"))
+    all_runs, experiments, logged = read_tables(spark, data_dir, "runs", "experiments", "run_metrics")
+    return runs.compare_runs(runs.describe_runs(all_runs), experiments, logged)
 
 
 def runs_with_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glyphmill.operators.metrics import reports_to_metrics
 from glyphmill.plans import history
-from glyphmill.queries.inputs import folder_files
+from glyphmill.queries.inputs import folder_files, with_full_path
 from glyphmill.session import checkpoint
 from glyphmill.sources import tracking
 from glyphmill.sources.stored import StoredTable
@@ -17,39 +16,43 @@ from glyphmill.sources.workspace import Workspace
 _FOLDER = "tracking"
 
 
-def _with_full_path(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_path", F.concat(F.lit(f"{_FOLDER}/"), "file_path"))
-
-
-def import_tracking_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_tracking_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load the tracking folder into history tables, and list its runs."""
-    return history.import_tracking_store(Workspace(spark, output), folder_files(spark, data_dir, _FOLDER))
+    return history.import_tracking_store(Workspace(spark, output), folder_files(spark, data_dir, _FOLDER, folder))
 
 
-def import_metric_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_metric_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Parse all metric files into one long table, and quarantine the bad lines."""
-    metrics, rejected = tracking.read_metrics(folder_files(spark, data_dir, _FOLDER))
-    Workspace(spark, output).quarantine("metric_lines", _with_full_path(rejected))
+    metrics, rejected = tracking.read_metrics(folder_files(spark, data_dir, _FOLDER, folder))
+    Workspace(spark, output).quarantine("metric_lines", with_full_path(rejected, folder or _FOLDER))
     return metrics
 
 
-def import_run_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_run_entries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List every recorded run's params, tags and artifacts, wherever its model is kept."""
-    return tracking.read_entries(folder_files(spark, data_dir, _FOLDER))
+    return tracking.read_entries(folder_files(spark, data_dir, _FOLDER, folder))
 
 
-def import_registry_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_registry_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """List the model versions in the tracking folder, and quarantine the unreadable files."""
-    versions, rejected = tracking.read_versions(folder_files(spark, data_dir, _FOLDER))
-    Workspace(spark, output).quarantine("version_files", _with_full_path(rejected))
-    return _with_full_path(versions)
+    versions, rejected = tracking.read_versions(folder_files(spark, data_dir, _FOLDER, folder))
+    Workspace(spark, output).quarantine("version_files", with_full_path(rejected, folder or _FOLDER))
+    return with_full_path(versions, folder or _FOLDER)
 
 
-def merge_imported_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_imported_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Upsert the tracking folder's runs into a stored copy of the runs, and say what changed."""
     table = StoredTable(spark, Workspace(spark, output).path("runs"), SCHEMAS["runs"])
     table.initialize(read_table(spark, data_dir, "runs"))
-    outcomes = history.merge_imported_runs(table, folder_files(spark, data_dir, _FOLDER))
+    outcomes = history.merge_imported_runs(table, folder_files(spark, data_dir, _FOLDER, folder))
     state = "experiment_id", "start_time", "end_time", "run_status", "lifecycle_stage"
     return table.read().join(outcomes, "run_id").select("run_id", *state, "outcome")
 

@@ -28,6 +28,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

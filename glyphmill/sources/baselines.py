@@ -10,8 +10,9 @@ from glyphmill.functions.common import ColumnOrName, bind, fields_once, is_finit
 from glyphmill.functions.text import strict_json, to_decimal, to_integer, utf8
 from glyphmill.operators.drift import bin_map
 from glyphmill.session import local_frame
-from glyphmill.sources.files import Location, path_parts
+from glyphmill.sources.files import Location
 from glyphmill.sources.stored import StoredTable
+from glyphmill.sources.trees import path_parts
 
 BASELINE_SCHEMA = "bin long, share double"
 

@@ -1,4 +1,4 @@
-"""Small files and file trees on any file system that Spark can reach."""
+"""Single small files, and scratch folders, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,10 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from glyphmill.session import local_frame
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -47,14 +44,17 @@ class Location:
 
     def write(self, data: bytes, replace: bool = False) -> None:
         """Write under a hidden name and rename, so that readers never see half a file."""
-        draft = self._class("Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = Location(self._spark, f"{self._path.getParent()}/.draft-{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(data)
+        draft._rename(self, replace)
+
+    def _rename(self, target: Location, replace: bool) -> None:
         rename = self._class("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(draft, self._path, options)
+        context.rename(self._path, target._path, options)
 
 
 class OwnFolder:
@@ -65,66 +65,11 @@ class OwnFolder:
         self.name = f"{prefix}{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
+    def publish(self, path: str) -> None:
+        """Give the finished folder its lasting name, which must be free."""
+        Location(self._spark, self.path)._rename(Location(self._spark, path), replace=False)
+
     def remove(self) -> None:
         """Delete the folder and what was written into it."""
         location = Location(self._spark, self.path)
         location._fs.delete(location._path, True)
-
-
-def _plain_path(uri: Column) -> Column:
-    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-
-def _relative_path(uri: Column, root: Location) -> Column:
-    return F.substr(_plain_path(uri), F.lit(len(root.absolute_path().rstrip("/")) + 2))
-
-
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-
-
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, uri, n_bytes)`` for every file of a tree, without reading any."""
-    columns = _relative_path(F.col("uri"), Location(spark, root)).alias("file_path"), "uri"
-    return _all_files(spark, root).select(*columns, F.col("length").alias("n_bytes"))
-
-
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, modified_at, file_bytes)`` for every file of a tree, with relative paths.
-
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
-    """
-    return _all_files(spark, root).select(
-        _relative_path(F.col("uri"), Location(spark, root)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _all_files(spark: SparkSession, root: str) -> DataFrame:
-    """Spark's scan skips empty files, so those are taken from its listing, without a time."""
-    scan = _scan(spark, root)
-    filled = scan.select(
-        F.col("_metadata.file_path").alias("uri"), "modificationTime", "length", "content"
-    )
-    listed = local_frame(spark, zip(scan.inputFiles()), "uri string")
-    empty = listed.join(
-        filled.select(F.col("uri").alias("seen")),
-        _plain_path(F.col("uri")) == _plain_path(F.col("seen")),
-        "left_anti",
-    ).withColumns({"length": F.lit(0), "content": F.lit(b"")})
-    return filled.unionByName(empty, allowMissingColumns=True)
-
-
-def subfolder(files: DataFrame, name: str) -> DataFrame:
-    """The rows of a file tree that lie below one top folder, with paths relative to it."""
-    below = files.where(F.col("file_path").startswith(f"{name}/"))
-    return below.withColumn("file_path", F.substr("file_path", F.lit(len(name) + 2)))
-
-
-def path_parts(files: DataFrame, pattern: str, *names: str) -> DataFrame:
-    """The files whose whole path fits ``pattern``, with its groups as columns of these names."""
-    whole = rf"(?s)\A{pattern}\z"
-    parts = {name: F.regexp_extract("file_path", whole, i) for i, name in enumerate(names, 1)}
-    return files.where(F.col("file_path").rlike(whole)).withColumns(parts)

@@ -3,23 +3,19 @@
 One file may hold most of all pictures. So files are cut into blocks of a fixed number of
 pictures, and it is the blocks that are paired, spread over the cluster and decoded.
 
-Files come as rows with their ``file_bytes``, or as a listing with their ``uri``. From a listing,
+Files come as rows with their ``file_bytes``, or as the rows of ``list_folder``. From those,
 tasks read only their own byte ranges, so a file can be of any size.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.arrow import byte_values
 from glyphmill.functions.common import bind, first_failure, is_true, quotient
 from glyphmill.session import shuffle_width
-from glyphmill.sources.files import path_parts
+from glyphmill.sources.trees import path_parts, read_range
 
 # A header is big-endian 32-bit numbers: the magic number, the count and, for images, height and
 # width. One unsigned byte per pixel or label follows.
@@ -32,24 +28,6 @@ PAIR = ["set_name", "split"]
 BLOCK_IMAGES = 256
 
 
-def _read_range(uri: Column, start: Column, length: Column) -> Column:
-    def read(address: str, offset: int, size: int) -> bytes:
-        parts = urlsplit(address)
-        if parts.scheme == "file":
-            system, path = pyarrow.fs.LocalFileSystem(), unquote(parts.path)
-        else:
-            system, path = pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-        with system.open_input_file(path) as file:
-            return file.read_at(size, offset)
-
-    @F.arrow_udf("binary")
-    def read_ranges(uris: pa.Array, offsets: pa.Array, sizes: pa.Array) -> pa.Array:
-        ranges = zip(uris.to_pylist(), offsets.to_pylist(), sizes.to_pylist())
-        return pa.array([read(*wanted) for wanted in ranges], pa.binary())
-
-    return read_ranges(uri, start, length)
-
-
 def idx_files(files: DataFrame) -> DataFrame:
     """The IDX files of a tree, with ``set_name``, ``split`` and ``part`` (images or labels)."""
     return path_parts(files, r"([^/]+)/(train|test)-(images|labels)\.idx", *PAIR, "part")
@@ -62,7 +40,7 @@ def _with_headers(files: DataFrame) -> DataFrame:
         head = F.substring("file_bytes", 1, IMAGES_HEADER_BYTES)
         found = found.withColumn("n_bytes", F.octet_length("file_bytes"))
     else:
-        head = _read_range(F.col("uri"), F.lit(0), F.lit(IMAGES_HEADER_BYTES))
+        head = read_range(F.lit(0), F.lit(IMAGES_HEADER_BYTES))
 
     def number(place: int) -> Column:
         return F.conv(F.hex(F.substring("head", 4 * place + 1, 4)), 16, 10).cast("long")
@@ -103,9 +81,9 @@ def audit_pairs(files: DataFrame) -> DataFrame:
         "bad_length": images["length_ok"] & labels["length_ok"],
         "count_mismatch": images["count"] == labels["count"],
     }
-    judged = pairs.withColumn("verdict", F.coalesce(first_failure(checks), F.lit(SOUND)))
+    audited = pairs.withColumn("verdict", F.coalesce(first_failure(checks), F.lit(SOUND)))
     known = F.when(F.col("verdict") == SOUND, images)
-    return judged.select(
+    return audited.select(
         *PAIR,
         "verdict",
         known["count"].alias("n_images"),
@@ -129,16 +107,16 @@ def _blocks(headers: DataFrame, part: str) -> DataFrame:
         start, length = extent(block)
         return F.substring(data, (start + 1).cast("int"), length.cast("int"))
 
-    def spread_out(*generated: Column) -> DataFrame:
+    def spread_out(*generated: Column | str) -> DataFrame:
         blocks = intact.select(*PAIR, "count", "height", "width", *generated)
         return blocks.repartition(shuffle_width(headers.sparkSession), *PAIR, "count", "block")
 
     if "file_bytes" in headers.columns:
         pieces = bind("file_bytes", lambda data: F.transform(numbers, lambda block: cut(data, block)))
         return spread_out(F.posexplode(pieces).alias("block", part))
-    wanted = spread_out(F.explode(numbers).alias("block"), F.col("uri"), F.col("header_bytes"))
-    fetched = wanted.withColumn(part, _read_range(F.col("uri"), *extent(F.col("block"))))
-    return fetched.drop("uri", "header_bytes")
+    wanted = spread_out(F.explode(numbers).alias("block"), "root", "file_path", "header_bytes")
+    fetched = wanted.withColumn(part, read_range(*extent(F.col("block"))))
+    return fetched.drop("root", "file_path", "header_bytes")
 
 
 def read_images(files: DataFrame) -> DataFrame:

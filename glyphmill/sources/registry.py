@@ -12,7 +12,7 @@ from glyphmill.operators.registry import VERSION, next_versions
 from glyphmill.operators.runs import model_uri
 from glyphmill.session import checkpoint
 from glyphmill.settings import CREATED
-from glyphmill.sources.stored import StoredTable
+from glyphmill.sources.stored import Batch, StoredTable
 from glyphmill.sources.tables import SCHEMAS
 
 
@@ -37,13 +37,13 @@ class Registry:
         self._append(versions.withColumns({"stages": stages, "changed_at": F.current_timestamp()}))
         return versions
 
-    def transition(self, states: DataFrame, stage: str) -> None:
+    def transition(self, states: DataFrame, stage: str, batch: Batch | None = None) -> None:
         """Move the versions in ``states``, which are rows of ``current_stages``, to ``stage``."""
         just_after = F.col("changed_at") + F.expr("INTERVAL 1 MICROSECOND")
         changes = {"stages": F.lit([stage]), "changed_at": F.greatest(F.current_timestamp(), just_after)}
-        self._append(checkpoint(states).withColumns(changes))
+        self._append(checkpoint(states).withColumns(changes), batch)
 
-    def _append(self, changes: DataFrame) -> None:
+    def _append(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Log one event per entry of each row's ``stages``, under ids above all earlier ones."""
         span = F.struct("model_name", counter_span("version_no"))
         counted = running(changes, [], VERSION, span, _upto=total(F.size("stages")))
@@ -54,4 +54,4 @@ class Registry:
             "stage": F.col("_stage"),
             "source": model_uri(),
         }
-        self.log.append(events.withColumns(filled))
+        self.log.append(events.withColumns(filled), batch)

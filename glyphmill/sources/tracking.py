@@ -15,13 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.common import fields_once
+from glyphmill.functions.common import bind, fields_once
 from glyphmill.functions.text import DECIMAL, matches, to_integer, utf8, yaml_field
 from glyphmill.functions.times import from_epoch_millis
-from glyphmill.sources.files import path_parts
+from glyphmill.session import shuffle_width
+from glyphmill.sources.trees import path_parts
 
 _EXPERIMENT = "[0-9]+"
 _RUN = "[0-9a-f]{32}"
+_BLOCK_LINES = 4096
 
 # What the status numbers 1 to 5 of a run file mean.
 RUN_STATUSES = ("RUNNING", "SCHEDULED", "FINISHED", "FAILED", "KILLED")
@@ -93,12 +95,21 @@ def count_run_files(runs: DataFrame, files: DataFrame) -> DataFrame:
     return runs.join(counts, "folder", "left").fillna(0, counts.columns[1:]).drop("folder")
 
 
+def _lines(files: DataFrame, *kept: str) -> DataFrame:
+    """One row per line, as ``text``. Lines are dealt out in blocks, since one file may hold most."""
+
+    def blocks(lines: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(lines), F.lit(_BLOCK_LINES))
+        return F.transform(firsts, lambda first: F.slice(lines, first, _BLOCK_LINES))
+
+    cut = files.select(*kept, F.explode(bind(F.split(utf8("file_bytes"), "\n"), blocks)).alias("block"))
+    return cut.repartition(shuffle_width(files.sparkSession)).select(*kept, F.explode("block").alias("text"))
+
+
 def read_metrics(files: DataFrame) -> Parsed:
     """One metric row per good ``timestamp value step`` line; a bad line spoils only itself."""
     series = path_parts(files, rf"{_EXPERIMENT}/({_RUN})/metrics/(.+)", "run_id", "metric_key")
-    lines = series.select(
-        "file_path", "run_id", "metric_key", F.explode(F.split(utf8("file_bytes"), "\n")).alias("text")
-    )
+    lines = _lines(series, "file_path", "run_id", "metric_key")
     words = F.struct(F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
     filled = lines.select("*", fields_once(words)).where(F.size("words") > 0)
     millis, value, step = (F.when(F.size("words") == 3, F.get("words", i)) for i in range(3))

@@ -31,7 +31,7 @@ class DriftMonitor(StreamJob):
         self._reports = self.table("reports", f"{key} {key_type}, {_REPORT_COLUMNS}", self._merge)
 
     def _merge(self, reports: DataFrame) -> DataFrame:
-        """Add up the counts of each key, and judge the sums."""
+        """Add up the counts of each key, and check the sums for drift."""
         by, threshold = [self._key], self.workspace.settings.drift.threshold
         entries = reports.select(*by, "n_late", F.posexplode_outer("counts").alias("place", "bin", "n"))
         late_once = F.when(F.col("place") == 0, F.col("n_late")).otherwise(0)

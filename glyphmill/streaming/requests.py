@@ -16,7 +16,7 @@ from glyphmill.operators.requests import predict, validate_requests
 from glyphmill.session import cached
 from glyphmill.sources.stored import Batch, newest_by
 from glyphmill.sources.workspace import Workspace
-from glyphmill.streaming.job import StreamJob, triggered
+from glyphmill.streaming.job import Stream, StreamJob
 
 RESPONSE_SCHEMA = "request_id long, version_no long, prediction int, error string"
 
@@ -36,14 +36,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["request_id"])
 
 
-class RequestServer:
+class RequestServer(Stream):
     """Answers requests as they arrive, and appends the responses to one table.
 
     Spark's file sink commits each batch once, and the ids seen so far are part of the checkpoint.
     """
 
     def __init__(self, workspace: Workspace, name: str = "requests") -> None:
-        self.workspace, self._folder = workspace, workspace.path("streams", name)
+        super().__init__(workspace, name)
 
     def start(
         self,
@@ -63,12 +63,11 @@ class RequestServer:
         if partitions:
             bodies = bodies.repartition(partitions)
         answers = first_arrivals(predict(bodies, model, settings.mean, settings.std))
-        writer = answers.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
-        return triggered(writer, every).start(f"{self._folder}/responses", "parquet")
+        return self._launch(answers.writeStream.format("parquet").option("path", self.path("responses")), every)
 
     def responses(self) -> DataFrame:
         """All committed responses."""
-        return self.workspace.spark.read.schema(RESPONSE_SCHEMA).parquet(f"{self._folder}/responses")
+        return self.workspace.spark.read.schema(RESPONSE_SCHEMA).parquet(self.path("responses"))
 
 
 def _add_up_clients(counts: DataFrame) -> DataFrame:
@@ -102,11 +101,12 @@ class RequestHealth(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(_add_up_clients(rows)) as counts:
             # Reading the batch is what saves its ids as seen, so a replay must read it too.
-            counts.count()
+            earliest = counts.agg(F.min(F.unix_micros("hour_start"))).first()[0] or 0
             self._clients.upsert(counts, batch)
             touched = counts.select("hour_start").distinct()
             hours = (
                 self._clients.read()
+                .where(F.col("hour_start") >= F.timestamp_micros(F.lit(earliest)))
                 .join(touched, "hour_start", "left_semi")
                 .groupBy("hour_start")
                 .agg(

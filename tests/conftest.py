@@ -23,10 +23,11 @@ def pytest_configure(config):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, which no result may depend on."""
+    """A session that refuses cross joins, in a time zone far from UTC that no result may depend on."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",

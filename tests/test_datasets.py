@@ -10,7 +10,7 @@ from glyphmill.operators import deliveries, images
 from glyphmill.plans import prepare
 from glyphmill.settings import DatasetSettings, Settings
 from glyphmill.sources import idx
-from glyphmill.sources.files import list_folder, read_folder
+from glyphmill.sources.trees import list_folder, read_folder
 from glyphmill.sources.workspace import Workspace
 from tests.support import INF, NAN, assert_rows, at, idx_images, idx_labels, raw_images, rows_of, table
 
@@ -88,7 +88,9 @@ def test_a_delivered_row_gets_its_first_fault(spark):
 
 def test_volume_estimates_ignore_repeats_and_order(spark):
     rows = spark.range(90_000, numPartitions=1).select(
-        (F.col("id") % 70_000).alias("image_id"), (F.col("id") / 45_000).cast("int").alias("week"), F.lit(1).alias("label")
+        (F.col("id") % 70_000).alias("image_id"),
+        (F.col("id") / 45_000).cast("int").alias("week"),
+        F.lit(1).alias("label"),
     )
     once = sorted(rows_of(deliveries.image_volume(rows, [], "week").drop("n_rows")))
     assert [row[1:] for row in once] == [pytest.approx(true, rel=0.03) for true in ((45_000, 45_000), (45_000, 70_000))]
@@ -128,4 +130,5 @@ def test_idx_pairs(spark, tmp_path, reader):
 
     files = reader(spark, str(tmp_path))
     assert_rows(idx.audit_pairs(files).select("set_name", "verdict"), [(name, pair[2]) for name, pair in pairs.items()])
-    assert_rows(idx.read_images(files), [("large", "test", i, labels[i], pixels[6 * i : 6 * i + 6], 2, 3) for i in range(n)])
+    expected = [("large", "test", i, labels[i], pixels[6 * i : 6 * i + 6], 2, 3) for i in range(n)]
+    assert_rows(idx.read_images(files), expected)

@@ -78,7 +78,8 @@ def test_calendar_units_are_those_of_utc(check):
 
 def test_numbers_are_read_strictly(check):
     refused = [(bad, None) for bad in ("1.5f", "0,93", "0x10", "", ".", "1\n", "n/a", "٣", None)]
-    check(text.to_decimal(F.col("x")), "string", [(".25", 0.25), ("12.", 12), ("-1E-3", -0.001), ("nan", None), *refused])
+    decimals = [(".25", 0.25), ("12.", 12), ("-1E-3", -0.001)]
+    check(text.to_decimal(F.col("x")), "string", [*decimals, ("nan", None), *refused])
     check(text.to_number(F.col("x")), "string", [("-NaN", NAN), ("+INF", INF), ("-Infinity", -INF), *refused])
     check(text.to_integer(F.col("x")), "string", [("-07", -7), ("1.0", None), ("9" * 20, None), *refused])
 
@@ -114,7 +115,8 @@ def test_accuracy_comes_from_the_first_usable_name(check):
 
 def test_one_bad_entry_spoils_a_baseline(check):
     invalid = ['{"1": 0.5, "01": 0.5}', '{"1": 1, "1": 1}', '{"a": 1}', '{"1": null}', '{"1": true}', '{"1": [1]}']
-    invalid += ['{"1": NaN}', '{"1": 1e999}', "{'1': 1}", '{"1": 1} x', '{"1": 1},{"2": 1}', '[{"1": 1}]', "{", "", None]
+    invalid += ['{"1": NaN}', '{"1": 1e999}', "{'1': 1}", '{"1": 1} x', '{"1": 1},{"2": 1}']
+    invalid += ['[{"1": 1}]', "{", "", None]
     valid = [('{\n "-1": "0.25",\n "2": 0}\n', [{"bin": -1, "share": 0.25}, {"bin": 2, "share": 0.0}]), ("{}", [])]
     check(parse_baseline("x"), "string", valid + [(bad, None) for bad in invalid])
 
@@ -136,7 +138,7 @@ def test_request_bodies(spark, session_conf, ansi):
     images += ["[[[4e38]]]", '[[["1"]]]', "[[[true]]]", "[[[1],[2,3]]]", "[" * 12 + "-1.5e-3" + "]" * 12]
     images += [flat.replace("0.5", cell, 1) for cell in odd_cells] + [grid.replace("7", cell, 1) for cell in odd_cells]
     good = f'{{"image": {flat}}}'
-    wrappings = [" %s\n", "%s x", "%s}", "%s]", "%s,{}", "[%s]", "﻿%s", '%s],"seal":1}', "/**/%s", '{"a": %s}']
+    wrappings = [" %s\n", "%s x", "%s}", "%s]", "%s,{}", "[%s]", "\ufeff%s", '%s],"seal":1}', "/**/%s", '{"a": %s}']
     extras = ['"a": [[[1]]]', '"a": {"image": 1}', '"fault": "x"', '"a": NaN', "'a': 1", '"a": "\t"', '"Image": 1']
     bodies = [f'{{"image": {image}}}' for image in images] + [wrapping % good for wrapping in wrappings]
     bodies += [f'{{{extra}, "image": {image}}}' for extra in extras for image in (flat, grid, "[]")]

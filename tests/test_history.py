@@ -19,8 +19,8 @@ def millis(hours):
 
 
 def run_file(run_id, status=3, end=None):
-    end_time = "null" if end is None else millis(end)
-    return f"run_id: '{run_id}'\nstart_time: {millis(0)}\nend_time: {end_time}\nstatus: {status}\nlifecycle_stage: active\n"
+    times = f"start_time: {millis(0)}\nend_time: {'null' if end is None else millis(end)}"
+    return f"run_id: '{run_id}'\n{times}\nstatus: {status}\nlifecycle_stage: active\n"
 
 
 def logged(spark, *rows, key="test_accuracy"):
@@ -117,7 +117,8 @@ def test_logging_reports_twice(spark, workspace):
 
 
 def test_the_best_value_is_the_earliest_and_the_final_one_the_last(spark):
-    series = logged(spark, ("a", 1, 0.99, 0), ("a", 1, 0.9, 9), ("a", 2, 0.95, 2), ("a", 9000, 0.95, 3), ("a", 9001, NAN, 4))
+    rows = ("a", 1, 0.99, 0), ("a", 1, 0.9, 9), ("a", 2, 0.95, 2), ("a", 9000, 0.95, 3), ("a", 9001, NAN, 4)
+    series = logged(spark, *rows)
     assert_rows(
         metrics.best_so_far(series).drop("run_id"),
         [(1, 0.9, 0.9, 1, True), (2, 0.95, 0.95, 2, True), (9000, 0.95, 0.95, 2, False)],
@@ -133,7 +134,8 @@ def test_throughput_times_only_consecutive_steps(spark):
 
 
 def test_epoch_stats_count_a_replayed_batch_once(spark):
-    rows = [(0, 0, 3, 9.0, at(0)), (0, 0, 3, 1.0, at(1)), (0, 0, 3, None, at(2)), (0, 1, 1, 5.0, at(0)), (1, 0, 0, INF, at(3))]
+    rows = [(0, 0, 3, 9.0, at(0)), (0, 0, 3, 1.0, at(1)), (0, 0, 3, None, at(2)), (0, 1, 1, 5.0, at(0))]
+    rows += [(1, 0, 0, INF, at(3))]
     log = table(spark, "batch_losses", "epoch_no batch_no n_samples loss logged_at", *rows, run_id="a")
     assert_rows(metrics.epoch_stats(log), [("a", 0, 2, 4, 2.0, 5.0, 0), ("a", 1, 1, 0, None, INF, 1)])
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from glyphmill.errors import MalformedModelError, SettingsError
-from glyphmill.network.designs import DEFAULT_NETWORK, DESIGNS, DROPOUT, LINEAR, RELU, avgpool, batchnorm, conv, maxpool
+from glyphmill.network.designs import DEFAULT_NETWORK, DESIGNS, DROPOUT, LINEAR, RELU, batchnorm, conv, maxpool
 from glyphmill.network.kernels import activations, loss_and_gradient
 from glyphmill.network.model import Layer, Model
 from glyphmill.settings import Settings, TrainSettings

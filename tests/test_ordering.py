@@ -19,7 +19,8 @@ MANY_SPANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def test_running_equals_plain_windows(spark, session_conf, spans):
     session_conf(MANY_SPANS)
     pick = random.Random(1).choice
-    rows = [(pick(["hot"] * 6 + ["a", "b", None]), step * 1000, pick([None, *range(-5, 50)])) for step in range(-99, 200)]
+    keys, values = ["hot"] * 6 + ["a", "b", None], [None, *range(-5, 50)]
+    rows = [(pick(keys), step * 1000, pick(values)) for step in range(-99, 200)]
     df = local_frame(spark, rows, "key string, step long, value long")
     result = ordering.running(
         df,

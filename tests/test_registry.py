@@ -21,12 +21,13 @@ EVENT = "event_id version_no stage changed_at"
 
 def test_promotion_logs_every_move_and_archives_nothing(spark, workspace):
     workspace.registry.log.replace(table(spark, "registry_events", EVENT, (40, 7, "Production", at(0)), model_name="m"))
-    settings = [("1", "m", None, True), ("2", "m", "Production", True), ("3", "new", None, None), ("4", "m", None, True)]
+    settings = [("1", "m", None, True), ("2", "m", "Production", True), ("3", "new", None, None)]
     experiments = table(
         spark,
         "experiments",
         "experiment_id model_name register_stage promote",
         *settings,
+        ("4", "m", None, True),
         ("5", "m", None, True),
         ("6", None, None, True),
         lifecycle_stage="active",

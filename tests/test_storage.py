@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from glyphmill.errors import SettingsError
 from glyphmill.session import TUNING, local_frame, shared_folder, spread, tune
 from glyphmill.sources import stored
-from glyphmill.sources.files import read_folder
 from glyphmill.sources.stored import Batch, StoredTable
+from glyphmill.sources.trees import read_folder
 from tests.support import assert_rows
 
 SCHEMA = "key long, n long"
@@ -90,7 +90,7 @@ def test_tuning_leaves_the_options_of_the_owner(spark):
 
 
 def test_a_folder_is_read_with_empty_files_and_odd_names(spark, tmp_path):
-    contents = {"a b/zähler+1%.txt": b"x", "a b/empty +%20": b"", "top": b"\xff"}
+    contents = {"a b/zähler+1%.txt": b"x", "a b/empty +%20": b"", "top": b"\xff", "1/2/3/4/_deep": b"y"}
     for name, data in contents.items():
         (tmp_path / "my root" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "my root" / name).write_bytes(data)
