@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = Settings.from_yaml(args.settings) if args.settings else Settings()
         print(json.dumps(args.job(Workspace(build_session(), args.workspace, settings), args)))
-    except GlyphmillError as error:
+    except (GlyphmillError, AnalysisException, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,11 +7,10 @@ Several models share each pass over the data. Dropout is off and running statist
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +19,14 @@ from glyphmill.network.kernels import loss_and_gradient
 from glyphmill.network.model import N_PIXELS, TRAINABLE_TENSORS, Model
 from glyphmill.network.solvers import Learner
 from glyphmill.operators.images import TEST, TRAIN
-from glyphmill.operators.scoring import EXACT, class_scores, slices
+from glyphmill.operators.scoring import EXACT, loss_and_hits, slices
 from glyphmill.operators.training import checked_label
-from glyphmill.operators.vectors import PART_SCHEMA, part_table, sum_parts
+from glyphmill.operators.vectors import sum_batches
 from glyphmill.session import Shipped, cached
 from glyphmill.settings import TrainSettings
 
 # A model's sums over a pass start with these, and go on with its gradient.
-_N_TRAIN, _TRAIN_LOSS, _N_TEST, _TEST_LOSS, _TEST_HITS, _GRADIENT = range(6)
+_N_TEST, _TEST_LOSS, _TEST_HITS, _N_TRAIN, _TRAIN_LOSS, _GRADIENT = range(6)
 
 
 @dataclass(frozen=True)
@@ -42,44 +41,35 @@ class Progress:
     test_accuracy: float | None
 
 
-def _training_sums(model: Model, images: np.ndarray, labels: np.ndarray, sums: np.ndarray) -> None:
+def _summed_loss_and_gradient(model: Model, images: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    loss_sum, gradient_sum = 0.0, np.zeros_like(model.weights)
     for part in slices(model, len(labels)):
-        n = len(labels[part])
         loss, gradient = loss_and_gradient(model, images[part], labels[part])
-        sums[[_N_TRAIN, _TRAIN_LOSS]] += n, n * loss
-        sums[_GRADIENT:] += n * gradient
+        loss_sum += len(labels[part]) * loss
+        gradient_sum += len(labels[part]) * gradient
+    return loss_sum, gradient_sum
 
 
-def _test_sums(model: Model, images: np.ndarray, labels: np.ndarray, sums: np.ndarray) -> None:
-    scores = class_scores(model, images)
-    losses = np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]
-    sums[[_N_TEST, _TEST_LOSS, _TEST_HITS]] += len(labels), losses.sum(), (scores.argmax(axis=1) == labels).sum()
-
-
-def _pass_over(rows: DataFrame, n_tasks: int, models: Sequence[Model]) -> np.ndarray:
+def _pass_sums(models: Sequence[Model], batch: pa.RecordBatch) -> np.ndarray:
     """One row of sums per model."""
-    shape = len(models), _GRADIENT + models[0].weights.size
-
-    with Shipped(rows.sparkSession, models) as shipped:
+    images, labels = unpack(batch["image"], N_PIXELS, EXACT), batch["label"].to_numpy()
+    training = batch["training"].to_numpy(zero_copy_only=False)
+    train, test = (images[training], labels[training]), (images[~training], labels[~training])
+    return np.stack(
+        [
+            np.hstack([loss_and_hits(model, *test), training.sum(), *_summed_loss_and_gradient(model, *train)])
+            for model in models
+        ]
+    )
 
-        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            local, sums = shipped.get(), np.zeros(shape)
-            for batch in batches:
-                images, labels = unpack(batch["image"], N_PIXELS, EXACT), batch["label"].to_numpy()
-                training = batch["training"].to_numpy(zero_copy_only=False)
-                for chosen, add in ((training, _training_sums), (~training, _test_sums)):
-                    subset = images[chosen], labels[chosen]
-                    for model, own in zip(local, sums):
-                        add(model, *subset, own)
-            yield from part_table(TaskContext.get().partitionId(), sums.ravel()).to_batches()
 
-        total = sum_parts(rows.mapInArrow(task_sums, PART_SCHEMA), n_tasks)
-    return np.zeros(shape) if total is None else total.reshape(shape)
+def _progress(epoch: int, model: Model, sums: np.ndarray) -> Progress:
+    n_test, test_loss, hits, n_train, train_loss = sums[:_GRADIENT].tolist()
+    tested = (test_loss / n_test, hits / n_test) if n_test else (None, None)
+    return Progress(epoch, int(n_train), train_loss / n_train, float(np.linalg.norm(model.weights)), *tested)
 
 
-def descend(
-    images: DataFrame, start: Model, candidates: Sequence[TrainSettings]
-) -> list[tuple[Model, list[Progress]]]:
+def descend(images: DataFrame, start: Model, candidates: Sequence[TrainSettings]) -> list[tuple[Model, list[Progress]]]:
     """Train one copy of ``start`` per candidate, with one update per epoch.
 
     The train split gives the gradients, and the test split is measured in the same passes.
@@ -88,44 +78,33 @@ def descend(
     learners = [Learner.start(start.astype(EXACT), settings) for settings in candidates]
     histories: list[list[Progress]] = [[] for _ in candidates]
     packed = images.where(F.col("split").isin(TRAIN, TEST)).select(
-        (F.col("split") == TRAIN).alias("training"),
-        checked_label(),
-        pack("image", N_PIXELS, EXACT).alias("image"),
+        (F.col("split") == TRAIN).alias("training"), checked_label(), pack("image", N_PIXELS, EXACT).alias("image")
     )
     with cached(packed) as rows:
-        n_tasks = rows.rdd.getNumPartitions()
         for epoch in range(max(settings.epochs for settings in candidates) + 1):
             active = [i for i, settings in enumerate(candidates) if epoch <= settings.epochs]
-            passed = _pass_over(rows, n_tasks, [learners[i].model for i in active])
+            shape = len(active), _GRADIENT + start.weights.size
+            passed = sum_batches(rows, [learners[i].model for i in active], _pass_sums, shape)
             if not passed[0, _N_TRAIN]:
                 break
             for i, sums in zip(active, passed):
                 histories[i].append(_progress(epoch, learners[i].model, sums))
                 if epoch < candidates[i].epochs:
-                    gradient = sums[_GRADIENT:] / sums[_N_TRAIN]
-                    learners[i].update(gradient, candidates[i].rate(epoch + 1), candidates[i])
+                    learners[i].update(sums[_GRADIENT:] / sums[_N_TRAIN], candidates[i].rate(epoch + 1), candidates[i])
     return [(learner.model, history) for learner, history in zip(learners, histories)]
 
 
-def _progress(epoch: int, model: Model, sums: np.ndarray) -> Progress:
-    n_train, train_loss, n_test, test_loss, hits = sums[:_GRADIENT].tolist()
-    tested = (test_loss / n_test, hits / n_test) if n_test else (None, None)
-    norm = float(np.linalg.norm(model.weights))
-    return Progress(epoch, int(n_train), train_loss / n_train, norm, *tested)
-
-
 def full_gradient(images: DataFrame, model: Model) -> DataFrame:
     """The gradient of the mean loss over all rows, and its norm, per trainable tensor."""
     shipped = Shipped(images.sparkSession, model.astype(EXACT))
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shipped.get()
-        sums = np.zeros(_GRADIENT + local.weights.size)
+        n, total = 0, np.zeros_like(local.weights)
         for batch in batches:
-            matrix = to_matrix(batch["image"], N_PIXELS)
-            _training_sums(local, matrix, batch["label"].to_numpy(), sums)
-        summed, n = Model(local.layers, sums[_GRADIENT:], local.running), int(sums[_N_TRAIN])
-        for layer_no, tensors in enumerate(summed.tensors() if n else []):
+            n += len(batch)
+            total += _summed_loss_and_gradient(local, to_matrix(batch["image"], N_PIXELS), batch["label"].to_numpy())[1]
+        for layer_no, tensors in enumerate(replace(local, weights=total).tensors() if n else []):
             for name in tensors.keys() & TRAINABLE_TENSORS:
                 row = {"layer_no": layer_no, "tensor_name": name, "n": n, "sums": tensors[name]}
                 yield pa.RecordBatch.from_pylist([row])

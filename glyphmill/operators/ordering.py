@@ -21,7 +21,7 @@ from glyphmill.session import checkpoint, shuffle_width
 SPAN = "_span"
 
 _COUNTER_SPAN_BITS = 12
-_HASH_SPAN_BITS = 16
+_SPANS_PER_TASK = 4
 _COPIES_PER_TASK = 1024
 _SHORT_TIMELINE = 100_000
 
@@ -107,9 +107,9 @@ def counter_span(counter: ColumnOrName) -> Column:
     return F.shiftright(counter, _COUNTER_SPAN_BITS)
 
 
-def hash_span(hashed: ColumnOrName) -> Column:
-    """Spans for an order by a 64-bit hash: a fixed number of them, evenly filled."""
-    return F.shiftright(hashed, 64 - _HASH_SPAN_BITS)
+def hash_span(hashed: ColumnOrName, tasks: int) -> Column:
+    """Spans for an order by a 64-bit hash: evenly filled, and a few for each of ``tasks``."""
+    return F.shiftright(hashed, 64 - (tasks * _SPANS_PER_TASK).bit_length())
 
 
 def with_spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,6 +137,7 @@ def running(
         *(part.summary(F.struct(*order)).alias(f"_{name}") for name, part in columns.items())
     )
     identity = null_safe_key(*by, SPAN)
+    # Without groups Spark warns that this window has one partition. It holds only the summaries.
     spans = Window.partitionBy(*by).orderBy(SPAN)
     carries = summaries.select(
         *(value.alias(name) for name, value in identity.items()),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphmill.errors import SettingsError
-from glyphmill.functions import scores
+from glyphmill.functions import pixels, scores
 from glyphmill.functions.arrow import to_lists, to_matrix
 from glyphmill.functions.common import with_column_once
 from glyphmill.network.kernels import activations
@@ -64,6 +64,13 @@ def class_scores(model: Model, images: np.ndarray, precision: str = EXACT) -> np
     return out
 
 
+def loss_and_hits(model: Model, images: np.ndarray, labels: np.ndarray, precision: str = EXACT) -> np.ndarray:
+    """The number of images, their summed loss and their hits, for use inside a training pass."""
+    out = class_scores(model, images, precision)
+    losses = np.logaddexp.reduce(out, axis=1) - out[np.arange(len(labels)), labels]
+    return np.array([len(labels), losses.sum(), (out.argmax(axis=1) == labels).sum()])
+
+
 def _scores(spark: SparkSession, models: Sequence[Model], precision: str) -> Column:
     """The scores of the ``image`` column under each model, end to end."""
     shipped = Shipped(spark, models)
@@ -179,7 +186,7 @@ def feature_maps(images: DataFrame, model: Model, last_layer: int | None = None)
         return to_lists(_forward(shipped.get(), to_matrix(column, N_PIXELS), last_layer), column)
 
     flat = with_column_once(images, "_maps", forward_partly("image"))
-    maps = F.array(*(F.slice("_maps", c * height * width + 1, height * width) for c in range(channels)))
+    maps = pixels.to_rows("_maps", F.lit(channels), F.lit(height * width))
     others = [name for name in images.columns if name != "image"]
     return flat.select(*others, F.posexplode(maps).alias("channel_no", "activations")).withColumns(
         {"height": F.lit(height), "width": F.lit(width)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.common import is_true
-from glyphmill.operators.runs import compare_runs, describe_runs, resolve_hyperparameters
+from glyphmill.operators.runs import NOTE_TAG, compare_runs, describe_runs, resolve_hyperparameters
 from glyphmill.session import cached
 from glyphmill.sources import tracking
 from glyphmill.sources.stored import StoredTable
@@ -26,12 +26,13 @@ def import_tracking_store(workspace: Workspace, files: DataFrame) -> DataFrame:
     runs, metrics = tracking.read_runs(files), tracking.read_metrics(files)
     workspace.quarantine("tracking", runs.rejected.unionByName(metrics.rejected))
     history.experiments.append_new(experiments, ["experiment_id"])
-    history.record_runs(runs.rows)
     history.log_metrics(metrics.rows)
     named = tracking.read_entries(files).withColumnsRenamed({"entry_name": "name", "entry_value": "val"})
     with cached(named) as entries:
         kinds = "param", "tag", "artifact"
         history.log_entries(**{f"{kind}s": entries.where(F.col("kind") == kind) for kind in kinds})
+        notes = entries.where((F.col("kind") == "tag") & (F.col("name") == NOTE_TAG))
+        history.record_runs(runs.rows.join(notes.select("run_id", F.col("val").alias("description")), "run_id", "left"))
 
     names = experiments.select("experiment_id", "experiment_name")
     listed = tracking.count_run_files(runs.rows, files).join(names, "experiment_id", "left")

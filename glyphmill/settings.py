@@ -61,6 +61,7 @@ class TrainSettings:
     ``momentum`` is used by SGD only and ``weight_decay`` by AdamW only. ``shards`` copies of the
     model train side by side and are averaged after at most ``sync_batches`` batches each. With
     ``shards`` 0 their number follows from the size of the data, never from that of the cluster.
+    ``block_momentum`` makes up for some of the progress that averaging costs.
     """
 
     optimizer: str = "adam"
@@ -76,6 +77,7 @@ class TrainSettings:
     seed: int = 42
     shards: int = 0
     sync_batches: int = 64
+    block_momentum: bool = True
     description: str = ""
 
     def __post_init__(self) -> None:

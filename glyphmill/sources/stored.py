@@ -195,10 +195,10 @@ class StoredTable:
         return _Commit(**json.loads(self._commit_file(name).read())) if name else _Commit()
 
     def _scan(self, segments: list[tuple[str, int]]) -> DataFrame:
-        if not segments:
+        paths = [f"{self.path}/{name}" for name, size in segments if size]
+        if not paths:
             return local_frame(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [f"{self.path}/{name}" for name, _ in segments]
         return reader.load(paths, self._format).select(*self.schema.names)
 
 

@@ -102,3 +102,5 @@ def test_site_baselines_are_replaced_together(spark, tmp_path):
     assert_rows(baselines.read(), shares, tolerance=0)
     [file] = Path(*baselines.files.folders()).glob("site_code=a/part-*")
     assert list(json.loads(file.read_text())) == ["2", "10"]
+    baselines.write(local_frame(spark, [], schema))
+    assert_rows(baselines.read(), [])

@@ -65,6 +65,18 @@ def test_a_move_comes_after_all_other_events_and_is_made_once(spark, workspace):
     assert stage == "Production" and second > first
 
 
+def test_a_run_whose_weights_are_not_here_is_never_promoted(spark, workspace):
+    history, accuracies = workspace.history, {"imported": 0.99, "own": 0.9}
+    same = {"experiment_id": history.open_experiment("digits-main"), "start_time": at(0), "lifecycle_stage": "active"}
+    history.record_runs(table(spark, "runs", "run_id", *zip(accuracies), **same))
+    history.log_metrics(history.metric_rows((run, 1, {"test_accuracy": value}) for run, value in accuracies.items()))
+    history.log_entries(artifacts=history.entry_rows(dict.fromkeys(accuracies, {"model/MLmodel": ""})))
+    with pytest.raises(NotFoundError, match="saved model"):
+        promote.promote_best(workspace)
+    workspace.models.save(model_rows(spark, {("m", "own"): Model.zeros(LINEAR)}))
+    assert promote.best_recorded_run(workspace) == "own"
+
+
 def test_periods_merge_repeats_and_keep_returns(spark):
     rows = [(1, 1, "None", at(0)), (2, 1, "Staging", at(0)), (3, 1, "Staging", at(1)), (5, 1, "None", at(2))]
     periods = registry.stage_periods(table(spark, "registry_events", EVENT, *rows, rows[0], model_name="m"))

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def test_null_images_keep_their_rows_and_ties_go_to_the_lowest_class(spark):
     assert_rows(scored.select("id", "prediction"), [(0, None), (1, 6), (2, None), (3, 0), (4, 6)])
 
 
+def test_fast_scoring_settles_near_ties_and_overflows_exactly():
+    model = always(2)
+    model.weights[[784 * 5, 784 * 5 + 1]] = 1
+    images = np.zeros((3, 784), "float32")
+    images[:, :2] = [1, 1e-9], [1, -1e-9], [3e38, 3e38]
+    fast = scoring.class_scores(model, images, scoring.FAST)
+    assert np.isfinite(fast).all() and fast.argmax(axis=1).tolist() == [5, 2, 5]
+
+
 def test_images_of_the_wrong_length_fail_the_job(spark):
     uneven = local_frame(spark, [([0.0] * 783,), ([0.0] * 785,)], "image array<float>").coalesce(1)
     with pytest.raises(PythonException, match="784 values"):
