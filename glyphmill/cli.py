@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -172,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; gives the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("glyphmill").setLevel(logging.INFO)
     try:
         settings = Settings.from_yaml(args.settings) if args.settings else Settings()
         print(json.dumps(args.job(Workspace(build_session(), args.workspace, settings), args)))

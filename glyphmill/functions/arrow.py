@@ -25,22 +25,22 @@ def to_lists(matrix: np.ndarray, nulls_like: pa.Array | None = None) -> pa.Array
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=absent)
 
 
-def pack(image: ColumnOrName, width: int, precision: str) -> Column:
+def pack(image: ColumnOrName, width: int, dtype: str) -> Column:
     """An array as one binary value, which caches, shuffles and reaches Python as a plain copy."""
 
     @F.arrow_udf("binary")
     def pack_images(images: pa.Array) -> pa.Array:
         if images.null_count:
             raise InvalidDataError("an image is null")
-        rows = to_matrix(images, width).astype(precision, copy=False)
+        rows = to_matrix(images, width).astype(dtype, copy=False)
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     return pack_images(image)
 
 
-def unpack(packed: pa.Array | pa.ChunkedArray, width: int, precision: str) -> np.ndarray:
+def unpack(packed: pa.Array | pa.ChunkedArray, width: int, dtype: str) -> np.ndarray:
     """The matrix of a column made by ``pack``."""
-    return np.frombuffer(b"".join(packed.to_pylist()), precision).reshape(-1, width)
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype).reshape(-1, width)
 
 
 def byte_values(data: ColumnOrName) -> Column:

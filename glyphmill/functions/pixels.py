@@ -11,6 +11,9 @@ BYTE_MAX = 255
 # An image whose brightest value is above this is taken to be in bytes rather than in 0-1.
 BYTE_RANGE_CUTOFF = 1.5
 
+# The least magnitude that becomes infinite as float32.
+_FLOAT32_OVERFLOW = 2.0**128 - 2.0**103
+
 
 def scale_pixels(pixels: ColumnOrName) -> Column:
     """Bytes as floats in 0-1."""
@@ -58,17 +61,10 @@ def to_rows(image: ColumnOrName, height: Column, width: Column) -> Column:
 
 
 def all_bytes(pixels: ColumnOrName) -> Column:
-    """True only if every value is 0-255; false or null otherwise.
-
-    A search that finds nothing gives null if the array holds a null. That finds nulls in
-    generated code, which a lambda would fall out of.
-    """
-    in_range = (F.array_min(pixels) >= 0) & (F.array_max(pixels) <= BYTE_MAX)
-    return in_range & ~F.array_contains(pixels, -1)
+    """True only if every value is 0-255; false or null otherwise."""
+    return F.forall(pixels, lambda pixel: pixel.bitwiseAND(~BYTE_MAX) == 0)
 
 
 def all_finite(image: ColumnOrName) -> Column:
     """True only if every value is finite as float32; false or null otherwise."""
-    infinity = F.lit(float("inf")).cast("float")
-    extreme = F.greatest(F.array_max(image), -F.array_min(image), F.lit(0.0))
-    return (extreme.cast("float") < infinity) & ~F.array_contains(image, infinity)
+    return F.forall(image, lambda value: F.abs(value) < _FLOAT32_OVERFLOW)

@@ -44,7 +44,7 @@ def _keep_freed_memory():
     """Have glibc reuse the last batch's buffers; faulting in new pages costs a fifth of the time."""
     with suppress(OSError, AttributeError):
         for option in (_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD):
-            ctypes.CDLL("libc.so.6").mallopt(option, _KEPT_BYTES)
+            ctypes.cdll["libc.so.6"].mallopt(option, _KEPT_BYTES)
 
 
 def _empty(shape, dtype):
@@ -107,7 +107,10 @@ def _conv(x, layer, tensors, mode):
     kernel, pad = tensors["weight"].reshape(layer.shape), layer.padding
     if pad:
         x = _padded(x, pad, pad)
-    if inputs == 1:
+    dense = x.shape[:2] == (rows, columns)
+    if dense:
+        strips, taps = x.reshape(1, 1, -1, n), kernel.transpose(0, 2, 3, 1).reshape(1, out, -1)
+    elif inputs == 1:
         # One channel makes thin strips; whole patches are cheap to copy and multiply better.
         patches = sliding_window_view(x[:, :, 0], (rows, columns), axis=(0, 1))
         strips = _padded(np.moveaxis(patches, 2, -1)).reshape(*patches.shape[:2], -1, n)
@@ -129,8 +132,8 @@ def _conv(x, layer, tensors, mode):
             gradients["bias"][:] = _channel_sums(dy)
         if not mode.input_gradient:
             return None
-        if dy.shape[:2] == (1, 1):
-            dx = (_taps(kernel).swapaxes(1, 2) @ dy[0, 0]).reshape(rows, columns, inputs, n)
+        if dense:
+            dx = (taps[0].T @ dy[0, 0]).reshape(x.shape)
         else:
             wide = _padded(dy, rows - 1, columns - 1) if rows * columns > 1 else dy
             dx = _correlate(_strips(wide, columns), _taps(kernel[:, :, ::-1, ::-1].swapaxes(0, 1)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.arrow import pack, to_matrix, unpack
+from glyphmill.functions.pixels import BYTE_MAX
 from glyphmill.network.kernels import loss_and_gradient
 from glyphmill.network.model import N_PIXELS, TRAINABLE_TENSORS, Model
 from glyphmill.network.solvers import Learner
@@ -23,7 +25,7 @@ from glyphmill.operators.scoring import EXACT, loss_and_hits, slices
 from glyphmill.operators.training import checked_label
 from glyphmill.operators.vectors import sum_batches
 from glyphmill.session import Shipped, cached
-from glyphmill.settings import TrainSettings
+from glyphmill.settings import PIXEL_MEAN, PIXEL_STD, TrainSettings
 
 # A model's sums over a pass start with these, and go on with its gradient.
 _N_TEST, _TEST_LOSS, _TEST_HITS, _N_TRAIN, _TRAIN_LOSS, _GRADIENT = range(6)
@@ -50,11 +52,11 @@ def _summed_loss_and_gradient(model: Model, images: np.ndarray, labels: np.ndarr
     return loss_sum, gradient_sum
 
 
-def _pass_sums(models: Sequence[Model], batch: pa.RecordBatch) -> np.ndarray:
-    """One row of sums per model."""
-    images, labels = unpack(batch["image"], N_PIXELS, EXACT), batch["label"].to_numpy()
+def _pass_sums(levels: np.ndarray, models: Sequence[Model], batch: pa.RecordBatch) -> np.ndarray:
+    """One row of sums per model. ``levels`` holds the standardised value of each byte."""
+    pixels, labels = unpack(batch["pixels"], N_PIXELS, "uint8"), batch["label"].to_numpy()
     training = batch["training"].to_numpy(zero_copy_only=False)
-    train, test = (images[training], labels[training]), (images[~training], labels[~training])
+    train, test = ((levels.take(pixels[chosen].T).T, labels[chosen]) for chosen in (training, ~training))
     return np.stack(
         [
             np.hstack([loss_and_hits(model, *test), training.sum(), *_summed_loss_and_gradient(model, *train)])
@@ -69,22 +71,25 @@ def _progress(epoch: int, model: Model, sums: np.ndarray) -> Progress:
     return Progress(epoch, int(n_train), train_loss / n_train, float(np.linalg.norm(model.weights)), *tested)
 
 
-def descend(images: DataFrame, start: Model, candidates: Sequence[TrainSettings]) -> list[tuple[Model, list[Progress]]]:
-    """Train one copy of ``start`` per candidate, with one update per epoch.
+def descend(
+    raw: DataFrame, start: Model, candidates: Sequence[TrainSettings], mean: float = PIXEL_MEAN, std: float = PIXEL_STD
+) -> list[tuple[Model, list[Progress]]]:
+    """Train one copy of ``start`` per candidate on usable raw images, with one update per epoch.
 
-    The train split gives the gradients, and the test split is measured in the same passes.
-    Without training rows there is no progress.
+    The train split gives the gradients, and the test split is measured in the same passes. Pixels
+    are cached as bytes, an eighth of their size as doubles. Without training rows there is no progress.
     """
+    measure = partial(_pass_sums, (np.arange(BYTE_MAX + 1) / BYTE_MAX - mean) / std)
     learners = [Learner.start(start.astype(EXACT), settings) for settings in candidates]
     histories: list[list[Progress]] = [[] for _ in candidates]
-    packed = images.where(F.col("split").isin(TRAIN, TEST)).select(
-        (F.col("split") == TRAIN).alias("training"), checked_label(), pack("image", N_PIXELS, EXACT).alias("image")
+    packed = raw.where(F.col("split").isin(TRAIN, TEST)).select(
+        (F.col("split") == TRAIN).alias("training"), checked_label(), pack("pixels", N_PIXELS, "uint8").alias("pixels")
     )
     with cached(packed) as rows:
         for epoch in range(max(settings.epochs for settings in candidates) + 1):
             active = [i for i, settings in enumerate(candidates) if epoch <= settings.epochs]
             shape = len(active), _GRADIENT + start.weights.size
-            passed = sum_batches(rows, [learners[i].model for i in active], _pass_sums, shape)
+            passed = sum_batches(rows, [learners[i].model for i in active], measure, shape)
             if not passed[0, _N_TRAIN]:
                 break
             for i, sums in zip(active, passed):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators import deliveries, images
 from glyphmill.plans import prepare
-from glyphmill.queries.inputs import folder_files
+from glyphmill.queries.inputs import folder_files, raw_images
 from glyphmill.session import spread
 from glyphmill.settings import Settings
 from glyphmill.sources import idx
@@ -89,14 +89,13 @@ def upsert_deliveries(
 
 def reshape_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each delivered picture out in rows again, by its own height and width."""
-    pictures = spread(read_table(spark, data_dir, "delivery_rows").where(F.col("image").isNotNull()))
+    pictures = read_table(spark, data_dir, "delivery_rows").where(F.col("image").isNotNull())
     return images.reshape_images(pictures).select("image_id", "delivery_id", "grid", "error")
 
 
 def pixel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per split how well the configured mean and spread fit the actual pixels."""
-    usable = images.usable_images(read_table(spark, data_dir, "digit_images"))
-    return images.pixel_statistics(spread(usable), ["split"])
+    return images.pixel_statistics(raw_images(spark, data_dir), ["split"])
 
 
 def drawings_to_images(spark: SparkSession, data_dir: str) -> DataFrame:

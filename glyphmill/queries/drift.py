@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from glyphmill.network.model import N_PIXELS
 from glyphmill.operators import drift, images
-from glyphmill.operators.deliveries import with_capture_day, with_week
+from glyphmill.operators.deliveries import usable_deliveries, with_capture_day, with_week
 from glyphmill.operators.ordering import as_of
 from glyphmill.operators.requests import accepted, once_per_request, predict
 from glyphmill.plans.drift_check import check_drift, read_reports
 from glyphmill.queries import inputs
-from glyphmill.session import checkpoint, spread
+from glyphmill.session import checkpoint
 from glyphmill.settings import Settings
 from glyphmill.sources.baselines import SiteBaselines, site_baseline_files
 from glyphmill.sources.tables import read_table
@@ -126,10 +126,9 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sites whose pictures are brighter or darker than the training pictures."""
-    usable = images.usable_images(read_table(spark, data_dir, "digit_images"))
-    train = spread(images.in_split(usable, images.TRAIN))
+    train = inputs.raw_images(spark, data_dir, images.TRAIN)
     baseline = checkpoint(images.brightness_counts(train, bin_width=_BRIGHTNESS_BIN_WIDTH))
-    delivered = inputs.delivered_images(spark, data_dir)
+    delivered = usable_deliveries(_deliveries(spark, data_dir))
     counts = images.brightness_counts(delivered, ["site_code"], _BRIGHTNESS_BIN_WIDTH)
     report = drift.check_counts(counts, drift.with_shares(baseline), ["site_code"])
     n_images = (F.col("n") / N_PIXELS).cast("long").alias("n_images")

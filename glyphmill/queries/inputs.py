@@ -18,12 +18,17 @@ from glyphmill.sources.trees import read_folder, subfolder
 from glyphmill.sources.workspace import Workspace
 
 
+def raw_images(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """The usable labelled images with their byte pixels; all of them or one split."""
+    raw = read_table(spark, data_dir, "digit_images")
+    return usable_images(in_split(raw, split) if split else raw)
+
+
 def labelled_images(
     spark: SparkSession, data_dir: str, split: str | None = None, element_type: str = "float"
 ) -> DataFrame:
-    """The usable labelled images, standardised; all of them or one split."""
-    usable = usable_images(read_table(spark, data_dir, "digit_images"))
-    return normalize_images(spread(in_split(usable, split) if split else usable), element_type=element_type)
+    """``raw_images``, standardised and spread over the cores for a model."""
+    return normalize_images(spread(raw_images(spark, data_dir, split)), element_type=element_type)
 
 
 def delivered_images(spark: SparkSession, data_dir: str) -> DataFrame:

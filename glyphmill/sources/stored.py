@@ -66,7 +66,8 @@ class StoredTable:
     """A table with atomic replace, append and upsert.
 
     ``merge`` makes it a keyed table: it reduces any rows to one per key, and must give the same
-    result whether it sees them all at once or in several steps.
+    result whether it sees them all at once or in several steps. Rows are fitted to ``schema`` by
+    column name: other columns are dropped, and missing ones are null.
     """
 
     def __init__(
@@ -82,6 +83,7 @@ class StoredTable:
         self.spark, self.path, self._format = spark, path, file_format
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge, self._partition_by, self._rows_per_file = merge, partition_by, rows_per_file
+        self._seen = _Commit()
         self._written: dict[str, OwnFolder] = {}
         self._superseded: deque[list[OwnFolder]] = deque()
 
@@ -119,19 +121,23 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:
         """Add ``rows``, keeping duplicates."""
 
-        def crumbs(sizes: list[int]) -> int:
+        def small_tail(sizes: list[int]) -> int:
             latest = sizes[-SMALL_SEGMENTS:]
             return len(latest) if len(latest) == SMALL_SEGMENTS and sum(latest) < SMALL_BYTES else 0
 
-        return self._write(rows, batch, crumbs, carry_over=True)
+        return self._write(rows, batch, small_tail, carry_over=True)
 
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> StoredTable:
-        """Add the rows whose key, by default the whole row, the table does not have yet."""
-        if self.exists():
-            identity = null_safe_key(*(key or self.schema.names))
-            known = self.read().withColumns(identity).select(*identity).distinct()
-            rows = rows.to(self.schema).withColumns(identity).join(known.hint("merge"), list(identity), "left_anti")
-        return self.append(rows)
+        """Add the rows whose key, by default the whole row, the table does not have yet.
+
+        Stored rows are first sifted by the new keys' hashes, so a few new rows shuffle no old ones.
+        """
+        if not self.exists():
+            return self.append(rows)
+        identity = null_safe_key(*(key or self.schema.names))
+        offered = rows.to(self.schema).withColumns(identity)
+        known = self.read().withColumns(identity).join(offered.select("_hash").distinct(), "_hash", "left_semi")
+        return self.append(offered.join(known.select(*identity).distinct(), list(identity), "left_anti"))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:
         """Merge ``rows`` into a keyed table.
@@ -174,9 +180,9 @@ class StoredTable:
         segments = [*kept, (folder.name, Location(self.spark, folder.path).size())]
         batches = {**last.batches, batch.writer: batch.number} if batch else last.batches
         commit = _Commit(last.number + 1, segments, batches)
-        self._commit_file(f"{commit.number:012d}.json").write(json.dumps(asdict(commit)).encode())
+        self._commit_file(commit.number).write(json.dumps(asdict(commit)).encode())
 
-        self._written[folder.name] = folder
+        self._seen, self._written[folder.name] = commit, folder
         self._retire([name for name, _ in absorbed])
         return self
 
@@ -187,12 +193,16 @@ class StoredTable:
             for folder in self._superseded.popleft():
                 folder.remove()
 
-    def _commit_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{name}")
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
 
     def _last_commit(self) -> _Commit:
-        name = next(Location(self.spark, f"{self.path}/_commits").names_descending("*.json"), None)
-        return _Commit(**json.loads(self._commit_file(name).read())) if name else _Commit()
+        """The commit files are listed again only if someone else has added one."""
+        if not self._seen.number or self._commit_file(self._seen.number + 1).exists():
+            names = Location(self.spark, f"{self.path}/_commits").names_descending("*.json")
+            if name := next(names, None):
+                self._seen = _Commit(**json.loads(self._commit_file(int(name.removesuffix(".json"))).read()))
+        return self._seen
 
     def _scan(self, segments: list[tuple[str, int]]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name, size in segments if size]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators import deliveries, images
 from glyphmill.plans import prepare
+from glyphmill.session import local_frame
 from glyphmill.settings import DatasetSettings, Settings
 from glyphmill.sources import idx
 from glyphmill.sources.trees import list_folder, read_folder
@@ -59,6 +60,12 @@ def test_settings_shape_the_stored_files(spark, tmp_path):
     assert workspace.dataset.read().where((F.array_min("image") < 0) | (F.array_max("image") > 1)).isEmpty()
 
 
+def test_images_of_doubles_without_ids_can_be_stored(spark, workspace):
+    schema = "split string, label int, image array<double>, height int, width int"
+    workspace.dataset.replace(local_frame(spark, [("train", 7, GREY, 28, 28)], schema))
+    assert_rows(workspace.dataset.read("train").select("image_id", "label", "image"), [(None, 7, GREY)])
+
+
 def test_merging_deliveries_twice_changes_nothing_more(spark, workspace):
     prepare.prepare_dataset(workspace, raw_images(spark, 2, 1))
     rows = delivered(

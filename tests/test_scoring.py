@@ -71,7 +71,7 @@ def test_metrics_of_the_caller(images):
     assert_rows(scoring.evaluate(images, Model.zeros(LINEAR), ["split"], metrics), [("train", 12)])
 
 
-def test_reports_without_images(images):
+def test_reports_without_images(spark, images):
     none = images.where("label > 9")
     assert_rows(scoring.evaluate(none, TINY), [(0, 0, None, None)])
     assert_rows(evaluation.estimate_accuracy(none, TINY), [(0, 0, None, None)])
@@ -82,7 +82,7 @@ def test_reports_without_images(images):
     assert_rows(ranked, [("tiny", 684, 0, None, None, 1), ("linear", 7840, 0, None, None, 2)])
     assert_rows(full_gradient(none, TINY), [])
     assert_rows(scoring.batchnorm_input_stats(none, TINY), [])
-    assert descend(none, TINY, [TrainSettings()])[0][1] == []
+    assert descend(raw_images(spark, 0, 2), TINY, [TrainSettings()])[0][1] == []
 
 
 def test_a_predictor_without_class_means_answers_null(images):
