@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmill.functions.common import first_failure
+from glyphmill.functions.common import first_failure, is_true
 from glyphmill.functions.pixels import all_finite
 from glyphmill.functions.times import utc_day, utc_week
 from glyphmill.operators.images import TRAIN, has_digit_label, has_model_shape, passing
@@ -52,21 +52,17 @@ def with_reason(rows: DataFrame) -> DataFrame:
 
 def faulty_deliveries(rows: DataFrame) -> DataFrame:
     """Rows with a bad label, shape or value. A row that only reports a label is not at fault."""
-    return with_reason(rows).where(F.col("reason") != NO_IMAGE)
+    return with_reason(rows).where(is_true(F.col("reason") != NO_IMAGE))
 
 
 def delivery_quality(rows: DataFrame, by: Sequence[str] = ("delivery_id",)) -> DataFrame:
     """Per group: its rows, distinct images, rows per reason and usable rows."""
-    reason = F.col("reason")
-    return (
-        with_reason(rows)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("image_id").alias("n_images"),
-            *(F.count_if(reason == name).alias(f"n_{name}") for name in _checks()),
-            F.count_if(reason.isNull()).alias("n_usable"),
-        )
+    reason, groups = F.col("reason"), with_reason(rows).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("image_id").alias("n_images"),
+        *(F.count_if(reason == name).alias(f"n_{name}") for name in _checks()),
+        F.count_if(reason.isNull()).alias("n_usable"),
     )
 
 

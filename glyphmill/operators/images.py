@@ -11,7 +11,6 @@ from glyphmill.functions import pixels
 from glyphmill.functions.bitmaps import grayscale, invert, shrink_bitmap
 from glyphmill.functions.common import first_failure, is_true
 from glyphmill.network.model import N_CLASSES, N_PIXELS, SIDE
-from glyphmill.operators.drift import bin_counts
 from glyphmill.settings import PIXEL_MEAN, PIXEL_STD
 
 TRAIN, TEST = "train", "test"
@@ -108,11 +107,21 @@ def brightness_counts(
     mean: float = PIXEL_MEAN,
     std: float = PIXEL_STD,
 ) -> DataFrame:
-    """Pixels per group and brightness bin, from byte ``pixels`` or else a standardised ``image``."""
+    """Pixels per group and brightness bin of usable images, raw or standardised.
+
+    Four pixels in five are background. Only the others are counted one by one, along with one null
+    per image; the darkest bin gets what remains.
+    """
     raw = "pixels" in images.columns
-    values = images.select(*by, F.explode("pixels" if raw else "image").alias("value"))
+    values = images.select(*by, F.explode(F.array_append("pixels" if raw else "image", None)).alias("value"))
     level = F.col("value") if raw else pixels.to_byte(F.col("value"), mean, std)
-    return bin_counts(values, (level / bin_width).cast("int"), by)
+    binned = values.withColumn("bin", F.when(F.col("value").isNotNull(), (level / bin_width).cast("int")))
+    counts = binned.where(~F.col("bin").eqNullSafe(0)).groupBy(*by, "bin").count()
+
+    dark, n, of_images = F.lit(0), F.col("count"), F.col("bin").isNull()
+    changes = F.when(of_images, F.create_map(dark, n * N_PIXELS)).otherwise(F.create_map("bin", n, dark, -n))
+    moved = counts.select(*by, F.explode(changes).alias("bin", "n"))
+    return moved.groupBy(*by, "bin").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
 
 
 def pixel_statistics(

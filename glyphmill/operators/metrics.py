@@ -15,7 +15,7 @@ from glyphmill.functions.common import ColumnOrName, is_finite, nan_to_null
 from glyphmill.functions.entries import extract_accuracy, metric_key
 from glyphmill.functions.text import to_number
 from glyphmill.functions.times import MICROS_PER_SECOND, micros_between
-from glyphmill.operators.ordering import counter_span, group_total, peak, running, total
+from glyphmill.operators.ordering import counter_span, group_total, peak, previous, running, total
 
 # The keys under which a training run logs each epoch.
 TRAIN_SAMPLES = "train_num_samples"
@@ -128,16 +128,12 @@ def epoch_throughput(metrics: DataFrame) -> DataFrame:
     run's durations in one task.
     """
     steps = latest_per_step(_of_keys(metrics, TRAIN_SAMPLES).where(is_finite("metric_value")))
-    starts = steps.select(
-        "run_id", F.try_add("step", F.lit(1)).alias("step"), F.col("logged_at").alias("began_at")
-    )
-    timed = steps.join(starts, ["run_id", "step"]).where(F.col("began_at") < F.col("logged_at"))
-    durations = timed.groupBy("run_id", micros_between("began_at", "logged_at").alias("micros")).agg(
-        F.count("*").alias("n"), F.sum("metric_value").alias("images")
-    )
-    ranked = running(
-        durations, ["run_id"], ["micros"], counter_span("micros"), upto=total("n"), of=group_total("n")
+    linked = running(steps, ["run_id"], ["step"], counter_span("step"), before=previous(F.struct("step", "logged_at")))
+    timed = linked.withColumn("micros", micros_between("before.logged_at", "logged_at")).where(
+        (F.col("before.step") + 1 == F.col("step")) & (F.col("micros") > 0)
     )
+    durations = timed.groupBy("run_id", "micros").agg(F.count("*").alias("n"), F.sum("metric_value").alias("images"))
+    ranked = running(durations, ["run_id"], ["micros"], upto=total("n"), of=group_total("n"))
     seconds, n, half = F.col("micros") / MICROS_PER_SECOND, F.col("n"), F.col("of") / 2
     in_middle = (F.col("upto") >= half) & (F.col("upto") - n <= half)
     return ranked.groupBy("run_id").agg(

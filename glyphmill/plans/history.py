@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.common import is_true
 from glyphmill.operators.runs import NOTE_TAG, compare_runs, describe_runs, resolve_hyperparameters
-from glyphmill.session import cached
+from glyphmill.session import cached, checkpoint
 from glyphmill.sources import tracking
+from glyphmill.sources.history import History
 from glyphmill.sources.stored import StoredTable
 from glyphmill.sources.workspace import Workspace
 
@@ -19,27 +20,30 @@ _CLOSING_COLUMNS = ("end_time", "run_status", "lifecycle_stage")
 def import_tracking_store(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Load a tracking folder's file tree into the history, and list the runs found in it.
 
-    Unreadable files and lines are quarantined. Importing the same folder again adds no rows.
+    Each file is read once. Unreadable files and lines are quarantined. Importing the same folder
+    again adds no rows.
     """
-    history = workspace.history
-    experiments = tracking.read_experiments(files)
-    runs, metrics = tracking.read_runs(files), tracking.read_metrics(files)
-    workspace.quarantine("tracking", runs.rejected.unionByName(metrics.rejected))
-    history.experiments.append_new(experiments, ["experiment_id"])
-    history.log_metrics(metrics.rows)
-    named = tracking.read_entries(files).withColumnsRenamed({"entry_name": "name", "entry_value": "val"})
-    with cached(named) as entries:
-        kinds = "param", "tag", "artifact"
-        history.log_entries(**{f"{kind}s": entries.where(F.col("kind") == kind) for kind in kinds})
-        notes = entries.where((F.col("kind") == "tag") & (F.col("name") == NOTE_TAG))
-        history.record_runs(runs.rows.join(notes.select("run_id", F.col("val").alias("description")), "run_id", "left"))
-
-    names = experiments.select("experiment_id", "experiment_name")
-    listed = tracking.count_run_files(runs.rows, files).join(names, "experiment_id", "left")
+    with cached(tracking.without_artifact_bytes(files)) as tree:
+        experiments = tracking.read_experiments(tree)
+        runs, metrics = tracking.read_runs(tree), tracking.read_metrics(tree)
+        workspace.quarantine("tracking", runs.rejected.unionByName(metrics.rejected))
+        workspace.history.experiments.append_new(experiments, ["experiment_id"])
+        workspace.history.log_metrics(metrics.rows)
+        names = experiments.select("experiment_id", "experiment_name")
+        listed = checkpoint(tracking.count_run_files(runs.rows, tree).join(names, "experiment_id", "left"))
+        _store_runs_and_entries(workspace.history, listed, tracking.read_entries(tree))
     leading = ["run_id", "experiment_id", "experiment_name"]
     return listed.select(*leading, *listed.drop(*leading).columns)
 
 
+def _store_runs_and_entries(history: History, runs: DataFrame, entries: DataFrame) -> None:
+    with cached(entries.withColumnsRenamed({"entry_name": "name", "entry_value": "val"})) as named:
+        params, tags, artifacts = (named.where(F.col("kind") == kind) for kind in ("param", "tag", "artifact"))
+        history.log_entries(params=params, tags=tags, artifacts=artifacts)
+        notes = tags.where(F.col("name") == NOTE_TAG).select("run_id", F.col("val").alias("description"))
+        history.record_runs(runs.join(notes, "run_id", "left"))
+
+
 def merge_imported_runs(table: StoredTable, files: DataFrame) -> DataFrame:
     """Upsert a tracking folder's runs into a stored table of runs; gives each run's ``outcome``.
 

@@ -56,9 +56,7 @@ def idx_pair_audit(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def validate_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each delivery's usable and unusable rows, and quarantine the faulty ones."""
-    rows = read_table(spark, data_dir, "delivery_rows")
-    Workspace(spark, output).quarantine("deliveries", deliveries.faulty_deliveries(rows))
-    return deliveries.delivery_quality(rows)
+    return prepare.validate_deliveries(Workspace(spark, output), read_table(spark, data_dir, "delivery_rows"))
 
 
 def append_deliveries(

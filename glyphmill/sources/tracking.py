@@ -53,6 +53,12 @@ def _newest(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(newest).select(*key, *(f"newest.{name}" for name in values))
 
 
+def without_artifact_bytes(files: DataFrame) -> DataFrame:
+    """The tree as far as the readers need it: artifacts, which may be huge, by their paths alone."""
+    is_artifact = matches("file_path", rf"(?s){_EXPERIMENT}/({_RUN}|models/[^/]+)/artifacts/.+")
+    return files.where(~is_artifact).unionByName(files.where(is_artifact).drop("file_bytes"), allowMissingColumns=True)
+
+
 def read_experiments(files: DataFrame) -> DataFrame:
     """One row per experiment folder that has a ``meta.yaml``."""
     metas = path_parts(files, rf"({_EXPERIMENT})/meta\.yaml", "experiment_id")

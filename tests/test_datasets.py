@@ -86,11 +86,12 @@ def test_merging_deliveries_twice_changes_nothing_more(spark, workspace):
     assert baseline_of(workspace) == dict.fromkeys("014", 1 / 3)
 
 
-def test_a_delivered_row_gets_its_first_fault(spark):
+def test_a_delivered_row_gets_its_first_fault(spark, workspace):
     contents = [(None, None), (1, None), (1, [0.0]), (1, [INF] * 784), (1, GREY)]
     rows = delivered(spark, *((i % 2, 7, at(0), *content) for i, content in enumerate(contents)))
-    assert_rows(deliveries.delivery_quality(rows), [(7, 5, 2, 1, 1, 1, 1, 1)])
-    assert_rows(deliveries.faulty_deliveries(rows).select("reason"), [("bad_label",), ("bad_shape",), ("bad_value",)])
+    assert_rows(prepare.validate_deliveries(workspace, rows), [(7, 5, 2, 1, 1, 1, 1, 1)])
+    quarantined = workspace.quarantined("deliveries").select("reason", "image")
+    assert_rows(quarantined, [("bad_label", None), ("bad_shape", [0.0]), ("bad_value", [INF] * 784)])
 
 
 def test_volume_estimates_ignore_repeats_and_order(spark):

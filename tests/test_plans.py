@@ -3,14 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from glyphmill.operators import requests
 from glyphmill.operators.ordering import on_timeline
+from glyphmill.plans.history import import_tracking_store
 from glyphmill.plans.prepare import prepare_dataset
 from glyphmill.queries import datasets, drift, runs
 from glyphmill.session import local_frame
-from glyphmill.sources import tracking
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.trees import read_folder
 from tests.support import always, assert_rows, at, raw_images
@@ -58,12 +57,13 @@ def test_a_split_is_read_from_its_own_folder(spark, workspace, plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*= test", plan_of(workspace.dataset.read("test")))
 
 
-def test_artifacts_are_listed_but_never_opened(spark, tmp_path):
-    run = tmp_path / "1" / ("a" * 32)
+def test_an_import_lists_artifacts_but_never_opens_them(spark, tmp_path, workspace):
+    run = tmp_path / "tracking" / "1" / ("a" * 32)
     for name in ("params/lr", "artifacts/weights"):
         (run / name).parent.mkdir(parents=True)
         (run / name).write_text("0.1")
-    files = read_folder(spark, str(tmp_path))
+    files = read_folder(spark, str(tmp_path / "tracking"))
     (run / "artifacts" / "weights").unlink()
-    assert_rows(tracking.read_entries(files).drop("run_id"), [("param", "lr", "0.1"), ("artifact", "weights", None)])
-    assert tracking.read_metrics(files).rows.where(F.col("step") > 0).isEmpty()
+    import_tracking_store(workspace, files)
+    entries = workspace.history.params.read().union(workspace.history.artifacts.read())
+    assert_rows(entries.drop("run_id"), [("lr", "0.1"), ("weights", None)])
