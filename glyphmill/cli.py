@@ -86,7 +86,8 @@ def _promote(workspace: Workspace, args: Arguments) -> dict:
 
 def _retrain(workspace: Workspace, args: Arguments) -> dict:
     """Prepare, train and promote."""
-    raw, outcome = _read(workspace, args.images, "digit_images"), {}
+    raw = _read(workspace, args.images, "digit_images")
+    outcome = {}
     if args.if_drifted:
         check, done = retrain.retrain_on_drift(workspace, raw, _read(workspace, args.if_drifted, "delivery_rows"))
         outcome = asdict(check)

@@ -79,9 +79,7 @@ def grayscale(rgb: ColumnOrName) -> Column:
     def brightness(data: Column, pixel: Column) -> Column:
         return sum(data[pixel * 3 + i] * weight for i, weight in enumerate(LUMA_WEIGHTS))
 
-    return bind(
-        rgb, lambda data: F.transform(_positions(F.size(data) / 3), lambda p: brightness(data, p))
-    )
+    return bind(rgb, lambda data: F.transform(_positions(F.size(data) / 3), lambda p: brightness(data, p)))
 
 
 def invert(gray: ColumnOrName) -> Column:

@@ -29,7 +29,5 @@ def metric_key(prefix: ColumnOrName, name: ColumnOrName) -> Column:
 
 def extract_accuracy(stats: ColumnOrName) -> Column:
     """The first finite number under one of ``ACCURACY_NAMES``, or 0."""
-    candidates = F.transform(
-        F.lit(list(ACCURACY_NAMES)), lambda name: bind(setting(stats, name), to_decimal)
-    )
+    candidates = F.transform(F.lit(list(ACCURACY_NAMES)), lambda name: bind(setting(stats, name), to_decimal))
     return F.coalesce(F.get(F.filter(candidates, is_finite), 0), F.lit(0.0))

@@ -42,9 +42,7 @@ def in_byte_range(image: ColumnOrName, cutoff: float = BYTE_RANGE_CUTOFF) -> Col
     return F.array_max(image).cast("float") > cutoff
 
 
-def auto_scale(
-    image: ColumnOrName, mean: float = 0.0, std: float = 1.0, cutoff: float = BYTE_RANGE_CUTOFF
-) -> Column:
+def auto_scale(image: ColumnOrName, mean: float = 0.0, std: float = 1.0, cutoff: float = BYTE_RANGE_CUTOFF) -> Column:
     """Divide by 255 only if the image looks like bytes, then standardise if asked to.
 
     The guess misreads very dark byte images and standardised ones; an infinite cutoff disables it.

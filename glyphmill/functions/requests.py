@@ -67,7 +67,9 @@ def read_tensor(body: ColumnOrName) -> Column:
 
 def shape_error(shape: Column, height: int = SIDE, width: int = SIDE) -> Column:
     """What is wrong with a tensor's shape, or null if it is one image, flat or in rows."""
-    rank, rows, columns = F.array_size(shape), F.get(shape, 0), F.get(shape, 1)
+    rank = F.array_size(shape)
+    rows = F.get(shape, 0)
+    columns = F.get(shape, 1)
     length_text = F.format_string(INVALID_LENGTH.format(size=height * width), rows)
     grid_text = F.format_string(INVALID_GRID.format(height=height, width=width), rows, columns)
     return (
@@ -85,9 +87,7 @@ def parse_request(body: ColumnOrName, height: int = SIDE, width: int = SIDE) ->
 
     def answer(tensor: Column) -> Column:
         return bind(
-            F.when(tensor.isNull(), unreadable).otherwise(
-                shape_error(tensor["shape"], height, width)
-            ),
+            F.when(tensor.isNull(), unreadable).otherwise(shape_error(tensor["shape"], height, width)),
             lambda error: F.struct(
                 F.when(error.isNull(), tensor["values"]).alias("values"),
                 (F.array_size(tensor["shape"]) == 2).alias("nested"),

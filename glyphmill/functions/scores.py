@@ -20,9 +20,7 @@ def log_softmax(scores: ColumnOrName) -> Column:
     def log_total(shifted: Column) -> Column:
         return F.log(F.aggregate(shifted, F.lit(0.0), lambda total, value: total + F.exp(value)))
 
-    return bind(
-        minus(scores, F.array_max(scores)), lambda shifted: minus(shifted, log_total(shifted))
-    )
+    return bind(minus(scores, F.array_max(scores)), lambda shifted: minus(shifted, log_total(shifted)))
 
 
 def label_loss(log_probs: ColumnOrName = "log_probs", label: ColumnOrName = "label") -> Column:
@@ -32,7 +30,8 @@ def label_loss(log_probs: ColumnOrName = "log_probs", label: ColumnOrName = "lab
 
 def label_rank(log_probs: ColumnOrName = "log_probs", label: ColumnOrName = "label") -> Column:
     """The label's place among the classes, from 1; lower classes win ties."""
-    own, position = -label_loss(log_probs, label), column(label)
+    own = -label_loss(log_probs, label)
+    position = column(label)
     return 1 + F.size(F.filter(log_probs, lambda x, i: (x > own) | ((x == own) & (i < position))))
 
 

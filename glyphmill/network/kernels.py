@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import ctypes
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
-from glyphmill.network.model import N_CLASSES, SIDE, Model
+from glyphmill.network.model import N_CLASSES, SIDE, Layer, Model
 
 # Batch normalisation's variance guard and running-average rate, and the dropout probability.
 NORM_EPSILON = 1e-5
@@ -26,9 +26,13 @@ DROPOUT_RATE = 0.1
 
 _CACHE_LINE = 64
 
-# Option numbers of glibc's allocator, and how much freed memory a worker may hold on to.
-_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
-_KEPT_BYTES = 256 << 20
+# glibc's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD: how much freed memory a worker may hold on to,
+# and up to what size a block is taken from that memory.
+_ALLOCATOR_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
+
+Maps = np.ndarray
+Tensors = dict[str, np.ndarray]
+Step = tuple[Maps, Callable[[Maps, Tensors], Maps | None] | None]
 
 
 @dataclass(frozen=True)
@@ -40,14 +44,14 @@ class _Mode:
     random: np.random.Generator | None = None
 
 
-def _keep_freed_memory():
+def _keep_freed_memory() -> None:
     """Have glibc reuse the last batch's buffers; faulting in new pages costs a fifth of the time."""
     with suppress(OSError, AttributeError):
-        for option in (_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD):
-            ctypes.cdll["libc.so.6"].mallopt(option, _KEPT_BYTES)
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            ctypes.cdll["libc.so.6"].mallopt(option, value)
 
 
-def _empty(shape, dtype):
+def _empty(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     """An array that starts on a cache line, which makes small matrix products much faster."""
     size = math.prod(shape) * np.dtype(dtype).itemsize
     raw = np.empty(size + _CACHE_LINE, np.uint8)
@@ -55,8 +59,9 @@ def _empty(shape, dtype):
     return raw[start : start + size].view(dtype).reshape(shape)
 
 
-def _padded(x, rows=0, columns=0):
-    """A contiguous copy of ``x`` inside a border of zeros."""
+def _copy(x: Maps, border: tuple[int, int] = (0, 0)) -> Maps:
+    """A contiguous copy of ``x``, inside a border of zeros if one is asked for."""
+    rows, columns = border
     height, width = x.shape[:2]
     out = _empty((height + 2 * rows, width + 2 * columns, *x.shape[2:]), x.dtype)
     out[:rows] = out[rows + height :] = out[:, :columns] = out[:, columns + width :] = 0
@@ -64,20 +69,21 @@ def _padded(x, rows=0, columns=0):
     return out
 
 
-def _strips(x, columns):
+def _strips(x: Maps, columns: int) -> np.ndarray:
     """A view in which each position holds the channels of ``columns`` neighbouring pixels."""
     height, width, channels, n = x.shape
     strides = x.itemsize * np.array([width * channels * n, channels * n, n, 1])
     return as_strided(x, (height, width - columns + 1, columns * channels, n), strides)
 
 
-def _taps(kernel):
+def _taps(kernel: np.ndarray) -> np.ndarray:
     """One (out, columns * in) matrix per kernel row."""
     out, _, rows, _ = kernel.shape
     return np.ascontiguousarray(kernel.transpose(2, 0, 3, 1)).reshape(rows, out, -1)
 
 
-def _correlate(strips, taps):
+def _correlate(strips: np.ndarray, taps: np.ndarray) -> Maps:
+    """Sum the products of each kernel row, one output row at a time so that it stays in cache."""
     height, width, _, n = strips.shape
     y = _empty((height - len(taps) + 1, width, taps.shape[1], n), strips.dtype)
     part = _empty(y.shape[1:], y.dtype)
@@ -88,7 +94,7 @@ def _correlate(strips, taps):
     return y
 
 
-def _channel_sums(x, times=None):
+def _channel_sums(x: Maps, times: Maps | None = None) -> np.ndarray:
     flat = x.reshape(-1, x.shape[2] * x.shape[3])
     if times is None:
         sums = np.ones(len(flat), x.dtype) @ flat
@@ -97,70 +103,77 @@ def _channel_sums(x, times=None):
     return sums.reshape(x.shape[2:]).sum(axis=1)
 
 
-def _per_channel(values, x):
+def _per_channel(values: np.ndarray, x: Maps) -> np.ndarray:
     return np.repeat(values[:, None], x.shape[3], axis=1)
 
 
-def _conv(x, layer, tensors, mode):
-    out, inputs, rows, columns = layer.shape
-    height, width, _, n = x.shape
-    kernel, pad = tensors["weight"].reshape(layer.shape), layer.padding
-    if pad:
-        x = _padded(x, pad, pad)
-    dense = x.shape[:2] == (rows, columns)
-    if dense:
-        strips, taps = x.reshape(1, 1, -1, n), kernel.transpose(0, 2, 3, 1).reshape(1, out, -1)
-    elif inputs == 1:
+def _as_products(x: Maps, kernel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strips and taps whose ``_correlate`` is the convolution, in the cheapest form for the shapes."""
+    out, inputs, rows, columns = kernel.shape
+    n = x.shape[3]
+    if x.shape[:2] == (rows, columns):
+        return x.reshape(1, 1, -1, n), kernel.transpose(0, 2, 3, 1).reshape(1, out, -1)
+    if inputs == 1:
         # One channel makes thin strips; whole patches are cheap to copy and multiply better.
         patches = sliding_window_view(x[:, :, 0], (rows, columns), axis=(0, 1))
-        strips = _padded(np.moveaxis(patches, 2, -1)).reshape(*patches.shape[:2], -1, n)
-        taps = kernel.reshape(1, out, -1)
-    else:
-        strips, taps = _strips(x, columns), _taps(kernel)
+        return _copy(np.moveaxis(patches, 2, -1)).reshape(*patches.shape[:2], -1, n), kernel.reshape(1, out, -1)
+    return _strips(x, columns), _taps(kernel)
+
+
+def _conv_input_gradient(dy: Maps, kernel: np.ndarray) -> Maps:
+    _, inputs, rows, columns = kernel.shape
+    if dy.shape[:2] == (1, 1):
+        return (_taps(kernel).swapaxes(1, 2) @ dy[0, 0]).reshape(rows, columns, inputs, -1)
+    bordered = _copy(dy, border=(rows - 1, columns - 1)) if rows * columns > 1 else dy
+    return _correlate(_strips(bordered, columns), _taps(kernel[:, :, ::-1, ::-1].swapaxes(0, 1)))
+
+
+def _conv(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
+    out, inputs, rows, columns = layer.shape
+    kernel = tensors["weight"].reshape(layer.shape)
+    pad = layer.padding
+    strips, taps = _as_products(_copy(x, border=(pad, pad)) if pad else x, kernel)
     y = _correlate(strips, taps)
     if layer.biased:
         y += _per_channel(tensors["bias"], y)
 
-    def back(dy, gradients):
-        total, turned = 0, _empty((dy.shape[1], n, out), dy.dtype)
+    def back(dy: Maps, gradients: Tensors) -> Maps | None:
+        total = 0
+        turned = _empty(dy[0].swapaxes(1, 2).shape, dy.dtype)
         for i, row in enumerate(dy):
             turned[:] = row.swapaxes(1, 2)
             total += (strips[i : i + len(taps)] @ turned).sum(axis=1)
-        by_position = total.reshape(rows, columns, inputs, out)
-        gradients["weight"][:] = by_position.transpose(3, 2, 0, 1).ravel()
+        gradients["weight"][:] = total.reshape(rows, columns, inputs, out).transpose(3, 2, 0, 1).ravel()
         if layer.biased:
             gradients["bias"][:] = _channel_sums(dy)
         if not mode.input_gradient:
             return None
-        if dense:
-            dx = (taps[0].T @ dy[0, 0]).reshape(x.shape)
-        else:
-            wide = _padded(dy, rows - 1, columns - 1) if rows * columns > 1 else dy
-            dx = _correlate(_strips(wide, columns), _taps(kernel[:, :, ::-1, ::-1].swapaxes(0, 1)))
-        return _padded(dx[pad : pad + height, pad : pad + width]) if pad else dx
+        dx = _conv_input_gradient(dy, kernel)
+        return _copy(dx[pad:-pad, pad:-pad]) if pad else dx
 
     return y, back
 
 
-def _relu(x, layer, tensors, mode):
+def _relu(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
     active = x > 0 if mode.input_gradient else None
     np.maximum(x, np.zeros(x.shape[2:], x.dtype), out=x)
     return x, lambda dy, _: np.multiply(dy, active, out=dy) if mode.input_gradient else None
 
 
-def _scale_and_shift(x, scale, shift, out):
+def _scale_and_shift(x: Maps, scale: np.ndarray, shift: np.ndarray, out: Maps) -> Maps:
     for row, given in zip(out, x):
         np.multiply(given, scale, out=row)
         row += shift
     return out
 
 
-def _batchnorm(x, layer, tensors, mode):
+def _batchnorm(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
     if not mode.own_gradients:
         factor = tensors["weight"] / np.sqrt(tensors["running_var"] + NORM_EPSILON)
         offset = tensors["bias"] - factor * tensors["running_mean"]
         return _scale_and_shift(x, _per_channel(factor, x), _per_channel(offset, x), x), None
-    count, training = x.size // x.shape[2], mode.random is not None
+    count = x.size // x.shape[2]
+    training = mode.random is not None
     mean = _channel_sums(x) / count if training else tensors["running_mean"]
     x -= _per_channel(mean, x)
     variance = _channel_sums(x, x) / count if training else tensors["running_var"]
@@ -172,7 +185,7 @@ def _batchnorm(x, layer, tensors, mode):
     scale = _per_channel(tensors["weight"] / spread, x)
     y = _scale_and_shift(x, scale, _per_channel(tensors["bias"], x), _empty(x.shape, x.dtype))
 
-    def back(dy, gradients):
+    def back(dy: Maps, gradients: Tensors) -> Maps:
         gradients["bias"][:] = _channel_sums(dy)
         gradients["weight"][:] = _channel_sums(dy, x) / spread
         slope = _per_channel(gradients["weight"] / spread / count, x)
@@ -188,38 +201,38 @@ def _batchnorm(x, layer, tensors, mode):
     return y, back
 
 
-def _dropout(x, layer, tensors, mode):
+def _dropout(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
     if mode.random is None:
         return x, lambda dy, _: dy
     draws = mode.random.bit_generator.random_raw(-(-x.size // 4)).view(np.uint16)[: x.size]
     kept = draws.reshape(x.shape) >= math.ceil(DROPOUT_RATE * 2**16)
 
-    def thin(values, _=None):
+    def thin(values: Maps) -> Maps:
         for row, mask in zip(values, kept):
             row *= mask
             row *= 1 / (1 - DROPOUT_RATE)
         return values
 
-    return thin(x), thin
+    return thin(x), lambda dy, _: thin(dy)
 
 
-def _window_cells(x, window):
+def _window_cells(x: Maps, window: tuple[int, ...]) -> list[Maps]:
     """For each place in the pooling window, in reading order, a view of it in every window."""
     rows, columns = window
     whole = x[: x.shape[0] // rows * rows, : x.shape[1] // columns * columns]
     return [whole[i::rows, j::columns] for i in range(rows) for j in range(columns)]
 
 
-def _unpool(x, window, parts):
+def _unpool(x: Maps, window: tuple[int, ...], parts: Iterable[Maps]) -> Maps:
     x[:] = 0
     for cell, part in zip(_window_cells(x, window), parts):
         cell[:] = part
     return x
 
 
-def _maxpool(x, layer, tensors, mode):
+def _maxpool(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
     cells = _window_cells(x, layer.shape)
-    y, winners = _padded(cells[0]), []
+    y, winners = _copy(cells[0]), []
     for cell in cells[1:]:
         np.maximum(y, cell, out=y)
     if mode.input_gradient:
@@ -230,9 +243,9 @@ def _maxpool(x, layer, tensors, mode):
     return y, lambda dy, _: _unpool(x, layer.shape, (dy * won for won in winners))
 
 
-def _avgpool(x, layer, tensors, mode):
+def _avgpool(x: Maps, layer: Layer, tensors: Tensors, mode: _Mode) -> Step:
     area = math.prod(layer.shape)
-    y = _padded(sum(_window_cells(x, layer.shape)) / area)
+    y = _copy(sum(_window_cells(x, layer.shape)) / area)
     return y, lambda dy, _: _unpool(x, layer.shape, [dy / area] * area)
 
 
@@ -246,7 +259,7 @@ _KINDS = {
 }
 
 
-def _as_maps(model, images):
+def _as_maps(model: Model, images: np.ndarray) -> Maps:
     _keep_freed_memory()
     x = _empty((SIDE, SIDE, 1, len(images)), model.weights.dtype)
     x.reshape(-1, len(images))[:] = images.T
@@ -275,7 +288,8 @@ def loss_and_gradient(
     """
     x, tape = _as_maps(model, images), []
     for layer, tensors in zip(model.layers, model.tensors()):
-        x, back = _KINDS[layer.kind](x, layer, tensors, _Mode(True, bool(tape), random))
+        mode = _Mode(own_gradients=True, input_gradient=bool(tape), random=random)
+        x, back = _KINDS[layer.kind](x, layer, tensors, mode)
         tape.append(back)
 
     scores = x.transpose(2, 0, 1, 3)
@@ -284,7 +298,7 @@ def loss_and_gradient(
     labelled = labels, np.arange(len(labels))
     error = np.exp(log_probs)
     error[labelled] -= 1
-    dy = _padded((error / len(labels)).reshape(scores.shape).transpose(1, 2, 0, 3))
+    dy = _copy((error / len(labels)).reshape(scores.shape).transpose(1, 2, 0, 3))
 
     gradient = replace(model, weights=np.empty_like(model.weights))
     for tensors in reversed(gradient.tensors()):

@@ -66,7 +66,8 @@ class Layer:
         elif self.kind == "batchnorm":
             expected = self.shape[0]
         elif self.kind in ("maxpool", "avgpool"):
-            height, width = height // self.shape[0], width // self.shape[1]
+            height = height // self.shape[0]
+            width = width // self.shape[1]
         if expected != given[0] or min(height, width) < 1:
             raise MalformedModelError(f"{self} does not fit an input of shape {given}")
         return channels, height, width
@@ -109,7 +110,8 @@ class Model:
     @classmethod
     def fresh(cls, layers: Sequence[Layer], seed: int) -> Model:
         """An untrained model: convolution values are uniform within 1/sqrt(fan-in) of zero."""
-        model, random = cls.zeros(layers), np.random.default_rng(seed)
+        model = cls.zeros(layers)
+        random = np.random.default_rng(seed)
         for layer, tensors in zip(layers, model.tensors()):
             if layer.kind == "conv":
                 bound = math.prod(layer.shape[1:]) ** -0.5
@@ -119,12 +121,14 @@ class Model:
 
     def tensors(self) -> list[dict[str, np.ndarray]]:
         """Per layer, its named tensors as writable views of the two vectors."""
-        rest, views = {True: self.weights, False: self.running}, []
+        rest = {True: self.weights, False: self.running}
+        views = []
         for layer in self.layers:
             views.append({})
             for name, size in layer.tensor_sizes().items():
                 trainable = name in TRAINABLE_TENSORS
-                views[-1][name], rest[trainable] = rest[trainable][:size], rest[trainable][size:]
+                views[-1][name] = rest[trainable][:size]
+                rest[trainable] = rest[trainable][size:]
         return views
 
     def astype(self, precision: str) -> Model:

@@ -57,7 +57,8 @@ def faulty_deliveries(rows: DataFrame) -> DataFrame:
 
 def delivery_quality(rows: DataFrame, by: Sequence[str] = ("delivery_id",)) -> DataFrame:
     """Per group: its rows, distinct images, rows per reason and usable rows."""
-    reason, groups = F.col("reason"), with_reason(rows).groupBy(*by)
+    reason = F.col("reason")
+    groups = with_reason(rows).groupBy(*by)
     return groups.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("image_id").alias("n_images"),
@@ -78,7 +79,8 @@ def merge_deliveries(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """
     ranked = F.struct("received_at", "delivery_id", "label", "image", "height", "width")
     winners = usable_deliveries(rows).groupBy("image_id").agg(F.max(ranked).alias("new"))
-    delivered, outcome = F.col("new").isNotNull(), F.coalesce("outcome", F.lit(INSERTED))
+    delivered = F.col("new").isNotNull()
+    outcome = F.coalesce("outcome", F.lit(INSERTED))
     return stored.join(winners, "image_id", "full").select(
         "image_id",
         F.coalesce("split", F.lit(TRAIN)).alias("split"),

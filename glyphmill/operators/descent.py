@@ -44,7 +44,8 @@ class Progress:
 
 
 def _summed_loss_and_gradient(model: Model, images: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    loss_sum, gradient_sum = 0.0, np.zeros_like(model.weights)
+    loss_sum = 0.0
+    gradient_sum = np.zeros_like(model.weights)
     for part in slices(model, len(labels)):
         loss, gradient = loss_and_gradient(model, images[part], labels[part])
         loss_sum += len(labels[part]) * loss
@@ -54,7 +55,8 @@ def _summed_loss_and_gradient(model: Model, images: np.ndarray, labels: np.ndarr
 
 def _pass_sums(levels: np.ndarray, models: Sequence[Model], batch: pa.RecordBatch) -> np.ndarray:
     """One row of sums per model. ``levels`` holds the standardised value of each byte."""
-    pixels, labels = unpack(batch["pixels"], N_PIXELS, "uint8"), batch["label"].to_numpy()
+    pixels = unpack(batch["pixels"], N_PIXELS, "uint8")
+    labels = batch["label"].to_numpy()
     training = batch["training"].to_numpy(zero_copy_only=False)
     train, test = ((levels.take(pixels[chosen].T).T, labels[chosen]) for chosen in (training, ~training))
     return np.stack(
@@ -105,7 +107,8 @@ def full_gradient(images: DataFrame, model: Model) -> DataFrame:
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shipped.get()
-        n, total = 0, np.zeros_like(local.weights)
+        n = 0
+        total = np.zeros_like(local.weights)
         for batch in batches:
             n += len(batch)
             total += _summed_loss_and_gradient(local, to_matrix(batch["image"], N_PIXELS), batch["label"].to_numpy())[1]

@@ -1,7 +1,8 @@
 """Distributions of a categorical column, and the Population Stability Index (PSI) between two.
 
 A distribution is a frame ``(*by, bin, n, share)``. Rows are counted per bin before any shuffle,
-and everything after that works on those counts.
+and everything after that works on those counts. So however many rows a group has, a window or map
+over it holds one entry per category.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ SHARE_FLOOR = 1e-6
 Keys = Sequence[str]
 
 
-def bin_counts(df: DataFrame, col: ColumnOrName = "label", by: Keys = (), *more: Column) -> DataFrame:
-    """Rows per group and bin. Nulls form a bin with ``n`` 0, which keeps their group in sight."""
-    return df.groupBy(*by, column(col).alias("bin")).agg(F.count(col).alias("n"), *more)
+def bin_counts(df: DataFrame, col: ColumnOrName = "label", by: Keys = (), also: Sequence[Column] = ()) -> DataFrame:
+    """Rows per group and bin, and ``also`` any further aggregates.
+
+    Nulls form a bin with ``n`` 0, so that a group without values is not lost.
+    """
+    return df.groupBy(*by, column(col).alias("bin")).agg(F.count(col).alias("n"), *also)
 
 
 def label_counts(df: DataFrame, col: ColumnOrName = "label", by: Keys = ()) -> DataFrame:
@@ -47,7 +51,8 @@ def distribution(df: DataFrame, col: ColumnOrName = "label", by: Keys = ()) -> D
 
 def psi_term(expected: ColumnOrName, actual: ColumnOrName, floor: float = SHARE_FLOOR) -> Column:
     """One bin's part of the index. Shares are floored and not renormalised; null means absent."""
-    e, a = F.greatest(expected, F.lit(floor)), F.greatest(actual, F.lit(floor))
+    e = F.greatest(expected, F.lit(floor))
+    a = F.greatest(actual, F.lit(floor))
     return (a - e) * F.log(a / e)
 
 
@@ -129,7 +134,11 @@ def bin_map(value: str) -> Column:
 
 
 def report_counts(
-    counts: DataFrame, baseline: DataFrame, by: Keys = (), threshold: float = DRIFT_THRESHOLD, *more: Column
+    counts: DataFrame,
+    baseline: DataFrame,
+    by: Keys = (),
+    threshold: float = DRIFT_THRESHOLD,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """``check_counts`` with the maps ``counts``, ``current`` and ``baseline`` from bin to value.
 
@@ -138,7 +147,7 @@ def report_counts(
     shares = F.transform_values("counts", lambda _, n: n / F.col("n"))
     reports = (
         counts.groupBy(*by)
-        .agg(F.zeroifnull(F.sum("n")).alias("n"), bin_map("n").alias("counts"), *more)
+        .agg(F.zeroifnull(F.sum("n")).alias("n"), bin_map("n").alias("counts"), *also)
         .withColumns({"baseline": baseline.agg(bin_map("share")).scalar(), "current": shares})
     )
     terms = F.map_values(F.map_zip_with("baseline", "current", lambda _, e, a: psi_term(e, a)))
@@ -162,6 +171,7 @@ def align_distributions(expected: DataFrame, actual: DataFrame, by: Keys = ()) -
     Every group is shown every baseline bin, so the baseline travels as the one map it is stored as.
     """
     if by:
+        # Going through the counts lets Spark reuse them here instead of scanning again for groups.
         groups = actual.groupBy(*by).agg(F.sum("n").alias("n"))
         whole = groups.withColumn("baseline", expected.agg(bin_map("share")).scalar())
         expected = whole.select(*by, (F.col("n") * 0).alias("n"), F.explode("baseline").alias("bin", "share"))
@@ -186,9 +196,7 @@ def trailing_counts(daily: DataFrame, by: Keys, day: str, days: int = 7) -> Data
     return summed.withColumn("age", newest).where(F.col("age") == 0).drop("age")
 
 
-def drift_between_periods(
-    counts: DataFrame, by: Keys, period: str, threshold: float = DRIFT_THRESHOLD
-) -> DataFrame:
+def drift_between_periods(counts: DataFrame, by: Keys, period: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Each calendar period of a group against ``previous_period``, its latest earlier one."""
     periods = counts.select(*by, period).distinct()
     before = F.lag(period).over(Window.partitionBy(*by).orderBy(period))
@@ -203,7 +211,8 @@ def alert_episodes(checks: DataFrame, by: Keys, at: str, check_id: str) -> DataF
 
     A stretch and the check that ends it have the same number of clear checks before them.
     """
-    drifted, clear = F.col("drifted"), (~F.col("drifted")).cast("long")
+    drifted = F.col("drifted")
+    clear = (~drifted).cast("long")
     counted = running(checks, by, [at, check_id], n_clear=total(clear))
     episodes = counted.groupBy(*by, (F.col("n_clear") - clear).alias("episode")).agg(
         F.min(F.when(drifted, F.struct(at, check_id))).alias("first"),

@@ -37,7 +37,8 @@ def confusion_matrix(images: DataFrame, model: Model) -> DataFrame:
 def class_metrics(top: int = 3) -> dict[str, Column]:
     """Counts, precision, recall, F1 and top-k recall, as metrics for ``evaluate_per_class``."""
     labelled = F.col("label") == F.col("digit")
-    n_labelled, n_correct = F.count_if(labelled), F.count_if(scores.is_correct())
+    n_labelled = F.count_if(labelled)
+    n_correct = F.count_if(scores.is_correct())
     n_predicted = F.count_if(F.col("prediction") == F.col("digit"))
     n_near = F.count_if(labelled & (scores.label_rank() <= top))
     return {
@@ -62,9 +63,7 @@ def evaluate_per_class(images: DataFrame, model: Model, metrics: Mapping[str, Co
     return summarize(scored.unionByName(digits, allowMissingColumns=True), ["digit"], metrics)
 
 
-def evaluate_in_batches(
-    images: DataFrame, model: Model, by: list[str], batch_size: int = 128
-) -> DataFrame:
+def evaluate_in_batches(images: DataFrame, model: Model, by: list[str], batch_size: int = 128) -> DataFrame:
     """Size, hits and mean loss of each mini-batch, taken in ``image_id`` order within a group.
 
     A score does not depend on its batch, so images are scored where they lie and only the small

@@ -118,7 +118,9 @@ def brightness_counts(
     binned = values.withColumn("bin", F.when(F.col("value").isNotNull(), (level / bin_width).cast("int")))
     counts = binned.where(~F.col("bin").eqNullSafe(0)).groupBy(*by, "bin").count()
 
-    dark, n, of_images = F.lit(0), F.col("count"), F.col("bin").isNull()
+    dark = F.lit(0)
+    n = F.col("count")
+    of_images = F.col("bin").isNull()
     changes = F.when(of_images, F.create_map(dark, n * N_PIXELS)).otherwise(F.create_map("bin", n, dark, -n))
     moved = counts.select(*by, F.explode(changes).alias("bin", "n"))
     return moved.groupBy(*by, "bin").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
@@ -131,7 +133,8 @@ def pixel_statistics(
 
     They come from the histogram of byte values, in exact arithmetic until the last division.
     """
-    n, level = F.col("n").cast("decimal(19)"), F.col("bin")
+    n = F.col("n").cast("decimal(19)")
+    level = F.col("bin")
     sums = brightness_counts(raw, by).groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.sum(n * level).alias("first"),

@@ -134,7 +134,9 @@ def epoch_throughput(metrics: DataFrame) -> DataFrame:
     )
     durations = timed.groupBy("run_id", "micros").agg(F.count("*").alias("n"), F.sum("metric_value").alias("images"))
     ranked = running(durations, ["run_id"], ["micros"], upto=total("n"), of=group_total("n"))
-    seconds, n, half = F.col("micros") / MICROS_PER_SECOND, F.col("n"), F.col("of") / 2
+    seconds = F.col("micros") / MICROS_PER_SECOND
+    n = F.col("n")
+    half = F.col("of") / 2
     in_middle = (F.col("upto") >= half) & (F.col("upto") - n <= half)
     return ranked.groupBy("run_id").agg(
         F.sum(n).alias("n_timed"),

@@ -86,9 +86,7 @@ def _neighbour(value: ColumnOrName, edge: Callable, shift: Callable) -> Running:
     return Running(
         lambda order: edge(value, order),
         lambda summary, spans: shift(summary).over(spans),
-        lambda carry, rows: F.when(shift(SPAN).over(rows).isNull(), carry).otherwise(
-            shift(value).over(rows)
-        ),
+        lambda carry, rows: F.when(shift(SPAN).over(rows).isNull(), carry).otherwise(shift(value).over(rows)),
     )
 
 
@@ -148,9 +146,7 @@ def running(
     return rows.withColumns(identity).join(carries, list(identity)).select(*df.columns, *results)
 
 
-def as_of(
-    left: DataFrame, right: DataFrame, by: Sequence[str], at: str, since: str
-) -> DataFrame:
+def as_of(left: DataFrame, right: DataFrame, by: Sequence[str], at: str, since: str) -> DataFrame:
     """Give each left row the other columns of the latest right row with ``since`` <= ``at``.
 
     Right rows that tie in time are ranked by those columns, in order. Only the distinct moments
@@ -193,10 +189,9 @@ def on_timeline(left: DataFrame, timeline: DataFrame, at: str, since: str, limit
 
 def number_copies(counted: DataFrame, count: str = "n_copies") -> DataFrame:
     """Repeat each row ``count`` times, with ``copy_no`` from 0; many tasks share a large count."""
-    first, n = F.col("_first"), F.col(count)
-    blocks = counted.withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_TASK)))
-    )
+    first = F.col("_first")
+    n = F.col(count)
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_TASK))))
     copies = F.sequence(first, F.least(first + _COPIES_PER_TASK, n) - 1)
     shared = blocks.repartition(shuffle_width(counted.sparkSession))
     return shared.withColumn("copy_no", F.explode(copies)).drop("_first")

@@ -89,9 +89,7 @@ def stage_periods(events: DataFrame) -> DataFrame:
     ordered = with_spans(distinct, VERSION + EVENT_ORDER)
     compared = running(ordered, VERSION, EVENT_ORDER, SPAN, before=previous("stage"))
     moves = compared.where(~F.col("stage").eqNullSafe(F.col("before")))
-    periods = running(
-        moves, VERSION, EVENT_ORDER, SPAN, period_no=position(), valid_to=following("changed_at")
-    )
+    periods = running(moves, VERSION, EVENT_ORDER, SPAN, period_no=position(), valid_to=following("changed_at"))
     return periods.select(
         *VERSION,
         F.col("period_no").cast("int"),
@@ -119,7 +117,8 @@ def serving_timeline(events: DataFrame, name: str, stage: str = PRODUCTION) -> D
     def block_of(micros: Column) -> Column:
         return F.call_function("shiftright", micros, F.col("level"))
 
-    first, last = block_of(start - 1) + 1, block_of(end) - 1
+    first = block_of(start - 1) + 1
+    last = block_of(end) - 1
     blocks = (
         stays.where(F.col("stage") == stage)
         .withColumn("level", level)
@@ -138,9 +137,7 @@ def serving_timeline(events: DataFrame, name: str, stage: str = PRODUCTION) -> D
     )
 
 
-def version_lineage(
-    events: DataFrame, runs: DataFrame, experiments: DataFrame, metrics: DataFrame
-) -> DataFrame:
+def version_lineage(events: DataFrame, runs: DataFrame, experiments: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each Production version with its run, experiment and accuracy, against the one before it."""
     origins = runs.join(experiments, "experiment_id").select("run_id", "experiment_name")
     versions = (

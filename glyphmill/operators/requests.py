@@ -52,9 +52,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).drop("error")
 
 
-def predict(
-    requests: DataFrame, model: Model, mean: float = PIXEL_MEAN, std: float = PIXEL_STD
-) -> DataFrame:
+def predict(requests: DataFrame, model: Model, mean: float = PIXEL_MEAN, std: float = PIXEL_STD) -> DataFrame:
     """Replace ``body`` by a ``prediction`` or an ``error``. Works row by row, also on a stream."""
     others = [name for name in requests.columns if name != "body"]
     return score(normalize_requests(requests, mean, std), model, FAST).select(*others, "prediction", "error")
@@ -86,7 +84,8 @@ def predict_routed(requests: DataFrame, model_groups: Iterable[Mapping[str, Mode
 
 def audit_requests(requests: DataFrame) -> DataFrame:
     """Per client, its requests by value range: the ranges that the scaling rule treats differently."""
-    low, high = F.array_min("values").cast("float"), F.array_max("values").cast("float")
+    low = F.array_min("values").cast("float")
+    high = F.array_max("values").cast("float")
     ranges = {
         "invalid": F.col("error").isNotNull(),
         "negative": low < 0,

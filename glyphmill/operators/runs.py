@@ -79,9 +79,7 @@ def experiment_runs(runs: DataFrame, experiments: DataFrame, name: str) -> DataF
     return found
 
 
-def top_runs(
-    scored: DataFrame, by: Sequence[str] = (), limit: int = RegistrySettings.run_limit
-) -> DataFrame:
+def top_runs(scored: DataFrame, by: Sequence[str] = (), limit: int = RegistrySettings.run_limit) -> DataFrame:
     """The first ``limit`` runs of each group, with ``rank_no``: by ``score``, then newest first.
 
     Runs without a score come last. Every task cuts its own rows to the limit before the shuffle,
@@ -120,9 +118,7 @@ def select_best_run(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ranked.groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
 
 
-def audit_selection_rules(
-    runs: DataFrame, metrics: DataFrame, limit: int = RegistrySettings.run_limit
-) -> DataFrame:
+def audit_selection_rules(runs: DataFrame, metrics: DataFrame, limit: int = RegistrySettings.run_limit) -> DataFrame:
     """The run that each experiment would register under each of three ranking rules."""
     rules = {
         "accuracy": nan_to_null(final_value("accuracy")),
@@ -199,25 +195,20 @@ def experiment_overview(runs: DataFrame, experiments: DataFrame, metrics: DataFr
 
 def resolve_hyperparameters(runs: DataFrame) -> DataFrame:
     """Ten rows per run that has settings: each hyperparameter's value and where it came from."""
-    defaults = F.create_map(
-        *(F.lit(part).cast("string") for item in HYPERPARAMETERS.items() for part in item)
-    )
+    defaults = F.create_map(*(F.lit(part).cast("string") for item in HYPERPARAMETERS.items() for part in item))
     given = F.transform_values(
         defaults,
         lambda name, default: F.struct(setting("params", name).alias("given"), default.alias("default")),
     )
-    rows = runs.where(F.array_size("params") > 0).select(
-        "run_id", F.explode(given).alias("param_name", "value")
-    )
-    name, text = F.col("param_name"), F.coalesce("value.given", "value.default")
+    rows = runs.where(F.array_size("params") > 0).select("run_id", F.explode(given).alias("param_name", "value"))
+    name = F.col("param_name")
+    text = F.coalesce("value.given", "value.default")
     choices = (
         F.when((name == param) & F.lower(text).isin(*known), F.lower(text))
         for param, known in _CHOICES.items()
     )
     is_number = ~name.isin(*_CHOICES) & (~name.isin(*_COUNTS) | matches(text, "[0-9]+"))
-    parsed = rows.withColumns(
-        {"text_value": F.coalesce(*choices), "number_value": F.when(is_number, to_decimal(text))}
-    )
+    parsed = rows.withColumns({"text_value": F.coalesce(*choices), "number_value": F.when(is_number, to_decimal(text))})
     origin = (
         F.when(text.isNull(), "missing")
         .when(F.col("text_value").isNull() & F.col("number_value").isNull(), "invalid")

@@ -111,7 +111,8 @@ def score_routed(images: DataFrame, models: Mapping[str, Model], precision: str
 
     @F.arrow_udf("array<double>")
     def forward_routed(column: pa.Array, model_ids: pa.Array) -> pa.Array:
-        matrix, by_id = to_matrix(column, N_PIXELS), shipped.get()
+        matrix = to_matrix(column, N_PIXELS)
+        by_id = shipped.get()
         routes = model_ids.filter(column.is_valid()).to_numpy(zero_copy_only=False)
         out = np.empty((len(matrix), N_CLASSES))
         for model_id in set(routes):
@@ -227,7 +228,8 @@ def batchnorm_input_stats(images: DataFrame, model: Model) -> DataFrame:
         "layer_no int, channel_no int, running_mean double, running_var double, "
         "n long, mean double, scatter double",
     )
-    n, weighted = F.sum("n"), F.col("n") * F.col("mean")
+    n = F.sum("n")
+    weighted = F.col("n") * F.col("mean")
     between = F.sum(weighted * F.col("mean")) - F.sum(weighted) ** 2 / n
     scatter = F.sum("scatter") + F.greatest(between, F.lit(0.0))
     return parts.groupBy("layer_no", "channel_no").agg(

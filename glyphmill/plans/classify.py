@@ -17,7 +17,8 @@ from glyphmill.sources.workspace import Workspace
 
 def classify_requests(workspace: Workspace, requests: DataFrame, model: Model | None = None) -> DataFrame:
     """Answer each request once, by default with the served model, and store the responses."""
-    settings, model = workspace.settings.dataset, model or workspace.served_model()[1]
+    settings = workspace.settings.dataset
+    model = model or workspace.served_model()[1]
     answers = predict(spread(requests.select("request_id", "body")), model, settings.mean, settings.std)
     return store(once_per_request(answers), workspace.path("responses")).read()
 

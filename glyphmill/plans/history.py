@@ -25,7 +25,8 @@ def import_tracking_store(workspace: Workspace, files: DataFrame) -> DataFrame:
     """
     with cached(tracking.without_artifact_bytes(files)) as tree:
         experiments = tracking.read_experiments(tree)
-        runs, metrics = tracking.read_runs(tree), tracking.read_metrics(tree)
+        runs = tracking.read_runs(tree)
+        metrics = tracking.read_metrics(tree)
         workspace.quarantine("tracking", runs.rejected.unionByName(metrics.rejected))
         workspace.history.experiments.append_new(experiments, ["experiment_id"])
         workspace.history.log_metrics(metrics.rows)
@@ -53,7 +54,8 @@ def merge_imported_runs(table: StoredTable, files: DataFrame) -> DataFrame:
         "run_id", F.struct(*_OPENING_COLUMNS, *_CLOSING_COLUMNS).alias("file")
     )
     both = table.read().withColumn("known", F.lit(True)).join(imported, "run_id", "full")
-    new, file_end = F.col("known").isNull(), F.col("file.end_time")
+    new = F.col("known").isNull()
+    file_end = F.col("file.end_time")
     ends_later = file_end.isNotNull() & ~is_true(F.col("end_time") >= file_end)
     taken = dict.fromkeys(_OPENING_COLUMNS, new) | dict.fromkeys(_CLOSING_COLUMNS, new | ends_later)
     merged = both.withColumns(
@@ -69,7 +71,8 @@ def log_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
 
     Logging a run again adds no rows.
     """
-    history, params = workspace.history, resolve_hyperparameters(runs)
+    history = workspace.history
+    params = resolve_hyperparameters(runs)
     value = F.coalesce("text_value", F.col("number_value").cast("string"))
     tags = (
         runs.select("run_id", F.posexplode("tags").alias("place", "tag"))

@@ -36,7 +36,7 @@ def _baseline_files(spark: SparkSession, data_dir: str, folder: str | None) -> D
 def _counts_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts per delivery and site, with the delivery's earliest arrival."""
     by = ["delivery_id", "site_code"]
-    counts = drift.bin_counts(_deliveries(spark, data_dir), "label", by, F.min("received_at").alias("arrived_at"))
+    counts = drift.bin_counts(_deliveries(spark, data_dir), "label", by, [F.min("received_at").alias("arrived_at")])
     return counts.withColumn("arrived_at", F.min("arrived_at").over(Window.partitionBy(*by)))
 
 
@@ -56,7 +56,8 @@ def drift_check(
 
 def drift_by_site_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each site's label drift for every week of arrival."""
-    rows, baseline = with_week(_deliveries(spark, data_dir)), inputs.train_baseline(spark, data_dir)
+    rows = with_week(_deliveries(spark, data_dir))
+    baseline = inputs.train_baseline(spark, data_dir)
     report = drift.measure_drift(rows, baseline, by=["site_code", "week_start"])
     return report.withColumnRenamed("n", "n_labels")
 
@@ -87,7 +88,8 @@ def drift_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each site's consecutive drifted deliveries into episodes, and say when they cleared."""
-    counts, baseline = _counts_per_delivery(spark, data_dir), inputs.train_baseline(spark, data_dir)
+    counts = _counts_per_delivery(spark, data_dir)
+    baseline = inputs.train_baseline(spark, data_dir)
     checks = drift.check_counts(counts, baseline, ["delivery_id", "site_code", "arrived_at"])
     return drift.alert_episodes(checks, ["site_code"], "arrived_at", "delivery_id")
 

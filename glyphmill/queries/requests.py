@@ -51,7 +51,8 @@ def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the requests through both models, to see which answers a promotion would change."""
-    production, staging = served_model(spark, data_dir), served_model(spark, data_dir, STAGING)
+    production = served_model(spark, data_dir)
+    staging = served_model(spark, data_dir, STAGING)
     now = score(_valid_requests(spark, data_dir), production, FAST)
     both = score(now.withColumnRenamed("prediction", "production_class"), staging, FAST)
     answers = both.select("request_id", "production_class", F.col("prediction").alias("staging_class"))

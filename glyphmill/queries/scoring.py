@@ -22,7 +22,8 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the Production model's accuracy and loss on each split."""
-    images, model = labelled_images(spark, data_dir), served_model(spark, data_dir)
+    images = labelled_images(spark, data_dir)
+    model = served_model(spark, data_dir)
     return scoring.evaluate(images, model, ["split"], precision=scoring.FAST)
 
 
@@ -34,13 +35,15 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_own_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate with metrics passed in: precision, recall, F1 and top-three recall per digit."""
-    test, model = labelled_images(spark, data_dir, TEST), served_model(spark, data_dir)
+    test = labelled_images(spark, data_dir, TEST)
+    model = served_model(spark, data_dir)
     return evaluation.evaluate_per_class(test, model, evaluation.class_metrics(top=3))
 
 
 def evaluate_in_batches(spark: SparkSession, data_dir: str, batch_size: int = 128) -> DataFrame:
     """Report the loss and hits of every mini-batch of each split, taken in id order."""
-    images, model = labelled_images(spark, data_dir), served_model(spark, data_dir)
+    images = labelled_images(spark, data_dir)
+    model = served_model(spark, data_dir)
     return evaluation.evaluate_in_batches(images, model, ["split"], batch_size)
 
 
@@ -51,7 +54,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_site_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the Production model's accuracy and loss on deliveries, per site and week."""
-    images, model = with_week(delivered_images(spark, data_dir)), served_model(spark, data_dir)
+    images = with_week(delivered_images(spark, data_dir))
+    model = served_model(spark, data_dir)
     return scoring.evaluate(images, model, ["site_code", "week_start"]).drop("n_correct")
 
 

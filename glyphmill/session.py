@@ -28,7 +28,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,18 +37,20 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Options that can only be given when a session is made.
+# Further options for the sessions that the library makes itself.
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``TUNING`` to a session, leaving every option that its owner has set as it is."""
-    context, options = spark.sparkContext, dict(TUNING)
+    context = spark.sparkContext
+    options = dict(TUNING)
     if context.master.startswith("local"):
         options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     for key, value in options.items():
@@ -110,7 +111,8 @@ def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
     not count, because Parquet can be split only between row groups and most pieces may be empty.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    wanted, pieces = partitions or cores, scan.rdd.getNumPartitions()
+    wanted = partitions or cores
+    pieces = scan.rdd.getNumPartitions()
     if pieces >= wanted and (pieces >= 2 * cores or len(scan.inputFiles()) >= wanted):
         return scan
     return scan.repartition(max(wanted, pieces))

@@ -94,7 +94,8 @@ def audit_pairs(files: DataFrame) -> DataFrame:
 
 def _blocks(headers: DataFrame, part: str) -> DataFrame:
     """The payload of one part's intact files, as one row per block, spread over the cluster."""
-    count, item_bytes = F.col("count"), F.col("height") * F.col("width")
+    count = F.col("count")
+    item_bytes = F.col("height") * F.col("width")
     intact = headers.where((F.col("part") == part) & F.col("header_ok") & F.col("length_ok") & (count > 0))
     numbers = F.sequence(F.lit(0), quotient(count - 1, BLOCK_IMAGES))
 

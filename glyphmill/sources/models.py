@@ -96,7 +96,8 @@ def model_groups(stored: DataFrame, max_values: int = MAX_MODEL_VALUES) -> Itera
         if group and (n_values + size > max_values or len(group) == MAX_GROUP_MODELS):
             yield group
             group, n_values = {}, 0
-        group[row.model_id], n_values = model, n_values + size
+        group[row.model_id] = model
+        n_values = n_values + size
     if group:
         yield group
 

@@ -80,9 +80,13 @@ class StoredTable:
         rows_per_file: int = 0,
         file_format: str = "parquet",
     ) -> None:
-        self.spark, self.path, self._format = spark, path, file_format
+        self.spark = spark
+        self.path = path
+        self._format = file_format
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge, self._partition_by, self._rows_per_file = merge, partition_by, rows_per_file
+        self._merge = merge
+        self._partition_by = partition_by
+        self._rows_per_file = rows_per_file
         self._seen = _Commit()
         self._written: dict[str, OwnFolder] = {}
         self._superseded: deque[list[OwnFolder]] = deque()
@@ -167,7 +171,8 @@ class StoredTable:
         if last.includes(batch):
             return self
         n_kept = len(last.segments) - n_absorbed([size for _, size in last.segments])
-        kept, absorbed = last.segments[:n_kept], last.segments[n_kept:]
+        kept = last.segments[:n_kept]
+        absorbed = last.segments[n_kept:]
         rows = rows.to(self.schema)
         if carry_over and absorbed:
             rows = rows.unionByName(self._scan(absorbed))

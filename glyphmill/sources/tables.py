@@ -11,17 +11,13 @@ LAYERS = (
 )
 
 SCHEMAS = {
-    "digit_images": (
-        "image_id long, split string, label long, pixels array<int>, height long, width long"
-    ),
+    "digit_images": ("image_id long, split string, label long, pixels array<int>, height long, width long"),
     "delivery_rows": (
         "image_id long, delivery_id long, site_code string, captured_at timestamp, "
         "received_at timestamp, label long, image array<float>, height long, width long"
     ),
     "predict_requests": "request_id long, client_id long, received_at timestamp, body string",
-    "canvas_drawings": (
-        "drawing_id long, client_id long, drawn_at timestamp, height long, width long, rgba binary"
-    ),
+    "canvas_drawings": ("drawing_id long, client_id long, drawn_at timestamp, height long, width long, rgba binary"),
     "workspace_files": "file_path string, modified_at timestamp, file_bytes binary",
     "experiments": (
         "experiment_id string, experiment_name string, lifecycle_stage string, "
@@ -32,12 +28,8 @@ SCHEMAS = {
         f"end_time timestamp, run_status string, lifecycle_stage string, params {ENTRIES}, "
         f"tags {ENTRIES}, artifacts array<string>, layer_summary string"
     ),
-    "run_metrics": (
-        "run_id string, metric_key string, metric_value double, step long, logged_at timestamp"
-    ),
-    "epoch_reports": (
-        f"run_id string, phase string, epoch_no long, reported_at timestamp, stats {ENTRIES}"
-    ),
+    "run_metrics": ("run_id string, metric_key string, metric_value double, step long, logged_at timestamp"),
+    "epoch_reports": (f"run_id string, phase string, epoch_no long, reported_at timestamp, stats {ENTRIES}"),
     "batch_losses": (
         "run_id string, epoch_no long, batch_no long, n_samples long, loss double, "
         "logged_at timestamp"

@@ -62,7 +62,8 @@ def read_range(start: Column, length: Column) -> Column:
 
     @F.arrow_udf("binary")
     def read_ranges(roots: pa.Array, paths: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        systems, pieces = {root: _open_root(root) for root in roots.unique().to_pylist()}, []
+        systems = {root: _open_root(root) for root in roots.unique().to_pylist()}
+        pieces = []
         for root, path, offset, size in zip(*(column.to_pylist() for column in (roots, paths, starts, lengths))):
             system, base = systems[root]
             with system.open_input_file(f"{base}/{path}") as file:

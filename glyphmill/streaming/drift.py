@@ -32,16 +32,17 @@ class DriftMonitor(StreamJob):
 
     def _merge(self, reports: DataFrame) -> DataFrame:
         """Add up the counts of each key, and check the sums for drift."""
-        by, threshold = [self._key], self.workspace.settings.drift.threshold
+        by = [self._key]
+        threshold = self.workspace.settings.drift.threshold
         entries = reports.select(*by, "n_late", F.posexplode_outer("counts").alias("place", "bin", "n"))
         late_once = F.when(F.col("place") == 0, F.col("n_late")).otherwise(0)
         counts = entries.groupBy(*by, "bin").agg(F.sum("n").alias("n"), F.sum(late_once).alias("n_late"))
-        merged = report_counts(counts, self._baseline, by, threshold, F.sum("n_late").alias("n_late"))
+        merged = report_counts(counts, self._baseline, by, threshold, also=[F.sum("n_late").alias("n_late")])
         return merged.withColumns({"n_labels": F.col("n"), "alert": alert_text()}).select(reports.columns)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         late = micros_between("captured_at", "received_at") > LATE_HOURS * MICROS_PER_HOUR
-        counts = bin_counts(rows, "label", [self._key], F.count_if(late).alias("n_late"))
+        counts = bin_counts(rows, "label", [self._key], also=[F.count_if(late).alias("n_late")])
         single = F.when(F.col("bin").isNotNull(), F.create_map("bin", "n"))
         self._reports.upsert(counts.withColumn("counts", single), batch)
 
