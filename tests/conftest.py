@@ -23,7 +23,10 @@ def pytest_configure(config):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that refuses cross joins, in a time zone far from UTC that no result may depend on."""
+    """A session that refuses cross joins, in a time zone far from UTC that no result may depend on.
+
+    A task that fails is tried once more, as on a cluster.
+    """
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -33,7 +36,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", conf)
+    return build_session("local[*,2]", conf)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def test_a_frame_that_was_read_outlives_later_writes(spark, tmp_path, rows):
     assert_rows(before, [(1, 1)])
 
 
+def test_a_second_writer_fails_instead_of_losing_rows(spark, tmp_path, rows):
+    def let_another_writer_in(merged):
+        StoredTable(spark, str(tmp_path), SCHEMA).append(rows(2))
+        return merged
+
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        StoredTable(spark, str(tmp_path), SCHEMA, let_another_writer_in).upsert(rows(1))
+    assert_rows(StoredTable(spark, str(tmp_path), SCHEMA).read(), [(2, 1)])
+
+
 def test_appends(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(stored, "SMALL_SEGMENTS", 2)
     table = StoredTable(spark, str(tmp_path), SCHEMA)
@@ -67,14 +78,15 @@ def test_upserts_keep_few_segments(spark, tmp_path, rows, monkeypatch, small_byt
     assert Path(large).exists() and len(table.unused_folders()) <= 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master, conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(session("yarn", {}))
 
 
 def test_only_a_small_input_is_spread(spark):
