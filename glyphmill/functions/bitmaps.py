@@ -17,7 +17,7 @@ _NO_INK = 1e-9
 
 
 def _positions(count: Column | int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count).cast("int") - 1)
+    return F.transform(F.array_repeat(F.lit(0), F.lit(count).cast("int")), lambda _, i: i)
 
 
 def composite_on_white(rgba: ColumnOrName) -> Column:
@@ -30,7 +30,7 @@ def composite_on_white(rgba: ColumnOrName) -> Column:
 
     return bind(
         rgba,
-        lambda data: F.flatten(F.transform(_positions(F.size(data) / 4), lambda p: blend(data, p))),
+        lambda data: F.flatten(F.transform(_positions(F.array_size(data) / 4), lambda p: blend(data, p))),
     )
 
 
@@ -79,7 +79,7 @@ def grayscale(rgb: ColumnOrName) -> Column:
     def brightness(data: Column, pixel: Column) -> Column:
         return sum(data[pixel * 3 + i] * weight for i, weight in enumerate(LUMA_WEIGHTS))
 
-    return bind(rgb, lambda data: F.transform(_positions(F.size(data) / 3), lambda p: brightness(data, p)))
+    return bind(rgb, lambda data: F.transform(_positions(F.array_size(data) / 3), lambda p: brightness(data, p)))
 
 
 def invert(gray: ColumnOrName) -> Column:

@@ -22,7 +22,7 @@ def _tensor(shape: list[Column], values: Column) -> Column:
 def _flat_tensor(body: Column) -> Column:
     return bind(
         strict_json(body, "struct<image: array<double>>")["image"],
-        lambda values: F.when(all_finite(values), _tensor([F.size(values)], values)),
+        lambda values: F.when(all_finite(values), _tensor([F.array_size(values)], values)),
     )
 
 
@@ -30,7 +30,7 @@ def _nested_tensor(body: Column) -> Column:
     def checked(rows: Column, values: Column) -> Column:
         width = F.array_size(F.get(rows, 0))
         even = width.isNotNull() & F.forall(rows, lambda row: F.array_size(row) == width)
-        return F.when(even & all_finite(values), _tensor([F.size(rows), width], values))
+        return F.when(even & all_finite(values), _tensor([F.array_size(rows), width], values))
 
     return bind(
         strict_json(body, "struct<image: array<array<double>>>")["image"],

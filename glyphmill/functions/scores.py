@@ -32,7 +32,7 @@ def label_rank(log_probs: ColumnOrName = "log_probs", label: ColumnOrName = "lab
     """The label's place among the classes, from 1; lower classes win ties."""
     own = -label_loss(log_probs, label)
     position = column(label)
-    return 1 + F.size(F.filter(log_probs, lambda x, i: (x > own) | ((x == own) & (i < position))))
+    return 1 + F.array_size(F.filter(log_probs, lambda x, i: (x > own) | ((x == own) & (i < position))))
 
 
 def is_correct() -> Column:

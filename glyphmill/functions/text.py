@@ -53,7 +53,7 @@ def strict_json(text: ColumnOrName, schema: str) -> Column:
     return bind(
         F.from_json(envelope, f"doc array<{schema}>, seal long, fault string", _STRICT_JSON),
         lambda read: F.when(
-            read["fault"].isNull() & (read["seal"] == seal) & (F.size(read["doc"]) == 1),
+            read["fault"].isNull() & (read["seal"] == seal) & (F.array_size(read["doc"]) == 1),
             read["doc"][0],
         ),
     )

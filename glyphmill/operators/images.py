@@ -83,7 +83,7 @@ def flatten_images(df: DataFrame, col: str = "grid") -> DataFrame:
 def reshape_images(df: DataFrame, col: str = "image") -> DataFrame:
     """Add ``grid``, the image in rows by its own shape, or ``error`` if that does not fit."""
     height, width = F.col("height"), F.col("width")
-    fits = is_true((height > 0) & (width > 0) & (F.try_multiply(height, width) == F.size(col)))
+    fits = is_true((height > 0) & (width > 0) & (F.try_multiply(height, width) == F.array_size(col)))
     grid = pixels.to_rows(col, height.cast("int"), width.cast("int"))
     return df.withColumns({"grid": F.when(fits, grid), "error": F.when(~fits, "size_mismatch")})
 

@@ -91,6 +91,6 @@ def compare_recorded_runs(workspace: Workspace) -> DataFrame:
     """The comparison table of the workspace's own runs, with sizes counted from saved tensors."""
     history = workspace.history
     trainable = workspace.models.tensors().where("trainable")
-    sizes = trainable.groupBy("run_id").agg(F.sum(F.size("tensor_values")).alias("n_params"))
+    sizes = trainable.groupBy("run_id").agg(F.sum(F.array_size("tensor_values")).alias("n_params"))
     described = history.runs.read().join(sizes, "run_id", "left")
     return compare_runs(described, history.experiments.read(), history.metrics.read())

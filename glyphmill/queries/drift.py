@@ -97,7 +97,7 @@ def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_against_site_baselines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check each delivery against the baseline file that its site had when it arrived."""
     files = _baseline_files(spark, data_dir, folder).withColumnRenamed("file_path", "baseline_path")
-    usable = checkpoint(files.where(F.size("entries") > 0))
+    usable = checkpoint(files.where(F.array_size("entries") > 0))
     counts = checkpoint(_counts_per_delivery(spark, data_dir))
     report = drift.check_counts(
         as_of(counts, usable.drop("entries"), ["site_code"], "arrived_at", "modified_at"),

@@ -33,7 +33,7 @@ def parse_baseline(text: ColumnOrName) -> Column:
 
     def checked(entries: Column) -> Column:
         readable = F.forall(entries, lambda e: e["bin"].isNotNull() & is_true(is_finite(e["share"])))
-        return F.when(readable & (F.size(F.array_distinct(entries["bin"])) == F.size(entries)), entries)
+        return F.when(readable & (F.array_size(F.array_distinct(entries["bin"])) == F.array_size(entries)), entries)
 
     return bind(F.transform(F.map_entries(strict_json(text, "map<string, string>")), entry), checked)
 

@@ -131,7 +131,7 @@ class ModelStore:
             "model %s: %s of layer %d does not fit its shape", "model_id", "tensor_name", "layer_no"
         )
         checked = F.when(F.col("tensor_name").isNull(), False).otherwise(
-            F.assert_true(is_true(F.size("tensor_values") == expected), complaint).isNull()
+            F.assert_true(is_true(F.array_size("tensor_values") == expected), complaint).isNull()
         )
         return self.table.read().where(checked).drop("padding", "saved_at")
 

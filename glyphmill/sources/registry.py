@@ -46,11 +46,11 @@ class Registry:
     def _append(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Log one event per entry of each row's ``stages``, under ids above all earlier ones."""
         span = F.struct("model_name", counter_span("version_no"))
-        counted = running(changes, [], VERSION, span, _upto=total(F.size("stages")))
+        counted = running(changes, [], VERSION, span, _upto=total(F.array_size("stages")))
         events = counted.select("*", F.posexplode("stages").alias("_step", "_stage"))
         last_id = self.events().agg(F.zeroifnull(F.max("event_id"))).scalar()
         filled = {
-            "event_id": last_id + F.col("_upto") - F.size("stages") + F.col("_step") + 1,
+            "event_id": last_id + F.col("_upto") - F.array_size("stages") + F.col("_step") + 1,
             "stage": F.col("_stage"),
             "source": model_uri(),
         }

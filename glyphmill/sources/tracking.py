@@ -105,7 +105,7 @@ def _lines(files: DataFrame, *kept: str) -> DataFrame:
     """One row per line, as ``text``. Lines are dealt out in blocks, since one file may hold most."""
 
     def blocks(lines: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(lines), F.lit(_BLOCK_LINES))
+        firsts = F.sequence(F.lit(1), F.array_size(lines), F.lit(_BLOCK_LINES))
         return F.transform(firsts, lambda first: F.slice(lines, first, _BLOCK_LINES))
 
     cut = files.select(*kept, F.explode(bind(F.split(utf8("file_bytes"), "\n"), blocks)).alias("block"))
@@ -117,8 +117,8 @@ def read_metrics(files: DataFrame) -> Parsed:
     series = path_parts(files, rf"{_EXPERIMENT}/({_RUN})/metrics/(.+)", "run_id", "metric_key")
     lines = _lines(series, "file_path", "run_id", "metric_key")
     words = F.struct(F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
-    filled = lines.select("*", fields_once(words)).where(F.size("words") > 0)
-    millis, value, step = (F.when(F.size("words") == 3, F.get("words", i)) for i in range(3))
+    filled = lines.select("*", fields_once(words)).where(F.array_size("words") > 0)
+    millis, value, step = (F.when(F.array_size("words") == 3, F.get("words", i)) for i in range(3))
     fields = F.struct(
         F.when(matches(value, f"{DECIMAL}|nan|-?inf"), value.try_cast("double")).alias("metric_value"),
         to_integer(step).alias("step"),

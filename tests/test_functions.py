@@ -19,9 +19,10 @@ from tests import brute_force
 from tests.support import INF, NAN, assert_rows, at
 
 
-@pytest.fixture
-def check(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
+def check(spark, session_conf, request):
     """Asserts that an expression of column ``x`` maps each input to the expected output."""
+    session_conf({"spark.sql.ansi.enabled": request.param})
 
     def run(expression, input_type, cases, tolerance=1e-9):
         inputs = local_frame(spark, [(i, case[0]) for i, case in enumerate(cases)], f"i int, x {input_type}")
@@ -58,7 +59,7 @@ def test_scores(check):
 def test_colours_to_ink(check):
     ink = bitmaps.invert(bitmaps.grayscale(bitmaps.composite_on_white("x")))
     check(ink, "array<int>", [([0, 0, 0, 255, 255, 0, 0, 255], [1, 0.701]), ([0, 0, 0, 51], [0.2])])
-    check(ink, "array<int>", [([0, 0, 0, 0, 255, 255, 255, 255], [0, 0])], tolerance=0)
+    check(ink, "array<int>", [([0, 0, 0, 0, 255, 255, 255, 255], [0, 0]), ([], []), (None, None)], tolerance=0)
 
 
 def test_the_vectorised_shrink_equals_its_two_steps(spark):
