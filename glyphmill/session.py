@@ -94,6 +94,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, and scan that.
+
+    Unlike a checkpoint, the table is compressed, and its readers can skip columns and rows.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so lost blocks are computed again."""

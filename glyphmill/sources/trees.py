@@ -24,7 +24,8 @@ _ENTRY_SCHEMA = "file_path string, is_folder boolean, modified_at timestamp, n_b
 _DEALT_LEVELS = 2
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path on it, for use inside tasks."""
     address = root.replace("s3a://", "s3://", 1) if ":/" in root else os.path.abspath(root)
     system, path = fs.FileSystem.from_uri(address)
     return system, path.rstrip("/")
@@ -34,7 +35,7 @@ def _unfold(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries by what is in it."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_root(root)
+        system, base = open_root(root)
         for batch in batches:
             yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
             for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
@@ -47,7 +48,7 @@ def _unfold(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, modified_at, n_bytes, root)`` for every file of a tree as of now, unread."""
-    system, base = _open_root(root)
+    system, base = open_root(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise NotFoundError(f"there is no folder at {root}")
     root = root if ":/" in root else base
@@ -62,7 +63,7 @@ def read_range(start: Column, length: Column) -> Column:
 
     @F.arrow_udf("binary")
     def read_ranges(roots: pa.Array, paths: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        systems = {root: _open_root(root) for root in roots.unique().to_pylist()}
+        systems = {root: open_root(root) for root in roots.unique().to_pylist()}
         pieces = []
         for root, path, offset, size in zip(*(column.to_pylist() for column in (roots, paths, starts, lengths))):
             system, base = systems[root]
