@@ -34,6 +34,7 @@ RECORDS = pa.schema(
 
 _PLAIN_MARK, _GZIP_MARK, _RECORD_END = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _MARKS = re.compile(re.escape(_PLAIN_MARK) + b"|" + _GZIP_MARK)
+_VERSION = re.compile(rb"WARC/1\.[0-9]\r\n")
 _FIELD = re.compile(rb"\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r]*)", re.IGNORECASE)
 
 _PIECE_BYTES = 1 << 13
@@ -103,7 +104,7 @@ def _record_at(file: BinaryIO, offset: int, size: int) -> tuple[int, dict[bytes,
     head = file.read(_PIECE_BYTES)
     if head.startswith(_GZIP_MARK):
         return _inflate_record(file, head)
-    while head.startswith(_PLAIN_MARK) and _RECORD_END not in head and len(head) < min(_LONGEST_HEADER, size - offset):
+    while _VERSION.match(head) and _RECORD_END not in head and len(head) < min(_LONGEST_HEADER, size - offset):
         head += file.read(len(head))
     length, fields = _parse_header(head)
     if not fields or offset + length > size:
@@ -131,7 +132,7 @@ def _inflate_record(file: BinaryIO, piece: bytes) -> tuple[int, dict[bytes, str]
 def _parse_header(head: bytes) -> tuple[int, dict[bytes, str]]:
     """The whole length that a record declares and its fields; no fields if this is not a record's start."""
     end = head.find(_RECORD_END)
-    if end < 0 or not head.startswith(_PLAIN_MARK):
+    if end < 0 or not _VERSION.match(head):
         return 0, {}
     fields = {name.lower(): value.decode(errors="replace").strip() for name, value in _FIELD.findall(head, 0, end)}
     if not re.fullmatch("[0-9]{1,18}", fields.get(b"content-length", "")):
