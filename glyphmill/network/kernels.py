@@ -8,10 +8,8 @@ gradients of the layer's tensors and returns the input's. Layers may overwrite w
 
 from __future__ import annotations
 
-import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,10 +24,6 @@ DROPOUT_RATE = 0.1
 
 _CACHE_LINE = 64
 
-# glibc's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD: how much freed memory a worker may hold on to,
-# and up to what size a block is taken from that memory.
-_ALLOCATOR_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
-
 Maps = np.ndarray
 Tensors = dict[str, np.ndarray]
 Step = tuple[Maps, Callable[[Maps, Tensors], Maps | None] | None]
@@ -44,13 +38,6 @@ class _Mode:
     random: np.random.Generator | None = None
 
 
-def _keep_freed_memory() -> None:
-    """Have glibc reuse the last batch's buffers; faulting in new pages costs a fifth of the time."""
-    with suppress(OSError, AttributeError):
-        for option, value in _ALLOCATOR_OPTIONS.items():
-            ctypes.cdll["libc.so.6"].mallopt(option, value)
-
-
 def _empty(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     """An array that starts on a cache line, which makes small matrix products much faster."""
     size = math.prod(shape) * np.dtype(dtype).itemsize
@@ -260,7 +247,6 @@ _KINDS = {
 
 
 def _as_maps(model: Model, images: np.ndarray) -> Maps:
-    _keep_freed_memory()
     x = _empty((SIDE, SIDE, 1, len(images)), model.weights.dtype)
     x.reshape(-1, len(images))[:] = images.T
     return x

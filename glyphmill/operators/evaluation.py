@@ -13,6 +13,7 @@ from glyphmill.functions import scores
 from glyphmill.network.model import N_CLASSES, N_PIXELS, Model
 from glyphmill.operators.batches import ordered_batches, sample_rows
 from glyphmill.operators.images import has_digit_label
+from glyphmill.operators.ordering import position, running
 from glyphmill.operators.scoring import FAST, evaluate, score, score_models, summarize
 from glyphmill.session import checkpoint, local_frame
 
@@ -84,17 +85,18 @@ def evaluate_in_batches(images: DataFrame, model: Model, by: list[str], batch_si
 def rank_models(images: DataFrame, model_groups: Iterable[Mapping[str, Model]]) -> DataFrame:
     """Accuracy and loss of every model on the same images: best first, then smallest first.
 
-    Each group of models is one broadcast and one pass over the images.
+    Each group of models is one broadcast and one pass over the images, which ends before the next begins.
     """
     spark, sizes, parts = images.sparkSession, [], []
     for group in model_groups:
         sizes += [(model_id, model.weights.size) for model_id, model in group.items()]
-        parts.append(summarize(score_models(images, group, FAST), ["model_id"]).drop("n_correct"))
+        parts.append(checkpoint(summarize(score_models(images, group, FAST), ["model_id"]).drop("n_correct")))
     nothing = local_frame(spark, [], "model_id string, n_samples long, accuracy double, loss double")
     models = local_frame(spark, sizes, "model_id string, n_params long")
     table = models.join(reduce(DataFrame.unionByName, parts, nothing), "model_id", "left")
-    order = Window.orderBy(F.desc("accuracy"), "n_params", "model_id")
-    return table.fillna(0, "n_samples").withColumn("rank_no", F.row_number().over(order))
+    keyed = table.fillna(0, "n_samples").withColumn("_worse", -F.col("accuracy"))
+    ranked = running(keyed, [], ["_worse", "n_params", "model_id"], rank_no=position())
+    return ranked.select(*table.columns, F.col("rank_no").cast("int"))
 
 
 def estimate_accuracy(images: DataFrame, model: Model, size: int = 5000, seed: int = 42) -> DataFrame:

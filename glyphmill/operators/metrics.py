@@ -204,10 +204,14 @@ def quantiles(value: ColumnOrName, fractions: Mapping[str, float]) -> list[Colum
 
 
 def loss_quantiles(batch_log: DataFrame, runs: DataFrame) -> DataFrame:
-    """The spread of finite mini-batch losses per experiment and epoch; exact repeats count once."""
+    """The spread of finite mini-batch losses per experiment and epoch; exact repeats count once.
+
+    Losses meet their experiment epoch by epoch, so that one long run does not land in one task.
+    """
     losses = batch_log.where(is_finite("loss")).distinct()
+    epochs = batch_log.select("run_id", "epoch_no").distinct().join(runs.select("run_id", "experiment_id"), "run_id")
     return (
-        losses.join(runs.select("run_id", "experiment_id"), "run_id")
+        losses.join(epochs, ["run_id", "epoch_no"])
         .groupBy("experiment_id", "epoch_no")
         .agg(
             F.count("*").alias("n_batches"),

@@ -28,8 +28,8 @@ from glyphmill.settings import PRODUCTION, STAGING
 VERSION = ["model_name", "version_no"]
 EVENT_ORDER = ["changed_at", "event_id"]
 
-# Timestamps in microseconds lie well within this many bits.
-_TIME_BITS = 62
+# Timestamps in microseconds lie well within this many bits. A stretch of about a minute has the lowest few.
+_TIME_BITS, _STRETCH_BITS = 62, 26
 
 
 def merge_states(states: DataFrame) -> DataFrame:
@@ -104,16 +104,19 @@ def serving_timeline(events: DataFrame, name: str, stage: str = PRODUCTION) -> D
 
     Many versions can be in a stage at once, and pairing each with each moment would be quadratic.
     Instead every stay is covered by the first and last aligned block of each power-of-two length
-    that fits in it, and a moment looks up the one block of each length that contains it.
+    that fits in it, and a moment looks up the one block of each length that contains it. A long block
+    contains most moments, so those are looked up once per stretch of time, not once per moment.
     """
     own = events.where(F.col("model_name") == name)
     states = own.select("version_no", *EVENT_ORDER, "stage", "model_id").distinct()
     stays = running(states, ["version_no"], EVENT_ORDER, until=following("changed_at"))
 
-    level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS)))
     start = F.unix_micros("changed_at")
     end = F.coalesce(F.unix_micros("until"), F.lit(1 << _TIME_BITS))
 
+    def levels(lowest: int, highest: int) -> Column:
+        return F.explode(F.sequence(F.lit(lowest), F.lit(highest)))
+
     def block_of(micros: Column) -> Column:
         return F.call_function("shiftright", micros, F.col("level"))
 
@@ -121,20 +124,23 @@ def serving_timeline(events: DataFrame, name: str, stage: str = PRODUCTION) -> D
     last = block_of(end) - 1
     blocks = (
         stays.where(F.col("stage") == stage)
-        .withColumn("level", level)
+        .withColumn("level", levels(0, _TIME_BITS))
         .where(first <= last)
         .withColumn("block", F.explode(F.array(first, last)))
         .groupBy("level", "block")
         .agg(F.max(F.struct("version_no", "model_id")).alias("served"))
     )
-    moments = own.select("changed_at").distinct().withColumn("level", level)
-    return (
-        moments.withColumn("block", block_of(start))
-        .join(blocks, ["level", "block"], "left")
-        .groupBy("changed_at")
-        .agg(F.max("served").alias("served"))
-        .select("changed_at", "served.*")
-    )
+    stretch = F.shiftleft(F.shiftright(start, _STRETCH_BITS), _STRETCH_BITS)
+    moments = own.select("changed_at", start.alias("moment"), stretch.alias("stretch")).distinct()
+
+    def look_up(instant: str, lowest: int, highest: int) -> DataFrame:
+        asked = moments.select(instant).distinct().withColumn("level", levels(lowest, highest))
+        found = asked.withColumn("block", block_of(F.col(instant))).join(blocks, ["level", "block"])
+        return found.groupBy(instant).agg(F.max("served").alias(f"by_{instant}"))
+
+    timeline = moments.join(look_up("moment", 0, _STRETCH_BITS - 1), "moment", "left")
+    timeline = timeline.join(look_up("stretch", _STRETCH_BITS, _TIME_BITS), "stretch", "left")
+    return timeline.withColumn("served", F.greatest("by_moment", "by_stretch")).select("changed_at", "served.*")
 
 
 def version_lineage(events: DataFrame, runs: DataFrame, experiments: DataFrame, metrics: DataFrame) -> DataFrame:

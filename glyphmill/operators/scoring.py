@@ -76,9 +76,11 @@ def _scores(spark: SparkSession, models: Sequence[Model], precision: str) -> Col
     shipped = Shipped(spark, models)
 
     @F.arrow_udf("array<double>")
-    def forward(column: pa.Array) -> pa.Array:
-        images = to_matrix(column, N_PIXELS)
-        return to_lists(np.hstack([class_scores(model, images, precision) for model in shipped.get()]), column)
+    def forward(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = shipped.get()
+        for column in columns:
+            images = to_matrix(column, N_PIXELS)
+            yield to_lists(np.hstack([class_scores(model, images, precision) for model in loaded]), column)
 
     return forward("image")
 
@@ -110,14 +112,15 @@ def score_routed(images: DataFrame, models: Mapping[str, Model], precision: str
     shipped = Shipped(images.sparkSession, dict(models))
 
     @F.arrow_udf("array<double>")
-    def forward_routed(column: pa.Array, model_ids: pa.Array) -> pa.Array:
-        matrix = to_matrix(column, N_PIXELS)
+    def forward_routed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         by_id = shipped.get()
-        routes = model_ids.filter(column.is_valid()).to_numpy(zero_copy_only=False)
-        out = np.empty((len(matrix), N_CLASSES))
-        for model_id in set(routes):
-            out[routes == model_id] = class_scores(by_id[model_id], matrix[routes == model_id], precision)
-        return to_lists(out, column)
+        for column, model_ids in batches:
+            matrix = to_matrix(column, N_PIXELS)
+            routes = model_ids.filter(column.is_valid()).to_numpy(zero_copy_only=False)
+            out = np.empty((len(matrix), N_CLASSES))
+            for model_id in set(routes):
+                out[routes == model_id] = class_scores(by_id[model_id], matrix[routes == model_id], precision)
+            yield to_lists(out, column)
 
     image = F.when(F.col("model_id").isin(list(models)), F.col("image"))
     return _decide(with_column_once(images, "_scores", forward_routed(image, "model_id")))
@@ -183,8 +186,10 @@ def feature_maps(images: DataFrame, model: Model, last_layer: int | None = None)
     shipped = Shipped(images.sparkSession, model.astype(EXACT))
 
     @F.arrow_udf("array<double>")
-    def forward_partly(column: pa.Array) -> pa.Array:
-        return to_lists(_forward(shipped.get(), to_matrix(column, N_PIXELS), last_layer), column)
+    def forward_partly(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = shipped.get()
+        for column in columns:
+            yield to_lists(_forward(loaded, to_matrix(column, N_PIXELS), last_layer), column)
 
     flat = with_column_once(images, "_maps", forward_partly("image"))
     maps = pixels.to_rows("_maps", F.lit(channels), F.lit(height * width))
