@@ -1,11 +1,14 @@
 """Reading and validating the JSON body of a scoring request, without leaving the JVM."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from glyphmill.functions.common import ColumnOrName, bind, column, is_true
 from glyphmill.functions.pixels import all_finite
-from glyphmill.functions.text import DECIMAL, strict_json
+from glyphmill.functions.text import DECIMAL, strict_json, to_decimal
 from glyphmill.network.model import SIDE
 
 # The error texts that clients receive.
@@ -15,30 +18,52 @@ INVALID_GRID = "Invalid image shape (%d, %d), expected ({height}, {width})"
 INVALID_RANK = "Invalid image shape"
 
 
+class _Elements(NamedTuple):
+    """How a list of pixels is read: the type that its JSON elements must have, and how they become numbers."""
+
+    json_type: str
+    to_numbers: Callable[[Column], Column]
+
+
+def _spell_as_numbers(json_text: Column) -> Column:
+    """JSON text with quoted decimal numbers unquoted, and with 1 and 0 for true and false."""
+    unquoted = F.regexp_replace(json_text, f'" *+({DECIMAL}) *+"', "$1")
+    return F.replace(F.replace(unquoted, F.lit("true"), F.lit("1")), F.lit("false"), F.lit("0"))
+
+
+def _coerced(values: Column) -> Column:
+    return F.transform(values, lambda value: to_decimal(_spell_as_numbers(F.to_json(value))))
+
+
+_NUMBERS = _Elements("double", lambda values: values)
+_COERCED = _Elements("variant", _coerced)
+
+
 def _tensor(shape: list[Column], values: Column) -> Column:
     return F.struct(F.array(*shape).alias("shape"), values.alias("values"))
 
 
-def _flat_tensor(body: Column) -> Column:
+def _is_grid(rows: Column) -> Column:
+    width = F.array_size(F.get(rows, 0))
+    return width.isNotNull() & F.forall(rows, lambda row: (F.array_size(row) == width) & all_finite(row))
+
+
+def _flat_tensor(body: Column, elements: _Elements) -> Column:
     return bind(
-        strict_json(body, "struct<image: array<double>>")["image"],
+        elements.to_numbers(strict_json(body, f"struct<image: array<{elements.json_type}>>")["image"]),
         lambda values: F.when(all_finite(values), _tensor([F.array_size(values)], values)),
     )
 
 
-def _nested_tensor(body: Column) -> Column:
-    def checked(rows: Column, values: Column) -> Column:
-        width = F.array_size(F.get(rows, 0))
-        even = width.isNotNull() & F.forall(rows, lambda row: F.array_size(row) == width)
-        return F.when(even & all_finite(values), _tensor([F.array_size(rows), width], values))
-
+def _nested_tensor(body: Column, elements: _Elements) -> Column:
+    lists = strict_json(body, f"struct<image: array<array<{elements.json_type}>>>")["image"]
     return bind(
-        strict_json(body, "struct<image: array<array<double>>>")["image"],
-        lambda rows: bind(F.flatten(rows), lambda values: checked(rows, values)),
+        F.transform(lists, elements.to_numbers),
+        lambda rows: F.when(_is_grid(rows), _tensor([F.array_size(rows), F.array_size(rows[0])], F.flatten(rows))),
     )
 
 
-def _is_tensor_of_any_rank(body: Column) -> Column:
+def _is_tensor_of_any_rank(body: Column, coerce: bool) -> Column:
     """Whether the image is a rectangular array of finite numbers, however deeply it is nested.
 
     Numbers are written as 0. Then, from the inside out, all copies of the first list of depth
@@ -56,13 +81,30 @@ def _is_tensor_of_any_rank(body: Column) -> Column:
         core = F.aggregate(F.sequence(F.lit(1), rank), F.regexp_replace(text, DECIMAL, "0"), shrink)
         return (rank > 0) & (core == rank.cast("string")) & all_finite(numbers)
 
-    return bind(F.to_json(strict_json(body, "struct<image: variant>")["image"]), checked)
+    image = F.to_json(strict_json(body, "struct<image: variant>")["image"])
+    return bind(_spell_as_numbers(image) if coerce else image, checked)
 
 
-def read_tensor(body: ColumnOrName) -> Column:
-    """``(shape, values)`` of a body's flat or two-dimensional image, or null if it has none."""
+def read_tensor(body: ColumnOrName, coerce: bool = False) -> Column:
+    """``(shape, values)`` of a body's flat or two-dimensional image, or null if it has none.
+
+    With ``coerce``, quoted decimal numbers and booleans count as numbers. That slower reading is tried second.
+    """
     text = column(body)
-    return F.coalesce(F.when(text.rlike(r"\[\s*\["), _nested_tensor(text)), _flat_tensor(text))
+    nested = text.rlike(r"\[\s*\[")
+    readings = (_NUMBERS, _COERCED) if coerce else (_NUMBERS,)
+    return F.coalesce(*(F.coalesce(F.when(nested, _nested_tensor(text, e)), _flat_tensor(text, e)) for e in readings))
+
+
+def read_grid(body: ColumnOrName) -> Column:
+    """The rows of a body's nested picture of any size, HxW or 1xHxW, as floats; null if it has none."""
+    plain = strict_json(body, "struct<image: array<array<double>>>")["image"]
+    channels = strict_json(body, "struct<image: array<array<array<double>>>>")["image"]
+    only_channel = bind(channels, lambda lists: F.when(F.array_size(lists) == 1, lists[0]))
+    return bind(
+        F.when(column(body).rlike(r"\[\s*\["), F.coalesce(plain, only_channel)),
+        lambda rows: F.when(_is_grid(rows) & (F.array_size(F.get(rows, 0)) > 0), rows.cast("array<array<float>>")),
+    )
 
 
 def shape_error(shape: Column, height: int = SIDE, width: int = SIDE) -> Column:
@@ -79,10 +121,10 @@ def shape_error(shape: Column, height: int = SIDE, width: int = SIDE) -> Column:
     )
 
 
-def parse_request(body: ColumnOrName, height: int = SIDE, width: int = SIDE) -> Column:
+def parse_request(body: ColumnOrName, height: int = SIDE, width: int = SIDE, coerce: bool = False) -> Column:
     """``(values, nested, error)`` of a request; exactly one of values and error is null."""
     text = column(body)
-    too_deep = is_true(text.rlike(r"\[\s*\[\s*\[") & _is_tensor_of_any_rank(text))
+    too_deep = is_true(text.rlike(r"\[\s*\[\s*\[") & _is_tensor_of_any_rank(text, coerce))
     unreadable = F.when(too_deep, INVALID_RANK).otherwise(INVALID_REQUEST)
 
     def answer(tensor: Column) -> Column:
@@ -95,4 +137,4 @@ def parse_request(body: ColumnOrName, height: int = SIDE, width: int = SIDE) ->
             ),
         )
 
-    return bind(read_tensor(text), answer)
+    return bind(read_tensor(text, coerce), answer)

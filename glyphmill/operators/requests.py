@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.common import fields_once, is_true
+from glyphmill.functions.common import fields_once, is_true, with_column_once
 from glyphmill.functions.pixels import BYTE_RANGE_CUTOFF, auto_scale, in_byte_range
-from glyphmill.functions.requests import INVALID_REQUEST, parse_request
+from glyphmill.functions.requests import INVALID_REQUEST, parse_request, read_grid
 from glyphmill.network.model import SIDE, Model
 from glyphmill.operators.scoring import FAST, score, score_routed
+from glyphmill.session import staged
 from glyphmill.settings import PIXEL_MEAN, PIXEL_STD
 
 NO_MODEL = "No model"
@@ -27,10 +28,18 @@ def once_per_request(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_id"])
 
 
-def validate_requests(requests: DataFrame, height: int = SIDE, width: int = SIDE) -> DataFrame:
-    """Replace ``body`` by the raw ``values`` and ``nested``, or by an ``error``."""
+def validate_requests(requests: DataFrame, height: int = SIDE, width: int = SIDE, coerce: bool = False) -> DataFrame:
+    """Replace ``body`` by the raw ``values`` and ``nested``, or by an ``error``.
+
+    With ``coerce``, quoted decimal numbers and booleans count as numbers.
+    """
     others = [name for name in requests.columns if name != "body"]
-    return requests.select(*others, fields_once(parse_request("body", height, width)))
+    return requests.select(*others, fields_once(parse_request("body", height, width, coerce)))
+
+
+def nested_pictures(requests: DataFrame) -> DataFrame:
+    """The requests whose image is a nested picture of any size, with its rows as ``grid`` in place of ``body``."""
+    return with_column_once(requests, "grid", read_grid("body")).drop("body").dropna(subset="grid")
 
 
 def normalize_requests(
@@ -38,13 +47,14 @@ def normalize_requests(
     mean: float = PIXEL_MEAN,
     std: float = PIXEL_STD,
     cutoff: float = BYTE_RANGE_CUTOFF,
+    coerce: bool = False,
 ) -> DataFrame:
     """Replace ``body`` by ``nested``, ``rescaled`` and the standardised ``image``, or an ``error``."""
     prepared = {
         "rescaled": in_byte_range("values", cutoff),
         "image": auto_scale("values", mean, std, cutoff),
     }
-    return validate_requests(requests).withColumns(prepared).drop("values")
+    return validate_requests(requests, coerce=coerce).withColumns(prepared).drop("values")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -52,17 +62,20 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).drop("error")
 
 
-def predict(requests: DataFrame, model: Model, mean: float = PIXEL_MEAN, std: float = PIXEL_STD) -> DataFrame:
+def predict(
+    requests: DataFrame, model: Model, mean: float = PIXEL_MEAN, std: float = PIXEL_STD, coerce: bool = False
+) -> DataFrame:
     """Replace ``body`` by a ``prediction`` or an ``error``. Works row by row, also on a stream."""
     others = [name for name in requests.columns if name != "body"]
-    return score(normalize_requests(requests, mean, std), model, FAST).select(*others, "prediction", "error")
+    images = normalize_requests(requests, mean, std, coerce=coerce)
+    return score(images, model, FAST).select(*others, "prediction", "error")
 
 
 def predict_routed(requests: DataFrame, model_groups: Iterable[Mapping[str, Model]]) -> DataFrame:
     """``predict`` with the model that each request's own ``model_id`` names.
 
-    Each group of models is one broadcast and one pass. The last pass also takes the requests whose
-    model is in no group.
+    Each group of models is one broadcast and one pass, whose answers are stored before the next, so that the
+    broadcasts do not pile up. The last pass also takes the requests whose model is in no group.
     """
     others = [name for name in requests.columns if name != "body"]
 
@@ -76,7 +89,7 @@ def predict_routed(requests: DataFrame, model_groups: Iterable[Mapping[str, Mode
     parts, done, last = [], [], {}
     for group in model_groups:
         if last:
-            parts.append(answer(requests.where(among(last)), last))
+            parts.append(staged(answer(requests.where(among(last)), last), "answers"))
             done += last
         last = group
     return reduce(DataFrame.unionByName, parts, answer(requests.where(~among(done)), last))

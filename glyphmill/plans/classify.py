@@ -16,10 +16,13 @@ from glyphmill.sources.workspace import Workspace
 
 
 def classify_requests(workspace: Workspace, requests: DataFrame, model: Model | None = None) -> DataFrame:
-    """Answer each request once, by default with the served model, and store the responses."""
+    """Answer each request once, by default with the served model, and store the responses.
+
+    Clients may send pixels as quoted numbers or booleans.
+    """
     settings = workspace.settings.dataset
     model = model or workspace.served_model()[1]
-    answers = predict(spread(requests.select("request_id", "body")), model, settings.mean, settings.std)
+    answers = predict(spread(requests.select("request_id", "body")), model, settings.mean, settings.std, coerce=True)
     return store(once_per_request(answers), workspace.path("responses")).read()
 
 

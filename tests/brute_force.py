@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -63,13 +64,26 @@ def _shape(value):
     return ()
 
 
-def parse_request(body):
-    """``(values, error)`` of a request body."""
+def _coerced(value):
+    if isinstance(value, list):
+        return [_coerced(item) for item in value]
+    spelled = isinstance(value, str) and re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", value)
+    return float(value) if spelled or isinstance(value, bool) else value
+
+
+def request_tensor(body, coerce=False):
+    """The image of a request body and its shape, which is empty unless it is a rectangular array of numbers."""
     try:
         image = json.loads(body, parse_constant=int)["image"]
-        shape = _shape(image)
+        image = _coerced(image) if coerce else image
+        return image, _shape(image)
     except (ValueError, TypeError, KeyError, OverflowError):
-        shape = ()
+        return None, ()
+
+
+def parse_request(body, coerce=False):
+    """``(values, error)`` of a request body."""
+    image, shape = request_tensor(body, coerce)
     if shape in ((784,), (28, 28)):
         return np.ravel(image).astype(float).tolist(), None
     if len(shape) == 1:

@@ -123,9 +123,11 @@ def test_one_bad_entry_spoils_a_baseline(check):
 
 
 def assert_parsed_like_brute_force(spark, bodies):
-    parsed = local_frame(spark, enumerate(bodies), "i int, body string").select("i", parse_request("body").alias("r"))
-    expected = [(i, *reversed(brute_force.parse_request(body))) for i, body in enumerate(bodies)]
-    assert_rows(parsed.select("i", "r.error", "r.values"), expected)
+    requests = local_frame(spark, enumerate(bodies), "i int, body string")
+    for coerce in (False, True):
+        parsed = requests.select("i", parse_request("body", coerce=coerce).alias("r"))
+        expected = [(i, *reversed(brute_force.parse_request(body, coerce))) for i, body in enumerate(bodies)]
+        assert_rows(parsed.select("i", "r.error", "r.values"), expected)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -133,7 +135,8 @@ def test_request_bodies(spark, session_conf, ansi):
     session_conf({"spark.sql.ansi.enabled": ansi})
     flat, grid = json.dumps([0.5] * 784), json.dumps([[7] * 28] * 28, indent=1)
     odd_cells = ["1e999", "4e38", "-3e38", "NaN", "null", "true", '"1"', '"NaN"', '""', "01", "+1", ".5", "1.", "1E+2"]
-    odd_cells += ["9" * 30, "{}", "[1]"]
+    odd_cells += ["9" * 30, "{}", "[1]", "false"]
+    odd_cells += ['" -.5e1 "', '"+007."', '"true"', '"1e999"', '"1,2"', '"\\t1"', '"1f"']
     images = [flat, grid, f"[{flat}]", f"[{grid}]", json.dumps(flat), '"[[[1]]]"', "5", "0", "null", "{}", "[1,]"]
     images += ["[]", "[[]]", "[[],[]]", "[[],[1]]", "[[1],2]", "[[1],null]", "[[[]]]", "[[[1]],[]]", "[[[1e999]]]"]
     images += ["[[[4e38]]]", '[[["1"]]]', "[[[true]]]", "[[[1],[2,3]]]", "[" * 12 + "-1.5e-3" + "]" * 12]
