@@ -6,9 +6,11 @@ import argparse
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def _read(workspace: Workspace, path: str, table: str) -> DataFrame:
 
 
 def _stream(workspace: Workspace, path: str, table: str) -> DataFrame:
-    return file_stream(workspace.spark, path, SCHEMAS[table])
+    return file_stream(workspace.spark, path, SCHEMAS[table], workspace.settings.streams.files_per_batch)
 
 
 def _dataset_summary(workspace: Workspace) -> dict:
@@ -69,14 +71,17 @@ def _check_drift(workspace: Workspace, args: Arguments) -> dict:
 
 
 def _train(workspace: Workspace, args: Arguments) -> dict:
-    """Train on the dataset, and record the run and its model."""
+    """Train on the dataset or on prepared folders, and record the run and its model."""
+    if args.prepared:
+        return {"last_epoch": train.train_from_prepared(workspace, *args.prepared, args.run_id).tail(1)[0].asDict()}
     return _run_summary(train.train_on_dataset(workspace, args.run_id))
 
 
 def _compare_runs(workspace: Workspace, args: Arguments) -> dict:
-    """List the most accurate recorded runs with their duration, size and losses."""
-    table = history.compare_recorded_runs(workspace).orderBy(F.desc(nan_to_null("accuracy")), "run_id")
-    return {"runs": [row.asDict() for row in table.take(workspace.settings.registry.run_limit)]}
+    """Write a table of all recorded runs with their duration, size and losses, and show the most accurate."""
+    table = history.compare_recorded_runs(workspace)
+    best = table.orderBy(F.desc(nan_to_null("accuracy")), "run_id").first()
+    return {"table": workspace.path(history.COMPARISON_TABLE), "n_runs": table.count(), "best": best and best.asDict()}
 
 
 def _promote(workspace: Workspace, args: Arguments) -> dict:
@@ -102,9 +107,20 @@ def _classify(workspace: Workspace, args: Arguments) -> dict:
     return {"n_responses": responses.count()}
 
 
+def _store_nested(workspace: Workspace, args: Arguments) -> dict:
+    """Store the pictures that requests brought as nested lists, as flat rows."""
+    stored = prepare.store_nested_images(workspace, _read(workspace, args.requests, "predict_requests"))
+    return {"n_images": stored.count()}
+
+
 def _import_tracking(workspace: Workspace, args: Arguments) -> dict:
-    """Load a tracking folder into the history."""
-    return {"n_runs": history.import_tracking_store(workspace, read_folder(workspace.spark, args.folder)).count()}
+    """Load a tracking folder into the history and the registry."""
+    files = read_folder(workspace.spark, args.folder)
+    if not args.promote:
+        return {"n_runs": history.import_tracking_store(workspace, files).count()}
+    versions = promote.promote_from_tracking_folder(workspace, files)
+    new = versions.where("is_new").first()
+    return {"n_versions": versions.count(), "new_version": new and new.asDict()}
 
 
 def _serve(workspace: Workspace, args: Arguments) -> dict:
@@ -122,10 +138,13 @@ def _watch_drift(workspace: Workspace, args: Arguments) -> dict:
 
 
 def _auto_retrain(workspace: Workspace, args: Arguments) -> dict:
-    """Add arriving deliveries to the dataset, and retrain whenever they drift."""
-    job = AutoRetrain(workspace)
-    job.start(_stream(workspace, args.folder, "delivery_rows"), args.every).awaitTermination()
-    return {"n_retrainings": job.log().dropna(subset="version_no").count()}
+    """Add arriving deliveries to the dataset, and retrain after each period in which they drifted."""
+    job, pause = AutoRetrain(workspace), args.every and pd.Timedelta(args.every).total_seconds()
+    while True:
+        job.catch_up(_stream(workspace, args.folder, "delivery_rows"))
+        if not args.every:
+            return {"n_retrainings": job.log().dropna(subset="version_no").count()}
+        time.sleep(pause)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--new-data", help="any Parquet table with a label column")
     checked.add_argument("--split", help="a split of the dataset")
 
-    command("train", _train).add_argument("--run-id", help="id for the run; a stopped run of that id carries on")
+    training = command("train", _train)
+    training.add_argument("--run-id", help="id for the run; a stopped run of that id carries on")
+    training.add_argument("--prepared", nargs=2, metavar=("TRAIN", "TEST"), help="Parquet folders of standardised rows")
+
     command("compare-runs", _compare_runs)
     command("promote", _promote)
 
@@ -162,7 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     retraining.add_argument("--if-drifted", metavar="DELIVERIES", help="only if these drifted, and then with them")
 
     command("classify", _classify).add_argument("requests", help="Parquet table of requests")
-    command("import-tracking", _import_tracking).add_argument("folder")
+    command("store-nested", _store_nested).add_argument("requests", help="Parquet table of requests")
+
+    importing = command("import-tracking", _import_tracking)
+    importing.add_argument("folder")
+    importing.add_argument("--promote", action="store_true", help="then register the experiment's best run")
 
     for name, job in {"serve": _serve, "watch-drift": _watch_drift, "auto-retrain": _auto_retrain}.items():
         streaming = command(name, job)

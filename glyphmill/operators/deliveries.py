@@ -72,24 +72,18 @@ def as_training_rows(rows: DataFrame) -> DataFrame:
     return usable_deliveries(rows).withColumns({"split": F.lit(TRAIN), "outcome": F.lit(INSERTED)})
 
 
-def merge_deliveries(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The dataset with each image's latest usable delivery applied; applying it again is a no-op.
+def latest_per_image(rows: DataFrame) -> DataFrame:
+    """One dataset row per ``image_id``, out of stored and delivered ones in any order.
 
-    A known image keeps its split, so a correction never moves a test image into training.
+    The greatest ``(received_at, delivery_id, label, image)`` wins, and any delivery beats a prepared row. An image
+    that was prepared keeps its split, so a correction never moves a test image into training.
     """
     ranked = F.struct("received_at", "delivery_id", "label", "image", "height", "width")
-    winners = usable_deliveries(rows).groupBy("image_id").agg(F.max(ranked).alias("new"))
-    delivered = F.col("new").isNotNull()
-    outcome = F.coalesce("outcome", F.lit(INSERTED))
-    return stored.join(winners, "image_id", "full").select(
-        "image_id",
-        F.coalesce("split", F.lit(TRAIN)).alias("split"),
-        *(
-            F.coalesce(F.col("new")[name], F.col(name)).alias(name)
-            for name in ("label", "image", "height", "width", "delivery_id")
-        ),
-        F.when(delivered & (outcome == KEPT), UPDATED).otherwise(outcome).alias("outcome"),
-    )
+    prepared_split = F.max(F.when(F.col("outcome") != INSERTED, F.col("split")))
+    images = rows.groupBy("image_id").agg(F.max(ranked).alias("winner"), prepared_split.alias("home"))
+    outcome = F.when(F.col("home").isNull(), INSERTED).when(F.col("winner.delivery_id").isNull(), KEPT)
+    split = F.coalesce("home", F.lit(TRAIN))
+    return images.select("image_id", split.alias("split"), "winner.*", outcome.otherwise(UPDATED).alias("outcome"))
 
 
 def current_labels(labels: DataFrame) -> DataFrame:

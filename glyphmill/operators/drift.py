@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from glyphmill.functions.common import ColumnOrName, column
@@ -19,6 +19,9 @@ from glyphmill.settings import DRIFT_THRESHOLD
 # Shares below this, absent ones included, are raised to it so that the logarithm stays finite.
 SHARE_FLOOR = 1e-6
 
+# A report or baseline holds a whole distribution in one row. One with more bins than this fails its job.
+MAX_BINS = 10_000
+
 Keys = Sequence[str]
 
 
@@ -127,10 +130,20 @@ def measure_drift(
     return check_counts(bin_counts(current, col, by), baseline, by, threshold=threshold)
 
 
+def whole_distributions(rows: DataFrame, by: Keys = ()) -> GroupedData:
+    """The rows grouped for ``bin_map``. An oversized group brings only as many as it takes to fail there."""
+    enough = MAX_BINS + 2
+    if not by:
+        return rows.limit(enough).groupBy()
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("bin"))
+    return rows.withColumn("_place", place).where(F.col("_place") <= enough).groupBy(*by)
+
+
 def bin_map(value: str) -> Column:
-    """Aggregate: a distribution's rows as one map from bin to ``value``, bins ascending."""
-    entry = F.when(F.col("bin").isNotNull(), F.struct("bin", value))
-    return F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    """Aggregate: a distribution's rows as one map from bin to ``value``, bins ascending. It is never cut short."""
+    entries = F.sort_array(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", value))))
+    complaint = F.raise_error(f"a distribution has more than {MAX_BINS} categories")
+    return F.when(F.count("bin") > MAX_BINS, complaint).otherwise(F.map_from_entries(entries))
 
 
 def report_counts(
@@ -146,9 +159,9 @@ def report_counts(
     """
     shares = F.transform_values("counts", lambda _, n: n / F.col("n"))
     reports = (
-        counts.groupBy(*by)
+        whole_distributions(counts, by)
         .agg(F.zeroifnull(F.sum("n")).alias("n"), bin_map("n").alias("counts"), *also)
-        .withColumns({"baseline": baseline.agg(bin_map("share")).scalar(), "current": shares})
+        .withColumns({"baseline": whole_distributions(baseline).agg(bin_map("share")).scalar(), "current": shares})
     )
     terms = F.map_values(F.map_zip_with("baseline", "current", lambda _, e, a: psi_term(e, a)))
     return flag_drift(reports.withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)), threshold)
@@ -173,7 +186,7 @@ def align_distributions(expected: DataFrame, actual: DataFrame, by: Keys = ()) -
     if by:
         # Going through the counts lets Spark reuse them here instead of scanning again for groups.
         groups = actual.groupBy(*by).agg(F.sum("n").alias("n"))
-        whole = groups.withColumn("baseline", expected.agg(bin_map("share")).scalar())
+        whole = groups.withColumn("baseline", whole_distributions(expected).agg(bin_map("share")).scalar())
         expected = whole.select(*by, (F.col("n") * 0).alias("n"), F.explode("baseline").alias("bin", "share"))
     else:
         expected = expected.withColumn("n", F.lit(0))

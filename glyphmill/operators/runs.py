@@ -136,15 +136,15 @@ def audit_selection_rules(runs: DataFrame, metrics: DataFrame, limit: int = Regi
     return chosen.select(*by, "run_id", "rank_no", "score")
 
 
+def summary_size() -> Column:
+    """The number of parameters that a printed ``layer_summary`` states."""
+    size_text = F.regexp_extract("layer_summary", r"(?md)^Total params: ([0-9,]+)\r?$", 1)
+    return F.replace(size_text, F.lit(",")).try_cast("long")
+
+
 def describe_runs(runs: DataFrame) -> DataFrame:
     """Add ``description`` from a run's note and ``n_params`` from its printed layer summary."""
-    size_text = F.regexp_extract("layer_summary", r"(?md)^Total params: ([0-9,]+)\r?$", 1)
-    return runs.withColumns(
-        {
-            "description": last_entry("tags", NOTE_TAG)["val"],
-            "n_params": F.replace(size_text, F.lit(",")).try_cast("long"),
-        }
-    )
+    return runs.withColumns({"description": last_entry("tags", NOTE_TAG)["val"], "n_params": summary_size()})
 
 
 def compare_runs(described: DataFrame, experiments: DataFrame, metrics: DataFrame) -> DataFrame:

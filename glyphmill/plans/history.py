@@ -6,43 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.common import is_true
-from glyphmill.operators.runs import NOTE_TAG, compare_runs, describe_runs, resolve_hyperparameters
-from glyphmill.session import cached, checkpoint
+from glyphmill.operators.runs import compare_runs, describe_runs, resolve_hyperparameters, summary_size
+from glyphmill.session import cached, checkpoint, side_by_side
 from glyphmill.sources import tracking
-from glyphmill.sources.history import History
-from glyphmill.sources.stored import StoredTable
+from glyphmill.sources.stored import StoredTable, store
 from glyphmill.sources.workspace import Workspace
 
+COMPARISON_TABLE = "run_comparison"
+
 _OPENING_COLUMNS = ("experiment_id", "run_name", "start_time")
 _CLOSING_COLUMNS = ("end_time", "run_status", "lifecycle_stage")
 
 
 def import_tracking_store(workspace: Workspace, files: DataFrame) -> DataFrame:
-    """Load a tracking folder's file tree into the history, and list the runs found in it.
+    """Load a tracking folder's file tree into the history and the registry, and list the runs found in it.
 
     Each file is read once. Unreadable files and lines are quarantined. Importing the same folder
-    again adds no rows.
+    again adds no rows, and an older copy of it undoes nothing.
     """
-    with cached(tracking.without_artifact_bytes(files)) as tree:
+    history, registry = workspace.history, workspace.registry
+    with (
+        cached(tracking.without_artifact_bytes(files, workspace.settings.tracking.summary_file)) as tree,
+        cached(tracking.read_entries(tree).withColumnsRenamed({"entry_name": "name", "entry_value": "val"})) as entries,
+    ):
         experiments = tracking.read_experiments(tree)
-        runs = tracking.read_runs(tree)
-        metrics = tracking.read_metrics(tree)
-        workspace.quarantine("tracking", runs.rejected.unionByName(metrics.rejected))
-        workspace.history.experiments.append_new(experiments, ["experiment_id"])
-        workspace.history.log_metrics(metrics.rows)
+        runs, metrics, versions = tracking.read_runs(tree), tracking.read_metrics(tree), tracking.read_versions(tree)
+        params, tags, artifacts = (entries.where(F.col("kind") == kind) for kind in ("param", "tag", "artifact"))
         names = experiments.select("experiment_id", "experiment_name")
-        listed = checkpoint(tracking.count_run_files(runs.rows, tree).join(names, "experiment_id", "left"))
-        _store_runs_and_entries(workspace.history, listed, tracking.read_entries(tree))
+        listed, *_ = side_by_side(
+            workspace.spark,
+            lambda: checkpoint(tracking.count_run_files(runs.rows, tree).join(names, "experiment_id", "left")),
+            lambda: workspace.quarantine("tracking", runs.rejected.union(metrics.rejected).union(versions.rejected)),
+            lambda: history.record_experiments(experiments),
+            lambda: history.record_runs(_described(workspace, runs.rows, tags, tree)),
+            lambda: history.log_metrics(metrics.rows),
+            lambda: history.log_entries(params=params, tags=tags, artifacts=artifacts),
+            lambda: registry.take_over(tracking.current_versions(versions.rows)),
+        )
     leading = ["run_id", "experiment_id", "experiment_name"]
-    return listed.select(*leading, *listed.drop(*leading).columns)
+    return listed.select(*leading, *listed.drop(*leading, *tracking.ORIGIN).columns)
 
 
-def _store_runs_and_entries(history: History, runs: DataFrame, entries: DataFrame) -> None:
-    with cached(entries.withColumnsRenamed({"entry_name": "name", "entry_value": "val"})) as named:
-        params, tags, artifacts = (named.where(F.col("kind") == kind) for kind in ("param", "tag", "artifact"))
-        history.log_entries(params=params, tags=tags, artifacts=artifacts)
-        notes = tags.where(F.col("name") == NOTE_TAG).select("run_id", F.col("val").alias("description"))
-        history.record_runs(runs.join(notes, "run_id", "left"))
+def _described(workspace: Workspace, runs: DataFrame, tags: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add each run's description and number of parameters, with the times of the files that they come from."""
+    settings, modified_at = workspace.settings.tracking, F.col("modified_at")
+    notes = tags.where(F.col("name") == settings.description_tag)
+    notes = notes.select("run_id", F.col("val").alias("description"), modified_at.alias("described_at"))
+    sizes = tracking.read_summaries(tree, settings.summary_file)
+    sizes = sizes.select("run_id", summary_size().alias("n_params"), modified_at.alias("sized_at"))
+    return runs.join(notes, "run_id", "left").join(sizes, "run_id", "left")
 
 
 def merge_imported_runs(table: StoredTable, files: DataFrame) -> DataFrame:
@@ -62,8 +74,9 @@ def merge_imported_runs(table: StoredTable, files: DataFrame) -> DataFrame:
         {name: F.when(test, F.col("file")[name]).otherwise(F.col(name)) for name, test in taken.items()}
         | {"outcome": F.when(new, "inserted").when(ends_later, "updated").otherwise("kept")}
     )
+    outcomes = checkpoint(merged.select("run_id", "outcome"))
     table.replace(merged)
-    return merged.select("run_id", "outcome")
+    return outcomes
 
 
 def log_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
@@ -88,9 +101,20 @@ def log_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
 
 
 def compare_recorded_runs(workspace: Workspace) -> DataFrame:
-    """The comparison table of the workspace's own runs, with sizes counted from saved tensors."""
+    """Write the comparison table of all active runs in the history, and read it back.
+
+    A run's size is counted from its saved tensors, or else is the one that it was recorded with.
+    """
     history = workspace.history
     trainable = workspace.models.tensors().where("trainable")
-    sizes = trainable.groupBy("run_id").agg(F.sum(F.array_size("tensor_values")).alias("n_params"))
+    sizes = trainable.groupBy("run_id").agg(F.sum(F.array_size("tensor_values")).alias("n_saved"))
     described = history.runs.read().join(sizes, "run_id", "left")
-    return compare_runs(described, history.experiments.read(), history.metrics.read())
+    described = described.withColumn("n_params", F.coalesce("n_saved", "n_params"))
+    table = compare_runs(described, history.experiments.read(), history.metrics.read())
+    return store(table, workspace.path(COMPARISON_TABLE)).read()
+
+
+def compare_imported_runs(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """Import a tracking folder, and compare the runs by description, duration, size, accuracy and losses."""
+    import_tracking_store(workspace, files)
+    return compare_recorded_runs(workspace).drop("experiment_name")

@@ -85,6 +85,11 @@ def upsert_deliveries(
     return workspace.dataset.read().select("image_id", "split", "label", "image", "delivery_id", "outcome")
 
 
+def store_nested_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the pictures that requests brought as nested lists, as flat rows with their own height and width."""
+    return prepare.store_nested_images(Workspace(spark, output), read_table(spark, data_dir, "predict_requests"))
+
+
 def reshape_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each delivered picture out in rows again, by its own height and width."""
     pictures = read_table(spark, data_dir, "delivery_rows").where(F.col("image").isNotNull())

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmill.operators.metrics import reports_to_metrics
-from glyphmill.plans import history
+from glyphmill.plans import history, promote
 from glyphmill.queries.inputs import folder_files, with_full_path
 from glyphmill.session import checkpoint
+from glyphmill.settings import RegistrySettings, Settings
 from glyphmill.sources import tracking
 from glyphmill.sources.stored import StoredTable
 from glyphmill.sources.tables import SCHEMAS, read_table
@@ -23,6 +24,18 @@ def import_tracking_store(
     return history.import_tracking_store(Workspace(spark, output), folder_files(spark, data_dir, _FOLDER, folder))
 
 
+def promote_from_tracking_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    settings: RegistrySettings = RegistrySettings(model_name="field-digit-reader"),
+) -> DataFrame:
+    """Take over the tracking folder with its registry, promote its best run, and show which versions are served."""
+    workspace = Workspace(spark, output, Settings(registry=settings))
+    return promote.promote_from_tracking_folder(workspace, folder_files(spark, data_dir, _FOLDER, folder))
+
+
 def import_metric_files(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -34,7 +47,7 @@ def import_metric_files(
 
 def import_run_entries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List every recorded run's params, tags and artifacts, wherever its model is kept."""
-    return tracking.read_entries(folder_files(spark, data_dir, _FOLDER, folder))
+    return tracking.read_entries(folder_files(spark, data_dir, _FOLDER, folder)).drop(*tracking.ORIGIN)
 
 
 def import_registry_files(
@@ -43,7 +56,7 @@ def import_registry_files(
     """List the model versions in the tracking folder, and quarantine the unreadable files."""
     versions, rejected = tracking.read_versions(folder_files(spark, data_dir, _FOLDER, folder))
     Workspace(spark, output).quarantine("version_files", with_full_path(rejected, folder or _FOLDER))
-    return with_full_path(versions, folder or _FOLDER)
+    return with_full_path(versions.drop("modified_at"), folder or _FOLDER)
 
 
 def merge_imported_runs(

@@ -27,7 +27,7 @@ _MODEL_METAS = _files(r"tracking/\d+/models/[^/]+/meta\.yaml")
 _MODEL_ARTIFACTS = _files(r"tracking/\d+/models/[^/]+/artifacts/.+")
 _VERSION_METAS = _files(r"tracking/models/[^/]+/version-\d+/meta\.yaml")
 
-_IMPORTED_RUNS = f"""
+IMPORTED_RUNS = f"""
     FROM (
         SELECT {_field("run_id")} AS run_id, parts[2] AS experiment_id, {_field("run_name")} AS run_name,
                epoch_ms({_integer(_field("start_time"))}) AS start_time,
@@ -44,7 +44,7 @@ IMPORT_TRACKING_STORE = f"""
 SELECT run_id, experiment_id, experiment_name, run_name, start_time, end_time, run_status, lifecycle_stage,
        count(*) FILTER (kind = 'params') AS n_params, count(*) FILTER (kind = 'tags') AS n_tags,
        count(*) FILTER (kind = 'metrics') AS n_metrics
-FROM ({_IMPORTED_RUNS})
+FROM ({IMPORTED_RUNS})
 LEFT JOIN (SELECT parts[2] AS experiment_id, {_field("name")} AS experiment_name FROM ({_EXPERIMENT_METAS}))
     USING (experiment_id)
 LEFT JOIN (SELECT parts[:3] AS folder, parts[4] AS kind FROM ({_files("tracking/.+")}) WHERE len(parts) > 4)
@@ -85,12 +85,40 @@ FROM ({_VERSION_METAS})
 WHERE stage IS NOT NULL AND created_at IS NOT NULL
 """
 
+FINAL_IMPORTED_METRICS = f"""
+    FROM ({IMPORT_METRIC_FILES})
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, metric_key ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1
+"""
+
+PROMOTE_FROM_TRACKING_FOLDER = f"""
+WITH imported AS (
+    SELECT model_name, version_no, stage, run_id FROM ({IMPORT_REGISTRY_FILES}) JOIN workspace_files USING (file_path)
+    QUALIFY row_number() OVER (PARTITION BY model_name, version_no ORDER BY modified_at DESC, file_path DESC) = 1),
+ranked AS (
+    SELECT run_id, row_number() OVER (ORDER BY metric_value DESC NULLS LAST, start_time DESC, run_id) AS rank_no
+    FROM ({IMPORT_TRACKING_STORE})
+    LEFT JOIN (FROM ({FINAL_IMPORTED_METRICS}) WHERE metric_key = 'test_accuracy' AND NOT isnan(metric_value))
+        USING (run_id)
+    WHERE experiment_name = 'digits-main' AND lifecycle_stage = 'active'),
+best AS (
+    SELECT run_id FROM ranked JOIN ({IMPORT_RUN_ENTRIES}) USING (run_id)
+    WHERE rank_no <= 200 AND kind = 'artifact' AND regexp_full_match(entry_name, 'model/[^/]*MLmodel')
+    ORDER BY rank_no LIMIT 1),
+highest AS (SELECT coalesce(max(version_no), 0) FROM imported WHERE model_name = 'field-digit-reader'),
+versions AS (
+    SELECT *, false AS is_new FROM imported
+    UNION ALL SELECT 'field-digit-reader', (FROM highest) + 1, 'Production', run_id, true FROM best)
+SELECT *, stage = 'Production' AND version_no = max(version_no) OVER (PARTITION BY model_name, stage) AS is_served
+FROM versions
+"""
+
 MERGE_IMPORTED_RUNS = f"""
 WITH known AS (
     SELECT run_id, experiment_id, {utc("start_time")} AS start_time, {utc("end_time")} AS end_time,
            run_status, lifecycle_stage
     FROM runs),
-imported AS (SELECT run_id, experiment_id, start_time, end_time, run_status, lifecycle_stage FROM ({_IMPORTED_RUNS})),
+imported AS (SELECT run_id, experiment_id, start_time, end_time, run_status, lifecycle_stage FROM ({IMPORTED_RUNS})),
 updated AS (
     SELECT run_id, k.experiment_id, k.start_time, i.end_time, i.run_status, i.lifecycle_stage
     FROM known k JOIN imported i USING (run_id)

@@ -58,10 +58,9 @@ class DatasetSettings:
 class TrainSettings:
     """Solver, schedule and data-parallel layout of one training run.
 
-    ``momentum`` is used by SGD only and ``weight_decay`` by AdamW only. ``shards`` copies of the
-    model train side by side and are averaged after at most ``sync_batches`` batches each. With
-    ``shards`` 0 their number follows from the size of the data, never from that of the cluster.
-    ``block_momentum`` makes up for some of the progress that averaging costs.
+    ``momentum`` is used by SGD only and ``weight_decay`` by AdamW only. A shard is ``shard_batches``
+    consecutive batches. Up to ``shards`` copies of the model train side by side, on one shard each, and
+    are then averaged. On a cluster, raise ``shards`` towards the number of cores.
     """
 
     optimizer: str = "adam"
@@ -75,9 +74,8 @@ class TrainSettings:
     batch_size: int = 128
     epochs: int = 25
     seed: int = 42
-    shards: int = 0
-    sync_batches: int = 64
-    block_momentum: bool = True
+    shards: int = 8
+    shard_batches: int = 16
     description: str = ""
 
     def __post_init__(self) -> None:
@@ -85,8 +83,13 @@ class TrainSettings:
             value = getattr(self, name).lower()
             _require(value in known, f"unknown {name} {value!r}; choose one of {known}")
             object.__setattr__(self, name, value)
-        _require_positive(self, "lr", "step_size", "t_max", "batch_size", "epochs", "sync_batches")
-        _require(self.shards >= 0 and self.seed >= 0, "shards and seed must not be negative")
+        _require_positive(self, "lr", "step_size", "t_max", "batch_size", "epochs", "shards", "shard_batches")
+        _require(self.seed >= 0, "seed must not be negative")
+
+    @property
+    def shard_rows(self) -> int:
+        """The images in a full shard."""
+        return self.shard_batches * self.batch_size
 
     def rate(self, epoch: int) -> float:
         """The learning rate used throughout ``epoch``, which counts from 1."""
@@ -115,10 +118,45 @@ class RegistrySettings:
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """When drift is flagged, and whether that starts a retraining."""
+    """When drift is flagged, whether that starts a retraining, and how many days a watched period has."""
 
     threshold: float = DRIFT_THRESHOLD
     auto_retrain: bool = False
+    period_days: int = 14
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "period_days")
+
+
+@dataclass(frozen=True)
+class TrackingSettings:
+    """Where an imported run keeps its description, and the artifact that holds its printed layer summary."""
+
+    description_tag: str = "note"
+    summary_file: str = "summary.txt"
+
+
+@dataclass(frozen=True)
+class StorageSettings:
+    """Into how many buckets a keyed table is split. An upsert rewrites only those that it touches.
+
+    The number is fixed once a workspace has tables.
+    """
+
+    buckets: int = 8
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "buckets")
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """The most files that one micro-batch takes."""
+
+    files_per_batch: int = 64
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "files_per_batch")
 
 
 MOMENTUM_SGD = TrainSettings(optimizer="sgd", lr=0.01, step_size=5, description="Momentum SGD")
@@ -135,6 +173,9 @@ class Settings:
     training: TrainSettings = TrainSettings()
     registry: RegistrySettings = RegistrySettings()
     drift: DriftSettings = DriftSettings()
+    tracking: TrackingSettings = TrackingSettings()
+    storage: StorageSettings = StorageSettings()
+    streams: StreamSettings = StreamSettings()
 
     @classmethod
     def from_yaml(cls, path: str) -> Settings:

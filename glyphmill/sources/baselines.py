@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glyphmill.errors import InvalidDataError, NotFoundError
 from glyphmill.functions.common import ColumnOrName, bind, fields_once, is_finite, is_true
 from glyphmill.functions.text import strict_json, to_decimal, to_integer, utf8
-from glyphmill.operators.drift import bin_map
+from glyphmill.operators.drift import bin_map, whole_distributions
 from glyphmill.session import local_frame
 from glyphmill.sources.files import Location
 from glyphmill.sources.stored import StoredTable
@@ -40,7 +40,7 @@ def parse_baseline(text: ColumnOrName) -> Column:
 
 def write_baseline(distribution: DataFrame, path: str) -> None:
     """Replace the file at ``path`` by this distribution."""
-    text = distribution.agg(baseline_json()).first()[0]
+    text = whole_distributions(distribution).agg(baseline_json()).first()[0]
     Location(distribution.sparkSession, path).write(text.encode(), replace=True)
 
 
@@ -73,7 +73,7 @@ class SiteBaselines:
 
     def write(self, distributions: DataFrame) -> None:
         """Replace all files by those of a distribution per ``site_code``."""
-        self.files.replace(distributions.groupBy("site_code").agg(baseline_json().alias("value")))
+        self.files.replace(whole_distributions(distributions, ["site_code"]).agg(baseline_json().alias("value")))
 
     def read(self) -> DataFrame:
         """``(site_code, bin, share)`` from the files."""

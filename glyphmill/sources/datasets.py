@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators.deliveries import KEPT
+from glyphmill.functions.common import is_true
+from glyphmill.operators.deliveries import KEPT, latest_per_image
 from glyphmill.operators.drift import distribution
 from glyphmill.operators.images import TRAIN, in_split
-from glyphmill.settings import DatasetSettings
+from glyphmill.settings import Settings
 from glyphmill.sources.baselines import read_baseline, write_baseline
-from glyphmill.sources.stored import Batch, StoredTable
+from glyphmill.sources.stored import Batch, Buckets, StoredTable, id_range
 
-# An image is known by its id, or by its IDX set and position. The last two columns say which
+# An image is known by its id, or by its IDX set and position. The last three columns say which
 # delivery, if any, added or corrected it.
 DATASET_SCHEMA = (
     "image_id long, set_name string, image_no long, split string, label long, "
-    "image array<float>, height long, width long, delivery_id long, outcome string"
+    "image array<float>, height long, width long, delivery_id long, received_at timestamp, outcome string"
 )
 
 
 class Dataset:
-    """A dataset below one folder. Columns that a writer leaves out are stored as null."""
+    """A dataset below one folder. Each split is bucketed by id. Columns that a writer leaves out are null."""
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = DatasetSettings.rows_per_file) -> None:
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = Settings()) -> None:
         self.spark = spark
         self.baseline_path = f"{path}/baseline.json"
-        self.images = StoredTable(
-            spark, f"{path}/images", DATASET_SCHEMA, partition_by=["split"], rows_per_file=rows_per_file
-        )
+        buckets = Buckets(id_range("image_id"), settings.storage.buckets)
+        rows_per_file = settings.dataset.rows_per_file
+        self.images = StoredTable(spark, f"{path}/images", DATASET_SCHEMA, ["split"], buckets, rows_per_file)
 
-    def read(self, split: str | None = None) -> DataFrame:
-        """All images, or those of one split, whose folder alone is then scanned."""
-        return in_split(self.images.read(), split) if split else self.images.read()
+    def read(self, split: str | None = None, received_before: datetime | None = None) -> DataFrame:
+        """All images or those of one split, whose folder alone is then scanned, less any delivered too late."""
+        images = in_split(self.images.read(), split) if split else self.images.read()
+        return images.where(~is_true(F.col("received_at") >= received_before)) if received_before else images
 
     def replace(self, images: DataFrame) -> None:
         """Make ``images`` the whole dataset, even if there are none, and renew the baseline."""
@@ -43,9 +47,14 @@ class Dataset:
         """Add ``images``, keeping duplicates. The baseline stays until it is renewed."""
         self.images.append(_with_outcome(images), batch)
 
-    def renew_baseline(self) -> None:
+    def upsert(self, images: DataFrame) -> None:
+        """Merge ``images`` in, leaving one row per id. Only buckets with a new or a repeated id are rewritten."""
+        repeated = self.read().dropna(subset="image_id").groupBy("image_id").count().where("count > 1")
+        self.images.upsert(_with_outcome(images), latest_per_image, also_keys=repeated)
+
+    def renew_baseline(self, received_before: datetime | None = None) -> None:
         """Record the label shares of the stored train split."""
-        write_baseline(distribution(self.read(TRAIN)), self.baseline_path)
+        write_baseline(distribution(self.read(TRAIN, received_before)), self.baseline_path)
 
     def baseline(self) -> DataFrame:
         """The recorded label shares."""

@@ -1,4 +1,4 @@
-"""Single small files, and scratch folders, on any file system that Spark can reach."""
+"""Single small files, and folders, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -8,68 +8,102 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Spark takes other names as hidden.
+_VISIBLE = "[^_.]*"
+
 
 class Location:
-    """A path on a Hadoop file system, for markers, reports and other single small files."""
+    """A path on a Hadoop file system. ``location / name`` is a path below it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = self._class("Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._classes = spark, spark._jvm.org.apache.hadoop.fs
+        self._make_path = self._classes.Path
+        self._fs = self._make_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(self._make_path(path))
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return self._at(self._make_path(f"{self}/{name}"))
+
+    def _at(self, path: object) -> Location:
+        other = object.__new__(Location)
+        vars(other).update(vars(self), _path=path)
+        return other
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
 
-    def _class(self, name: str):
-        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this path."""
+        return self._at(self._path.getParent())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
-    def absolute_path(self) -> str:
-        """The full path without scheme and host."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
-
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names_descending(self, pattern: str) -> Iterator[str]:
         """Names of this folder's entries that match a glob, the last in sort order first."""
-        found = self._fs.globStatus(self._class("Path")(self._path, pattern)) or []
+        found = self._fs.globStatus((self / pattern)._path) or []
         return (found[i].getPath().getName() for i in reversed(range(len(found))))
 
+    def entries(self, depth: int) -> list[str]:
+        """Relative paths of what lies so many levels down and is not hidden. At 0 that is the folder itself."""
+        found = self._fs.globStatus((self / "/".join([_VISIBLE] * depth))._path) or []
+        prefix = len(str(self)) + 1
+        return [status.getPath().toString()[prefix:] for status in found]
+
+    def has_entries(self) -> bool:
+        """Whether this folder holds anything that is not hidden."""
+        return bool(self._fs.globStatus((self / _VISIBLE)._path))
+
     def read(self) -> bytes:
         """The whole file."""
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
-    def write(self, data: bytes, replace: bool = False) -> None:
-        """Write under a hidden name and rename, so that readers never see half a file."""
-        draft = Location(self._spark, f"{self._path.getParent()}/.draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft._path, False)) as stream:
+    def create(self, data: bytes) -> None:
+        """Make a new file that nobody is reading yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(data)
-        draft._rename(self, replace)
 
-    def _rename(self, target: Location, replace: bool) -> None:
-        rename = self._class("Options$Rename")
+    def write(self, data: bytes, replace: bool = False) -> None:
+        """Write under a hidden name and rename, so that readers never see half a file."""
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
+        draft.create(data)
+        rename = getattr(self._classes, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
-        context = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, target._path, options)
+        context = self._classes.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft._path, self._path, options)
+
+    def make_folder(self) -> None:
+        """Make this folder, unless it is there."""
+        self._fs.mkdirs(self._path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target must be free."""
+        target.parent.make_folder()
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
-class OwnFolder:
-    """A folder under a name made up just now. It is the only thing that the library removes."""
+    def remove_own(self) -> None:
+        """Delete what is here. Only for what the calling job has made itself."""
+        self._fs.delete(self._path, True)
+
+
+class OwnFolder(Location):
+    """A folder under a name made up just now, which is removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self._spark = spark
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-
-    def publish(self, path: str) -> None:
-        """Give the finished folder its lasting name, which must be free."""
-        Location(self._spark, self.path)._rename(Location(self._spark, path), replace=False)
-
-    def remove(self) -> None:
-        """Delete the folder and what was written into it."""
-        location = Location(self._spark, self.path)
-        location._fs.delete(location._path, True)
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove_own()

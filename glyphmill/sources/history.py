@@ -1,4 +1,8 @@
-"""The run history: experiments, runs, and their metrics, params, tags and artifacts."""
+"""The run history: experiments, runs, and their metrics, params, tags and artifacts.
+
+Every fact is stored with the time at which it held, and with its file if it was imported. The greatest of those
+wins a merge, so the history does not depend on the order in which old and new copies of a folder are imported.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,8 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators.runs import ACTIVE, is_active
 from glyphmill.session import local_frame
-from glyphmill.sources.stored import StoredTable, newest_by
+from glyphmill.settings import StorageSettings
+from glyphmill.sources.stored import Buckets, StoredTable, greatest_by
 from glyphmill.sources.tables import SCHEMAS
 
 EXPERIMENT_SCHEMA = "experiment_id string, experiment_name string, lifecycle_stage string"
@@ -21,20 +26,25 @@ RUN_SCHEMA = (
 )
 ENTRY_SCHEMA = "run_id string, name string, val string"
 
+_ORIGIN = ["modified_at", "file_path"]
+_RUN_STATE = ["experiment_id", "run_name", "start_time", "end_time", "run_status", "lifecycle_stage"]
+
 
 class History:
     """The history tables below one folder."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = StorageSettings.buckets) -> None:
+        def keyed(name: str, schema: str, key: str = "run_id", count: int = n_buckets) -> StoredTable:
+            with_origin = f"{schema}, modified_at timestamp, file_path string"
+            return StoredTable(spark, f"{path}/{name}", with_origin, buckets=Buckets(F.xxhash64(key), count))
+
         self.spark = spark
-        self.experiments = StoredTable(spark, f"{path}/experiments", EXPERIMENT_SCHEMA)
-        self.runs = StoredTable(
-            spark, f"{path}/runs", f"{RUN_SCHEMA}, recorded_at timestamp", newest_by("recorded_at", "run_id")
-        )
+        self.experiments = keyed("experiments", EXPERIMENT_SCHEMA, "experiment_id", 1)
+        self.runs = keyed("runs", f"{RUN_SCHEMA}, n_params long, described_at timestamp, sized_at timestamp")
         self.metrics = StoredTable(spark, f"{path}/metrics", SCHEMAS["run_metrics"])
-        self.params = StoredTable(spark, f"{path}/params", ENTRY_SCHEMA)
-        self.tags = StoredTable(spark, f"{path}/tags", ENTRY_SCHEMA)
-        self.artifacts = StoredTable(spark, f"{path}/artifacts", ENTRY_SCHEMA)
+        self.params = keyed("params", ENTRY_SCHEMA)
+        self.tags = keyed("tags", ENTRY_SCHEMA)
+        self.artifacts = keyed("artifacts", ENTRY_SCHEMA)
 
     def open_experiment(self, name: str) -> str:
         """The id of the active experiment with this name, which is created if there is none."""
@@ -42,17 +52,24 @@ class History:
         if found := known.orderBy("experiment_id").first():
             return found.experiment_id
         experiment_id = str(uuid.uuid4().int % 10**18)
-        self.experiments.append(local_frame(self.spark, [(experiment_id, name, ACTIVE)], EXPERIMENT_SCHEMA))
+        self.record_experiments(local_frame(self.spark, [(experiment_id, name, ACTIVE)], EXPERIMENT_SCHEMA))
         return experiment_id
 
+    def record_experiments(self, experiments: DataFrame) -> None:
+        """Store the state of some experiments as of ``modified_at``, by default now."""
+        merge = greatest_by(["experiment_id"], [*_ORIGIN, "experiment_name", "lifecycle_stage"])
+        self.experiments.upsert(_dated(experiments, "modified_at"), merge)
+
     def record_runs(self, runs: DataFrame) -> None:
-        """Store the present state of some runs in place of any earlier one."""
-        self.runs.upsert(runs.withColumn("recorded_at", F.current_timestamp()))
+        """Store the state of some runs. Description and size come from files of their own, and have own times."""
+        parts = [*_ORIGIN, *_RUN_STATE], ["described_at", "description"], ["sized_at", "n_params"]
+        self.runs.upsert(_dated(runs, *(part[0] for part in parts)), greatest_by(["run_id"], *parts))
 
     def log_entries(self, **tables: DataFrame) -> None:
-        """Add rows to ``params``, ``tags`` or ``artifacts``. A name that a run has already stays."""
+        """Store rows in ``params``, ``tags`` or ``artifacts``, which have one row per run and name."""
+        merge = greatest_by(["run_id", "name"], [*_ORIGIN, "val"])
         for table, rows in tables.items():
-            getattr(self, table).append_new(rows, ["run_id", "name"])
+            getattr(self, table).upsert(_dated(rows, "modified_at"), merge)
 
     def log_metrics(self, rows: DataFrame) -> None:
         """Add the metric rows that are not there yet."""
@@ -73,3 +90,7 @@ class History:
             if value is not None
         ]
         return local_frame(self.spark, rows, SCHEMAS["run_metrics"]).coalesce(1)
+
+
+def _dated(rows: DataFrame, *times: str) -> DataFrame:
+    return rows.withColumns({name: F.current_timestamp() for name in times if name not in rows.columns})

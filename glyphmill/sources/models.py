@@ -13,8 +13,8 @@ from glyphmill.functions.common import is_true
 from glyphmill.network.model import MAX_MODEL_VALUES, RUNNING_TENSORS, SHAPE_RANKS, TRAINABLE_TENSORS, Layer, Model
 from glyphmill.operators.registry import resolve_version
 from glyphmill.session import local_frame
-from glyphmill.settings import PRODUCTION, RegistrySettings
-from glyphmill.sources.stored import StoredTable
+from glyphmill.settings import PRODUCTION, RegistrySettings, StorageSettings
+from glyphmill.sources.stored import Buckets, StoredTable
 from glyphmill.sources.tables import SCHEMAS
 
 TENSOR_NAMES = TRAINABLE_TENSORS + RUNNING_TENSORS
@@ -110,8 +110,8 @@ def _latest_save(rows: DataFrame) -> DataFrame:
 class ModelStore:
     """Saved models, one row per tensor. A layer without tensors has one row without a name."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, TENSOR_SCHEMA, merge=_latest_save)
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = StorageSettings.buckets) -> None:
+        self.table = StoredTable(spark, path, TENSOR_SCHEMA, buckets=Buckets(F.xxhash64("model_id"), n_buckets))
 
     def save(self, models: DataFrame) -> None:
         """Store rows with nested layers; a model that was saved before is replaced."""
@@ -120,8 +120,8 @@ class ModelStore:
         present = F.map_filter(named, lambda _, values: values.isNotNull())
         described = ["model_id", "run_id", "layer_no", "layer.kind", "layer.shape", "layer.padding"]
         tensors = layers.select(*described, F.explode_outer(present).alias("tensor_name", "tensor_values"))
-        trainable = F.col("tensor_name").isin(*TRAINABLE_TENSORS)
-        self.table.upsert(tensors.withColumns({"trainable": trainable, "saved_at": F.current_timestamp()}))
+        added = {"trainable": F.col("tensor_name").isin(*TRAINABLE_TENSORS), "saved_at": F.current_timestamp()}
+        self.table.upsert(tensors.withColumns(added), _latest_save)
 
     def tensors(self) -> DataFrame:
         """Every saved tensor; reading one that does not fit its layer's shape fails the job."""

@@ -30,13 +30,22 @@ class Registry:
         """Make a version of each row ``(model_name, run_id)``, and return them with ``version_no``.
 
         Rows of one name are numbered in ``order``. A row may bring a ``model_id``, and the
-        ``stages`` to move through after its creation. All of that is one commit.
+        ``stages`` to move through after its creation. All of that is one write.
         """
         versions = checkpoint(next_versions(self.events(), new, order))
         stages = F.array_prepend("stages", CREATED) if "stages" in new.columns else F.lit([CREATED])
         self._append(versions.withColumns({"stages": stages, "changed_at": F.current_timestamp()}))
         return versions
 
+    def take_over(self, versions: DataFrame) -> None:
+        """Log the states of versions that were kept elsewhere, each as of its ``modified_at``.
+
+        A state that the log has already is not added again, and an older one does not become current.
+        """
+        states = versions.withColumnRenamed("modified_at", "changed_at")
+        unknown = states.join(self.events(), [*VERSION, "changed_at", "stage"], "left_anti")
+        self._append(checkpoint(unknown).withColumn("stages", F.array("stage")))
+
     def transition(self, states: DataFrame, stage: str, batch: Batch | None = None) -> None:
         """Move the versions in ``states``, which are rows of ``current_stages``, to ``stage``."""
         just_after = F.col("changed_at") + F.expr("INTERVAL 1 MICROSECOND")

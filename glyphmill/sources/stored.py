@@ -1,118 +1,106 @@
-"""Parquet tables that a stopped job leaves either as they were or fully changed.
+"""Tables that are plain Parquet folders, so that any reader of the folder sees exactly the table.
 
-Spark's overwrite deletes before it writes, and its append repeats rows when a stream replays a
-batch. So each write goes to a new folder, a segment, and counts only once a small commit file
-lists it. A table takes one writer at a time; a second one fails at its commit.
+Spark's overwrite deletes before it writes: a stop leaves nothing, and a table cannot be made from itself. So
+Spark writes a draft beside the table, which is then renamed into place. Should a job stop among the renames,
+the table reads as the new one, and its next writer finishes them. A table takes one writer at a time.
+
+What a write replaces is removed only if the same job had made it. Output of an earlier job is moved to
+``_replaced`` beside the table, for its owner to clear.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glyphmill.errors import NotFoundError
+from glyphmill.errors import SettingsError
 from glyphmill.functions.common import null_safe_key
-from glyphmill.session import local_frame
+from glyphmill.session import cached, local_frame
 from glyphmill.sources.files import Location, OwnFolder
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# Segments that together stay below this size are cheap to write again.
-SMALL_BYTES = 32 << 20
-
-# An append folds the latest segments into its own when this many of them are small together.
-SMALL_SEGMENTS = 32
+# Names the last write, and the last batch that each stream has added.
+_MARKER = "_last_write.json"
 
-# A superseded segment stays for this many commits, for the sake of readers that are under way.
-GRACE_COMMITS = 16
+# So many consecutive ids share a bucket, as a power of two. New ids then touch few buckets.
+_ID_RANGE_BITS = 12
 
 
-def newest_by(order: str, *key: str) -> Merge:
-    """A merge that keeps, per key, the row with the greatest value in column ``order``."""
+def greatest_by(key: Sequence[str], *groups: Sequence[str]) -> Merge:
+    """A merge to one row per key. It takes each group of columns from the row where they are greatest, in order."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in key))
-        newest = rows.groupBy(*key).agg(F.max_by(values, order).alias("newest"))
-        return newest.select(*key, "newest.*")
+        merged = rows.groupBy(*key).agg(*(F.max(F.struct(*group)).alias(group[0]) for group in groups))
+        return merged.select(*key, *(f"{group[0]}.*" for group in groups))
 
     return merge
 
 
+def id_range(name: str) -> Column:
+    """A position for ``Buckets`` that keeps neighbouring ids together."""
+    return F.shiftright(name, _ID_RANGE_BITS)
+
+
 @dataclass(frozen=True)
-class Batch:
-    """A numbered write by a named writer. A table takes each at most once."""
+class Buckets:
+    """Deals rows to ``count`` subfolders by an integer ``position`` that depends on their key alone."""
 
-    writer: str
-    number: int
+    position: Column
+    count: int
+
+    def name(self) -> Column:
+        """A row's bucket, such as ``3-of-8``. Rows without a key have one of their own."""
+        return F.format_string(f"%d-of-{self.count}", F.pmod(self.position, F.lit(self.count)))
 
 
 @dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    segments: list[tuple[str, int]] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+class Batch:
+    """A numbered write by a named writer. A table takes each at most once."""
 
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
+    writer: str
+    number: int
 
 
 class StoredTable:
-    """A table with atomic replace, append and upsert.
-
-    ``merge`` makes it a keyed table: it reduces any rows to one per key, and must give the same
-    result whether it sees them all at once or in several steps. Rows are fitted to ``schema`` by
-    column name: other columns are dropped, and missing ones are null.
-    """
+    """A folder of files with one schema. Rows are fitted to it by name: missing columns are null, others dropped."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        merge: Merge | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         rows_per_file: int = 0,
         file_format: str = "parquet",
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self._format = file_format
+        self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge
-        self._partition_by = partition_by
-        self._rows_per_file = rows_per_file
-        self._seen = _Commit()
-        self._written: dict[str, OwnFolder] = {}
-        self._superseded: deque[list[OwnFolder]] = deque()
+        self._partition_by = [*partition_by, "bucket"] if buckets else list(partition_by)
+        self._buckets, self._rows_per_file, self._format = buckets, rows_per_file, file_format
+        self._folder = Location(spark, path)
+        self._staging = self._folder.parent / "_staging" / self._folder.name
+        self._last_draft: str | None = None
+        self._own_entries: set[str] = set()
 
     def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return self._last_commit().number > 0
+        """Whether the table was ever written."""
+        return self._folder.exists() or self._ready() is not None
 
     def has(self, batch: Batch) -> bool:
-        """Whether this batch has been committed."""
-        return self._last_commit().includes(batch)
+        """Whether the table has taken this batch. For its writer to ask."""
+        return batch.number <= self._last_write()["batches"].get(batch.writer, -1)
 
     def read(self) -> DataFrame:
-        """The table as of now; later writes do not change the returned frame."""
-        segments = self._last_commit().segments
-        rows = self._scan(segments)
-        return self._merge(rows) if self._merge and len(segments) > 1 else rows
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, oldest first."""
-        return [f"{self.path}/{name}" for name, _ in self._last_commit().segments]
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and half-written segments, for a retention job to clear between writes."""
-        names = Location(self.spark, self.path).names_descending("segment=*")
-        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
+        """The table as of now. The frame outlives later appends, but not a replace or an upsert."""
+        return self._scan().select(*self.schema.names)
 
     def initialize(self, rows: DataFrame) -> StoredTable:
         """Start the table with ``rows``, unless it exists already."""
@@ -120,16 +108,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:
         """Make ``rows`` the whole table, even if there are none."""
-        return self._write(rows, batch, n_absorbed=len)
+        return self._write(rows, 0, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:
         """Add ``rows``, keeping duplicates."""
-
-        def small_tail(sizes: list[int]) -> int:
-            latest = sizes[-SMALL_SEGMENTS:]
-            return len(latest) if len(latest) == SMALL_SEGMENTS and sum(latest) < SMALL_BYTES else 0
-
-        return self._write(rows, batch, small_tail, carry_over=True)
+        return self._write(rows, len(self._partition_by) + 1, batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> StoredTable:
         """Add the rows whose key, by default the whole row, the table does not have yet.
@@ -143,88 +126,101 @@ class StoredTable:
         known = self.read().withColumns(identity).join(offered.select("_hash").distinct(), "_hash", "left_semi")
         return self.append(offered.join(known.select(*identity).distinct(), list(identity), "left_anti"))
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> StoredTable:
-        """Merge ``rows`` into a keyed table.
+    def upsert(self, rows: DataFrame, merge: Merge, also_keys: DataFrame | None = None) -> StoredTable:
+        """Rewrite the buckets that ``rows`` or ``also_keys`` fall in, as ``merge`` of their old rows and the new.
 
-        A small table is written again whole. In a large one, a segment is written again only once
-        the newer ones have grown to its size, so a batch costs about its own size times a
-        logarithm; ``read`` merges the few segments that remain.
+        A merge that picks rows, rather than adding them up, makes it safe to apply the same rows again.
         """
-
-        def outgrown(sizes: list[int]) -> int:
-            for i, size in enumerate(sizes):
-                if size <= max(sum(sizes[i + 1 :]), SMALL_BYTES):
-                    return len(sizes) - i
-            return 0
-
-        return self._write(rows, batch, outgrown, carry_over=True)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        n_absorbed: Callable[[list[int]], int],
-        carry_over: bool = False,
-    ) -> StoredTable:
-        """Write one segment in place of the latest ``n_absorbed(sizes)``, and commit it."""
-        last = self._last_commit()
-        if last.includes(batch):
+        if not self.exists():
+            return self.replace(merge(rows.to(self.schema)))
+        self._move_in()
+        entries = [entry for entry in self._folder.entries(len(self._partition_by)) if "bucket=" in entry]
+        if not all(entry.endswith(f"-of-{self._buckets.count}") for entry in entries):
+            raise SettingsError(f"{self.path} was not written with {self._buckets.count} buckets")
+        with cached(rows.to(self.schema)) as changes:
+            names = changes.select(self._buckets.name())
+            names = names if also_keys is None else names.union(also_keys.select(self._buckets.name()))
+            touched = [name for (name,) in names.distinct().collect()]
+            if not touched:
+                return self
+            old_rows = self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
+            rewritten = [entry for entry in entries if entry.rpartition("=")[2] in touched]
+            return self._write(merge(old_rows.unionByName(changes)), len(self._partition_by), None, rewritten)
+
+    def _write(self, rows: DataFrame, depth: int, batch: Batch | None, emptied: Sequence[str] = ()) -> StoredTable:
+        """Write a draft whose entries at ``depth`` take the place of the table's: all of it, buckets or files."""
+        last = self._last_write()
+        if batch and self.has(batch):
             return self
-        n_kept = len(last.segments) - n_absorbed([size for _, size in last.segments])
-        kept = last.segments[:n_kept]
-        absorbed = last.segments[n_kept:]
+        if last["draft"] != self._last_draft:
+            self._own_entries.clear()
+        depth = depth if self._folder.exists() else 0
         rows = rows.to(self.schema)
-        if carry_over and absorbed:
-            rows = rows.unionByName(self._scan(absorbed))
-
-        folder = OwnFolder(self.spark, self.path, "segment=s")
-        writer = (self._merge(rows) if self._merge else rows).write
-        writer.option("maxRecordsPerFile", self._rows_per_file).save(
-            folder.path, self._format, partitionBy=list(self._partition_by)
-        )
-        segments = [*kept, (folder.name, Location(self.spark, folder.path).size())]
-        batches = {**last.batches, batch.writer: batch.number} if batch else last.batches
-        commit = _Commit(last.number + 1, segments, batches)
-        self._commit_file(commit.number).write(json.dumps(asdict(commit)).encode())
-
-        self._seen, self._written[folder.name] = commit, folder
-        self._retire([name for name, _ in absorbed])
+        rows = rows.withColumn("bucket", self._buckets.name()) if self._buckets else rows
+        with OwnFolder(self.spark, str(self._staging), "draft-") as draft:
+            writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
+            writer.save(str(draft), self._format, partitionBy=self._partition_by)
+            if depth == 0 and self._format == "parquet" and not draft.has_entries():
+                # Without rows there are no partitions, and readers would find no file that states the schema.
+                rows.limit(0).write.parquet(str(draft), mode="append")
+            for entry in emptied:
+                (draft / entry).make_folder()
+            batches = last["batches"] | ({batch.writer: batch.number} if batch else {})
+            (draft / _MARKER).create(json.dumps({"draft": draft.name, "batches": batches}).encode())
+            draft.move_to(self._staging / f"ready-{depth}")
+        self._last_draft = draft.name
+        self._move_in(own_draft=True)
         return self
 
-    def _retire(self, names: list[str]) -> None:
-        """Remove, after a grace period, superseded segments that this very object wrote."""
-        self._superseded.append([self._written.pop(n) for n in names if n in self._written])
-        if len(self._superseded) > GRACE_COMMITS:
-            for folder in self._superseded.popleft():
-                folder.remove()
-
-    def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
-
-    def _last_commit(self) -> _Commit:
-        """The commit files are listed again only if someone else has added one."""
-        if not self._seen.number or self._commit_file(self._seen.number + 1).exists():
-            names = Location(self.spark, f"{self.path}/_commits").names_descending("*.json")
-            if name := next(names, None):
-                self._seen = _Commit(**json.loads(self._commit_file(int(name.removesuffix(".json"))).read()))
-        return self._seen
-
-    def _scan(self, segments: list[tuple[str, int]]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name, size in segments if size]
-        if not paths:
-            return local_frame(self.spark, [], self.schema.toDDL())
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.load(paths, self._format).select(*self.schema.names)
+    def _last_write(self) -> dict:
+        self._move_in()
+        marker = self._folder / _MARKER
+        return json.loads(marker.read()) if marker.exists() else {"draft": "", "batches": {}}
+
+    def _ready(self) -> tuple[Location, int] | None:
+        """A finished draft that has not been moved in yet, and the depth of its entries."""
+        name = next(self._staging.names_descending("ready-*"), None)
+        return name and (self._staging / name, int(name.removeprefix("ready-")))
+
+    def _move_in(self, own_draft: bool = False) -> None:
+        if not (ready := self._ready()):
+            return
+        draft, depth = ready
+        if not own_draft:
+            self._own_entries.clear()
+        for entry in draft.entries(depth):
+            self._clear(self._folder / entry, own=not self._own_entries.isdisjoint(["", entry]))
+            (draft / entry).move_to(self._folder / entry)
+            if own_draft and depth <= len(self._partition_by):
+                self._own_entries.add(entry)
+        if draft.exists():
+            (self._folder / _MARKER).write((draft / _MARKER).read(), replace=True)
+            self._clear(draft, own_draft)
+
+    def _clear(self, place: Location, own: bool) -> None:
+        """Free a place. What is there is removed if this object made it, and otherwise kept."""
+        if own:
+            place.remove_own()
+        elif place.exists():
+            place.move_to(self._folder.parent / "_replaced" / self._folder.name / uuid.uuid4().hex / place.name)
+
+    def _scan(self) -> DataFrame:
+        schema = self.schema.toDDL() + (", bucket string" if self._buckets else "")
+
+        def load(root: Location, entries: Sequence[str]) -> DataFrame:
+            if not (entries and root.has_entries()):
+                return local_frame(self.spark, [], schema)
+            # Without an option of its own, Spark would take scans from before and after a write for the same.
+            reader = self.spark.read.schema(schema).options(basePath=str(root), listing=uuid.uuid4().hex)
+            return reader.load([str(root / entry) for entry in entries], self._format)
+
+        if not (ready := self._ready()):
+            return load(self._folder, self._folder.entries(0))
+        draft, depth = ready
+        new = draft.entries(depth)
+        return load(draft, new).unionByName(load(self._folder, sorted(set(self._folder.entries(depth)) - set(new))))
 
 
 def store(rows: DataFrame, path: str) -> StoredTable:
     """Replace the table at ``path`` by ``rows``, in their own schema."""
     return StoredTable(rows.sparkSession, path, rows.schema.toNullable()).replace(rows)
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``store`` last put at ``path``."""
-    folders = StoredTable(spark, path, StructType()).folders()
-    if not folders:
-        raise NotFoundError(f"there is no table at {path}")
-    return spark.read.parquet(*folders)

@@ -5,11 +5,13 @@
     EXPERIMENT/models/MODEL/meta.yaml, artifacts/PATH
     models/NAME/version-N/meta.yaml
 
-Readers that can meet something unreadable return it too, so that the caller can set it aside.
+Readers that can meet something unreadable return it too, so that the caller can set it aside. Rows
+that describe a state carry the ``ORIGIN`` of their file, and among several files the greatest wins.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from glyphmill.functions.times import from_epoch_millis
 from glyphmill.session import shuffle_width
 from glyphmill.sources.trees import path_parts
 
+ORIGIN = ["modified_at", "file_path"]
+
 _EXPERIMENT = "[0-9]+"
 _RUN = "[0-9a-f]{32}"
 _BLOCK_LINES = 4096
@@ -49,13 +53,17 @@ def _separate(rows: DataFrame, required: list[str], reason: str) -> Parsed:
 
 
 def _newest(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    newest = F.max(F.struct("modified_at", "file_path", *values)).alias("newest")
-    return rows.groupBy(*key).agg(newest).select(*key, *(f"newest.{name}" for name in values))
+    return rows.groupBy(*key).agg(F.max(F.struct(*ORIGIN, *values)).alias("newest")).select(*key, "newest.*")
+
 
+def _summary_path(summary_file: str) -> str:
+    return rf"{_EXPERIMENT}/({_RUN})/artifacts/{re.escape(summary_file)}"
 
-def without_artifact_bytes(files: DataFrame) -> DataFrame:
-    """The tree as far as the readers need it: artifacts, which may be huge, by their paths alone."""
+
+def without_artifact_bytes(files: DataFrame, summary_file: str) -> DataFrame:
+    """The tree as far as the readers need it: artifacts may be huge, so only the layer summaries keep their bytes."""
     is_artifact = matches("file_path", rf"(?s){_EXPERIMENT}/({_RUN}|models/[^/]+)/artifacts/.+")
+    is_artifact &= ~matches("file_path", _summary_path(summary_file))
     return files.where(~is_artifact).unionByName(files.where(is_artifact).drop("file_bytes"), allowMissingColumns=True)
 
 
@@ -63,7 +71,7 @@ def read_experiments(files: DataFrame) -> DataFrame:
     """One row per experiment folder that has a ``meta.yaml``."""
     metas = path_parts(files, rf"({_EXPERIMENT})/meta\.yaml", "experiment_id")
     return _with_fields(metas, "name", "lifecycle_stage").select(
-        "experiment_id", F.col("name").alias("experiment_name"), "lifecycle_stage"
+        "experiment_id", F.col("name").alias("experiment_name"), "lifecycle_stage", *ORIGIN
     )
 
 
@@ -89,6 +97,12 @@ def read_runs(files: DataFrame) -> Parsed:
     return Parsed(_newest(named, ["run_id"], [*values, "folder"]), rejected)
 
 
+def read_summaries(files: DataFrame, summary_file: str) -> DataFrame:
+    """The ``layer_summary`` of each run that has an artifact of this name."""
+    texts = path_parts(files, _summary_path(summary_file), "run_id").withColumn("layer_summary", utf8("file_bytes"))
+    return _newest(texts, ["run_id"], ["layer_summary"])
+
+
 def count_run_files(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Replace the ``folder`` of ``read_runs`` by its numbers of params, tags and metrics."""
     kinds = "params", "tags", "metrics"
@@ -155,7 +169,7 @@ def read_versions(files: DataFrame) -> Parsed:
     pattern = r"models/([^/]+)/version-([0-9]+)/meta\.yaml"
     metas = path_parts(files, pattern, "model_name", "version_no")
     versions = _with_fields(metas, "current_stage", "run_id", "model_id", "creation_timestamp").select(
-        "file_path",
+        *ORIGIN,
         "model_name",
         F.col("version_no").try_cast("long").alias("version_no"),
         F.col("current_stage").alias("stage"),
@@ -165,3 +179,8 @@ def read_versions(files: DataFrame) -> Parsed:
         "text",
     )
     return _separate(versions, ["version_no", "stage", "created_at"], "unreadable_version")
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """One row per version, out of those of ``read_versions``."""
+    return _newest(versions, ["model_name", "version_no"], ["stage", "run_id", "model_id"])

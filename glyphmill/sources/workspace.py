@@ -13,7 +13,7 @@ from glyphmill.sources.datasets import Dataset
 from glyphmill.sources.history import History
 from glyphmill.sources.models import ModelStore, resolve_model
 from glyphmill.sources.registry import Registry
-from glyphmill.sources.stored import read_stored, store
+from glyphmill.sources.stored import store
 
 
 class Workspace:
@@ -33,17 +33,17 @@ class Workspace:
     @cached_property
     def dataset(self) -> Dataset:
         """The prepared images and their baseline."""
-        return Dataset(self.spark, self.path("dataset"), self.settings.dataset.rows_per_file)
+        return Dataset(self.spark, self.path("dataset"), self.settings)
 
     @cached_property
     def history(self) -> History:
         """The recorded experiments and runs."""
-        return History(self.spark, self.path("history"))
+        return History(self.spark, self.path("history"), self.settings.storage.buckets)
 
     @cached_property
     def models(self) -> ModelStore:
         """The saved weights."""
-        return ModelStore(self.spark, self.path("models"))
+        return ModelStore(self.spark, self.path("models"), self.settings.storage.buckets)
 
     @cached_property
     def registry(self) -> Registry:
@@ -61,4 +61,4 @@ class Workspace:
 
     def quarantined(self, name: str) -> DataFrame:
         """What was last set aside under this name."""
-        return read_stored(self.spark, self.path("quarantine", name))
+        return self.spark.read.parquet(self.path("quarantine", name))

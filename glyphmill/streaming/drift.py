@@ -6,49 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.times import MICROS_PER_HOUR, micros_between
-from glyphmill.operators.drift import alert_text, bin_counts, report_counts
-from glyphmill.sources.stored import Batch
+from glyphmill.operators.drift import alert_text, bin_counts, bin_map, report_counts
+from glyphmill.sources.stored import Batch, id_range
 from glyphmill.sources.workspace import Workspace
 from glyphmill.streaming.job import StreamJob
 
 # A row that arrives more than this long after its capture counts as late.
 LATE_HOURS = 72
 
-_REPORT_COLUMNS = "counts map<long, long>, n_labels long, n_late long, psi double, drifted boolean, alert string"
+_REPORT_COLUMNS = (
+    "counts map<long, long>, late_counts map<long, long>, n_labels long, n_late long, "
+    "psi double, drifted boolean, alert string"
+)
 
 
 class DriftMonitor(StreamJob):
-    """Keeps one report per value of ``key``, over all its rows in whichever batches they came.
+    """Keeps one stored report per value of ``key``, over all its rows in whichever batches they came.
 
-    A report carries its label counts, so more rows can be merged into it. The alert is part of the
-    same row, and therefore appears and disappears together with the drift.
+    Spark's state store counts the labels, and a batch brings the counts that have grown. A report carries all
+    of its counts. The alert is part of the same row, and therefore appears and disappears with the drift.
     """
 
     def __init__(self, workspace: Workspace, key: str, key_type: str, baseline: DataFrame | None = None) -> None:
         super().__init__(workspace, f"drift_by_{key}")
         self._key = key
         self._baseline = workspace.dataset.baseline() if baseline is None else baseline
-        self._reports = self.table("reports", f"{key} {key_type}, {_REPORT_COLUMNS}", self._merge)
+        position = {"long": id_range, "date": F.unix_date}.get(key_type, F.xxhash64)
+        self._reports = self.table("reports", f"{key} {key_type}, {_REPORT_COLUMNS}", position(key))
 
-    def _merge(self, reports: DataFrame) -> DataFrame:
-        """Add up the counts of each key, and check the sums for drift."""
-        by = [self._key]
-        threshold = self.workspace.settings.drift.threshold
-        entries = reports.select(*by, "n_late", F.posexplode_outer("counts").alias("place", "bin", "n"))
-        late_once = F.when(F.col("place") == 0, F.col("n_late")).otherwise(0)
-        counts = entries.groupBy(*by, "bin").agg(F.sum("n").alias("n"), F.sum(late_once).alias("n_late"))
-        merged = report_counts(counts, self._baseline, by, threshold, also=[F.sum("n_late").alias("n_late")])
-        return merged.withColumns({"n_labels": F.col("n"), "alert": alert_text()}).select(reports.columns)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        late = micros_between("captured_at", "received_at") > LATE_HOURS * MICROS_PER_HOUR
+        return bin_counts(stream, "label", [self._key], also=[F.count_if(late).alias("n_late")])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        late = micros_between("captured_at", "received_at") > LATE_HOURS * MICROS_PER_HOUR
-        counts = bin_counts(rows, "label", [self._key], also=[F.count_if(late).alias("n_late")])
-        single = F.when(F.col("bin").isNotNull(), F.create_map("bin", "n"))
-        self._reports.upsert(counts.withColumn("counts", single), batch)
+        maps = {"counts": F.create_map("bin", "n"), "late_counts": F.create_map("bin", "n_late")}
+        labelled = {name: F.when(F.col("bin").isNotNull(), single) for name, single in maps.items()}
+        self._reports.upsert(rows.withColumns(labelled), self._merge)
+
+    def _merge(self, reports: DataFrame) -> DataFrame:
+        """Take the greatest count of each key and label, which is the latest, and check the key for drift."""
+        by = [self._key]
+        entries = reports.select(*by, "late_counts", F.explode_outer("counts").alias("bin", "n"))
+        late = F.try_element_at("late_counts", "bin")
+        counts = entries.groupBy(*by, "bin").agg(F.max("n").alias("n"), F.max(late).alias("late"))
+        also = [bin_map("late").alias("late_counts"), F.zeroifnull(F.sum("late")).alias("n_late")]
+        merged = report_counts(counts, self._baseline, by, self.workspace.settings.drift.threshold, also)
+        return merged.withColumns({"n_labels": F.col("n"), "alert": alert_text()})
 
     def reports(self) -> DataFrame:
         """Per key: labelled and late rows, the index and whether it counts as drift."""
-        return self._reports.read().drop("counts", "alert")
+        return self._reports.read().drop("counts", "late_counts", "alert")
 
     def alerts(self) -> DataFrame:
         """The text ``PSI=<value>`` for each key that is drifted now, and nothing for the others."""

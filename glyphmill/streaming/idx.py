@@ -9,41 +9,42 @@ from glyphmill.operators.drift import with_shares
 from glyphmill.operators.images import normalize_images
 from glyphmill.session import cached
 from glyphmill.sources import idx
-from glyphmill.sources.stored import Batch
+from glyphmill.sources.stored import Batch, StoredTable
 from glyphmill.sources.workspace import Workspace
 from glyphmill.streaming.job import StreamJob
 
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("split", "label").agg(F.sum("n").alias("n"), F.sum("pixel_sum").alias("pixel_sum"))
+_HELD_SCHEMA = "set_name string, split string, file_path string, file_bytes binary, batch_no long"
+_FILE = ["file_path", "file_bytes"]
 
 
 class IdxIngest(StreamJob):
     """Holds each file until its partner arrives, then stores the pair or quarantines it, once.
 
-    The held files are replaced last, so a replayed batch sees the same files as the first time.
+    A file that has to wait is stored once, under its batch, and its bytes are read again only when a file of that
+    batch gets its partner. A batch looks only at what earlier ones stored, so a replay sees the same files.
     """
 
     def __init__(self, workspace: Workspace, name: str = "idx") -> None:
         super().__init__(workspace, name)
-        self._held = self.table("held", "file_path string, file_bytes binary")
+        self._held = StoredTable(workspace.spark, self.path("held"), _HELD_SCHEMA, partition_by=["batch_no"])
         self._settled = self.table("settled", "set_name string, split string, verdict string, batch_no long")
-        self._counts = self.table("counts", "split string, label long, n long, pixel_sum long", _add_up)
+        self._counts = self.table("counts", "split string, label long, n long, pixel_sum long")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         settings = self.workspace.settings.dataset
-        at_hand = idx.idx_files(rows.select("file_path", "file_bytes").unionByName(self._held.read()))
-        earlier = self._settled.read().where(F.col("batch_no") < batch.number)
+        settled, held = (table.read().where(F.col("batch_no") < batch.number) for table in (self._settled, self._held))
+        unseen = idx.idx_files(rows.select(*_FILE)).join(settled, idx.PAIR, "left_anti")
         with (
-            cached(at_hand.join(earlier, idx.PAIR, "left_anti")) as files,
+            cached(unseen.join(held, "file_path", "left_anti")) as arrived,
+            cached(arrived.select(*_FILE).union(_partners(held, arrived))) as files,
             cached(idx.read_images(files)) as raw,
         ):
             complete = idx.audit_pairs(files).where(~F.col("verdict").isin("no_images", "no_labels"))
+            waiting = arrived.join(complete, idx.PAIR, "left_anti")
             self._settled.append(complete.withColumn("batch_no", F.lit(batch.number)), batch)
+            self._held.append(waiting.withColumn("batch_no", F.lit(batch.number)), batch)
             self.workspace.dataset.append(normalize_images(raw, settings.mean, settings.std), batch)
-            brightness = F.aggregate("pixels", F.lit(0).cast("long"), lambda total, pixel: total + pixel)
-            self._counts.upsert(raw.withColumns({"n": F.lit(1), "pixel_sum": brightness}), batch)
-            self._held.replace(files.join(self._settled.read(), idx.PAIR, "left_anti"), batch)
+            self._counts.replace(_counted(raw, self._counts.read()), batch)
 
     def distribution(self) -> DataFrame:
         """Per split and label stored: its images, their share of the split and their pixel sum."""
@@ -52,8 +53,20 @@ class IdxIngest(StreamJob):
 
     def waiting(self) -> DataFrame:
         """The paths of the files whose partner has not arrived."""
-        return self._held.read().select("file_path")
+        return self._held.read().join(self._settled.read(), idx.PAIR, "left_anti").select("file_path")
 
     def quarantined(self) -> DataFrame:
         """The complete pairs that were not sound, with the verdict."""
         return self._settled.read().where(F.col("verdict") != idx.SOUND).drop("batch_no")
+
+
+def _partners(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    wanted = held.join(arrived.select(*idx.PAIR), idx.PAIR, "left_semi")
+    batches = [row.batch_no for row in wanted.select("batch_no").distinct().collect()]
+    return wanted.where(F.col("batch_no").isin(batches)).select(*_FILE)
+
+
+def _counted(raw: DataFrame, so_far: DataFrame) -> DataFrame:
+    brightness = F.aggregate("pixels", F.lit(0).cast("long"), lambda total, pixel: total + pixel)
+    counts = so_far.union(raw.select("split", "label", F.lit(1), brightness))
+    return counts.groupBy("split", "label").agg(F.sum("n").alias("n"), F.sum("pixel_sum").alias("pixel_sum"))

@@ -8,15 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from glyphmill.functions.times import utc_hour
+from glyphmill.functions.times import utc_day, utc_hour
 from glyphmill.network.model import Model
 from glyphmill.operators.requests import predict, validate_requests
 from glyphmill.session import cached
-from glyphmill.sources.stored import Batch, newest_by
+from glyphmill.sources.stored import Batch, greatest_by
 from glyphmill.sources.workspace import Workspace
-from glyphmill.streaming.job import Stream, StreamJob
+from glyphmill.streaming.job import StreamJob
 
 RESPONSE_SCHEMA = "request_id long, version_no long, prediction int, error string"
 
@@ -36,78 +35,71 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["request_id"])
 
 
-class RequestServer(Stream):
-    """Answers requests as they arrive, and appends the responses to one table.
+class RequestServer(StreamJob):
+    """Answers requests as they arrive, and appends the responses to one table, each batch once.
 
-    Spark's file sink commits each batch once, and the ids seen so far are part of the checkpoint.
+    ``served`` is a version and its model, by default the workspace's served one as of each start: a promotion
+    takes effect at the next. ``partitions`` spreads the work of batches that consist of only a few files.
     """
 
-    def __init__(self, workspace: Workspace, name: str = "requests") -> None:
-        super().__init__(workspace, name)
-
-    def start(
+    def __init__(
         self,
-        requests: DataFrame,
+        workspace: Workspace,
         served: tuple[int, Model] | None = None,
-        every: str | None = None,
         partitions: int | None = None,
-    ) -> StreamingQuery:
-        """Start with a version and its model, by default the workspace's served one as of now.
+        name: str = "requests",
+    ) -> None:
+        super().__init__(workspace, name)
+        self._served, self._partitions = served, partitions
+        self._responses = self.table("responses", RESPONSE_SCHEMA)
 
-        A promotion takes effect at the next start. ``partitions`` spreads the work of batches
-        that consist of only a few files.
-        """
+    def transform(self, stream: DataFrame) -> DataFrame:
         settings = self.workspace.settings.dataset
-        version_no, model = served or self.workspace.served_model()
-        bodies = requests.select("request_id", F.lit(version_no).cast("long").alias("version_no"), "body")
-        if partitions:
-            bodies = bodies.repartition(partitions)
-        answers = first_arrivals(predict(bodies, model, settings.mean, settings.std))
-        return self._launch(answers.writeStream.format("parquet").option("path", self.path("responses")), every)
-
-    def responses(self) -> DataFrame:
-        """All committed responses."""
-        return self.workspace.spark.read.schema(RESPONSE_SCHEMA).parquet(self.path("responses"))
+        version_no, model = self._served or self.workspace.served_model()
+        bodies = stream.select("request_id", F.lit(version_no).cast("long").alias("version_no"), "body")
+        if self._partitions:
+            bodies = bodies.repartition(self._partitions)
+        return first_arrivals(predict(bodies, model, settings.mean, settings.std))
 
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        if self._responses.has(batch):
+            # Reading the batch is what saves its ids as seen, so a replay must read it too.
+            rows.count()
+        else:
+            self._responses.append(rows, batch)
 
-def _add_up_clients(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start", "client_id").agg(
-        F.sum("n_requests").alias("n_requests"), F.sum("n_errors").alias("n_errors")
-    )
+    def responses(self) -> DataFrame:
+        """All stored responses."""
+        return self._responses.read()
 
 
 class RequestHealth(StreamJob):
-    """Requests, errors and distinct clients per UTC hour; a late request updates its own hour."""
+    """Requests, errors and distinct clients per UTC hour; a late request updates its own hour.
+
+    Spark's state store counts per hour and client. Counts only grow, so of two rows the greater is the newer.
+    """
 
     def __init__(self, workspace: Workspace, name: str = "request_health") -> None:
         super().__init__(workspace, name)
-        counts = "n_requests long, n_errors long"
-        self._clients = self.table("clients", f"hour_start timestamp, client_id long, {counts}", _add_up_clients)
-        self._hours = self.table(
-            "hours",
-            f"hour_start timestamp, {counts}, error_rate double, n_clients long, batch_no long",
-            newest_by("batch_no", "hour_start"),
-        )
+        counts, day = "n_requests long, n_errors long", F.unix_date(utc_day("hour_start"))
+        self._clients = self.table("clients", f"hour_start timestamp, client_id long, {counts}", day)
+        self._hours = self.table("hours", f"hour_start timestamp, {counts}, error_rate double, n_clients long", day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        checked = validate_requests(stream).select(
-            "request_id",
-            utc_hour("received_at").alias("hour_start"),
-            "client_id",
-            F.col("error").isNotNull().cast("long").alias("n_errors"),
+        hour, failed = utc_hour("received_at").alias("hour_start"), F.col("error").isNotNull().alias("failed")
+        requests = first_arrivals(validate_requests(stream).select("request_id", hour, "client_id", failed))
+        return requests.groupBy("hour_start", "client_id").agg(
+            F.count("*").alias("n_requests"), F.count_if("failed").alias("n_errors")
         )
-        return first_arrivals(checked).withColumn("n_requests", F.lit(1))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(_add_up_clients(rows)) as counts:
-            # Reading the batch is what saves its ids as seen, so a replay must read it too.
+        with cached(rows) as counts:
             earliest = counts.agg(F.min(F.unix_micros("hour_start"))).first()[0] or 0
-            self._clients.upsert(counts, batch)
-            touched = counts.select("hour_start").distinct()
+            self._clients.upsert(counts, greatest_by(["hour_start", "client_id"], ["n_requests", "n_errors"]))
             hours = (
                 self._clients.read()
                 .where(F.col("hour_start") >= F.timestamp_micros(F.lit(earliest)))
-                .join(touched, "hour_start", "left_semi")
+                .join(counts.select("hour_start").distinct(), "hour_start", "left_semi")
                 .groupBy("hour_start")
                 .agg(
                     F.sum("n_requests").alias("n_requests"),
@@ -116,8 +108,8 @@ class RequestHealth(StreamJob):
                     F.count("client_id").alias("n_clients"),
                 )
             )
-            self._hours.upsert(hours.withColumn("batch_no", F.lit(batch.number)), batch)
+            self._hours.upsert(hours, greatest_by(["hour_start"], hours.columns[1:]))
 
     def hours(self) -> DataFrame:
         """One row per hour that has requests."""
-        return self._hours.read().drop("batch_no")
+        return self._hours.read()

@@ -1,31 +1,32 @@
 """Streams that keep one stored row per key: labels, run progress and model stages.
 
 Each merge picks by the rows' own times, never by arrival, so a late row cannot overwrite a newer
-one. The table is the only state.
+one, and a replayed batch changes nothing. The table is the only state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.operators.deliveries import current_labels
 from glyphmill.operators.metrics import TEST_ACCURACY, record, record_step
 from glyphmill.operators.registry import merge_states
-from glyphmill.sources.stored import Batch, Merge
+from glyphmill.sources.stored import Batch, Merge, id_range
 from glyphmill.sources.workspace import Workspace
 from glyphmill.streaming.job import StreamJob
 
 
 class UpsertJob(StreamJob):
-    """Merges every batch into one keyed table."""
+    """Merges every batch into one keyed table, rewriting only the buckets that it touches."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, merge: Merge) -> None:
+    def __init__(self, workspace: Workspace, name: str, schema: str, bucket_by: Column, merge: Merge) -> None:
         super().__init__(workspace, name)
-        self.current = self.table("current", schema, merge)
+        self.current = self.table("current", schema, bucket_by)
+        self._merge = merge
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.current.upsert(rows, batch)
+        self.current.upsert(rows, self._merge)
 
 
 class CurrentLabels(UpsertJob):
@@ -33,8 +34,8 @@ class CurrentLabels(UpsertJob):
 
     def __init__(self, workspace: Workspace, initial: DataFrame) -> None:
         schema = "image_id long, label long, delivery_id long, received_at timestamp"
-        super().__init__(workspace, "labels", schema, current_labels)
-        self.current.initialize(initial.select("image_id", "label"))
+        super().__init__(workspace, "labels", schema, id_range("image_id"), current_labels)
+        self.current.initialize(initial.select("image_id", "label").dropna(subset="label"))
 
 
 def _merge_progress(rows: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class RunProgress(UpsertJob):
             "run_id string, last_step long, logged_at timestamp, last_accuracy double, "
             "peak_step long, peak_accuracy double"
         )
-        super().__init__(workspace, "run_progress", schema, _merge_progress)
+        super().__init__(workspace, "run_progress", schema, F.xxhash64("run_id"), _merge_progress)
         self._key = key
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class CurrentStages(UpsertJob):
             "model_name string, version_no long, changed_at timestamp, event_id long, "
             "stage string, run_id string, model_id string, created_at timestamp"
         )
-        super().__init__(workspace, "stages", schema, merge_states)
+        super().__init__(workspace, "stages", schema, F.xxhash64("model_name", id_range("version_no")), merge_states)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("created_at", F.col("changed_at"))

@@ -52,11 +52,27 @@ def test_stored_and_quarantined_rows_add_up_to_the_input(spark, workspace):
     assert workspace.dataset.read().isEmpty() and baseline_of(workspace) == {}
 
 
+def test_a_plain_reader_sees_the_dataset_with_one_folder_per_split(spark, workspace):
+    def assert_plainly_readable(ids):
+        assert_rows(workspace.dataset.read().select("image_id"), zip(ids))
+        assert_rows(spark.read.parquet(workspace.dataset.images.path).select("image_id"), zip(ids))
+
+    for _ in range(2):
+        prepare.prepare_dataset(Workspace(spark, workspace.root), raw_images(spark, 2, 1))
+    assert_plainly_readable([0, 1, 2])
+    prepare.append_deliveries(workspace, delivered(spark, (2, 7, at(0), 5, GREY)))
+    assert_plainly_readable([0, 1, 2, 2])
+    folders = [path.name for path in Path(workspace.dataset.images.path).iterdir() if path.is_dir()]
+    assert sorted(folders) == ["split=test", "split=train"]
+    prepare.prepare_dataset(workspace, raw_images(spark, 0, 0))
+    assert_plainly_readable([])
+
+
 def test_settings_shape_the_stored_files(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path), Settings(DatasetSettings(mean=0, std=1, partitions=1, rows_per_file=4)))
     prepare.prepare_dataset(workspace, raw_images(spark, 10, 1).coalesce(1))
-    folder = Path(*workspace.dataset.images.folders())
-    assert [len(list(folder.glob(f"split={split}/*.parquet"))) for split in ("train", "test")] == [3, 1]
+    folder = Path(workspace.dataset.images.path)
+    assert [len(list(folder.glob(f"split={split}/*/*.parquet"))) for split in ("train", "test")] == [3, 1]
     assert workspace.dataset.read().where((F.array_min("image") < 0) | (F.array_max("image") > 1)).isEmpty()
 
 
@@ -86,6 +102,37 @@ def test_merging_deliveries_twice_changes_nothing_more(spark, workspace):
     assert baseline_of(workspace) == dict.fromkeys("014", 1 / 3)
 
 
+@pytest.mark.parametrize("hours", [(1, 9), (9, 1)])
+def test_the_latest_delivery_wins_in_whichever_merge_it_comes(spark, workspace, hours):
+    prepare.prepare_dataset(workspace, raw_images(spark, 1, 0))
+    for hour in hours:
+        prepare.upsert_deliveries(workspace, delivered(spark, *((i, 10 - hour, at(hour), hour, GREY) for i in (0, 5))))
+    merged = workspace.dataset.read().select("image_id", "label", "received_at", "outcome")
+    assert_rows(merged, [(0, 9, at(9), "updated"), (5, 9, at(9), "inserted")])
+
+
+def test_an_upsert_folds_appended_repeats_and_leaves_other_buckets_alone(spark, workspace):
+    far_apart = raw_images(spark, 2, 1).withColumn("image_id", F.col("image_id") * 5000)
+    prepare.prepare_dataset(workspace, far_apart)
+    prepare.append_deliveries(workspace, delivered(spark, *[(10_000, 7, at(0), 8, GREY)] * 2))
+    [untouched] = Path(workspace.dataset.images.path).glob("split=train/bucket=0-*/*.parquet")
+    prepare.upsert_deliveries(workspace, delivered(spark, (5000, 8, at(1), 9, GREY)))
+    merged = spark.read.parquet(workspace.dataset.images.path).select("image_id", "split", "label", "outcome")
+    assert_rows(merged, [(0, "train", 0, "kept"), (5000, "train", 9, "updated"), (10_000, "test", 8, "updated")])
+    assert untouched.exists()
+
+
+def test_only_nested_pictures_are_stored_as_flat_rows(spark, workspace):
+    good = ['{"image": [[1, 2.5, 3], [4, 5, 6]], "more": 1}', '{ "image" : [ [ [255], [-1e-2] ] ] }']
+    bad = ["[1, 2]", "[]", "[[]]", "[[[]]]", "[[1], [2, 3]]", "[[[1]], [[2]]]", "[[[[1]]]]", "[[null]]", "[[1], null]"]
+    bad += ["[[true]]", '[["1"]]', "[[1e39]]", "[[NaN]]", "[[1], 2]", "[[1]]} {"]
+    bodies = [*good, *(f'{{"image": {image}}}' for image in bad), '{"Image": [[1]]}', '[{"image": [[1]]}]', "", None]
+    requests = table(spark, "predict_requests", "request_id body", *enumerate(bodies), (0, good[0]))
+    for _ in range(2):
+        stored = prepare.store_nested_images(workspace, requests)
+    assert_rows(stored, [(0, [1, 2.5, 3, 4, 5, 6], 2, 3), (1, [255, -0.01], 2, 1)])
+
+
 def test_a_delivered_row_gets_its_first_fault(spark, workspace):
     contents = [(None, None), (1, None), (1, [0.0]), (1, [INF] * 784), (1, GREY)]
     rows = delivered(spark, *((i % 2, 7, at(0), *content) for i, content in enumerate(contents)))

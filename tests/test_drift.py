@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from glyphmill.errors import InvalidDataError, NotFoundError
 from glyphmill.operators import drift
@@ -95,12 +96,24 @@ def test_a_missing_or_broken_baseline_is_an_error(spark, tmp_path):
 
 
 def test_site_baselines_are_replaced_together(spark, tmp_path):
-    baselines, schema = SiteBaselines(spark, str(tmp_path)), "site_code string, bin long, share double"
+    baselines, schema = SiteBaselines(spark, str(tmp_path / "sites")), "site_code string, bin long, share double"
     baselines.write(local_frame(spark, [("gone", 0, 1.0)], schema))
     shares = [("a", 10, 1 / 3), ("a", 2, 2 / 3), *((site, -1, 1.0) for site in ("A", "", "x/y=z %", "007"))]
     baselines.write(local_frame(spark, shares, schema))
     assert_rows(baselines.read(), shares, tolerance=0)
-    [file] = Path(*baselines.files.folders()).glob("site_code=a/part-*")
+    assert len(list((tmp_path / "sites").rglob("part-*"))) == 5
+    [file] = (tmp_path / "sites").glob("site_code=a/part-*")
     assert list(json.loads(file.read_text())) == ["2", "10"]
     baselines.write(local_frame(spark, [], schema))
     assert_rows(baselines.read(), [])
+
+
+@pytest.mark.parametrize("by", [[], ["site"]])
+def test_a_report_with_too_many_labels_fails_instead_of_being_cut(spark, by):
+    def report(n_labels):
+        rows = spark.range(-1, n_labels).selectExpr("nullif(id, -1) AS label", "'a' AS site")
+        return drift.drift_report(rows, drift.distribution(labels(spark, [0])), by=by).first()
+
+    assert report(drift.MAX_BINS).n == drift.MAX_BINS
+    with pytest.raises(PySparkException, match="categories"):
+        report(3 * drift.MAX_BINS)

@@ -1,13 +1,17 @@
 """Run history on small cases: imports, logging, series and ranking."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from glyphmill.errors import NotFoundError
 from glyphmill.operators import metrics, runs
-from glyphmill.plans import history
+from glyphmill.operators.registry import current_stages
+from glyphmill.plans import history, promote
+from glyphmill.settings import RegistrySettings, Settings, TrackingSettings
 from glyphmill.sources import tracking
 from glyphmill.sources.stored import StoredTable
 from glyphmill.sources.tables import SCHEMAS
+from glyphmill.sources.workspace import Workspace
 from tests.support import INF, NAN, assert_rows, at, file_tree, table
 
 RUN, OTHER = "a" * 32, "b" * 32
@@ -58,23 +62,74 @@ def test_importing_a_folder_twice(spark, workspace):
     assert_rows(listed, [(RUN, "1", "first", None, at(0), at(1), None, "active", 1, 1, 1)])
     assert (stored.experiments.read().count(), stored.runs.read().count()) == (1, 1)
     assert_rows(stored.metrics.read(), [(RUN, "worker/loss", -INF, 1, at(1))] * 2)
-    assert_rows(stored.params.read().union(stored.tags.read()), [(RUN, "lr", " 0.1\n"), (RUN, "note", "")])
+    entries = stored.params.read().union(stored.tags.read()).select("run_id", "name", "val")
+    assert_rows(entries, [(RUN, "lr", " 0.1\n"), (RUN, "note", "")])
     assert_rows(stored.artifacts.read().select("name"), [("metrics/loss",), ("model/MLmodel",)])
     rejected = workspace.quarantined("tracking").groupBy("file_path").count()
     assert_rows(rejected, [(f"1/{OTHER}/meta.yaml", 1), (f"1/{RUN}/metrics/worker/loss", 3)])
 
 
+def version_file(stage):
+    return f"creation_timestamp: {millis(0)}\ncurrent_stage: {stage}\n"
+
+
+@pytest.mark.parametrize("order", [("old", "new"), ("new", "old")])
+def test_the_newer_copy_of_a_folder_wins_in_either_order(spark, workspace, order):
+    states = {
+        "old": ("active", run_file(RUN, status=1), "Staging", 1),
+        "new": ("deleted", run_file(RUN, end=2), "Archived", 9),
+    }
+    for copy in order:
+        lifecycle, run, stage, hour = states[copy]
+        contents = {"1/meta.yaml": f"name: e\nlifecycle_stage: {lifecycle}\n", f"1/{RUN}/meta.yaml": run}
+        contents |= {f"1/{RUN}/tags/note": copy, f"1/{RUN}/artifacts/summary.txt": f"Total params: {hour}"}
+        files = file_tree(spark, contents | {"models/m/version-1/meta.yaml": version_file(stage)})
+        history.import_tracking_store(workspace, files.withColumn("modified_at", F.lit(at(hour))))
+    stored = workspace.history
+    state = stored.runs.read().select("run_status", "end_time", "description", "n_params")
+    assert_rows(state, [("FINISHED", at(2), "new", 9)])
+    assert_rows(stored.tags.read().select("val"), [("new",)])
+    assert_rows(stored.experiments.read().select("lifecycle_stage"), [("deleted",)])
+    assert_rows(current_stages(workspace.registry.events()).select("stage"), [("Archived",)])
+
+
+def test_imported_runs_are_described_by_the_configured_tag_and_summary(spark, tmp_path):
+    contents = {f"1/{RUN}/meta.yaml": run_file(RUN, end=1.5), f"1/{OTHER}/meta.yaml": run_file(OTHER, end=-1)}
+    contents |= {f"1/{RUN}/tags/about.text": " mine\n", f"1/{RUN}/tags/note": "other"}
+    contents[f"1/{RUN}/artifacts/layers (1).txt"] = "Total params: some\nTotal params: 13,808\nTotal params: 1"
+    contents[f"1/{RUN}/metrics/test_accuracy"] = "1 0.9 1\n2 nan 2\n2 0.5 2"
+    workspace = Workspace(spark, str(tmp_path), Settings(tracking=TrackingSettings("about.text", "layers (1).txt")))
+    compared = history.compare_imported_runs(workspace, file_tree(spark, contents))
+    assert_rows(compared, [(RUN, " mine\n", 90, 13_808, NAN, None, None, None), (OTHER, *[None] * 7)])
+
+
+@pytest.mark.parametrize("experiment", ["main", "unknown"])
+def test_versions_count_on_from_an_imported_registry(spark, tmp_path, caplog, experiment):
+    contents = {"1/meta.yaml": "name: main\n", f"1/{RUN}/meta.yaml": run_file(RUN)}
+    contents |= {"1/models/m-1/meta.yaml": f"name: model\nsource_run_id: {RUN}\n", "1/models/m-1/artifacts/MLmodel": ""}
+    stages = {"m/version-04": "None", "m/version-4": "Production", "m/version-6": "Staging", "m/version-9": "null"}
+    contents |= {f"models/{folder}/meta.yaml": version_file(stage) for folder, stage in stages.items()}
+    workspace = Workspace(spark, str(tmp_path), Settings(registry=RegistrySettings(experiment, model_name="m")))
+    history.import_tracking_store(workspace, file_tree(spark, contents))
+    versions = promote.promote_from_tracking_folder(workspace, file_tree(spark, contents))
+    new = [("m", 7, "Production", RUN, True, True)] * (experiment == "main")
+    assert_rows(versions, [("m", 4, "Production", None, False, not new), ("m", 6, "Staging", None, False, False), *new])
+    assert_rows(workspace.registry.events().select("source"), [(None,)] * 2 + [(f"runs:/{RUN}/model",)] * 3 * len(new))
+    assert_rows(workspace.quarantined("tracking").select("file_path"), [("models/m/version-9/meta.yaml",)])
+    assert ("no run was registered" in caplog.text) == (not new)
+
+
 def test_nested_fields_of_a_version_file_do_not_count(spark):
     text = f"creation_timestamp: {millis(1)}\ncurrent_stage: None\nparams:\n  run_id: inner\n"
     files = file_tree(spark, {"models/m/version-07/meta.yaml": text, "models/m/version-8/meta.yaml": text[:34]})
     versions, rejected = tracking.read_versions(files)
-    assert_rows(versions.drop("file_path"), [("m", 7, "None", None, None, at(1))])
+    assert_rows(versions.drop(*tracking.ORIGIN), [("m", 7, "None", None, None, at(1))])
     assert rejected.first().file_path == "models/m/version-8/meta.yaml"
 
 
 def test_a_merge_never_reopens_a_run(spark, tmp_path):
     known = [("open", None, "RUNNING"), ("ended", at(5), "FAILED"), ("same", at(5), "KILLED")]
-    stored = StoredTable(spark, str(tmp_path), SCHEMAS["runs"])
+    stored = StoredTable(spark, str(tmp_path / "runs"), SCHEMAS["runs"])
     stored.replace(table(spark, "runs", "run_id end_time run_status", *known, artifacts=MODEL))
     texts = run_file("open", end=2), run_file("ended", status=1), run_file("same", end=5), run_file("new", status=1)
     files = file_tree(spark, {f"1/{i}/meta.yaml": text for i, text in enumerate(texts)})

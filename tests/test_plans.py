@@ -66,4 +66,4 @@ def test_an_import_lists_artifacts_but_never_opens_them(spark, tmp_path, workspa
     (run / "artifacts" / "weights").unlink()
     import_tracking_store(workspace, files)
     entries = workspace.history.params.read().union(workspace.history.artifacts.read())
-    assert_rows(entries.drop("run_id"), [("lr", "0.1"), ("weights", None)])
+    assert_rows(entries.select("name", "val"), [("lr", "0.1"), ("weights", None)])

@@ -214,14 +214,28 @@ def test_gradient_gives_the_slope_of_the_loss(result, splits, layers):
     assert slope == pytest.approx((high - low) / (2 * step), rel=1e-4)
 
 
-@pytest.mark.parametrize(
-    "mode",
-    [
-        pytest.param("batch", marks=query(run=requests.classify_requests)),
-        pytest.param("stream", marks=query(run=streams.classify_requests_stream)),
-    ],
-)
-def test_answers_to_requests(result, logged, answered, mode):
+@query(run=requests.classify_requests)
+def test_answers_to_requests(result, sql, layers):
+    bodies = rows_of(sql("SELECT DISTINCT request_id, body FROM predict_requests"))
+    parsed = {request_id: brute_force.parse_request(body, coerce=True) for request_id, body in bodies}
+    valid = [{"id": key, "image": brute_force.request_image(values)} for key, (values, _) in parsed.items() if values]
+    digits = {row["id"]: row["prediction"] for row in add_scores(valid, layers)}
+    assert_rows(result, [(key, digits.get(key), error) for key, (_, error) in parsed.items()])
+
+
+@query(run=datasets.store_nested_images)
+def test_nested_images(result, sql):
+    expected = []
+    for request_id, body in rows_of(sql("SELECT DISTINCT request_id, body FROM predict_requests")):
+        image, shape = brute_force.request_tensor(body)
+        if len(shape) >= 2 and shape[:-2] in ((), (1,)) and all(shape):
+            expected.append((request_id, np.float32(image).ravel().tolist(), *shape[-2:]))
+    assert expected
+    assert_rows(result, expected, tolerance=0)
+
+
+@query(run=streams.classify_requests_stream)
+def test_answers_to_streamed_requests(result, logged, answered):
     digits = {row["request_id"]: row["prediction"] for row in answered}
     assert_rows(result, [(row["request_id"], digits.get(row["request_id"]), row["error"]) for row in logged])
 

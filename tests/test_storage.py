@@ -4,78 +4,104 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
 from glyphmill.session import TUNING, local_frame, shared_folder, spread, tune
-from glyphmill.sources import stored
-from glyphmill.sources.stored import Batch, StoredTable
+from glyphmill.sources.files import Location
+from glyphmill.sources.stored import Batch, Buckets, StoredTable, greatest_by
+from glyphmill.sources.tables import read_table
 from glyphmill.sources.trees import read_folder
 from tests.support import assert_rows
 
 SCHEMA = "key long, n long"
+GREATEST = greatest_by(["key"], ["n"])
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+@pytest.fixture
+def rows(spark):
+    return lambda *keys, n=1: local_frame(spark, [(key, n) for key in keys], SCHEMA).coalesce(1)
 
 
 @pytest.fixture
-def rows(spark):
-    return lambda *keys: local_frame(spark, [(key, 1) for key in keys], SCHEMA).coalesce(1)
+def open_table(spark, tmp_path):
+    """Opens one and the same table, as a new job would."""
+    return lambda count=4: StoredTable(spark, str(tmp_path / "my table"), SCHEMA, buckets=Buckets(F.col("key"), count))
+
 
+def assert_stored(table, expected):
+    """The library and a plain reader of the folder both see these rows."""
+    assert_rows(table.read(), expected)
+    assert_rows(table.spark.read.parquet(table.path).select("key", "n"), expected)
 
-def test_a_failed_write_leaves_the_old_table(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), SCHEMA).replace(rows(1, 2))
+
+def test_a_failed_write_leaves_the_old_table_and_no_draft(spark, tmp_path, open_table, rows):
+    table = open_table().replace(rows(1, 2))
     failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("key"))
     with pytest.raises(PySparkException, match="stop"):
         table.replace(failing)
-    assert_rows(table.read(), [(1, 1), (2, 1)])
-    assert len(table.unused_folders()) == 1
-
+    assert_stored(table, [(1, 1), (2, 1)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
-def test_a_frame_that_was_read_outlives_later_writes(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
-    assert table.read().isEmpty()
-    before = table.initialize(rows(1)).initialize(rows(2)).read()
-    assert table.replace(rows()).read().isEmpty()
-    assert_rows(before, [(1, 1)])
 
+def test_a_table_is_really_replaced_even_by_nothing(open_table, rows):
+    assert open_table().read().isEmpty() and not open_table().exists()
+    assert_stored(open_table().initialize(rows(1)).initialize(rows(2)), [(1, 1)])
+    assert_stored(open_table().replace(rows(2)), [(2, 1)])
+    assert_stored(open_table().replace(rows()), [])
+    assert_stored(open_table().append(rows(3)).upsert(rows(4), GREATEST), [(3, 1), (4, 1)])
 
-def test_a_second_writer_fails_instead_of_losing_rows(spark, tmp_path, rows):
-    def let_another_writer_in(merged):
-        StoredTable(spark, str(tmp_path), SCHEMA).append(rows(2))
-        return merged
 
-    with pytest.raises(Py4JJavaError, match="already exists"):
-        StoredTable(spark, str(tmp_path), SCHEMA, let_another_writer_in).upsert(rows(1))
-    assert_rows(StoredTable(spark, str(tmp_path), SCHEMA).read(), [(2, 1)])
+def test_a_job_removes_only_what_it_wrote_itself(spark, tmp_path, open_table, rows):
+    open_table().replace(rows(1))
+    job = open_table().replace(rows(2)).replace(rows(3))
+    open_table().append(rows(4))
+    job.replace(rows(5))
+    kept = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "_replaced" / "my table"))
+    assert_rows(kept.select("key"), [(1,), (3,), (4,)])
 
 
-def test_appends(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "SMALL_SEGMENTS", 2)
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
+def test_appends(open_table, rows):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0)):
-        table.append(rows(1, None), batch)
-    table.append_new(rows(1, None, 2, 2))
-    assert_rows(table.read(), [(1, 1), (None, 1), (2, 1)] * 2)
-    assert len(table.folders()) == 1
-
-
-@pytest.mark.parametrize("small_bytes", [0, stored.SMALL_BYTES])
-def test_upserts_keep_few_segments(spark, tmp_path, rows, monkeypatch, small_bytes):
-    monkeypatch.setattr(stored, "SMALL_BYTES", small_bytes)
-    monkeypatch.setattr(stored, "GRACE_COMMITS", 1)
-    [large] = StoredTable(spark, str(tmp_path), SCHEMA, add_up).replace(rows(*range(5000))).folders()
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up)
-    for number in (0, 1, 2, 2, 3, 4):
-        table.upsert(rows(0, -1), Batch("stream", number))
-    assert_rows(table.read().where("key < 2"), [(-1, 5), (0, 6), (1, 1)])
-    assert len(table.folders()) <= (1 if small_bytes else 3)
-    assert (large in table.folders()) == (small_bytes == 0)
-    assert Path(large).exists() and len(table.unused_folders()) <= 2
+        table = open_table().append(rows(1, None), batch)
+    assert_stored(table.append_new(rows(1, None, 2, 2)), [(1, 1), (None, 1), (2, 1)] * 2)
+
+
+def test_an_upsert_stores_one_row_per_key_and_rewrites_only_its_buckets(tmp_path, open_table, rows):
+    open_table().upsert(rows(*range(8), 0), GREATEST)
+    files = set((tmp_path / "my table").rglob("*.parquet"))
+    for n in (3, 3, 2):
+        table = open_table().upsert(rows(1, 9, n=n), GREATEST)
+    assert_stored(table, [(key, 3 if key in (1, 9) else 1) for key in (*range(8), 9)])
+    assert [file.parent.name for file in files if not file.exists()] == ["bucket=1-of-4"]
+    with pytest.raises(SettingsError, match="5 buckets"):
+        open_table(5).upsert(rows(1), GREATEST)
+
+
+@pytest.mark.parametrize("n_renames", range(5))
+def test_a_stop_among_the_renames_leaves_the_old_table_or_the_new(open_table, rows, monkeypatch, n_renames):
+    open_table().replace(rows(0, 1, 2))
+    move_to, allowed = Location.move_to, iter(range(n_renames))
+
+    def move_or_stop(self, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        open_table().upsert(rows(0, 1, n=2), GREATEST)
+    expected = [(0, 2), (1, 2), (2, 1)] if n_renames else [(0, 1), (1, 1), (2, 1)]
+    assert_rows(open_table().read(), expected)
+    assert_stored(open_table().append(rows(7)), [*expected, (7, 1)])
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, small_data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, small_data_dir, "runs")
+    assert session.conf.getAll == before
 
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
