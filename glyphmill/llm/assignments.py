@@ -59,8 +59,8 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+\s*+|(?=["']))""")
-_REFERENCE = re.compile(r"\$\{([\w.]++)\}|\A\$([A-Za-z_]\w*+)\Z|%\((\w++)\)s")
-_FORMAT_REFERENCE = re.compile(r"\{([\w.]++)\}")
+_INTERPOLATION = re.compile(r"\$\{([\w.]++)\}|\A\$([A-Za-z_]\w*+)\Z|%\((\w++)\)s")
+_FORMAT_INTERPOLATION = re.compile(r"\{([\w.]++)\}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -74,7 +74,7 @@ class Assignment:
     characters: set[str] = field(default_factory=set)
     length: int = 0
     quoted: bool = False
-    verdict: tuple[float, str] = (0.0, "")
+    rating: tuple[float, str] = (0.0, "")
 
     def add_literal(self, text: str, start: int, end: int) -> None:
         if start < end and not PLACEHOLDER.fullmatch(text, start, end):
@@ -93,11 +93,11 @@ def scored_literals(text: str) -> Iterator[tuple[int, int, float, str]]:
     """The start, end, score and target of each assigned literal. Of the names that it reaches, the worst counts."""
     for assignment in reversed(list(assignments(text))):
         own = (name_sensitivity(assignment.target) * _value_plausibility(assignment), assignment.target)
-        verdict = max(assignment.verdict, own)
+        rating = max(assignment.rating, own)
         for source in assignment.sources:
-            source.verdict = max(source.verdict, verdict)
+            source.rating = max(source.rating, rating)
         for start, end in assignment.literals:
-            yield start, end, *verdict
+            yield start, end, *rating
 
 
 def assignments(text: str) -> Iterator[Assignment]:
@@ -133,12 +133,12 @@ def _read_value(text: str, position: int, assignment: Assignment, constants: dic
         else:
             assignment.quoted |= term["bare"] is None
             start, end = term.span("bare" if term["bare"] else "string")
-            references = _FORMAT_REFERENCE if "f" in (term["prefix"] or "") else _REFERENCE
+            pattern = _FORMAT_INTERPOLATION if "f" in (term["prefix"] or "") else _INTERPOLATION
             done = start
-            for reference in references.finditer(text[start:end]):
-                assignment.add_literal(text, done, start + reference.start())
-                done = start + reference.end()
-                if source := constants.get(reference[reference.lastindex]):
+            for hole in pattern.finditer(text[start:end]):
+                assignment.add_literal(text, done, start + hole.start())
+                done = start + hole.end()
+                if source := constants.get(hole[hole.lastindex]):
                     assignment.add_source(source)
             assignment.add_literal(text, done, end)
         if not (joiner := _JOINER.match(text, term.end())):

@@ -45,7 +45,8 @@ class FmIndex:
         self._transform = WaveletTree(text[order - 1])
         self._owner_minima = _range_minima(np.repeat(owners, np.diff(offsets) + 1)[order])
         self._lcp = np.append(lcp, 0)
-        self._enclosing = np.stack([_previous_smaller(self._lcp), self._size - _previous_smaller(self._lcp[::-1])[::-1]])
+        next_smaller = self._size - _previous_smaller(self._lcp[::-1])[::-1]
+        self._enclosing = np.stack([_previous_smaller(self._lcp), next_smaller])
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """For each symbol, the length of the longest string that starts there and that a smaller owner holds too.

@@ -101,8 +101,9 @@ def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(
     """
     dropped = near_duplicate_classes(docs, rule).where(~F.col("kept"))
     row_no, by_text = spare_name(), Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn(row_no, F.row_number().over(by_text))
-    return kept.where((F.col(row_no) == 1) | F.col("doc_id").isNull()).select(docs["*"])
+    kept = docs.dropna(subset="doc_id").join(dropped, "doc_id", "left_anti")
+    kept = kept.withColumn(row_no, F.row_number().over(by_text)).where(F.col(row_no) == 1).drop(row_no)
+    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -109,7 +109,8 @@ def near_duplicate_classes(texts, width, percent):
     links = [
         (left, right)
         for (left, small), (right, large) in combinations(sorted(sets.items(), key=lambda item: len(item[1])), 2)
-        if small and 100 * len(small) >= percent * len(large) and 100 * len(small & large) >= percent * len(small | large)
+        if small and 100 * len(small) >= percent * len(large)
+        if 100 * len(small & large) >= percent * len(small | large)
     ]
     return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in components(sets, links).items()]
 

@@ -35,7 +35,8 @@ def test_every_byte_belongs_to_one_record_in_tables_and_in_folders(spark, tmp_pa
     for name, parts in files.items():
         content = b""
         for part, record_id in parts:
-            expected.append(("r", name, len(content), len(part), hashlib.sha256(part).digest(), bool(record_id), record_id))
+            digest = hashlib.sha256(part).digest()
+            expected.append(("r", name, len(content), len(part), digest, bool(record_id), record_id))
             content += part
         (tmp_path / name).write_bytes(content)
         archives.append(("r", name, content or None))

@@ -26,7 +26,7 @@ def test_every_notice_is_found_in_full_amid_other_text(spark):
 
 def test_a_notice_may_differ_in_words_but_not_in_its_mandatory_phrase(spark):
     texts = {
-        1: "Permission is hereby granted, free of charge, to any team obtaining a copy of this font and associated files",
+        1: "Permission is hereby granted, free of charge, to any team obtaining a copy of this font and its files",
         2: "Permission is hereby refused, free of charge, to any person obtaining a copy of this software granted",
         3: "I once read the Mozilla Public License",
         4: "Licensed under CC BY-NC 4.0",
@@ -39,7 +39,7 @@ def test_a_notice_may_differ_in_words_but_not_in_its_mandatory_phrase(spark):
 
 
 def test_each_row_is_scanned_on_its_own_whatever_its_id(spark):
-    docs = documents(spark, [(1, "mit license"), (1, "mit license"), (1, "mit x"), (1, "x license"), (None, "mit license")])
+    docs = documents(spark, [(1, "mit license")] * 2 + [(1, "mit x"), (1, "x license"), (None, "mit license")])
     assert_rows(scan_licenses(docs).select("doc_id", "n_base"), [(1, 1), (1, 1), (1, 0), (1, 0), (None, 1)])
 
 
