@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.llm.arrays import mix, rows_of
+from glyphmill.llm.arrays import mix, rows_of, run_starts
 from glyphmill.llm.frames import slices
 from glyphmill.llm.symbols import Words
 
 SLOTS = 1 << 16
 DIMENSIONS = 32
 NONZEROS = 4
-N_FEATURES = 3 * (DIMENSIONS + 1) + 1
+N_FEATURES = 3 * (DIMENSIONS + 1) + 2
 
 # Tasks hand in their sums as this many blocks of the table. So many tasks' blocks are added up at a time.
 _BLOCKS = 1024
@@ -49,7 +49,8 @@ def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
     """``N_FEATURES`` numbers for each text, from all its words.
 
     They are the means of the words' context vectors, of their index vectors and of the index vectors of their
-    shapes; the length of each mean, which is great where a text lacks variety; and the size of the text.
+    shapes; the length of each mean, which is great where a text lacks variety; the share of words whose vector
+    is that of the word before; and the size of the text.
     """
     words = Words(texts)
     hashes, rows, counts = words.hashes(), rows_of(words.offsets), np.diff(words.offsets)
@@ -65,7 +66,8 @@ def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
         sums.append(totals.reshape(contexts.shape) / np.sqrt(NONZEROS))
     means = [total / np.maximum(counts, 1)[:, None] for total in sums]
     lengths = [np.linalg.norm(mean, axis=1) for mean in means]
-    return np.column_stack([*means, *lengths, np.log1p(counts) / 10]).astype(np.float32)
+    repeats = np.bincount(rows[~run_starts(rows, hashes)], minlength=len(texts)) / np.maximum(counts, 1)
+    return np.column_stack([*means, *lengths, repeats, np.log1p(counts) / 10]).astype(np.float32)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
