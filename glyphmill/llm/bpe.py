@@ -1,16 +1,14 @@
 """Byte-pair encoding (BPE) and decoding with the vocabulary of a ``tokenizers`` JSON file.
 
-The file's own rules normalise a text and split it into words. The merges are done here: a word is a
-contiguous array of parts beside an array of the ranks of their adjacent pairs.
+The file's own rules normalise a text and split it into words. The merges are done here: a short word is a
+contiguous array of parts beside an array of the ranks of their adjacent pairs, and all words of one length
+are merged together, as the rows of a matrix.
 """
 
 import heapq
 import json
 import re
-import sys
-from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,25 +19,42 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from glyphmill.errors import SettingsError
-from glyphmill.llm.arrays import list_column, offsets_of
-from glyphmill.llm.frames import annotate
-from glyphmill.llm.symbols import encoded
+from glyphmill.llm.arrays import list_column, offsets_of, ranges, rows_of
+from glyphmill.llm.frames import Annotator, annotate
+from glyphmill.llm.symbols import Words, binary_column
 
 MAX_FILE_BYTES = 64 << 20
-SHORT_WORD = 128
+SHORT_WORD = 64
 
-_CACHED_CHUNKS = 1 << 18
-_NO_MERGE = sys.maxsize
+# A task encodes about this much text at a time, and remembers the ids of up to this much distinct text.
+_SLICE_BYTES, _REMEMBERED_BYTES = 4 << 20, 8 << 20
 
+_NO_MERGE = np.iinfo(np.int32).max
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+
+def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, and ``n_tokens``.
 
     Nothing is truncated, padded or added, but a special token that is spelled out in a text gets its id.
-    A null text has no tokens. Every row is encoded on its own.
+    A null text has no tokens. Every row is encoded on its own. With ``packed``, ``packed_ids`` holds the ids
+    once more, as little-endian unsigned 32-bit integers.
     """
     definition = _broadcast_definition(docs, tokenizer_path)
-    return annotate(docs, ["text"], "ids array<int>, n_tokens long", lambda: Encoder(definition.value).encode)
+
+    def make_encoder() -> Annotator:
+        encoder = Encoder(definition.value)
+
+        def columns(texts: pa.Array) -> Sequence:
+            ids = encoder.encode(texts)
+            sizes = ids.value_lengths().to_numpy()
+            if not packed:
+                return ids, sizes
+            return ids, sizes, binary_column(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes))
+
+        return columns
+
+    schema = "ids array<int>, n_tokens long" + (", packed_ids binary" if packed else "")
+    return annotate(docs, ["text"], schema, make_encoder, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,97 +82,159 @@ def _broadcast_definition(rows: DataFrame, path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
+def _text_rules(parsed: dict) -> Tokenizer:
+    """The file's normaliser, splitter and decoder, without its vocabulary and merges."""
+    return Tokenizer.from_str(json.dumps({**parsed, "model": {**parsed["model"], "vocab": {}, "merges": []}}))
+
+
+class Merges:
+    """A vocabulary's letters and ranked merges, as arrays."""
+
+    def __init__(self, model: dict) -> None:
+        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        letters = {token[0] for token in vocabulary if token}
+        self._letter_ids = np.full((2, max(map(ord, letters)) + 2), -1, np.int32)
+        for letter in letters:
+            self._letter_ids[:, ord(letter)] = vocabulary.get(letter, -1), vocabulary.get(letter + suffix, -1)
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merged = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
+        self._rank_of = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self._pairs, self._ranks = np.array([*sorted(self._rank_of.items()), (1 << 62, _NO_MERGE)]).T.copy()
+
+    def apply(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of each non-empty word. A letter that the vocabulary lacks is skipped."""
+        points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        points, offsets = np.minimum(points, self._letter_ids.shape[1] - 1), offsets_of([len(word) for word in words])
+        parts = self._letter_ids[0, points]
+        parts[offsets[1:] - 1] = self._letter_ids[1, points[offsets[1:] - 1]]
+        sizes = np.bincount(rows_of(offsets)[parts >= 0], minlength=len(words))
+        parts, starts = parts[parts >= 0], offsets_of(sizes)[:-1]
+
+        long_words = np.flatnonzero(sizes > SHORT_WORD)
+        self._merge_short(parts, starts, sizes)
+        for word in long_words:
+            merged = self._merge_long(parts[starts[word] : starts[word] + sizes[word]].tolist())
+            parts[starts[word] : starts[word] + len(merged)], sizes[word] = merged, len(merged)
+        return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), parts[ranges(starts, sizes)])
+
+    def _merge_short(self, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Merge the short words in place. A word that loses a boundary joins the matrix of the next shorter ones."""
+        words = np.zeros(0, np.int64)
+        parts, ranks = np.zeros((0, SHORT_WORD), np.int32), np.zeros((0, SHORT_WORD - 1), np.int32)
+        for size in range(SHORT_WORD, 0, -1):
+            joining = np.flatnonzero(sizes == size)
+            letters = flat[starts[joining, None] + np.arange(size)]
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, letters])
+            ranks = np.concatenate([ranks, self._rank(letters[:, :-1], letters[:, 1:])])
+
+            done = ranks.min(axis=1, initial=_NO_MERGE) == _NO_MERGE
+            flat[starts[words[done], None] + np.arange(size)], sizes[words[done]] = parts[done], size
+            if size > 1:
+                words, (parts, ranks) = words[~done], self._merge_once(parts[~done], ranks[~done])
+
+    def _merge_once(self, parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In each row, scan for the least rank, delete that boundary, and refresh the ranks on both sides."""
+        (n_words, n_ranks), rows, places = ranks.shape, np.arange(len(ranks)), ranks.argmin(axis=1)
+        parts = parts[np.arange(n_ranks + 1) != places[:, None]].reshape(n_words, n_ranks)
+        parts[rows, places] = self._merged[ranks[rows, places]]
+        ranks = ranks[np.arange(n_ranks) != places[:, None]].reshape(n_words, n_ranks - 1)
+        for boundaries in (places - 1, places):
+            inside = (boundaries >= 0) & (boundaries < n_ranks - 1)
+            row, left = rows[inside], boundaries[inside]
+            ranks[row, left] = self._rank(parts[row, left], parts[row, left + 1])
+        return parts, ranks
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE).astype(np.int32)
+
+    def _merge_long(self, letters: list[int]) -> list[int]:
+        """The same merges in the same order, taken from a heap, since scanning a long word takes quadratic time."""
+        parts, heap = [-1, *letters, -1], []
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+
+        def rank_at(place: int) -> int | None:
+            return self._rank_of.get(parts[place] << 32 | parts[after[place]])
+
+        def offer(*places: int) -> None:
+            for place in places:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(heap, (rank, place))
+
+        offer(*range(1, len(letters)))
+        while heap:
+            rank, place = heapq.heappop(heap)
+            if rank_at(place) == rank:
+                right = after[place]
+                parts[place], parts[right] = int(self._merged[rank]), -1
+                after[place], before[after[right]] = after[right], place
+                offer(before[place], place)
+        return [part for part in parts if part >= 0]
+
+
 class Encoder:
-    """One task's encoder. It remembers the ids of the stretches between white space that it saw last."""
+    """One task's encoder. If the tokenizer drops white space, each distinct *chunk* between it is encoded once."""
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        model = parsed["model"]
-        rules = Tokenizer.from_str(json.dumps({**parsed, "model": {**model, "vocab": {}, "merges": []}}))
+        rules, self._merges = _text_rules(parsed), Merges(parsed["model"])
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self._vocabulary = vocabulary = model["vocab"]
-        self._suffix = model.get("end_of_word_suffix") or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged = [vocabulary[left + right] for left, right in pairs]
-        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        added = sorted(parsed["added_tokens"], key=lambda token: -len(token["content"]))
+        self._added = {token["content"]: number for number, token in enumerate(added)}
+        self._added_ids = pa.array([[token["id"]] for token in added], pa.list_(pa.int32()))
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
         self._drops_spaces = self._words("a \t\nb") == ["a", "b"] and not re.search(r"\s", "".join(self._added))
-        self._remembered_ids = lru_cache(_CACHED_CHUNKS)(self._packed_ids)
-
-    def encode(self, texts: pa.Array) -> Sequence:
-        """The ids of each text, and their number."""
-        packed = []
-        for text in encoded(texts):
-            chunks = text.split() if self._drops_spaces else [text]
-            ids = [self._remembered_ids(c) if len(c) <= SHORT_WORD else self._packed_ids(c) for c in chunks]
-            packed.append(b"".join(ids))
-        sizes = np.array([len(ids) // 4 for ids in packed], np.int64)
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), ids), sizes
-
-    def _packed_ids(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece in self._added_pattern.split(chunk.decode(errors="replace")):
-            if piece in self._added:
-                ids.append(self._added[piece])
-                continue
-            for word in self._words(piece):
-                letters = [*word[:-1], word[-1] + self._suffix]
-                parts = [self._vocabulary[letter] for letter in letters if letter in self._vocabulary]
-                ids.extend(self._merge_short(parts) if len(parts) <= SHORT_WORD else self._merge_long(parts))
-        return ids.tobytes()
+        self._known, self._known_ids = pa.array([], pa.binary()), self._added_ids[:0]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        if not self._drops_spaces:
+            return self._encode_chunks(texts.cast(pa.binary()).fill_null(b""))
+        words = Words(texts)
+        chunks = pa.concat_arrays([self._known, words.strings()]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.dictionary[len(self._known) :])])
+        per_text = _concatenated(ids.take(chunks.indices[len(self._known) :]), words.offsets)
+        if chunks.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = chunks.dictionary, ids
+        return per_text
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Number the added tokens and then the distinct words, merge those, and put each chunk's together."""
+        numbers, sequence, offsets = {}, [], [0]
+        for chunk in chunks.to_pylist():
+            for piece in self._added_pattern.split(chunk.decode(errors="replace")):
+                if piece in self._added:
+                    sequence.append(self._added[piece])
+                else:
+                    sequence += [len(self._added) + numbers.setdefault(w, len(numbers)) for w in self._words(piece)]
+            offsets.append(len(sequence))
+        ids = pa.concat_arrays([self._added_ids, self._merges.apply(list(numbers))])
+        return _concatenated(ids.take(np.array(sequence, np.int64)), np.array(offsets))
 
     def _words(self, text: str) -> list[str]:
         text = self._normalizer.normalize_str(text) if self._normalizer else text
         words = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
         return [word for word, _ in words if word]
 
-    def _merge_short(self, parts: list[int]) -> list[int]:
-        """Scan for the least rank, delete that boundary, and refresh the ranks on both sides of the new part."""
-        rank_of = self._ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) != _NO_MERGE:
-            place = ranks.index(least)
-            parts[place] = self._merged[least]
-            del parts[place + 1], ranks[place]
-            if place > 0:
-                ranks[place - 1] = rank_of((parts[place - 1], parts[place]), _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of((parts[place], parts[place + 1]), _NO_MERGE)
-        return parts
 
-    def _merge_long(self, letters: list[int]) -> list[int]:
-        """The same merges in the same order, taken from a heap, since scanning a long word takes quadratic time."""
-        parts = [None, *letters, None]
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        heap = [(self._ranks[pair], place) for place, pair in enumerate(zip(parts, parts[1:])) if pair in self._ranks]
-        heapq.heapify(heap)
-        while heap:
-            rank, place = heapq.heappop(heap)
-            right = after[place]
-            if self._ranks.get((parts[place], parts[right])) != rank:
-                continue
-            parts[place], parts[right] = self._merged[rank], None
-            after[place], before[after[right]] = after[right], place
-            for left in (before[place], place):
-                if (pair := (parts[left], parts[after[left]])) in self._ranks:
-                    heapq.heappush(heap, (self._ranks[pair], left))
-        return [part for part in parts if part is not None]
+def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """The lists between each two offsets, joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
 class Decoder:
     """One task's decoder."""
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokens = {token_id: token for token, token_id in tokenizer.get_vocab().items()}
+        parsed = json.loads(definition)
+        tokens = {token_id: token for token, token_id in parsed["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens, default=0) + 2)], pa.string())
-        self._decoder = tokenizer.decoder
+        self._decoder = _text_rules(parsed).decoder
 
     def decode(self, lists: pa.Array) -> Sequence:
-        """The text of each list of ids."""
+        """The text of each list of ids, as a single column."""
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         rows = pc.list_parent_indices(lists).filter(tokens.is_valid()).to_numpy()

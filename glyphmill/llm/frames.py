@@ -31,13 +31,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, by the length of their values in a string, binary or list column."""
     for batch in batches:
         values = batch.column(column)
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
         offsets = offsets_of(np.maximum(lengths.fill_null(0).to_numpy(), 64))
-        cuts = np.flatnonzero(run_starts(offsets[:-1] // SLICE_BYTES)).tolist()
+        cuts = np.flatnonzero(run_starts(offsets[:-1] // size)).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -64,7 +64,9 @@ def blocks(batches: Iterable[pa.RecordBatch], key: str, weight: str, limit: int)
         yield pa.concat_batches(held)
 
 
-def annotate(rows: DataFrame, inputs: Sequence[str], schema: str, make: Callable[[], Annotator]) -> DataFrame:
+def annotate(
+    rows: DataFrame, inputs: Sequence[str], schema: str, make: Callable[[], Annotator], slice_size: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema`` to every row, without a shuffle. Only the ``inputs`` go to Python.
 
     ``make`` is called once in each task. What it returns maps a slice of the input columns, cut by
@@ -76,7 +78,7 @@ def annotate(rows: DataFrame, inputs: Sequence[str], schema: str, make: Callable
     @F.arrow_udf(struct)
     def annotations(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         annotator = make()
-        for batch in slices(map(pa.RecordBatch.from_struct_array, values), 0):
+        for batch in slices(map(pa.RecordBatch.from_struct_array, values), 0, slice_size):
             columns = [
                 column.cast(field.type, safe=False) if isinstance(column, pa.Array) else pa.array(column, field.type)
                 for column, field in zip(annotator(*batch.columns), fields, strict=True)

@@ -4,10 +4,8 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``ben
 ``embeddings`` (vec_id, embedding). Long results, such as texts and token lists, are given as SHA-256 digests.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +32,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
     path = tokenizer_path(tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), path), path).select(
-        "doc_id", "n_tokens", ids_digest("ids").alias("ids_sha256"), _digest("decoded")
-    )
+    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), path, packed=True), path)
+    return decoded.select("doc_id", "n_tokens", _digest("packed_ids").alias("ids_sha256"), _digest("decoded"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
