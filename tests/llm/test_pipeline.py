@@ -24,7 +24,7 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
-    docs = documents(spark, CLEAN | JUNK | PLANTED).selectExpr("*", "'own' AS score", "long(length(text)) AS n_chars")
+    docs = documents(spark, CLEAN | JUNK | PLANTED).withColumns({"score": F.lit("own"), "n_chars": F.length("text")})
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | JUNK if doc_id % 4]
     docs.write.parquet(f"{folder}/documents.parquet")
     local_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
