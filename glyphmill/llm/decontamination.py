@@ -17,6 +17,9 @@ from glyphmill.session import Shipped, staged
 # The most benchmark text that is broadcast. Its hash set takes about ten times as much memory.
 BROADCAST_BYTES = 8 << 20
 
+# A sieve tells hashes by at most this many leading bits, and then takes 32 MiB.
+_SIEVE_BITS = 28
+
 _HITS = f"n_words long, n_hit long, spans {SPANS}, item_ids array<string>"
 
 
@@ -33,7 +36,8 @@ def find_contamination(
     strings) and ``contaminated``. A null text has no words. An item with a null id hits but is not listed,
     and repeated items count once. Every document row is judged on its own.
 
-    A benchmark of more than ``broadcast_bytes`` is joined instead, with the same result.
+    A benchmark of more than ``broadcast_bytes`` is joined instead, with the same result. Only a sieve of
+    fixed size is then broadcast, and only the windows that pass it are shuffled.
     """
     if window < 1:
         raise SettingsError("a window must hold at least one word")
@@ -63,8 +67,29 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, remov
     return cut.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
+class _Sieve:
+    """One bit for each hash prefix. All hashes that were added pass, and few others."""
+
+    def __init__(self, prefix_bits: int) -> None:
+        self._shift, self._bits = np.uint64(64 - prefix_bits), np.zeros((1 << prefix_bits) // 64, np.int64)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit word of the sieve that each hash falls in, and its bit there as a mask."""
+        prefixes = (hashes >> self._shift).view(np.int64)
+        return prefixes >> 6, 1 << (prefixes & 63)
+
+    def add(self, slots: np.ndarray, masks: np.ndarray) -> None:
+        np.bitwise_or.at(self._bits, slots, masks)
+
+    def starts(self, words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+        """Where the windows start that pass and lie within one text, given the hashes of all of that width."""
+        slots, masks = self.places(hashes)
+        starts = np.flatnonzero(self._bits.take(slots) & masks)
+        return starts[starts + width <= words.offsets[rows_of(words.offsets, starts) + 1]]
+
+
 class _GramSet:
-    """The distinct windows of a benchmark, sorted by hash, behind a table of hash prefixes that rules out most."""
+    """The distinct windows of a benchmark, sorted by hash, behind a sieve."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
         self._words = Words(items["text"].combine_chunks(), BARE_WORDS)
@@ -78,10 +103,8 @@ class _GramSet:
         self._items = item_nos[rows_of(self._words.offsets, starts[order])]
         self._item_offsets = np.append(firsts, len(order))
         self._widths = np.unique(sizes).tolist()
-        prefix_bits = min(len(firsts).bit_length() + 6, 25)
-        self._shift = np.uint64(64 - prefix_bits)
-        self._prefixes = np.zeros(1 << prefix_bits, bool)
-        self._prefixes[self._hashes >> self._shift] = True
+        self._sieve = _Sieve(min(len(firsts).bit_length() + 8, _SIEVE_BITS))
+        self._sieve.add(*self._sieve.places(self._hashes))
 
     def scan(self, texts: pa.Array) -> Sequence:
         """The hit columns of a batch of texts."""
@@ -99,8 +122,7 @@ class _GramSet:
 
     def _occurrences(self, words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
         """Where windows of one width start in ``words``, above which windows they are."""
-        starts = np.flatnonzero(self._prefixes.take((hashes >> self._shift).view(np.int64)))
-        starts = starts[starts + width <= words.offsets[rows_of(words.offsets, starts) + 1]]
+        starts = self._sieve.starts(words, hashes, width)
         first, last = (np.searchsorted(self._hashes, hashes[starts], side) for side in ("left", "right"))
         starts, grams = np.repeat(starts, last - first), ranges(first, last - first)
         seen = words.excerpts(starts, np.full(len(starts), width))
@@ -125,21 +147,39 @@ def _item_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     return hashes, starts, sizes
 
 
-def _join_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """The hit columns by a join on the windows' words, for a benchmark that no task can hold."""
+def _window_table(items: DataFrame, window: int) -> DataFrame:
+    """The distinct windows of each item, in the shared folder."""
 
-    def item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch["text"], BARE_WORDS)
-            _, starts, sizes = _item_windows(words, window)
-            item_ids = batch["item_id"].take(rows_of(words.offsets, starts))
-            yield pa.record_batch({"gram": words.excerpts(starts, sizes), "size": sizes, "item_id": item_ids})
+            hashes, starts, sizes = _item_windows(words, window)
+            grams = {"gram": words.excerpts(starts, sizes), "hash": hashes.view(np.int64), "size": sizes}
+            yield pa.record_batch({**grams, "item_id": batch["item_id"].take(rows_of(words.offsets, starts))})
+
+    return staged(items.mapInArrow(unfold, "gram binary, hash long, size long, item_id string").distinct(), "windows")
+
+
+def _sieve_of(grams: DataFrame) -> _Sieve:
+    """The largest sieve, filled by Spark. At most one row for each of its 64-bit words is fetched."""
+    prefix = F.shiftrightunsigned("hash", 64 - _SIEVE_BITS)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (prefix % 64).cast("int"))
+    filled = grams.groupBy(F.shiftright(prefix, 6)).agg(F.bit_or(mask)).toArrow()
+    sieve = _Sieve(_SIEVE_BITS)
+    sieve.add(*(column.to_numpy() for column in filled.columns))
+    return sieve
+
+
+def _join_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The hit columns by a join on the windows' words, for a benchmark that no task can hold."""
 
     def text_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = shipped.get()
         for batch in slices(batches, "text"):
             words = Words(batch["text"], BARE_WORDS)
+            hashes = words.hashes()
             for width in widths:
-                starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - width + 1, 0))
+                starts = sieve.starts(words, window_hashes(hashes, width), width)
                 rows, seen = rows_of(words.offsets, starts), words.excerpts(starts, np.full(len(starts), width))
                 yield pa.record_batch({key: batch[key].take(rows), "gram": seen, "start": starts - words.offsets[rows]})
 
@@ -149,7 +189,8 @@ def _join_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         return np.diff(words.offsets), cover.sizes(), cover.spans(), item_ids.fill_null([])
 
     key, spans, item_ids = spare_name(), spare_name(), spare_name()
-    grams = staged(items.mapInArrow(item_windows, "gram binary, size long, item_id string").distinct(), "windows")
+    grams = _window_table(items, window)
+    shipped = Shipped(docs.sparkSession, _sieve_of(grams))
     widths = [row["size"] for row in grams.select("size").distinct().collect()]
     keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     seen = keyed.select(key, "text").distinct().mapInArrow(text_windows, f"{key} binary, gram binary, start long")
