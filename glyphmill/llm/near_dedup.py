@@ -5,8 +5,8 @@
    documents by their token under it. Nodes that are still large go on branching.
 3. Leaves with the same smallest document form a *pool*, so that a group which many trees find is compared
    once. A pool is compared exhaustively, on the full sets, and gives only a spanning forest of its links.
-4. A pool too large for a task, such as a great group of near copies, is compared in overlapping blocks. That
-   connects its bulk. Whatever stays outside is then compared with the whole pool, so no link is lost.
+4. A large pool, such as a great group of near copies, is compared in small overlapping *cells*. That connects
+   its bulk. Whatever stays outside is then compared with the whole pool, block by block, so no link is lost.
 """
 
 import math
@@ -34,11 +34,14 @@ MINHASH_FUNCTIONS = 256
 # The depths at which Spark counts the nodes of the trees. The levels between them are walked without counting.
 DEPTHS = (4, 6, 8)
 
-# A block holds about this many documents at most, and this many of them are compared in a second block too.
-_BLOCK_DOCUMENTS = 512
-_BLOCK_VISITORS = 16
+# A block holds between about so few long documents and so many short ones.
+_BLOCK_DOCUMENTS = (32, 512)
 
-_MATRIX_CELLS = 1 << 22
+# A cell is this part of a block, and about this many of its documents are compared in a second cell too.
+_CELLS_PER_BLOCK = 4
+_CELL_VISITORS = 16
+
+_MATRIX_ENTRIES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -147,7 +150,7 @@ def _walk_trees(sketches: pa.RecordBatch, rule: NearDuplicates) -> pa.RecordBatc
 
 
 def _pools(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The members of each pool, as ``pool``, ``doc_id``, ``weight``, ``block`` and ``n_blocks``."""
+    """The members of each pool, as ``pool``, ``doc_id``, ``weight``, and the pool's ``n_cells`` and ``n_blocks``."""
     members = sketches.select("doc_id", "n_shingles", "tokens").mapInArrow(
         lambda batches: (_walk_trees(batch, rule) for batch in slices(batches, "tokens")),
         "doc_id long, n_shingles long, node long, branches array<int>",
@@ -161,12 +164,13 @@ def _pools(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
         leaves.append(nodes.where(~branches_on))
         members = nodes.where(branches_on).withColumns(child).drop(*totals)
 
-    weight = F.greatest("n_shingles", F.lit(rule.block_shingles // _BLOCK_DOCUMENTS))
-    weight = F.least(weight, F.lit(rule.block_shingles)).alias("weight")
+    heaviest, lightest = (F.lit(rule.block_shingles // count + 1) for count in _BLOCK_DOCUMENTS)
+    weight = F.least(F.greatest("n_shingles", lightest), heaviest).alias("weight")
     pools = union_all(leaves).select("pool", "doc_id", weight).distinct()
     pools = with_group_totals(pools, "pool", {"load": (F.sum, "weight")})
-    pools = pools.withColumn("n_blocks", F.ceil(F.col("load") / rule.block_shingles)).drop("load")
-    return staged(pools.withColumn("block", _draw("home", "n_blocks")), "pools")
+    in_blocks = F.col("load") / rule.block_shingles
+    sizes = {"n_cells": F.ceil(in_blocks * _CELLS_PER_BLOCK), "n_blocks": F.ceil(in_blocks)}
+    return staged(pools.withColumns(sizes).drop("load"), "pools")
 
 
 def _draw(purpose: str, limit: Column | str) -> Column:
@@ -177,12 +181,14 @@ def _draw(purpose: str, limit: Column | str) -> Column:
 def _link_pools(pools: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The components that all links within pools make."""
     texts = staged(texts.join(pools, "doc_id", "left_semi"), "candidates")
-    is_visitor = _draw("visitor", F.lit(rule.block_shingles)) < _BLOCK_VISITORS * F.col("weight")
-    visited = F.when(is_visitor, _draw("visited", "n_blocks")).otherwise(F.col("block"))
-    cells = pools.withColumn("block", F.explode(F.array_distinct(F.array("block", visited))))
-    components = connected_components(_compare(cells, ["pool", "block"], texts, rule))
-
-    cells = staged(_stray_cells(pools.where("n_blocks > 1"), components, rule), "cells")
+    cell_weight, home = F.lit(rule.block_shingles // _CELLS_PER_BLOCK + 1), _draw("home", "n_cells")
+    is_visitor = _draw("visitor", cell_weight) < _CELL_VISITORS * F.col("weight")
+    visited = F.when(is_visitor, _draw("visited", "n_cells")).otherwise(home)
+    cells = pools.withColumn("cell_no", F.explode(F.array_distinct(F.array(home, visited))))
+    components = connected_components(_compare(cells, ["pool", "cell_no"], texts, rule))
+
+    divided = pools.where("n_cells > 1").withColumn("block", _draw("block", "n_blocks"))
+    cells = staged(_stray_cells(divided, components, rule), "cells")
     if cells.isEmpty():
         return components
     return connected_components(components.union(_compare(cells, ["pool", "block", "stray_block"], texts, rule)))
@@ -243,7 +249,7 @@ def _intersection_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.nda
     opens = run_starts(shingles[order])
     repeated = ~(opens & np.roll(opens, -1))
     rows, columns = np.repeat(np.arange(len(sets)), sizes)[order[repeated]], np.cumsum(opens[repeated]) - 1
-    n_columns, step = columns.max(initial=-1) + 1, _MATRIX_CELLS // len(sets) + 1
+    n_columns, step = columns.max(initial=-1) + 1, _MATRIX_ENTRIES // len(sets) + 1
     shared = np.zeros((len(sets), len(sets)), np.int64)
     for first in range(0, n_columns, step):
         part = slice(*np.searchsorted(columns, [first, first + step]))
