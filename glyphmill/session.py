@@ -23,6 +23,7 @@ from glyphmill.errors import SettingsError
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these options. Images are wide and compress some thirty times, so they want
 # smaller file splits and batches than Spark's defaults, and streams keep state for good.
@@ -101,14 +102,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and scan that.
 
-    Unlike a checkpoint, the table is compressed, and its readers can skip columns and rows.
+    Unlike a checkpoint, the table is compressed, and its readers can skip columns and rows. Nothing needs
+    the shuffle files of ``df`` afterwards, so Spark is asked to free them at once rather than at some later time.
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path, compression="zstd")
+    with _by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set an option for the length of a block, unless the session's owner has set it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so lost blocks are computed again."""
