@@ -30,6 +30,9 @@ from glyphmill.session import shuffle_width, staged
 SHARD_SYMBOLS = 200_000
 INDEXED_COPIES = 2
 
+# An anchor is crowded if its passages would fill more than this share of a shard.
+_CROWDED_SHARE = 0.25
+
 # A task looks for surplus rows among this many at a time before it shuffles them.
 _COMBINED_ROWS = 250_000
 
@@ -102,8 +105,8 @@ def shard_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFr
     for gram in windows.grams():
         shared = staged(_shared_fingerprints(sources, windows, gram), "fingerprints")
         wanted = with_group_totals(shared.where(~F.col("surplus")), "anchor", {"load": (F.sum, "size")})
-        wanted = wanted.withColumn("crowded", (F.col("load") > windows.shard_symbols) & F.lit(gram < windows.width))
-        passages = staged(_with_text(wanted, sources, windows), "passages")
+        crowded = (F.col("load") > _CROWDED_SHARE * windows.shard_symbols) & F.lit(gram < windows.width)
+        passages = staged(_with_text(wanted.withColumn("crowded", crowded), sources, windows), "passages")
         surplus.append(shared.where("surplus"))
         indexed.append(passages.where(~F.col("crowded")).drop("crowded"))
         sources = passages.where("crowded").select("doc_id", F.col("start").alias("source"), "data")
