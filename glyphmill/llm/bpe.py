@@ -27,34 +27,24 @@ MAX_FILE_BYTES = 64 << 20
 SHORT_WORD = 64
 
 # A task encodes about this much text at a time, and remembers the ids of up to this much distinct text.
-_SLICE_BYTES, _REMEMBERED_BYTES = 4 << 20, 8 << 20
+_SLICE_BYTES, _REMEMBERED_BYTES = 2 << 20, 4 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 
 
-def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, and ``n_tokens``.
 
     Nothing is truncated, padded or added, but a special token that is spelled out in a text gets its id.
-    A null text has no tokens. Every row is encoded on its own. With ``packed``, ``packed_ids`` holds the ids
-    once more, as little-endian unsigned 32-bit integers.
+    A null text has no tokens. Every row is encoded on its own.
     """
     definition = _broadcast_definition(docs, tokenizer_path)
 
     def make_encoder() -> Annotator:
         encoder = Encoder(definition.value)
+        return lambda texts: (ids := encoder.encode(texts), ids.value_lengths())
 
-        def columns(texts: pa.Array) -> Sequence:
-            ids = encoder.encode(texts)
-            sizes = ids.value_lengths().to_numpy()
-            if not packed:
-                return ids, sizes
-            return ids, sizes, binary_column(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes))
-
-        return columns
-
-    schema = "ids array<int>, n_tokens long" + (", packed_ids binary" if packed else "")
-    return annotate(docs, ["text"], schema, make_encoder, _SLICE_BYTES)
+    return annotate(docs, ["text"], "ids array<int>, n_tokens long", make_encoder, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,6 +57,26 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return annotate(rows, ["ids"], "decoded string", lambda: Decoder(definition.value).decode)
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, to see what a tokenizer keeps of each text.
+
+    Adds ``n_tokens``, ``decoded`` and ``packed_ids``: the ids as little-endian unsigned 32-bit integers.
+    """
+    definition = _broadcast_definition(docs, tokenizer_path)
+
+    def make_coder() -> Annotator:
+        encoder, decoder = Encoder(definition.value), Decoder(definition.value)
+
+        def there_and_back(texts: pa.Array) -> Sequence:
+            ids = encoder.encode(texts)
+            sizes, values = ids.value_lengths().to_numpy(), ids.flatten().to_numpy().astype("<u4")
+            return sizes, *decoder.decode(ids), binary_column(values, 4 * offsets_of(sizes))
+
+        return there_and_back
+
+    return annotate(docs, ["text"], "n_tokens long, decoded string, packed_ids binary", make_coder, _SLICE_BYTES)
+
+
 def _broadcast_definition(rows: DataFrame, path: str) -> Broadcast:
     """Read a tokenizer file where the job starts, and send it to the executors if it can be followed exactly."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:

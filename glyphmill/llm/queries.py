@@ -32,8 +32,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    path = tokenizer_path(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), path, packed=True), path)
+    decoded = bpe.round_trip(_documents(spark, data_dir), tokenizer_path(tokenizer_dir))
     return decoded.select("doc_id", "n_tokens", _digest("packed_ids").alias("ids_sha256"), _digest("decoded"))
 
 
