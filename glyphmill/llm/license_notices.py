@@ -12,7 +12,7 @@ NOTICES = {
         "[SPDX-License-Identifier: Apache]-2.0",
     ],
     "bsd": [
-        "[Redistribution and use in source and binary forms], with or without modification, are [permitted] "
+        "[Redistribution] and [use] in [source] and [binary forms], with or without modification, are [permitted] "
         "provided that the following conditions are met",
         "Use of this source code is governed by a [BSD-style license]",
         "[SPDX-License-Identifier: BSD]",
@@ -43,17 +43,17 @@ NOTICES = {
         "licensed under the [GNU General Public License], version 3",
         "[SPDX-License-Identifier: GPL]",
     ],
-    "isc": ["[Permission] to use, copy, modify, and/or distribute this software for any purpose [with or without fee]"],
+    "isc": ["[Permission] to use, copy, modify, and/or distribute this software for any purpose with or [without fee]"],
     "lgpl": ["under the terms of the GNU [Lesser General Public License] as published by the Free Software Foundation"],
     "mit": [
-        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software "
+        "[Permission] is [hereby granted, free] of [charge], to any person obtaining a copy of this software "
         "and associated documentation files",
         "Released under the [MIT License]",
         "[SPDX-License-Identifier: MIT]",
     ],
     "mpl": ["This Source Code Form is subject to the terms of the [Mozilla Public License], v. 2.0"],
     "proprietary": ["[All rights reserved]"],
-    "unlicense": ["This is [free and unencumbered software] released into the public domain"],
+    "unlicense": ["This is [free] and [unencumbered software] released into the public domain"],
 }
 
 # Words that say nothing about a licence. They are indexed only where a phrase needs them.

@@ -71,9 +71,8 @@ def scan_licenses(
 def _positional_index(docs: DataFrame, postings: DataFrame) -> DataFrame:
     """Where each file holds a word of some template. Position 0 is always listed, so that every file has a row."""
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    files = docs.select(
-        F.monotonically_increasing_id().alias("file"), "doc_id", F.regexp_extract_all(lower, F.lit(WORD), 0).alias("all")
-    )
+    all_words = F.regexp_extract_all(lower, F.lit(WORD), 0).alias("all")
+    files = docs.select(F.monotonically_increasing_id().alias("file"), "doc_id", all_words)
     files = files.withColumn("n_words", F.size("all").cast("long"))
     tokens = files.select("file", "doc_id", "n_words", F.posexplode_outer("all").alias("position", "token"))
     vocabulary = F.broadcast(postings.select("word").distinct())
