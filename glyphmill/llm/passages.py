@@ -58,7 +58,14 @@ class Windows:
         return sorted({max(1, self.width // 6), self.width - self.width // 12, self.width})
 
 
-def find_spans(docs: DataFrame, windows: Windows, match: Callable[..., np.ndarray]) -> DataFrame:
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """The documents that have an id as *sources*: ``data`` that starts at symbol ``source`` of ``doc_id``."""
+    return docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("source"), F.col("text").cast("binary").alias("data")
+    )
+
+
+def find_spans(sources: DataFrame, windows: Windows, match: Callable[..., np.ndarray]) -> DataFrame:
     """Spans ``(doc_id, start, end)``, which may overlap, of the windows that match and of surplus passages.
 
     ``match(symbols, doc_ids, starts)`` gets the passages of one shard and where each comes from. It
@@ -77,8 +84,8 @@ def find_spans(docs: DataFrame, windows: Windows, match: Callable[..., np.ndarra
                 {"doc_id": doc_ids[cover.rows], "start": cover.starts + shift, "end": cover.ends + shift}
             )
 
-    passages, surplus = shard_passages(docs, windows)
-    shards = passages.repartition(shuffle_width(docs.sparkSession), "anchor")
+    passages, surplus = shard_passages(sources, windows)
+    shards = passages.repartition(shuffle_width(sources.sparkSession), "anchor")
     shards = shards.sortWithinPartitions("anchor", "doc_id", "start")
     found = shards.mapInArrow(search, "doc_id long, start long, end long")
     return found.unionByName(surplus.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
@@ -96,11 +103,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame, windows: Windows, schema: str,
     return annotate(docs.join(by_doc, "doc_id", "left"), ["text", found], schema, lambda: apply).drop(found)
 
 
-def shard_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
+def shard_passages(sources: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
     """The passages that an index must see, with anchor and text, and the places of the surplus ones."""
-    sources = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("source"), F.col("text").cast("binary").alias("data")
-    )
     indexed, surplus = [], []
     for gram in windows.grams():
         shared = staged(_shared_fingerprints(sources, windows, gram), "fingerprints")
@@ -116,10 +120,7 @@ def shard_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFr
 
 
 def _shared_fingerprints(sources: DataFrame, windows: Windows, gram: int) -> DataFrame:
-    """The passages whose anchor occurs more than once, each marked as surplus or not.
-
-    A source is a stretch of a document that starts at symbol ``source``.
-    """
+    """The passages whose anchor occurs more than once, each marked as surplus or not."""
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = (_fingerprints(batch, windows, gram) for batch in slices(batches, "data"))

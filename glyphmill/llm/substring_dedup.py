@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from glyphmill.llm.arrays import SPANS, Cover
 from glyphmill.llm.fm_index import FmIndex
-from glyphmill.llm.passages import SHARD_SYMBOLS, Windows, cut_spans, find_spans
+from glyphmill.llm.passages import SHARD_SYMBOLS, Windows, cut_spans, find_spans, whole_texts
 from glyphmill.llm.symbols import Words
 
 
@@ -31,7 +31,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_words: int
         return np.flatnonzero(index.matching_statistics(symbols, words.offsets, owners) >= min_words)
 
     schema = f"n_words long, n_removed long, spans {SPANS}, kept string"
-    return cut_spans(docs, find_spans(docs, windows, match), windows, schema, _cut)
+    return cut_spans(docs, find_spans(whole_texts(docs), windows, match), windows, schema, _cut)
 
 
 def _cut(words: Words, cover: Cover) -> Sequence:

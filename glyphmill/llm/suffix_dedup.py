@@ -9,11 +9,15 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glyphmill.llm.arrays import SPANS, Cover, offsets_of, ranges
-from glyphmill.llm.passages import SHARD_SYMBOLS, Windows, cut_spans, find_spans
+from glyphmill.llm.passages import SHARD_SYMBOLS, Windows, cut_spans, find_spans, whole_texts
 from glyphmill.llm.symbols import Bytes, binary_column
 
+# Hashing takes some 40 bytes for each byte, so a text is searched in stretches of this many windows.
+STRETCH_WINDOWS = 1 << 20
+
 
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 200, keep_first: bool = True, shard_bytes: int = SHARD_SYMBOLS
@@ -41,7 +45,7 @@ def remove_repeated_bytes(
         return suffixes[order[factors >= min_bytes]]
 
     schema = f"n_bytes long, n_removed long, spans {SPANS}, kept binary"
-    return cut_spans(docs, find_spans(docs, windows, match), windows, schema, _cut)
+    return cut_spans(docs, find_spans(_stretches(docs, min_bytes), windows, match), windows, schema, _cut)
 
 
 def suffix_array(text: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +77,14 @@ def _shared_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, shorte
     return shared
 
 
+def _stretches(docs: DataFrame, width: int) -> DataFrame:
+    """The texts in pieces that overlap just so far that each window lies in one of them."""
+    last_window = F.greatest(F.octet_length("data") - width, F.lit(0))
+    starts = F.explode(F.sequence("source", last_window, F.lit(STRETCH_WINDOWS)))
+    piece = F.substring("data", (F.col("source") + 1).cast("int"), STRETCH_WINDOWS + width - 1)
+    return whole_texts(docs).withColumn("source", starts).withColumn("data", piece)
+
+
 def _cut(text: Bytes, cover: Cover) -> Sequence:
     sizes, removed = np.diff(text.offsets), cover.sizes()
     return sizes, removed, cover.spans(), binary_column(text.values[cover.outside()], offsets_of(sizes - removed))

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from glyphmill.llm import suffix_dedup
 from glyphmill.llm.arrays import offsets_of
 from glyphmill.llm.fm_index import FmIndex, WaveletTree
-from glyphmill.llm.passages import Windows, shard_passages
+from glyphmill.llm.passages import Windows, shard_passages, whole_texts
 from glyphmill.llm.substring_dedup import remove_repeated_words
 from glyphmill.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes, suffix_array
 from glyphmill.llm.symbols import Words
@@ -58,7 +59,8 @@ def test_matching_statistics_count_only_smaller_owners(passages):
 
 
 @pytest.mark.parametrize(("width", "keep_first", "shard"), [(200, False, 200_000), (96, True, 500), (96, False, 500)])
-def test_repeated_bytes_match_brute_force(spark, width, keep_first, shard):
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, width, keep_first, shard):
+    monkeypatch.setattr(suffix_dedup, "STRETCH_WINDOWS", shard)
     found = remove_repeated_bytes(documents(spark, CORPUS), width, keep_first, shard).drop("text")
     assert_rows(found, brute_force.without_repeated_bytes(CORPUS, width, keep_first))
 
@@ -72,7 +74,8 @@ def test_repeated_words_match_brute_force(spark, width, shard):
 def test_no_shard_grows_with_a_common_passage_or_a_group_of_copies(spark):
     common = prose(0, 20)
     texts = [f"{prose(seed, 15)} {common} {prose(seed + 1000, 15)}" for seed in range(1, 300)] + [prose(0, 99)] * 300
-    passages, _ = shard_passages(documents(spark, dict(enumerate(texts))), Windows(Words, 24, ("doc_id",), 200))
+    sources = whole_texts(documents(spark, dict(enumerate(texts))))
+    passages, _ = shard_passages(sources, Windows(Words, 24, ("doc_id",), 200))
     assert passages.groupBy("anchor").agg(F.sum("size").alias("load")).agg(F.max("load")).first()[0] <= 200
 
 
