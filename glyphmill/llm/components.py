@@ -17,17 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(doc_id != other)
     while True:
         # Each document hands its larger neighbours to the least of its neighbourhood.
-        both_ways = links.select("doc_id", "other").union(links.select("other", "doc_id"))
-        larger = _with_least_neighbour(both_ways).where(other > doc_id)
-        links = larger.select(other, F.least(least, doc_id), least < doc_id).toDF("doc_id", "other", "moved")
+        larger = _with_least_neighbour(_both_ways(links)).where(other > doc_id)
+        links = larger.select(other, F.least(least, doc_id)).toDF("doc_id", "other")
 
         # Each document keeps the least of its smaller neighbours, and hands it the rest.
-        smaller = _with_least_neighbour(links)
-        links = smaller.groupBy(F.when(other == least, doc_id).otherwise(other), least)
-        links = staged(links.agg(F.max(F.col("moved") | (other != least))).toDF("doc_id", "other", "moved"), "links")
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
+        links = _with_least_neighbour(links).select(F.when(other == least, doc_id).otherwise(other), least)
+        links = staged(links.toDF("doc_id", "other").distinct(), "links")
+
+        # The links are stars once a document with a smaller neighbour has no other.
+        unsettled = ((F.min(other) < doc_id) & (F.count("*") > 1)).alias("unsettled")
+        if _both_ways(links).groupBy(doc_id).agg(unsettled).where("unsettled").isEmpty():
+            return links
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select("doc_id", "other").union(links.select("other", "doc_id"))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_totals(links, "doc_id", {"least": (F.min, "other")}, salt_by="other")
+    return with_group_totals(links, "doc_id", F.min("other").alias("least"), salt_by="other")

@@ -1,13 +1,13 @@
 """DataFrame and Arrow plumbing that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -92,18 +92,13 @@ def annotate(
 
 
 def with_group_totals(
-    rows: DataFrame,
-    key: str,
-    totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
-    having: Column | None = None,
-    salt_by: str = "doc_id",
+    rows: DataFrame, key: str, *totals: Column, having: Column | None = None, salt_by: str = "doc_id"
 ) -> DataFrame:
-    """Give each row some totals of its ``key``, and keep the rows whose totals satisfy ``having``.
+    """Give each row some aggregates over its ``key``, and keep the rows whose aggregates satisfy ``having``.
 
-    A total is a pair such as ``(F.sum, "size")``, of an aggregate that can be applied to its own results
-    and of its argument. A key is spread over all partitions by a salt, so it may hold most of the rows.
+    A key's rows are spread over all partitions by a salt and meet their totals there, so it may hold most rows.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(shuffle_width(rows.sparkSession))))
-    parts = salted.groupBy(key, "salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    whole = parts.withColumns({name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()})
-    return salted.join(whole if having is None else whole.where(having), [key, "salt"]).drop("salt")
+    groups = salted.groupBy(key).agg(*totals, F.collect_set("salt").alias("salt"))
+    groups = groups if having is None else groups.where(having)
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")

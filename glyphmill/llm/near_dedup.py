@@ -90,7 +90,7 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
     components = _link_pools(_pools(distinct, rule), texts, rule).toDF("first_copy", "least")
 
-    copies = with_group_totals(sketches.drop("tokens"), "fingerprint", {"first_copy": (F.min, "doc_id")})
+    copies = with_group_totals(sketches.drop("tokens"), "fingerprint", F.min("doc_id").alias("first_copy"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("least", "first_copy")).otherwise(F.col("doc_id"))
     classes = copies.join(components, "first_copy", "left").groupBy("doc_id")
     classes = classes.agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component_id"))
@@ -155,19 +155,19 @@ def _pools(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
         lambda batches: (_walk_trees(batch, rule) for batch in slices(batches, "tokens")),
         "doc_id long, n_shingles long, node long, branches array<int>",
     )
-    totals = {"size": (F.sum, F.lit(1)), "pool": (F.min, "doc_id")}
+    totals = F.count("*").alias("size"), F.min("doc_id").alias("pool")
     branches_on = (F.col("size") > rule.leaf_size) & (F.size("branches") > 0)
     child = {"node": F.xxhash64("node", F.col("branches")[0]), "branches": F.slice("branches", 2, len(DEPTHS))}
     leaves = []
     while not leaves or not members.isEmpty():
-        nodes = staged(with_group_totals(members, "node", totals, having=F.col("size") > 1), "nodes")
+        nodes = staged(with_group_totals(members, "node", *totals, having=F.col("size") > 1), "nodes")
         leaves.append(nodes.where(~branches_on))
-        members = nodes.where(branches_on).withColumns(child).drop(*totals)
+        members = nodes.where(branches_on).withColumns(child).drop("size", "pool")
 
     heaviest, lightest = (F.lit(rule.block_shingles // count + 1) for count in _BLOCK_DOCUMENTS)
     weight = F.least(F.greatest("n_shingles", lightest), heaviest).alias("weight")
     pools = union_all(leaves).select("pool", "doc_id", weight).distinct()
-    pools = with_group_totals(pools, "pool", {"load": (F.sum, "weight")})
+    pools = with_group_totals(pools, "pool", F.sum("weight").alias("load"))
     in_blocks = F.col("load") / rule.block_shingles
     sizes = {"n_cells": F.ceil(in_blocks * _CELLS_PER_BLOCK), "n_blocks": F.ceil(in_blocks)}
     return staged(pools.withColumns(sizes).drop("load"), "pools")

@@ -108,7 +108,7 @@ def shard_passages(sources: DataFrame, windows: Windows) -> tuple[DataFrame, Dat
     indexed, surplus = [], []
     for gram in windows.grams():
         shared = staged(_shared_fingerprints(sources, windows, gram), "fingerprints")
-        wanted = with_group_totals(shared.where(~F.col("surplus")), "anchor", {"load": (F.sum, "size")})
+        wanted = with_group_totals(shared.where(~F.col("surplus")), "anchor", F.sum("size").alias("load"))
         crowded = (F.col("load") > _CROWDED_SHARE * windows.shard_symbols) & F.lit(gram < windows.width)
         passages = staged(_with_text(wanted.withColumn("crowded", crowded), sources, windows), "passages")
         surplus.append(shared.where("surplus"))
