@@ -23,7 +23,7 @@ from glyphmill.errors import SettingsError
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # No result depends on these options. Images are wide and compress some thirty times, so they want
 # smaller file splits and batches than Spark's defaults, and streams keep state for good.
@@ -52,15 +52,35 @@ STARTUP_OPTIONS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` to a session, leaving every option that its owner has set as it is."""
+def tuning(spark: SparkSession) -> dict[str, str]:
+    """``TUNING`` and, for a local session, one shuffle partition per core."""
     context = spark.sparkContext
-    options = dict(TUNING)
-    if context.master.startswith("local"):
-        options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in options.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    local = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return TUNING | local if context.master.startswith("local") else TUNING
+
+
+def _set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Set the options that the session's owner has not set, and name them."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    return unset
+
+
+@contextmanager
+def by_default(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for the length of a block, except those that the session's owner has set."""
+    keys = _set_defaults(spark, options)
+    try:
+        yield
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``tuning`` to a session for good, leaving every option that its owner has set as it is."""
+    _set_defaults(spark, tuning(spark))
     return spark
 
 
@@ -107,24 +127,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    with _by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with by_default(spark, _SHUFFLE_CLEANUP):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def _by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set an option for the length of a block, unless the session's owner has set it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so lost blocks are computed again."""
