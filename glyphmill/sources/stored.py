@@ -131,8 +131,13 @@ class StoredTable:
 
         A merge that picks rows, rather than adding them up, makes it safe to apply the same rows again.
         """
+
+        def merged(unmerged: DataFrame) -> DataFrame:
+            """Gathered by bucket, or every task would write a small file to each."""
+            return merge(unmerged).withColumn("bucket", self._buckets.name()).hint("rebalance", "bucket")
+
         if not self.exists():
-            return self.replace(merge(rows.to(self.schema)))
+            return self.replace(merged(rows.to(self.schema)))
         self._move_in()
         entries = [entry for entry in self._folder.entries(len(self._partition_by)) if "bucket=" in entry]
         if not all(entry.endswith(f"-of-{self._buckets.count}") for entry in entries):
@@ -145,7 +150,7 @@ class StoredTable:
                 return self
             old_rows = self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
             rewritten = [entry for entry in entries if entry.rpartition("=")[2] in touched]
-            return self._write(merge(old_rows.unionByName(changes)), len(self._partition_by), None, rewritten)
+            return self._write(merged(old_rows.unionByName(changes)), len(self._partition_by), None, rewritten)
 
     def _write(self, rows: DataFrame, depth: int, batch: Batch | None, emptied: Sequence[str] = ()) -> StoredTable:
         """Write a draft whose entries at ``depth`` take the place of the table's: all of it, buckets or files."""
