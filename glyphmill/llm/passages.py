@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
@@ -36,6 +36,9 @@ _CROWDED_SHARE = 0.25
 # A task looks for surplus rows among this many at a time before it shuffles them.
 _COMBINED_ROWS = 250_000
 
+# The low bits of a position are the offset in a text. The rest tell apart the texts that share an id.
+_OFFSET_BITS = 31
+
 _FINGERPRINTS = "anchor long, content long, doc_id long, source long, start long, size long, recurs boolean"
 _PASSAGES = "anchor long, doc_id long, start long, size long, crowded boolean, data binary"
 
@@ -59,12 +62,17 @@ class Windows:
 
 
 def whole_texts(docs: DataFrame) -> DataFrame:
-    """The documents that have an id as *sources*: ``data`` that starts at symbol ``source`` of ``doc_id``."""
+    """The documents that have an id as *sources*: ``data`` that starts at position ``source`` of ``doc_id``."""
     return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("source"), F.col("text").cast("binary").alias("data")
+        F.col("doc_id").cast("long"), _origin().alias("source"), F.col("text").cast("binary").alias("data")
     )
 
 
+def _origin() -> Column:
+    """The position of a text's first symbol, drawn by its hash."""
+    return F.shiftleft(F.hash("text").cast("long"), _OFFSET_BITS)
+
+
 def find_spans(sources: DataFrame, windows: Windows, match: Callable[..., np.ndarray]) -> DataFrame:
     """Spans ``(doc_id, start, end)``, which may overlap, of the windows that match and of surplus passages.
 
@@ -74,7 +82,6 @@ def find_spans(sources: DataFrame, windows: Windows, match: Callable[..., np.nda
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in blocks(batches, "anchor", "size", windows.shard_symbols):
-            shard = shard.filter(run_starts(shard["doc_id"].to_numpy(), shard["start"].to_numpy()))
             doc_ids, starts = shard["doc_id"].to_numpy(), shard["start"].to_numpy()
             symbols = windows.symbols(shard["data"])
             hits = match(symbols, doc_ids, starts)
@@ -98,9 +105,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, windows: Windows, schema: str,
         symbols = windows.symbols(texts)
         return cut(symbols, Cover.of_column(symbols.offsets, lists))
 
-    found = spare_name()
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found))
-    return annotate(docs.join(by_doc, "doc_id", "left"), ["text", found], schema, lambda: apply).drop(found)
+    found, origin = spare_name(), spare_name()
+    spans = spans.withColumn(origin, F.shiftleft(F.shiftright("start", _OFFSET_BITS), _OFFSET_BITS))
+    offsets = F.struct(*((F.col(edge) - F.col(origin)).alias(edge) for edge in ("start", "end")))
+    by_text = spans.groupBy("doc_id", origin).agg(F.collect_list(offsets).alias(found))
+    marked = docs.withColumn(origin, _origin()).join(by_text, ["doc_id", origin], "left")
+    return annotate(marked, ["text", found], schema, lambda: apply).drop(found, origin)
 
 
 def shard_passages(sources: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
@@ -144,10 +154,11 @@ def _contenders(keys: Sequence[str]) -> WindowSpec:
 def _mark_surplus(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], order: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Mark the rows that are not among the first copies of their key even within this task."""
+    """Mark the rows that are not among the first copies of their key even within this task, and drop repeats."""
 
     def marked(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(held).sort_by([(name, "ascending") for name in (*keys, *order)])
+        rows = rows.filter(run_starts(*(rows[name].to_numpy() for name in ("doc_id", "start"))))
         new_key = run_starts(*(rows[name].to_numpy() for name in keys))
         copy_no = np.cumsum(new_key | run_starts(*(rows[name].to_numpy() for name in order)))
         copies_before = copy_no - np.maximum.accumulate(copy_no * new_key)
@@ -203,7 +214,7 @@ def _split_runs(starts: np.ndarray, stops: np.ndarray, longest: int) -> tuple[np
 
 
 def _with_text(wanted: DataFrame, sources: DataFrame, windows: Windows) -> DataFrame:
-    """Cut the wanted passages out of their sources."""
+    """Cut the wanted passages out of their sources, once however often a row is repeated."""
 
     def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
@@ -216,5 +227,5 @@ def _with_text(wanted: DataFrame, sources: DataFrame, windows: Windows) -> DataF
             yield passages.filter(fits).append_column("data", symbols.excerpts(starts[fits], sizes[fits]))
 
     places = F.collect_set(F.struct("anchor", "start", "size", "crowded")).alias("places")
-    by_source = wanted.groupBy("doc_id", "source").agg(places)
-    return sources.join(by_source, ["doc_id", "source"]).mapInArrow(excerpt, _PASSAGES)
+    key = ["doc_id", "source"]
+    return sources.join(wanted.groupBy(key).agg(places), key).dropDuplicates(key).mapInArrow(excerpt, _PASSAGES)

@@ -18,7 +18,7 @@ from glyphmill.llm.quality import fit_quality_model, score_quality
 from glyphmill.llm.secret_scan import PATTERNS, find_secrets
 from glyphmill.llm.substring_dedup import remove_repeated_words
 from glyphmill.llm.suffix_dedup import remove_repeated_bytes
-from glyphmill.llm.topk import top_inner_products
+from glyphmill.llm.topk import build_index, top_inner_products
 from glyphmill.session import spread
 from glyphmill.sources.tables import table_path
 
@@ -79,7 +79,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest quantised inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, scale=64)
+    return top_inner_products(build_index(vectors, scale=64), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_words: int
 
     Adds ``n_words``, ``n_removed``, ``spans`` (the maximal removed runs, in words) and ``kept`` (the other
     words, joined by single spaces). A null text has no words. A row with a null id is left whole and matches
-    nothing. Rows with one id are one document, and all lose the same spans.
+    nothing. Rows with one id do not count against each other, and each is judged by its own text.
     """
     windows = Windows(Words, min_words, ("doc_id",), shard_words)
 

@@ -29,7 +29,8 @@ def remove_repeated_bytes(
 
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs) and ``kept``. That is binary,
     since a cut may fall inside a UTF-8 character. A null text has no bytes. A row with a null id is left
-    whole and matches nothing. Rows with one id are one document, and all lose the same spans.
+    whole and matches nothing. A repeated row counts once. Different texts with one id count as
+    documents of their own, in the order of their hashes.
     """
     windows = Windows(Bytes, min_bytes, ("doc_id", "start"), shard_bytes)
 
@@ -80,9 +81,10 @@ def _shared_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, shorte
 def _stretches(docs: DataFrame, width: int) -> DataFrame:
     """The texts in pieces that overlap just so far that each window lies in one of them."""
     last_window = F.greatest(F.octet_length("data") - width, F.lit(0))
-    starts = F.explode(F.sequence("source", last_window, F.lit(STRETCH_WINDOWS)))
-    piece = F.substring("data", (F.col("source") + 1).cast("int"), STRETCH_WINDOWS + width - 1)
-    return whole_texts(docs).withColumn("source", starts).withColumn("data", piece)
+    offsets = F.explode(F.sequence(F.lit(0), last_window, F.lit(STRETCH_WINDOWS)))
+    piece = F.substring("data", F.col("offset") + 1, STRETCH_WINDOWS + width - 1)
+    pieces = whole_texts(docs).withColumn("offset", offsets)
+    return pieces.withColumns({"source": F.col("source") + F.col("offset"), "data": piece}).drop("offset")
 
 
 def _cut(text: Bytes, cover: Cover) -> Sequence:

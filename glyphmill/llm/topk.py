@@ -1,54 +1,81 @@
 """Exact top-k search by integer inner product, on a bit-sliced index (Rinfret et al., 2001).
 
 A bit-sliced number is an array ``[slice, ..., word]`` of bitmaps: bit ``r`` of slice ``s`` is bit ``s`` of
-row ``r``'s value in two's complement. So one machine operation works on 64 rows. Rows and queries are both
-cut into blocks, since both may grow without bound, and each task searches one block for another.
+row ``r``'s value in two's complement. So one machine operation works on 64 rows, and a component takes only the
+bits that it needs. Rows and queries are both cut into blocks, since both may grow without bound. A task holds one
+block of queries, and keeps their best rows while a *stripe* of the index's blocks streams past.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
-from glyphmill.llm.arrays import run_starts
-from glyphmill.session import shuffle_width
+from glyphmill.session import shuffle_width, staged
 
+_BLOCKS = "block int, ids binary, dimensions long, n_slices long, longest double, slices binary"
 
-def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64, block_rows: int = 4096, block_queries: int = 1024
-) -> DataFrame:
-    """Each query's ``k`` best rows, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+# The scores of this many queries are added up at a time, so that their slices stay in the processor's cache.
+_QUERIES_AT_ONCE = 1024
+
+
+@dataclass(frozen=True)
+class BitSlicedIndex:
+    """A table in the shared folder with one row for each block of vectors. It can be searched many times."""
 
-    Both inputs have ``vec_id`` and ``embedding``. A component ``x`` counts as ``floor(scale * x)``, and the score
-    is the inner product of those integers. Ties go to the smaller id. No query finds the row with its own id.
+    blocks: DataFrame
+    n_blocks: int
+    scale: int
+
+
+def build_index(vectors: DataFrame, scale: int = 64, block_rows: int = 4096) -> BitSlicedIndex:
+    """Index every row of ``vec_id`` and ``embedding``. A component ``x`` counts as ``floor(scale * x)``.
 
     A row takes no part if its id, its vector or a component is null or not finite, or if the vector is so long
     that its scores might not fit 64 bits. A shorter vector is filled up with zeros. Of rows with one id, the
     one with the least vector counts.
     """
-    if min(k, scale, block_rows, block_queries) < 1:
-        raise SettingsError("k, scale and the block sizes must be positive")
-    vectors, queries = _quantised(vectors, scale), _quantised(queries, scale)
-    n_blocks = {"row_block": vectors.count() // block_rows + 1, "query_block": queries.count() // block_queries + 1}
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "*",
-            F.lit(own == "query_block").alias("is_query"),
-            F.pmod(F.hash("vec_id"), F.lit(n_blocks[own])).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other),
-        )
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search(tile.filter(pc.invert(tile["is_query"])), tile.filter(tile["is_query"]), k)
-
-    tiles = dealt(vectors, "row_block", "query_block").unionByName(dealt(queries, "query_block", "row_block"))
-    tiles = tiles.repartition(shuffle_width(vectors.sparkSession), *n_blocks).groupBy(*n_blocks)
-    best = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    if min(scale, block_rows) < 1:
+        raise SettingsError("the scale and the size of a block must be positive")
+    rows = _quantised(vectors, scale)
+    n_blocks = rows.count() // block_rows + 1
+    rows = rows.groupBy("vec_id").agg(F.min("x").alias("x"))
+    blocks = rows.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks))).groupBy("block")
+    return BitSlicedIndex(staged(blocks.applyInArrow(_slice_block, _BLOCKS), "bit-slices"), n_blocks, scale)
+
+
+def top_inner_products(index: BitSlicedIndex, queries: DataFrame, k: int, block_queries: int = 8192) -> DataFrame:
+    """Each query's ``k`` best rows, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+
+    Queries are read as ``build_index`` reads rows, and the score is the inner product of the integers. Ties go to
+    the smaller id. No query finds the row with its own id. Without rows or without queries the result is empty.
+    """
+    if k < 1:
+        raise SettingsError("k must be positive")
+    asked, width = build_index(queries, index.scale, block_queries), shuffle_width(queries.sparkSession)
+    n_stripes = min(index.n_blocks, math.ceil(4 * width / asked.n_blocks))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, tile in groupby(rows, itemgetter("query_block", "stripe")):
+            if (head := next(tile))["is_query"]:
+                yield _search_stripe(_Block(head), map(_Block, tile), k)
+
+    heads = asked.blocks.withColumns({"query_block": F.col("block"), "is_query": F.lit(True)})
+    stripes = index.blocks.withColumns({"stripe": F.col("block") % n_stripes, "is_query": F.lit(False)})
+    tiles = heads.withColumn("stripe", _each_below(n_stripes))
+    tiles = tiles.unionByName(stripes.withColumn("query_block", _each_below(asked.n_blocks)))
+    tiles = tiles.repartition(width, "query_block", "stripe")
+    tiles = tiles.sortWithinPartitions("query_block", "stripe", F.desc("is_query"))
+    best = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -60,34 +87,75 @@ def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.transform(components, lambda x: F.floor(x * scale)).alias("x"))
 
 
-def _search(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of one block of rows for each of one block of queries."""
-    dimensions = max(pc.max(pc.list_value_length(table["x"])).as_py() or 0 for table in (rows, queries))
-    (row_ids, values), (query_ids, weights) = _matrix(rows, dimensions), _matrix(queries, dimensions)
-    largest = math.prod(np.linalg.norm(matrix, axis=1).max(initial=0) for matrix in (values, weights))
-    n_slices = min(int(largest + 1).bit_length() + 1, 64)
-
-    scores = np.zeros((n_slices, len(query_ids), math.ceil(len(row_ids) / 64)), np.uint64)
-    for attribute, column in zip(values.T, weights.T, strict=True):
+def _each_below(limit: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))
+
+
+def _slice_block(rows: pa.Table) -> pa.Table:
+    """A block's row in the index, with its vectors in the order of their ids."""
+    rows = rows.sort_by("vec_id")
+    lists = rows["x"].combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy()
+    values = np.zeros((len(rows), lengths.max()), np.int64)
+    values[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
+    n_slices = int(np.abs(values).max(initial=0)).bit_length() + 1
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "ids": [rows["vec_id"].to_numpy().astype("<i8").tobytes()],
+            "dimensions": [values.shape[1]],
+            "n_slices": [n_slices],
+            "longest": [np.linalg.norm(values, axis=1).max()],
+            "slices": [b"".join(_sliced(attribute, n_slices).tobytes() for attribute in values.T)],
+        }
+    )
+
+
+class _Block:
+    """One row of an index: its ``ids``, a bit-sliced number for each attribute, and the ``longest`` vector's length."""
+
+    def __init__(self, row: dict) -> None:
+        self.ids, self.longest = np.frombuffer(row["ids"], "<i8"), row["longest"]
+        shape = row["dimensions"], row["n_slices"], math.ceil(len(self.ids) / 64)
+        self.attributes = np.frombuffer(row["slices"], "<u8").reshape(shape)
+
+
+def _search_stripe(queries: _Block, blocks: Iterable[_Block], k: int) -> pa.RecordBatch:
+    """The best ``k`` rows of some blocks for each query."""
+    places = np.arange(len(queries.ids))
+    weights = [_numbers(attribute[:, places // 64], places) for attribute in queries.attributes]
+    parts = [slice(first, first + _QUERIES_AT_ONCE) for first in places[::_QUERIES_AT_ONCE]]
+    best = np.zeros((3, 0), np.int64)
+    for block in blocks:
+        n_slices = min(int(block.longest * queries.longest + 1).bit_length() + 1, 64)
+        found = [_search(block, queries.ids[part], [row[part] for row in weights], n_slices, k) for part in parts]
+        best = np.concatenate([best, *found], axis=1)
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        best = best[:, _turns(best[0]) < k]
+    return pa.record_batch(dict(zip(("query_id", "vec_id", "score"), best)))
+
+
+def _search(block: _Block, query_ids: np.ndarray, weights: list[np.ndarray], n_slices: int, k: int) -> np.ndarray:
+    """The queries' ids, above their best ``k`` rows of one block, above the scores."""
+    scores = np.zeros((n_slices, len(query_ids), block.attributes.shape[2]), np.uint64)
+    sign_extended = np.minimum(np.arange(n_slices), block.attributes.shape[1] - 1)
+    for attribute, column in zip(block.attributes, weights):
         factors, factor_nos = np.unique(column, return_inverse=True)
-        _add(scores, _multiples(_sliced(attribute, n_slices), factors), factor_nos)
+        _add(scores, _multiples(attribute[sign_extended], factors), factor_nos)
+    query_nos, row_nos = _select_top(scores, _bitmaps(query_ids[:, None] != block.ids), k)
+    return np.stack([query_ids[query_nos], block.ids[row_nos], _numbers(scores[:, query_nos, row_nos // 64], row_nos)])
+
 
-    query_nos, row_nos = _select_top(scores, _bitmaps(query_ids[:, None] != row_ids), k)
-    bits = (scores[:, query_nos, row_nos // 64].view(np.int64) >> (row_nos % 64)) & 1
+def _numbers(words: np.ndarray, row_nos: np.ndarray) -> np.ndarray:
+    """The values of some rows, given the word that holds each in every slice."""
+    bits = (words.view(np.int64) >> (row_nos % 64)) & 1
     bits[-1] *= -1
-    found = (bits << np.arange(n_slices)[:, None]).sum(axis=0)
-    return pa.table({"query_id": query_ids[query_nos], "vec_id": row_ids[row_nos], "score": found})
+    return (bits << np.arange(len(bits))[:, None]).sum(axis=0)
 
 
-def _matrix(table: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and their vectors."""
-    lists = table["x"].combine_chunks()
-    matrix = np.zeros((len(table), dimensions), np.int64)
-    matrix[np.arange(dimensions) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().to_numpy()
-    ids = table["vec_id"].to_numpy()
-    order = np.lexsort([*matrix.T[::-1], ids])
-    order = order[run_starts(ids[order])]
-    return ids[order], matrix[order]
+def _turns(keys: np.ndarray) -> np.ndarray:
+    """How many equal keys stand before each of these sorted ones."""
+    return np.arange(len(keys)) - np.searchsorted(keys, keys)
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -143,6 +211,5 @@ def _select_top(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.
         undecided = np.where(fit, undecided ^ ahead, ahead)
     places_left = k - np.bitwise_count(chosen).sum(axis=1, dtype=np.int64)
     tied = np.array(_members(undecided))
-    turns = np.arange(tied.shape[1]) - np.searchsorted(tied[0], tied[0])
-    query_nos, row_nos = np.concatenate([_members(chosen), tied[:, turns < places_left[tied[0]]]], axis=1)
+    query_nos, row_nos = np.concatenate([_members(chosen), tied[:, _turns(tied[0]) < places_left[tied[0]]]], axis=1)
     return query_nos, row_nos

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from glyphmill.llm.topk import top_inner_products
+from glyphmill.llm.topk import build_index, top_inner_products
 from glyphmill.session import local_frame
 from tests.support import INF, NAN, assert_rows
 
@@ -19,13 +19,13 @@ def expected_top(vectors, query_ids, k):
         yield from ((query, rank, row, -score) for rank, (score, row) in enumerate(sorted(scores)[:k], 1))
 
 
-@pytest.mark.parametrize(("spread", "block_rows"), [(0.3, 4096), (0.01, 70), (5e6, 70)])
+@pytest.mark.parametrize(("spread", "block_rows"), [(0.3, 4096), (0.01, 70), (5e6, 70), (0.3, 6)])
 def test_results_are_exact_with_ties_huge_values_and_many_blocks(spark, spread, block_rows):
     matrix = np.random.default_rng(0).normal(0, spread, (300, 5))
     matrix[::3] = matrix[0]
     vectors = list(enumerate(matrix.tolist(), -100))
     rows = local_frame(spark, vectors, SCHEMA)
-    found = top_inner_products(rows, rows.where("vec_id % 20 = 0"), 7, block_rows=block_rows, block_queries=4)
+    found = top_inner_products(build_index(rows, 64, block_rows), rows.where("vec_id % 20 = 0"), 7, block_queries=4)
     assert_rows(found, expected_top(vectors, range(-100, 200, 20), 7))
 
 
@@ -33,6 +33,24 @@ def test_odd_vectors(spark):
     usable = [(1, [1.0, -1.0]), (2, [0.5]), (3, []), (4, [-2.0, 0.0, 3.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [NAN, 1.0]), (8, [-INF, 1.0]), (9, [1e30, 1.0]), (None, [1.0, 1.0])]
     rows = local_frame(spark, [*usable, *usable, (2, [0.75]), *unusable], SCHEMA).selectExpr("*", "0 AS x", "0 AS rank")
-    assert_rows(top_inner_products(rows, rows, 20, block_rows=1), expected_top(usable, [1, 2, 3, 4], 20))
-    assert top_inner_products(rows.limit(0), rows, 20).isEmpty()
-    assert top_inner_products(rows, rows.limit(0), 20).isEmpty()
+    index = build_index(rows, block_rows=1)
+    assert_rows(top_inner_products(index, rows, 20), expected_top(usable, [1, 2, 3, 4], 20))
+    assert top_inner_products(build_index(rows.limit(0)), rows, 20).isEmpty()
+    assert top_inner_products(index, rows.limit(0), 20).isEmpty()
+
+
+def test_no_queries_find_nothing_in_stripes_of_several_blocks(spark):
+    rows = local_frame(spark, [(vec_id, [1.0]) for vec_id in range(300)], SCHEMA)
+    assert top_inner_products(build_index(rows, block_rows=1), rows.limit(0), 3).isEmpty()
+
+
+def test_a_block_of_more_queries_than_are_scored_at_once(spark):
+    vectors = list(enumerate(np.random.default_rng(1).normal(0, 0.3, (1100, 2)).tolist()))
+    rows = local_frame(spark, vectors, SCHEMA)
+    assert_rows(top_inner_products(build_index(rows), rows, 2), expected_top(vectors, range(1100), 2))
+
+
+def test_the_index_holds_a_repeated_id_once_and_only_the_bits_that_it_needs(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 63) AS vec_id", "array(0.9, -0.9) AS embedding")
+    [block] = build_index(rows, block_rows=50_000).blocks.collect()
+    assert (len(block.ids), len(block.slices)) == (64 * 8, 2 * 7 * 8)
