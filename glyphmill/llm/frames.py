@@ -31,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def each_below(limit: Column | int) -> Column:
+    """One row for each whole number from 0 up to a positive ``limit``, which is left out."""
+    return F.explode(F.sequence(F.lit(0), F.lit(limit) - 1))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, by the length of their values in a string, binary or list column."""
     for batch in batches:

@@ -1,18 +1,21 @@
 """Groups near-duplicate documents by a chosen-path set similarity join (Christiani et al., 2018).
 
-1. A document is the set of its word shingles, each a 64-bit hash. One document stands for all equal sets.
+1. A document is the set of its word shingles, each a 64-bit hash. One *member* stands for all equal sets.
 2. In each of several independent trees, a node chooses one of the MinHash functions and branches its
    documents by their token under it. Nodes that are still large go on branching.
-3. Leaves with the same smallest document form a *pool*, so that a group which many trees find is compared
+3. Leaves with the same least member form a *pool*, so that a group which many trees find is compared
    once. A pool is compared exhaustively, on the full sets, and gives only a spanning forest of its links.
 4. A large pool, such as a great group of near copies, is compared in small overlapping *cells*. That connects
-   its bulk. Whatever stays outside is then compared with the whole pool, block by block, so no link is lost.
+   its bulk. The *strays* outside it are then compared with the pool, block by block, so no link is lost.
+5. Pages of one template make a pool of strays that are all alike and yet not linked. Counting the shingles that
+   each has to itself proves most such pairs to be under the threshold, without comparing them.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +28,7 @@ from glyphmill.errors import SettingsError
 from glyphmill.functions.arrow import to_lists, unpack
 from glyphmill.llm.arrays import mix, offsets_of, run_starts, window_hashes
 from glyphmill.llm.components import connected_components
-from glyphmill.llm.frames import annotate, blocks, slices, spare_name, union_all, with_group_totals
+from glyphmill.llm.frames import annotate, blocks, each_below, slices, spare_name, union_all, with_group_totals
 from glyphmill.llm.symbols import LOWER_WORDS, Words
 from glyphmill.session import shuffle_width, staged
 
@@ -43,6 +46,13 @@ _CELL_VISITORS = 16
 
 _MATRIX_ENTRIES = 1 << 22
 
+# Shares are raised by this much before they rule out a pair, so that no rounding can.
+_ROUNDING = 1e-6
+
+_HOLDERS = "shingle long, component long, member long, n_shingles long"
+
+_with_totals = partial(with_group_totals, salt_by="member")
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -82,15 +92,17 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
     document, with the links of all its texts and the largest of their sizes.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    texts = texts.withColumn("member", F.xxhash64("doc_id", "text"))
     schema = "n_shingles long, fingerprint binary, tokens binary"
     sketches = annotate(texts, ["text"], schema, lambda: lambda batch: _sketch(batch, rule))
     sketches = staged(sketches.drop("text"), "sketches")
 
     distinct = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-    distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
+    first_copy = F.min(F.struct("doc_id", "member"))["member"]
+    distinct = distinct.agg(first_copy.alias("member"), F.first("tokens").alias("tokens"))
     components = _link_pools(_pools(distinct, rule), texts, rule).toDF("first_copy", "least")
 
-    copies = with_group_totals(sketches.drop("tokens"), "fingerprint", F.min("doc_id").alias("first_copy"))
+    copies = _with_totals(sketches.drop("tokens"), "fingerprint", F.min("doc_id").alias("first_copy"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("least", "first_copy")).otherwise(F.col("doc_id"))
     classes = copies.join(components, "first_copy", "left").groupBy("doc_id")
     classes = classes.agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component_id"))
@@ -143,79 +155,121 @@ def _walk_trees(sketches: pa.RecordBatch, rule: NearDuplicates) -> pa.RecordBatc
     for _ in range(DEPTHS[-1]):
         path.append(mix(path[-1] + tokens[rows, path[-1] % MINHASH_FUNCTIONS]))
     branches = np.column_stack([path[depth] for depth in DEPTHS[1:]]).astype(np.int32)
-    members = sketches.select(["doc_id", "n_shingles"]).take(rows)
+    members = sketches.select(["member", "n_shingles"]).take(rows)
     return members.append_column("node", pa.array(path[DEPTHS[0]].view(np.int64))).append_column(
         "branches", to_lists(branches)
     )
 
 
 def _pools(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The members of each pool, as ``pool``, ``doc_id``, ``weight``, and the pool's ``n_cells`` and ``n_blocks``."""
-    members = sketches.select("doc_id", "n_shingles", "tokens").mapInArrow(
+    """The members of each pool, as ``pool``, ``member``, ``weight``, and the pool's ``n_cells``."""
+    members = sketches.select("member", "n_shingles", "tokens").mapInArrow(
         lambda batches: (_walk_trees(batch, rule) for batch in slices(batches, "tokens")),
-        "doc_id long, n_shingles long, node long, branches array<int>",
+        "member long, n_shingles long, node long, branches array<int>",
     )
-    totals = F.count("*").alias("size"), F.min("doc_id").alias("pool")
+    totals = F.count("*").alias("size"), F.min("member").alias("pool")
     branches_on = (F.col("size") > rule.leaf_size) & (F.size("branches") > 0)
     child = {"node": F.xxhash64("node", F.col("branches")[0]), "branches": F.slice("branches", 2, len(DEPTHS))}
     leaves = []
     while not leaves or not members.isEmpty():
-        nodes = staged(with_group_totals(members, "node", *totals, having=F.col("size") > 1), "nodes")
+        nodes = staged(_with_totals(members, "node", *totals, having=F.col("size") > 1), "nodes")
         leaves.append(nodes.where(~branches_on))
         members = nodes.where(branches_on).withColumns(child).drop("size", "pool")
 
     heaviest, lightest = (F.lit(rule.block_shingles // count + 1) for count in _BLOCK_DOCUMENTS)
     weight = F.least(F.greatest("n_shingles", lightest), heaviest).alias("weight")
-    pools = union_all(leaves).select("pool", "doc_id", weight).distinct()
-    pools = with_group_totals(pools, "pool", F.sum("weight").alias("load"))
-    in_blocks = F.col("load") / rule.block_shingles
-    sizes = {"n_cells": F.ceil(in_blocks * _CELLS_PER_BLOCK), "n_blocks": F.ceil(in_blocks)}
-    return staged(pools.withColumns(sizes).drop("load"), "pools")
+    pools = union_all(leaves).select("pool", "member", weight).distinct()
+    n_cells = F.ceil(F.sum("weight") / rule.block_shingles * _CELLS_PER_BLOCK)
+    return staged(_with_totals(pools, "pool", n_cells.alias("n_cells")), "pools")
 
 
 def _draw(purpose: str, limit: Column | str) -> Column:
     """A fixed random number below ``limit`` for each member of a pool."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "pool", "doc_id"), limit)
+    return F.pmod(F.xxhash64(F.lit(purpose), "pool", "member"), limit)
 
 
 def _link_pools(pools: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The components that all links within pools make."""
-    texts = staged(texts.join(pools, "doc_id", "left_semi"), "candidates")
+    texts = staged(texts.join(pools, "member", "left_semi").dropDuplicates(["member", "doc_id"]), "candidates")
     cell_weight, home = F.lit(rule.block_shingles // _CELLS_PER_BLOCK + 1), _draw("home", "n_cells")
     is_visitor = _draw("visitor", cell_weight) < _CELL_VISITORS * F.col("weight")
     visited = F.when(is_visitor, _draw("visited", "n_cells")).otherwise(home)
     cells = pools.withColumn("cell_no", F.explode(F.array_distinct(F.array(home, visited))))
-    components = connected_components(_compare(cells, ["pool", "cell_no"], texts, rule))
+    components = connected_components(_compare(cells.withColumn("cell", F.xxhash64("pool", "cell_no")), texts, rule))
 
-    divided = pools.where("n_cells > 1").withColumn("block", _draw("block", "n_blocks"))
-    cells = staged(_stray_cells(divided, components, rule), "cells")
-    if cells.isEmpty():
+    placed = texts.join(components, "doc_id", "left").withColumn("component", F.coalesce("other", "doc_id"))
+    members = staged(_with_strays(pools.where("n_cells > 1"), placed.select("member", "component"), rule), "strays")
+    if members.isEmpty():
         return components
-    return connected_components(components.union(_compare(cells, ["pool", "block", "stray_block"], texts, rule)))
+    return connected_components(components.union(_compare(_stray_cells(members, placed, rule), texts, rule)))
 
 
-def _stray_cells(pools: DataFrame, components: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Pair each block of a pool with each block of its strays: the members outside its largest component."""
-    members = pools.join(components, "doc_id", "left").withColumn("component", F.coalesce("other", "doc_id"))
-    loads = members.groupBy("pool", "n_blocks", "component").agg(F.sum("weight").alias("load"))
-    divided = loads.groupBy("pool", "n_blocks").agg(
+def _with_strays(pools: DataFrame, components: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The members of the pools that have strays. A pool is ``crowded`` if those fill more than one block."""
+    members = pools.join(components, "member").withColumn("cell_no", _draw("home", "n_cells"))
+    loads = members.groupBy("pool", "n_cells", "component").agg(F.sum("weight").alias("load"))
+    divided = loads.groupBy("pool", "n_cells").agg(
         F.max_by("component", F.struct("load", "component")).alias("bulk"),
-        F.ceil((F.sum("load") - F.max("load")) / rule.block_shingles).alias("n_stray_blocks"),
+        (F.sum("load") - F.max("load")).alias("stray_load"),
     )
-    by_block = divided.where("n_stray_blocks > 0").withColumn("block", _each_below("n_blocks"))
-    members = members.join(by_block.drop("n_blocks"), ["pool", "block"])
-    strays = members.where("component != bulk").withColumn("stray_block", _draw("stray", "n_stray_blocks"))
-    cells = members.withColumn("stray_block", _each_below("n_stray_blocks"))
-    cells = cells.unionByName(strays.withColumn("block", _each_below("n_blocks")))
-    return cells.select("pool", "block", "stray_block", "doc_id", "weight")
+    by_cell = divided.where("stray_load > 0").withColumn("cell_no", each_below(F.col("n_cells")))
+    stray, crowded = F.col("component") != F.col("bulk"), F.col("stray_load") > rule.block_shingles
+    members = members.join(by_cell, ["pool", "cell_no"])
+    return members.select("pool", "member", "weight", stray.alias("stray"), crowded.alias("crowded"))
 
 
-def _each_below(limit: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(limit) - 1))
+def _stray_cells(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Cells in which each stray meets every member of its pool that it could be linked with.
 
-
-def _compare(cells: DataFrame, keys: Sequence[str], texts: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Link each document to the smallest that it can reach within a cell, which ``keys`` name."""
+    Of two sets with a similarity of ``t``, each shares at least ``t`` of its shingles with the other, and one of
+    them shares at least ``2t / (1 + t)``. So only members that are *open* to that degree need meet the rest.
+    """
+    shares = _shared_parts(texts.join(members.where("crowded"), "member", "left_semi"), rule)
+    members = staged(members.join(shares.withColumn("crowded", F.lit(True)), ["member", "crowded"], "left"), "shares")
+    share, stray = F.coalesce("share", F.lit(1.0)) + _ROUNDING, F.col("stray")
+    is_open = share >= 2 * rule.threshold / (1 + rule.threshold)
+    members = members.where(share >= rule.threshold)
+    meetings = [(stray & is_open, F.lit(True)), (stray & ~is_open, ~stray & is_open)]
+    return union_all(_paired_blocks(members, number, *sides, rule) for number, sides in enumerate(meetings))
+
+
+def _shared_parts(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The ``share`` of each member's shingles that a text of another ``component`` has too, unless that is all."""
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Who holds each shingle. Two holders of different components are enough to show that it is shared."""
+        for batch in slices(batches, "text"):
+            batch = batch.sort_by("component")
+            sets = _shingle_sets(batch["text"], rule.shingle_words)
+            sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets).view(np.int64)
+            order = np.argsort(shingles, kind="stable")
+            rows, shingles = np.repeat(np.arange(len(sets)), sizes)[order], shingles[order]
+            components, opens = batch["component"].to_numpy()[rows], run_starts(shingles)
+            closes = np.roll(opens, -1)
+            needed = opens | closes | (components[opens] == components[closes])[np.cumsum(opens) - 1]
+            held = {"shingle": shingles, "component": components, "member": batch["member"].take(rows)}
+            yield pa.record_batch({**held, "n_shingles": sizes[rows]}).filter(needed)
+
+    held = texts.select("member", "component", "text").mapInArrow(holders, _HOLDERS)
+    unshared = (F.min("component") == F.max("component")).alias("unshared")
+    own = _with_totals(held, "shingle", unshared, having=F.col("unshared"))
+    return own.groupBy("member").agg((1 - F.count("*") / F.max("n_shingles")).alias("share"))
+
+
+def _paired_blocks(members: DataFrame, meeting: int, left: Column, right: Column, rule: NearDuplicates) -> DataFrame:
+    """One cell for each block of a pool's ``left`` members with each block of its ``right`` ones."""
+    n_left, n_right = (F.ceil(F.sum(F.when(side, F.col("weight"))) / rule.block_shingles) for side in (left, right))
+    has_both = F.col("n_left").isNotNull() & F.col("n_right").isNotNull()
+    members = _with_totals(members, "pool", n_left.alias("n_left"), n_right.alias("n_right"), having=has_both)
+    lefts = members.where(left).withColumn("left", _draw("block", "n_left"))
+    rights = members.where(right).withColumn("right", _draw("block", "n_right"))
+    cells = lefts.withColumn("right", each_below(F.col("n_right")))
+    cells = cells.unionByName(rights.withColumn("left", each_below(F.col("n_left"))))
+    return cells.withColumn("cell", F.xxhash64("pool", F.lit(meeting), "left", "right"))
+
+
+def _compare(cells: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Link each document to the smallest that it can reach within its ``cell``."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "cell", "weight", rule.block_shingles // 4 + 1):
@@ -225,7 +279,7 @@ def _compare(cells: DataFrame, keys: Sequence[str], texts: DataFrame, rule: Near
             others = doc_ids[np.concatenate(least)]
             yield pa.record_batch({"doc_id": doc_ids, "other": others}).filter(others != doc_ids)
 
-    members = cells.select(F.xxhash64(*keys).alias("cell"), "doc_id", "weight").join(texts, "doc_id")
+    members = cells.select("cell", "member", "weight").join(texts, "member")
     members = members.repartition(shuffle_width(cells.sparkSession), "cell").sortWithinPartitions("cell", "doc_id")
     return staged(members.mapInArrow(link, "doc_id long, other long"), "links")
 

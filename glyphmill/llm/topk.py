@@ -15,10 +15,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
+from glyphmill.llm.frames import each_below
 from glyphmill.session import shuffle_width, staged
 
 _BLOCKS = "block int, ids binary, dimensions long, n_slices long, longest double, slices binary"
@@ -71,8 +72,8 @@ def top_inner_products(index: BitSlicedIndex, queries: DataFrame, k: int, block_
 
     heads = asked.blocks.withColumns({"query_block": F.col("block"), "is_query": F.lit(True)})
     stripes = index.blocks.withColumns({"stripe": F.col("block") % n_stripes, "is_query": F.lit(False)})
-    tiles = heads.withColumn("stripe", _each_below(n_stripes))
-    tiles = tiles.unionByName(stripes.withColumn("query_block", _each_below(asked.n_blocks)))
+    tiles = heads.withColumn("stripe", each_below(n_stripes))
+    tiles = tiles.unionByName(stripes.withColumn("query_block", each_below(asked.n_blocks)))
     tiles = tiles.repartition(width, "query_block", "stripe")
     tiles = tiles.sortWithinPartitions("query_block", "stripe", F.desc("is_query"))
     best = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
@@ -87,10 +88,6 @@ def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.transform(components, lambda x: F.floor(x * scale)).alias("x"))
 
 
-def _each_below(limit: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))
-
-
 def _slice_block(rows: pa.Table) -> pa.Table:
     """A block's row in the index, with its vectors in the order of their ids."""
     rows = rows.sort_by("vec_id")

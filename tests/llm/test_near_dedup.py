@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from glyphmill.errors import SettingsError
+from glyphmill.llm import near_dedup
 from glyphmill.llm.components import connected_components
 from glyphmill.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicate_classes
 from glyphmill.session import local_frame
@@ -41,6 +43,35 @@ def test_a_pool_of_many_blocks_loses_no_link(spark):
     assert_rows(near_duplicate_classes(documents(spark, texts), rule), brute_force.near_duplicate_classes(texts, 3, 85))
 
 
+def test_strays_meet_all_that_they_are_linked_with_and_pages_of_a_template_meet_nothing_else(spark):
+    words = [f"w{place}" for place in range(102)]
+    lengths = {0: (102, 0), 1: (87, 0), 2: (102, 17), 3: (102, 12)} | dict.fromkeys(range(10, 60), (102, 18))
+    tails = {no: [f"p{no}w{place}" for place in range(own)] for no, (_, own) in lengths.items()}
+    texts = {no: " ".join(words[:shared] + tails[no]) for no, (shared, _) in lengths.items()}
+    placed = documents(spark, texts).selectExpr("doc_id AS member", "doc_id AS component", "text")
+    members = placed.selectExpr("0L AS pool", "member", "100 AS weight", "member > 0 AS stray", "true AS crowded")
+    rule = NearDuplicates(shingle_words=3, threshold=0.85, block_shingles=100)
+    cells = near_dedup._stray_cells(members, placed, rule).groupBy("cell").agg(F.collect_set("member")).collect()
+    assert {member for _, met in cells for member in met} == {0, 1, 2, 3}
+    assert all(any({0, other} <= set(met) for _, met in cells) for other in (1, 2, 3))
+
+
+def test_pages_of_one_template_match_brute_force(spark):
+    template = prose(0, 100)
+    texts = {no: f"{template} {prose(no, 6 + no % 18)}" for no in range(1, 200) if no % 18 > 3 or no < 4}
+    texts |= {no + 1000: f"{texts[no]} again" for no in range(17, 200, 18)}
+    rule = NearDuplicates(shingle_words=3, threshold=0.85, leaf_size=4, block_shingles=1000)
+    assert_rows(near_duplicate_classes(documents(spark, texts), rule), brute_force.near_duplicate_classes(texts, 3, 85))
+
+
+def test_an_id_that_very_many_rows_share_fills_no_cell(spark):
+    base = prose(0, 60)
+    text = F.when(F.col("id") % 2 == 0, F.lit(base)).otherwise(F.concat(F.lit("note "), "id"))
+    crowd = spark.range(120_000).select(F.lit(1).cast("long").alias("doc_id"), text.alias("text"))
+    found = near_duplicate_classes(crowd.union(documents(spark, {2: f"{base} more"})), RULE)
+    assert_rows(found, [(1, 58, 1, True), (2, 59, 1, False)])
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(0, 200)
     docs = documents(spark, [(5, base), (5, base), (7, edited(base, 1, 1)), (None, base), (8, None), (9, None)])

@@ -84,3 +84,15 @@ def test_a_repeated_row_is_no_copy_of_itself_and_a_row_without_id_stays_whole(sp
     expected = {(1, "a b c"), (None, "a b c"), (2, "x"), (2, "y"), (3, "p q r")}
     assert {(row.doc_id, row.kept) for row in remove_repeated_words(docs, 3).collect()} == expected
     assert {(row.doc_id, row.kept.decode().strip()) for row in remove_repeated_bytes(docs, 5).collect()} == expected
+
+
+def test_texts_with_one_id_lose_only_their_own_repeats(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c x"), (2, "p q r s"), (3, "t p q r")])
+    assert_rows(remove_repeated_words(docs, 3).select("kept"), [("a b c",), ("x",), ("p q r s",), ("t",)])
+    assert_rows(remove_repeated_bytes(docs, 5).select("kept"), [(b"a b c",), (b" x",), (b"p q r s",), (b"t ",)])
+
+
+def test_no_shard_grows_with_a_repeated_row(spark):
+    sources = whole_texts(documents(spark, [(1, "a b c")] * 3000 + [(2, "a b c")]))
+    passages, surplus = shard_passages(sources, Windows(Words, 3, ("doc_id",)))
+    assert (passages.count(), surplus.count()) == (2, 0)
