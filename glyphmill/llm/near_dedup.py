@@ -190,7 +190,9 @@ def _draw(purpose: str, limit: Column | str) -> Column:
 
 def _link_pools(pools: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The components that all links within pools make."""
-    texts = staged(texts.join(pools, "member", "left_semi").dropDuplicates(["member", "doc_id"]), "candidates")
+    # The members grow with the corpus, so they are never broadcast. The join's order also serves to drop repeats.
+    wanted = pools.select("member").hint("merge")
+    texts = staged(texts.join(wanted, "member", "left_semi").dropDuplicates(["member", "doc_id"]), "candidates")
     cell_weight, home = F.lit(rule.block_shingles // _CELLS_PER_BLOCK + 1), _draw("home", "n_cells")
     is_visitor = _draw("visitor", cell_weight) < _CELL_VISITORS * F.col("weight")
     visited = F.when(is_visitor, _draw("visited", "n_cells")).otherwise(home)
