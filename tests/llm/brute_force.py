@@ -144,7 +144,7 @@ def license_phrases(texts):
 def pattern_secrets(text):
     """``(kind, start, end)`` by start and then by kind."""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, lower(text)) if len(match[2]) >= 12]
+    found = [("assign", *match.span()) for match in re.finditer(assignment, lower(text)) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 16]
     return sorted(found, key=lambda secret: secret[1])
