@@ -98,3 +98,11 @@ def test_parts_are_added_as_a_tree_in_a_fixed_order(spark):
     total = sum_parts(parts, 20, fan_in=3)
     assert total == pytest.approx(vectors.sum(axis=0))
     assert (sum_parts(parts.orderBy(F.desc("part")), 20, fan_in=3) == total).all()
+
+
+def test_wide_rows_are_not_broadcast_to_be_numbered(spark):
+    rows = spark.range(300).selectExpr("id AS key", "array_repeat(id, 784) AS wide")
+    indexed = batches.with_index(rows, ["key"])
+    assert sorted(row["index"] for row in indexed.collect()) == list(range(300))
+    plan = indexed._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
