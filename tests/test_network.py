@@ -1,5 +1,7 @@
 """Layer lists, the arithmetic of one mini-batch, and settings."""
 
+import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -81,6 +83,28 @@ def test_a_training_step_moves_the_running_statistics_by_a_tenth():
     assert model.running == pytest.approx([0.1 * (IMAGES.mean() + 2), 0.9 + 0.1 * IMAGES.var(ddof=1)])
 
 
+def test_a_later_step_reuses_the_memory_of_the_first():
+    model, random = Model.fresh(DEFAULT_NETWORK, 1).astype("float32"), np.random.default_rng(0)
+    batch = random.normal(size=(128, 784)), random.integers(10, size=128)
+    loss_and_gradient(model, *batch, random)
+    tracemalloc.start()
+    loss_and_gradient(model, *batch, random)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8_000_000 and len(pickle.dumps(model)) < 100_000
+
+
+@pytest.mark.parametrize("name", NETWORKS)
+def test_a_step_does_not_depend_on_the_steps_before(name):
+    used = disturbed(NETWORKS[name])
+    for n in (2, 5, 1):
+        again, anew = (
+            loss_and_gradient(model, IMAGES[:n], LABELS[:n], np.random.default_rng(n))
+            for model in (used, disturbed(NETWORKS[name]))
+        )
+        assert again[0] == anew[0] and np.array_equal(again[1], anew[1])
+
+
 def test_dropout_zeroes_a_tenth_and_scales_the_rest():
     _, gradient = loss_and_gradient(
         Model.zeros((DROPOUT, *LINEAR)), np.ones((1, 784)), np.array([1]), np.random.default_rng(0)
