@@ -50,7 +50,8 @@ class Dataset:
     def upsert(self, images: DataFrame) -> None:
         """Merge ``images`` in, leaving one row per id. Only buckets with a new or a repeated id are rewritten."""
         repeated = self.read().dropna(subset="image_id").groupBy("image_id").count().where("count > 1")
-        self.images.upsert(_with_outcome(images), latest_per_image, also_keys=repeated)
+        # Spark caches arrays uncompressed, so each partition would grow to many times the size of its files.
+        self.images.upsert(_with_outcome(images), latest_per_image, also_keys=repeated, cache=False)
 
     def renew_baseline(self, received_before: datetime | None = None) -> None:
         """Record the label shares of the stored train split."""

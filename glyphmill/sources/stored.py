@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,31 +127,37 @@ class StoredTable:
         known = self.read().withColumns(identity).join(offered.select("_hash").distinct(), "_hash", "left_semi")
         return self.append(offered.join(known.select(*identity).distinct(), list(identity), "left_anti"))
 
-    def upsert(self, rows: DataFrame, merge: Merge, also_keys: DataFrame | None = None) -> StoredTable:
+    def upsert(
+        self, rows: DataFrame, merge: Merge, also_keys: DataFrame | None = None, cache: bool = True
+    ) -> StoredTable:
         """Rewrite the buckets that ``rows`` or ``also_keys`` fall in, as ``merge`` of their old rows and the new.
 
         A merge that picks rows, rather than adding them up, makes it safe to apply the same rows again.
+        Without ``cache``, ``rows`` are computed twice. Should they then fall in further buckets, nothing is changed.
         """
 
-        def merged(unmerged: DataFrame) -> DataFrame:
+        def merged(unmerged: DataFrame, bucket: Column) -> DataFrame:
             """Gathered by bucket, or every task would write a small file to each."""
-            return merge(unmerged).withColumn("bucket", self._buckets.name()).hint("rebalance", "bucket")
+            return merge(unmerged).withColumn("bucket", bucket).hint("rebalance", "bucket")
 
+        bucket = self._buckets.name()
         if not self.exists():
-            return self.replace(merged(rows.to(self.schema)))
+            return self.replace(merged(rows.to(self.schema), bucket))
         self._move_in()
         entries = [entry for entry in self._folder.entries(len(self._partition_by)) if "bucket=" in entry]
         if not all(entry.endswith(f"-of-{self._buckets.count}") for entry in entries):
             raise SettingsError(f"{self.path} was not written with {self._buckets.count} buckets")
-        with cached(rows.to(self.schema)) as changes:
-            names = changes.select(self._buckets.name())
-            names = names if also_keys is None else names.union(also_keys.select(self._buckets.name()))
+        with (cached if cache else nullcontext)(rows.to(self.schema)) as changes:
+            names = changes.select(bucket)
+            names = names if also_keys is None else names.union(also_keys.select(bucket))
             touched = [name for (name,) in names.distinct().collect()]
             if not touched:
                 return self
             old_rows = self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
             rewritten = [entry for entry in entries if entry.rpartition("=")[2] in touched]
-            return self._write(merged(old_rows.unionByName(changes)), len(self._partition_by), None, rewritten)
+            complaint = F.raise_error("the rows changed while they were being merged")
+            new_rows = merged(old_rows.unionByName(changes), F.when(bucket.isin(touched), bucket).otherwise(complaint))
+            return self._write(new_rows, len(self._partition_by), None, rewritten)
 
     def _write(self, rows: DataFrame, depth: int, batch: Batch | None, emptied: Sequence[str] = ()) -> StoredTable:
         """Write a draft whose entries at ``depth`` take the place of the table's: all of it, buckets or files."""
