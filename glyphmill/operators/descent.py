@@ -24,7 +24,7 @@ from glyphmill.operators.images import TEST, TRAIN
 from glyphmill.operators.scoring import EXACT, loss_and_hits, slices
 from glyphmill.operators.training import checked_label
 from glyphmill.operators.vectors import sum_batches
-from glyphmill.session import Shipped, cached
+from glyphmill.session import IMAGE_BATCHES, Shipped, by_default, cached
 from glyphmill.settings import PIXEL_MEAN, PIXEL_STD, TrainSettings
 
 # A model's sums over a pass start with these, and go on with its gradient.
@@ -87,7 +87,7 @@ def descend(
     packed = raw.where(F.col("split").isin(TRAIN, TEST)).select(
         (F.col("split") == TRAIN).alias("training"), checked_label(), pack("pixels", N_PIXELS, "uint8").alias("pixels")
     )
-    with cached(packed) as rows:
+    with by_default(raw.sparkSession, IMAGE_BATCHES), cached(packed) as rows:
         for epoch in range(max(settings.epochs for settings in candidates) + 1):
             active = [i for i, settings in enumerate(candidates) if epoch <= settings.epochs]
             shape = len(active), _GRADIENT + start.weights.size
