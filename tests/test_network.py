@@ -46,6 +46,16 @@ def disturbed(layers):
     return Model(model.layers, weights, model.running + random.uniform(0, 0.2, model.running.size))
 
 
+def memory_of_a_step(model):
+    random = np.random.default_rng(0)
+    batch = random.normal(size=(128, 784)), random.integers(10, size=128)
+    tracemalloc.start()
+    loss_and_gradient(model, *batch, random)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return peak
+
+
 def test_sizes_of_the_designs():
     sizes = [Model.zeros(layers).weights.size for layers in DESIGNS.values()]
     assert sizes == [440_812, 194_884, 10_790, 10_970, 10_970, 6_070, 11_994, 13_808]
@@ -94,6 +104,10 @@ def test_a_later_step_reuses_the_memory_of_the_first():
     assert peak < 8_000_000 and len(pickle.dumps(model)) < 100_000
 
 
+def test_gradients_take_the_place_of_the_maps_that_they_belong_to():
+    assert memory_of_a_step(Model.fresh(DEFAULT_NETWORK, 1).astype("float32")) < 65_000_000
+
+
 @pytest.mark.parametrize("name", NETWORKS)
 def test_a_step_does_not_depend_on_the_steps_before(name):
     used = disturbed(NETWORKS[name])
