@@ -108,6 +108,20 @@ def test_gradients_take_the_place_of_the_maps_that_they_belong_to():
     assert memory_of_a_step(Model.fresh(DEFAULT_NETWORK, 1).astype("float32")) < 65_000_000
 
 
+@pytest.mark.parametrize("name", ["wide", "slim_batchnorm", "slim_pooled"])
+def test_normalisation_and_pooling_allocate_little_beside_the_gradient(name):
+    model = Model.fresh(DESIGNS[name], 1).astype("float32")
+    memory_of_a_step(model)
+    # The gradient, its sums so far, and the kernels as laid out for each direction.
+    assert memory_of_a_step(model) < 1_000_000 + 4 * model.weights.nbytes
+
+
+def test_numpy_keeps_the_buffer_size_of_the_caller():
+    model, size = Model.fresh(TINY_NETWORK, 1), np.getbufsize()
+    loss_and_gradient(model, IMAGES, LABELS)
+    assert {np.getbufsize() for _ in activations(model, IMAGES)} == {size}
+
+
 @pytest.mark.parametrize("name", NETWORKS)
 def test_a_step_does_not_depend_on_the_steps_before(name):
     used = disturbed(NETWORKS[name])
