@@ -29,6 +29,13 @@ ODD_NETWORK = (
 )
 NETWORKS = {"default": DEFAULT_NETWORK, "lenet": DESIGNS["lenet"], "linear": LINEAR, "odd": ODD_NETWORK}
 
+# No layer here waits for a whole map: pooling comes first and leaves a margin, and kernels are one row or column.
+NETWORKS["unbroken"] = (
+    *(maxpool(3), RELU, Layer("conv", (2, 1, 1, 2)), DROPOUT),
+    *(Layer("conv", (3, 2, 1, 3), biased=True), DROPOUT, Layer("conv", (4, 3, 3, 1))),
+    *(RELU, maxpool(2), conv(4, 10, 3)),
+)
+
 IMAGES, LABELS = np.random.default_rng(0).normal(size=(5, 784)), np.array([3, 0, 9, 3, 7])
 
 
@@ -122,6 +129,18 @@ def test_numpy_keeps_the_buffer_size_of_the_caller():
     assert {np.getbufsize() for _ in activations(model, IMAGES)} == {size}
 
 
+def test_a_row_passes_through_the_next_layers_before_the_row_below_is_begun(monkeypatch):
+    matmul, channels = np.matmul, []
+
+    def watched(taps, strips, out):
+        channels.append(len(taps))
+        return matmul(taps, strips, out=out)
+
+    monkeypatch.setattr(np, "matmul", watched)
+    loss_and_gradient(Model.fresh((conv(1, 2, 1), RELU, conv(2, 10, 1), maxpool(28)), 1), IMAGES, LABELS)
+    assert channels[:56] == [2, 10] * 28
+
+
 @pytest.mark.parametrize("name", NETWORKS)
 def test_a_step_does_not_depend_on_the_steps_before(name):
     used = disturbed(NETWORKS[name])
