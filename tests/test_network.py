@@ -141,6 +141,14 @@ def test_a_row_passes_through_the_next_layers_before_the_row_below_is_begun(monk
     assert channels[:56] == [2, 10] * 28
 
 
+def test_a_further_layer_adds_its_map_to_the_memory_but_no_working_rows():
+    shallow, deep = (
+        memory_of_a_step(Model.fresh((conv(1, 10, 27), *[conv(10, 10, 1)] * depth, maxpool(2)), 1)) for depth in (1, 41)
+    )
+    one_map = 2 * 2 * 10 * 128 * 8
+    assert (deep - shallow) / 40 < 1.75 * one_map
+
+
 @pytest.mark.parametrize("name", NETWORKS)
 def test_a_step_does_not_depend_on_the_steps_before(name):
     used = disturbed(NETWORKS[name])
