@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from glyphmill.functions import bitmaps, entries, pixels, scores, text, times
 from glyphmill.functions.common import is_true
 from glyphmill.functions.requests import parse_request
+from glyphmill.operators.images import normalize_images, usable_images
 from glyphmill.session import local_frame
 from glyphmill.sources.baselines import parse_baseline
 from glyphmill.sources.tables import ENTRIES
 from tests import brute_force
-from tests.support import INF, NAN, assert_rows, at
+from tests.support import INF, NAN, assert_rows, at, raw_images
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -49,6 +50,28 @@ def test_value_checks(check):
     check(pixels.to_byte(F.col("x")), "float", [(-0.42421, 0), (1.205, 128), (-3e38, 0), (3e38, 255)])
 
 
+@pytest.mark.parametrize("input_type", ["array<smallint>", "array<int>", "array<long>"])
+def test_a_null_pixel_leaves_the_byte_check_open_unless_another_fails_it(check, input_type):
+    cases = [([], True), ([7], True), ([None], None), ([0, None], None), ([None, 256], False), ([-256, 0], False)]
+    check(pixels.all_bytes("x"), input_type, [*cases, (None, None)])
+
+
+@pytest.mark.parametrize("element_type", ["float", "double"])
+@pytest.mark.parametrize(("input_type", "odd"), [("int", -(2**31)), ("long", 2**32 + 1), ("double", 0.5)])
+def test_normalised_pixels_equal_the_arithmetic_to_the_last_bit(spark, input_type, odd, element_type):
+    raw = local_frame(spark, [([*range(-2, 258), None, odd],), ([],), (None,)], f"pixels array<{input_type}>")
+    computed = raw.select(pixels.standardize("pixels", 0.2, 0.7, 255, element_type).alias("image"))
+    images = normalize_images(raw, 0.2, 0.7, element_type)
+    assert images.schema == computed.schema and images.collect() == computed.collect()
+
+
+def test_raw_pixels_are_checked_by_their_extremes_and_looked_up(spark, tmp_path, capsys):
+    raw_images(spark, 1, 0).write.parquet(str(tmp_path / "raw"))
+    normalize_images(usable_images(spark.read.parquet(str(tmp_path / "raw")))).explain()
+    plan = capsys.readouterr().out
+    assert "forall" not in plan and "[-0.42421293," in plan
+
+
 def test_scores(check):
     check(scores.argmax("x"), "array<double>", [([1, 3, 3], 1), ([5, 1], 0), (None, None)])
     expected = [-2.407606, -1.407606, -0.407606]
