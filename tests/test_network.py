@@ -11,6 +11,7 @@ from glyphmill.errors import MalformedModelError, SettingsError
 from glyphmill.network.designs import DEFAULT_NETWORK, DESIGNS, DROPOUT, LINEAR, RELU, batchnorm, conv, maxpool
 from glyphmill.network.kernels import activations, loss_and_gradient
 from glyphmill.network.model import Layer, Model
+from glyphmill.operators import scoring
 from glyphmill.settings import Settings, TrainSettings
 from glyphmill.sources.models import TENSOR_NAMES, model_from_layers
 from tests import brute_force
@@ -141,6 +142,28 @@ def test_a_row_passes_through_the_next_layers_before_the_row_below_is_begun(monk
     assert channels[:56] == [2, 10] * 28
 
 
+def test_scoring_hands_its_maps_on_row_by_row_too(monkeypatch):
+    matmul, channels = np.matmul, []
+
+    def watched(taps, strips, out):
+        channels.append(len(taps))
+        return matmul(taps, strips, out=out)
+
+    monkeypatch.setattr(np, "matmul", watched)
+    scoring.class_scores(Model.fresh((conv(1, 2, 1), RELU, conv(2, 10, 1), maxpool(28)), 1), IMAGES)
+    assert channels == [2, 10] * 28
+
+
+@pytest.mark.parametrize("precision", ["float32", "float64"])
+@pytest.mark.parametrize("name", NETWORKS)
+def test_scoring_equals_the_whole_maps_to_the_last_bit(name, precision):
+    model, images = disturbed(NETWORKS[name]).astype(precision), np.random.default_rng(5).normal(size=(100, 784))
+    parts = [[maps.copy() for maps in activations(model, images[part])] for part in scoring.slices(model, 100)]
+    for depth in range(len(model.layers)):
+        expected = np.concatenate([maps[depth + 1] for maps in parts]).reshape(100, -1)
+        assert np.array_equal(scoring._forward(model, images, depth), expected)
+
+
 def test_a_further_layer_adds_its_map_to_the_memory_but_no_working_rows():
     shallow, deep = (
         memory_of_a_step(Model.fresh((conv(1, 10, 27), *[conv(10, 10, 1)] * depth, maxpool(2)), 1)) for depth in (1, 41)
